@@ -1,0 +1,30 @@
+"""Writing names and constants into SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+Constant = str | int | date | datetime
+
+
+def names(columns: Iterable[str]) -> str:
+    """Column names, quoted and separated by commas."""
+    return ", ".join("`" + column.replace("`", "``") + "`" for column in columns)
+
+
+def literal(value: Constant) -> str:
+    """A constant as SQL. Times have no zone, so the session's time zone never shifts them."""
+    match value:
+        case datetime():
+            return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def literals(values: Iterable[Constant]) -> str:
+    """Constants separated by commas, for IN lists and arrays."""
+    return ", ".join(literal(value) for value in values)

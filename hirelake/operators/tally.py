@@ -1,0 +1,26 @@
+"""Counting rows by several columns at once, each on its own."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirelake.functions.sqltext import literal
+
+
+def tally(rows: DataFrame, each: Sequence[str], within: Sequence[str] = (), **aggregates: str) -> DataFrame:
+    """One row per group `within`, column of `each` and value of that column, from a single scan and shuffle.
+
+    `tallied` names the column, the other columns of `each` are null, `row_count` counts the rows and
+    `aggregates` adds further SQL aggregates by name. Exact distinct counts and histograms follow by a second,
+    small aggregation. Hot values are combined before the shuffle, and the counters stay in Spark's hash
+    aggregation, which a median next to a distinct count would not.
+    """
+    which = " ".join(f"WHEN grouping(`{column}`) = 0 THEN {literal(column)}" for column in each)
+    return rows.groupingSets([[*within, column] for column in each], *within, *each).agg(
+        F.expr(f"CASE {which} END AS tallied"),
+        F.expr("count(*) AS row_count"),
+        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()),
+    )
