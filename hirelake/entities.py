@@ -14,19 +14,35 @@ def _schema(names: str, **types: DataType) -> StructType:
 
 LINEAGE = _schema("load_ts file_name row_number batch_id", load_ts=TimestampNTZType(), row_number=LongType())
 
+# Where a row stood in the files that were loaded; no two differing rows tie in all three.
+LOAD_ORDER = ("load_ts", "file_name", "row_number")
+
 
 @dataclass(frozen=True)
 class Entity:
     """One kind of record that senders deliver as CSV files."""
 
+    name: str
     folder: str
     keys: tuple[str, ...]
     fields: StructType
 
+    @property
+    def id(self) -> str:
+        return self.keys[0]
+
     @property
     def raw_table(self) -> str:
         return f"raw_{self.folder}"
 
+    @property
+    def stage_table(self) -> str:
+        return f"stage_{self.folder}"
+
+    @property
+    def clean_table(self) -> str:
+        return f"clean_{self.folder}"
+
     @property
     def label(self) -> str:
         """The name under which audit and reject rows record the entity."""
@@ -36,12 +52,18 @@ class Entity:
     def raw_schema(self) -> StructType:
         return StructType([*self.fields, *LINEAGE])
 
+    @property
+    def recency(self) -> tuple[str, ...]:
+        """The columns that decide which row of a key is the newest: the sender's edit time, then the load order."""
+        return ("updated_at", *LOAD_ORDER) if "updated_at" in self.fields.names else LOAD_ORDER
+
 
 # Business columns in CSV field order.
 STUDENTS = Entity(
-    "students",
-    ("student_id",),
-    _schema(
+    name="student",
+    folder="students",
+    keys=("student_id",),
+    fields=_schema(
         "student_id first_name last_name gender dob college_id program branch grad_year cgpa "
         "city state country segment updated_at",
         grad_year=LongType(),
@@ -49,22 +71,25 @@ STUDENTS = Entity(
     ),
 )
 COLLEGES = Entity(
-    "colleges",
-    ("college_id",),
-    _schema("college_id college_name city state country ownership tier category established_date status"),
+    name="college",
+    folder="colleges",
+    keys=("college_id",),
+    fields=_schema("college_id college_name city state country ownership tier category established_date status"),
 )
 COMPANIES = Entity(
-    "companies",
-    ("company_id",),
-    _schema(
+    name="company",
+    folder="companies",
+    keys=("company_id",),
+    fields=_schema(
         "company_id company_name industry hq_country size_band hiring_city hiring_state status "
         "partner_since updated_at"
     ),
 )
 OFFERS = Entity(
-    "offers",
-    ("offer_id", "offer_line_id"),
-    _schema(
+    name="offer",
+    folder="offers",
+    keys=("offer_id", "offer_line_id"),
+    fields=_schema(
         "offer_id offer_line_id offer_date expected_join_date student_id company_id college_id role_title "
         "offer_level ctc_lpa monthly_stipend job_city hiring_mode offer_status is_joined updated_at",
         offer_line_id=LongType(),
@@ -73,13 +98,16 @@ OFFERS = Entity(
         is_joined=LongType(),
     ),
 )
-ENTITIES = (STUDENTS, COLLEGES, COMPANIES, OFFERS)
 
-# The entities an offer points at, by the name that reports give them.
-PARENTS = {"student": STUDENTS, "college": COLLEGES, "company": COMPANIES}
+# The entities that an offer points at, and all four.
+PARENTS = (STUDENTS, COLLEGES, COMPANIES)
+ENTITIES = (*PARENTS, OFFERS)
 
 # Accepted values of the offer's code columns.
 OFFER_STATUSES = ("OFFERED", "ACCEPTED", "JOINED", "REJECTED", "WITHDRAWN")
 OFFER_LEVELS = ("FTE", "INTERN")
 HIRING_MODES = ("ON_CAMPUS", "OFF_CAMPUS", "REFERRAL")
 FLAG_VALUES = (0, 1)
+
+# The columns that the offer explorer can be filtered by, from the most to the least selective.
+FACETS = ("company_name", "college_name", "job_city", "branch", "industry", "program", "offer_status", "college_tier")

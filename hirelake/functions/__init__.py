@@ -1,5 +1 @@
-"""Scalar expressions, built only from Spark's own functions.
-
-Each helper takes column names or SQL expressions as text and returns one Column. The wide projections of this
-library would need thousands of calls into the JVM if they were assembled operator by operator.
-"""
+"""Column expressions, built only from Spark's own functions."""

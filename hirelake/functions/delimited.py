@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.sqltext import literals
+from hirelake.functions.columns import ColumnOrName, to_column
 
 # Field values that mean null, quoted or not.
 NULL_WORDS = ("", "NULL", "null")
@@ -19,21 +19,22 @@ _FIELD = r' *+(?:"(?:[^"]++|"")*+" *+|(?!")[^,]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def split_line(line: str) -> Column:
-    """The fields of a line as they are written, or null if its quoting is broken."""
-    return F.expr(
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                 WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1) END"""
-    )
-
-
-def field_value(fields: str, index: int) -> Column:
-    """The value of one field without padding and quotes; null for a null word or a line that is too short."""
-    written = f"trim(get({fields}, {index}))"
-    unquoted = f"""replace(substring({written}, 2, length({written}) - 2), '""', '"')"""
-    null_spellings = literals([*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS)])
-    return F.expr(
-        f"""CASE WHEN {written} IN ({null_spellings}) THEN NULL
-                 WHEN startswith({written}, '"') THEN {unquoted}
-                 ELSE {written} END"""
-    )
+def is_malformed(line: ColumnOrName) -> Column:
+    """Whether a quoted field never closes, or goes on after its closing quote."""
+    line = to_column(line)
+    return line.contains('"') & ~line.rlike(_LINE)
+
+
+def split_line(line: ColumnOrName) -> Column:
+    """The fields of a well-formed line, as they are written."""
+    line = to_column(line)
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def field_value(written: ColumnOrName) -> Column:
+    """The value of one written field, without padding and quotes; null for a null word."""
+    written = F.trim(written)
+    unquoted = F.regexp_replace(written, r'\A"|"("|\z)', "$1")
+    is_null_word = written.isin(*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS))
+    return F.when(is_null_word, None).when(written.startswith('"'), unquoted).otherwise(written)

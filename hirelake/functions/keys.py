@@ -5,33 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelake.functions.columns import ColumnOrName, as_text
+
 SEPARATOR = "||"
 
 
-def _md5(parts: list[str]) -> Column:
-    joined = f", '{SEPARATOR}', ".join(parts)
-    return F.expr(f"md5(concat({joined}))")
+def _md5(parts: list[Column]) -> Column:
+    """concat_ws would skip a null part, and so give ('a', null) and (null, 'a') the same hash."""
+    separator = F.lit(SEPARATOR)
+    first, *others = parts
+    return F.md5(F.concat(first, *(piece for part in others for piece in (separator, part))))
 
 
-def surrogate_key(*columns: str) -> Column:
+def surrogate_key(*columns: ColumnOrName) -> Column:
     """MD5 of the columns as text; null if any of them is null."""
-    return _md5([f"string({column})" for column in columns])
+    return _md5([as_text(column) for column in columns])
 
 
-def version_key(key: str, start: str) -> Column:
+def version_key(key: ColumnOrName, start: ColumnOrName) -> Column:
     """Surrogate key of a version: the natural key and its start written yyyy-MM-dd HH:mm:ss.SSSSSS.
 
     date_format would pass through the session's time zone and shift times that fall into a daylight-saving gap.
     """
-    text = f"string({start})"
-    return surrogate_key(key, f"concat(left({text}, 19), '.', rpad(substring({text}, 21), 6, '0'))")
+    text = as_text(start)
+    seconds, fraction = F.substring(text, 1, 19), F.substring(text, 21, 6)
+    return surrogate_key(key, F.concat(seconds, F.lit("."), F.rpad(fraction, 6, "0")))
 
 
-def change_hash(*columns: str) -> Column:
+def change_hash(*columns: ColumnOrName) -> Column:
     """MD5 of the columns as text, with null read as empty text."""
-    return _md5([f"coalesce(string({column}), '')" for column in columns])
+    empty = F.lit("")
+    return _md5([F.coalesce(as_text(column), empty) for column in columns])
 
 
-def date_key(day: str) -> Column:
+def date_key(day: ColumnOrName) -> Column:
     """A day as the number yyyyMMdd."""
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)

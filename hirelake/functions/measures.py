@@ -1,4 +1,4 @@
-"""Rates, means and medians that are exact before they are rounded, and value bands."""
+"""Rates and means that are exact before they are rounded, distinct-count sketches and value bands."""
 
 from __future__ import annotations
 
@@ -7,48 +7,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.sqltext import literal
+from hirelake.functions.columns import ColumnOrName, first_match, to_column
 
+# 2^14 registers: a standard error of 0.8 %, in at most 16 KB per sketch.
+SKETCH_BITS = 14
 
-def _quotient(total: str, count: str) -> str:
-    """A total with two decimals over a count, null for a zero count.
+
+def _quotient(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """An amount with two decimals over a count, null for a zero count.
 
     These types give the quotient 18 decimals, so it can't be mistaken for a tie while the count is below 10^15.
     Spark's avg keeps six decimals, and rounding those again is off by a cent on large groups.
     """
-    return f"try_divide(CAST({total} AS decimal(22, 2)), CAST({count} AS decimal(15, 0)))"
+    return F.try_divide(to_column(amount).cast("decimal(22,2)"), to_column(count).cast("decimal(15,0)"))
 
 
-def mean(total: str, count: str) -> Column:
-    """total / count, rounded half away from zero to two decimals."""
-    return F.expr(f"CAST({_quotient(total, count)} AS decimal(18, 2))")
+def ratio(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """amount / count, rounded half away from zero to two decimals."""
+    return _quotient(amount, count).cast("decimal(18,2)")
 
 
-def percent(part: str, whole: str) -> Column:
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 * part / whole, rounded half away from zero to two decimals."""
-    return mean(f"100 * ({part})", whole)
+    return ratio(to_column(part) * 100, whole)
 
 
-def percent_half_even(part: str, whole: str) -> Column:
+def percent_half_even(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 * part / whole, rounded to one decimal with halves going to the even digit."""
-    return F.expr(f"CAST(bround({_quotient(f'100 * ({part})', whole)}, 1) AS decimal(18, 1))")
+    return F.bround(_quotient(to_column(part) * 100, whole), 1).cast("decimal(18,1)")
 
 
-def total(amount: str) -> str:
-    """SQL for the sum of a decimal(6,2) amount, in the widest type that Spark still adds as 64-bit integers."""
-    return f"sum(CAST({amount} AS decimal(8, 2)))"
+def total(amount: ColumnOrName) -> Column:
+    """Aggregate: the sum of an amount of at most decimal(8,2), the widest that Spark adds as 64-bit integers."""
+    return F.sum(to_column(amount).cast("decimal(8,2)"))
 
 
-def median(amount: str, weight: str = "1") -> Column:
-    """Aggregate: the exact median of an amount with two decimals, rounded half away from zero.
+def mean(amount: ColumnOrName) -> Column:
+    """Aggregate: the exact mean of such an amount, rounded half away from zero to two decimals."""
+    return ratio(total(amount), F.count(amount))
 
-    Spark keeps one counter per distinct value and merges the counters map-side. The state of a group is therefore
-    bounded by the amount's type (a million values for a positive decimal(6,2)), not by its number of rows.
-    """
-    return mean(f"percentile(bigint({amount} * 100), 0.5, {weight})", "100")
+
+def flagged(flag: ColumnOrName) -> Column:
+    """Aggregate: the number of rows whose flag is 1."""
+    return F.count_if(to_column(flag) == 1)
+
+
+def distinct_sketch(value: ColumnOrName) -> Column:
+    """Aggregate: a mergeable sketch of the distinct non-null values. Hashing lets empty text count as one."""
+    value = to_column(value)
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
 
 
-def band(value: str, lower_bounds: Sequence[tuple[int, str]], otherwise: str) -> Column:
+def band(value: ColumnOrName, lower_bounds: Sequence[tuple[int, str]], otherwise: str) -> Column:
     """The label of the first lower bound that the value reaches; list the bounds from high to low."""
-    steps = " ".join(f"WHEN {value} >= {bound} THEN {literal(label)}" for bound, label in lower_bounds)
-    return F.expr(f"CASE {steps} ELSE {literal(otherwise)} END")
+    value = to_column(value)
+    return first_match((value >= bound, label) for bound, label in lower_bounds).otherwise(otherwise)

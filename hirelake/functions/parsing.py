@@ -2,59 +2,54 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept '2025-7' or a trailing zone, so the exact spelling is checked first.
+from hirelake.functions.columns import ColumnOrName, to_column
+
+# Spark's casts also accept '2025-7', a trailing zone or '1.5f', so the exact spelling is checked first.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DAY + r" \d\d:\d\d:\d\d"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def _spelled(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A{pattern}\z'"
-
-
-def trimmed(text: str) -> Column:
-    """Text without surrounding spaces. Tabs and no-break spaces are data and stay."""
-    return F.expr(f"trim({text})")
+def _cast_if_spelled(text: Column, pattern: str, to: str) -> Column:
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(to))
 
 
-def code(text: str) -> Column:
-    """Text as an upper-case code."""
-    return F.expr(f"upper(trim({text}))")
+def code(text: ColumnOrName) -> Column:
+    """Text as an upper-case code. Only spaces are trimmed; tabs and no-break spaces are data."""
+    return F.upper(F.trim(text))
 
 
-def day(text: str) -> Column:
+def day(text: ColumnOrName) -> Column:
     """A real day written yyyy-MM-dd."""
-    return F.expr(f"CASE WHEN {_spelled(f'trim({text})', _DAY)} THEN try_cast(trim({text}) AS date) END")
+    return _cast_if_spelled(F.trim(text), _DAY, "date")
 
 
-def timestamp(text: str) -> Column:
+def timestamp(text: ColumnOrName) -> Column:
     """A real time written yyyy-MM-dd HH:mm:ss."""
-    return F.expr(f"CASE WHEN {_spelled(f'trim({text})', _TIME)} THEN try_cast(trim({text}) AS timestamp_ntz) END")
+    return _cast_if_spelled(F.trim(text), _TIME, "timestamp_ntz")
 
 
-def narrowed(number: str, to: str) -> Column:
+def narrowed(number: ColumnOrName, to: str) -> Column:
     """A number in a narrower type. Decimals are rounded half away from zero; NaN and overflow give null."""
-    return F.expr(f"try_cast({number} AS {to})")
+    return to_column(number).try_cast(to)
 
 
-def real_number(text: str) -> Column:
+def real_number(text: ColumnOrName) -> Column:
     """A decimal number, with optional sign and exponent, as a finite double."""
-    value = f"try_cast({text} AS double)"
-    return F.expr(f"CASE WHEN {_spelled(text, _NUMBER)} AND abs({value}) < double('Infinity') THEN {value} END")
+    value = _cast_if_spelled(to_column(text), _NUMBER, "double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def whole_number(text: str) -> Column:
+def whole_number(text: ColumnOrName) -> Column:
     """A decimal number rounded half away from zero to a bigint.
 
     The magnitude is read as a double first, which keeps extreme exponents away from exact arithmetic.
     """
-    size = f"abs(try_cast({text} AS double))"
-    return F.expr(
-        f"""CASE WHEN {_spelled(text, _NUMBER)} THEN
-              CASE WHEN {size} < 0.25 THEN 0L
-                   WHEN {size} < 1e19 THEN try_cast(try_cast({text} AS decimal(20, 0)) AS bigint) END
-            END"""
-    )
+    text = to_column(text)
+    size = F.abs(_cast_if_spelled(text, _NUMBER, "double"))
+    return F.when(size < 0.25, 0).when(size < 1e19, text.try_cast("decimal(20,0)").try_cast("bigint"))

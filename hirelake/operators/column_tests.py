@@ -1,4 +1,4 @@
-"""Declared column tests, all evaluated in one Spark job."""
+"""Declared column tests, all evaluated in one Spark query."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.sqltext import Constant, literal, literals
-from hirelake.operators.combine import union_all
+from hirelake.functions.columns import as_text, first_match, stack
+from hirelake.operators.combine import declared, union_all
 
 
 @dataclass(frozen=True)
@@ -28,9 +28,8 @@ class ColumnTest:
     kind: ClassVar[str]
     failures: ClassVar[str]
 
-    @property
-    def suspect(self) -> str:
-        return f"`{self.column}` IS NOT NULL"
+    def suspect(self) -> Column:
+        return F.isnotnull(self.column)
 
 
 @dataclass(frozen=True)
@@ -40,9 +39,8 @@ class NotNull(ColumnTest):
     kind = "not_null"
     failures = "occurrences"
 
-    @property
-    def suspect(self) -> str:
-        return f"`{self.column}` IS NULL"
+    def suspect(self) -> Column:
+        return F.isnull(self.column)
 
 
 @dataclass(frozen=True)
@@ -57,14 +55,13 @@ class Unique(ColumnTest):
 class AcceptedValues(ColumnTest):
     """Fails once per distinct non-null value outside the list."""
 
-    values: tuple[Constant, ...]
+    values: tuple[str | int, ...]
 
     kind = "accepted_values"
     failures = "1"
 
-    @property
-    def suspect(self) -> str:
-        return f"`{self.column}` NOT IN ({literals(self.values)})"
+    def suspect(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
@@ -84,33 +81,28 @@ def run_column_tests(tests: Sequence[ColumnTest], relation: Callable[[str], Data
     Every relation is scanned once, for all its tests together. Suspect values and parent keys meet in one
     aggregation instead of a join per test, so a hot value is combined before the shuffle.
     """
-    probes = defaultdict(list)
+    probes, numbers_by_rule = defaultdict(list), defaultdict(list)
     for number, test in enumerate(tests):
-        probes[test.model].append(f"if({test.suspect}, {number}, NULL), string(`{test.column}`), false")
+        suspect = test.suspect()
+        probes[test.model].append((F.when(suspect, number), F.when(suspect, as_text(test.column)), F.lit(False)))
         if isinstance(test, Relationship):
-            probes[test.parent].append(f"{number}, string(`{test.parent_column}`), true")
+            probes[test.parent].append((F.lit(number), as_text(test.parent_column), F.lit(True)))
+        numbers_by_rule[test.failures].append(number)
 
     probed = union_all(
-        relation(model).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (number, value, is_parent)")
-        for model, rows in probes.items()
+        relation(model).select(stack(rows, "number", "value", "is_parent")) for model, rows in probes.items()
     )
     values = (
         probed.where("number IS NOT NULL")
         .groupBy("number", "value")
-        .agg(F.expr("count_if(NOT is_parent) AS occurrences"), F.expr("bool_or(is_parent) AS in_parent"))
+        .agg(F.count_if(~F.col("is_parent")).alias("occurrences"), F.bool_or("is_parent").alias("in_parent"))
     )
-    by_kind = defaultdict(list)
-    for number, test in enumerate(tests):
-        by_kind[test.failures].append(number)
-    failures = " ".join(f"WHEN number IN ({literals(numbers)}) THEN {rule}" for rule, numbers in by_kind.items())
-    counted = values.groupBy("number").agg(F.expr(f"sum(CASE {failures} END) AS failures"))
+    failures = first_match((F.col("number").isin(numbers), F.expr(rule)) for rule, numbers in numbers_by_rule.items())
+    counted = values.groupBy("number").agg(F.sum(failures).alias("failures"))
 
-    rows = ", ".join(
-        f"({number}, {literal(test.model)}, {literal(test.column)}, {literal(test.kind)})"
-        for number, test in enumerate(tests)
-    )
-    declared = probed.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS tests(number, model, column_name, test)")
-    return declared.join(counted, "number", "left").selectExpr(
+    listed = [(number, test.model, test.column, test.kind) for number, test in enumerate(tests)]
+    results = declared(probed.sparkSession, listed, "number int, model string, column_name string, test string")
+    return results.join(counted, "number", "left").selectExpr(
         "model",
         "column_name",
         "test",

@@ -1,13 +1,21 @@
-"""Stacking frames."""
+"""Stacking frames, and declarations as frames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+
+
+def declared(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows stated in code. Passed as Arrow they become part of the plan, so Spark knows how small they are."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=columns.names), columns)

@@ -1,21 +1,19 @@
-"""Attribute-level differences between two sets of columns."""
+"""Attribute-level differences between two states of a record."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hirelake.functions.sqltext import literal
+from hirelake.functions.columns import as_text, stack
 
 
-def differences(rows: DataFrame, keep: Sequence[str], old: str, attributes: Sequence[str]) -> DataFrame:
+def differences(rows: DataFrame, old: str, attributes: Sequence[str]) -> DataFrame:
     """One row per attribute whose column differs from the field of that name in the struct `old`.
 
-    Returns the expressions `keep` with `attribute`, `old_value` and `new_value` as text. Null equals only null.
+    Adds `attribute`, and `old_value` and `new_value` as text. Null equals only null.
     """
-    pairs = ", ".join(
-        f"{literal(attribute)}, string({old}.`{attribute}`), string(`{attribute}`)" for attribute in attributes
-    )
-    stacked = rows.selectExpr(*keep, f"stack({len(attributes)}, {pairs}) AS (attribute, old_value, new_value)")
-    return stacked.where("NOT old_value <=> new_value")
+    pairs = ((F.lit(attribute), as_text(f"{old}.{attribute}"), as_text(attribute)) for attribute in attributes)
+    return rows.select("*", stack(pairs, "attribute", "old_value", "new_value")).where("NOT old_value <=> new_value")

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.sqltext import literal, names
+from hirelake.functions.columns import all_of, first_match, stack
 from hirelake.operators.joins import lookup
 from hirelake.operators.numbering import number_sorted
 from hirelake.sources.scratch import Scratch
 
+type Choices = Mapping[str, Sequence[str | None] | None]
 
-def filter_by_facets(rows: DataFrame, choices: Mapping[str, Sequence[str | None] | None]) -> DataFrame:
+
+def filter_by_facets(rows: DataFrame, choices: Choices) -> DataFrame:
     """The rows that hold a chosen value in every facet. Null is never a choice; no choice filters nothing."""
     for facet, values in choices.items():
         if chosen := [value for value in values or () if value is not None]:
@@ -21,15 +23,11 @@ def filter_by_facets(rows: DataFrame, choices: Mapping[str, Sequence[str | None]
     return rows
 
 
-def _facet_pairs(facets: Sequence[str]) -> str:
-    return ", ".join(f"{literal(facet)}, `{facet}`" for facet in facets)
-
-
 def facet_values(rows: DataFrame, facets: Sequence[str], scratch: Scratch) -> DataFrame:
     """The distinct non-null values of each facet, numbered from 1 in ascending order."""
-    pairs = rows.selectExpr(f"stack({len(facets)}, {_facet_pairs(facets)}) AS (facet, value)")
-    values = pairs.where("value IS NOT NULL").distinct()
-    return number_sorted(values, "facet", ["value"], scratch).selectExpr("facet", "value", "int(position) AS position")
+    pairs = rows.select(stack(((F.lit(facet), facet) for facet in facets), "facet", "value"))
+    numbered = number_sorted(pairs.where("value IS NOT NULL").distinct(), "facet", ["value"], scratch)
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def match_selections(rows: DataFrame, selections: DataFrame, facets: Sequence[str]) -> DataFrame:
@@ -39,21 +37,20 @@ def match_selections(rows: DataFrame, selections: DataFrame, facets: Sequence[st
     indexed under the values of its first facet with a choice and found by an equi-join; list `facets` from the
     most to the least selective. Selections without any choice are indexed under a key that every row carries.
     """
-    lists = [f"_chosen_{facet}" for facet in facets]
-    chosen = selections.selectExpr(
-        f"* EXCEPT ({names(facets)})",
-        *(f"coalesce(array_distinct(array_compact(`{facet}`)), array()) AS `{name}`" for facet, name in zip(facets, lists)),
-    )
-    anchors = " ".join(
-        f"WHEN size(`{name}`) > 0 THEN struct({literal(facet)} AS facet, `{name}` AS values)"
-        for facet, name in zip(facets, lists)
-    )
-    index = chosen.selectExpr(
-        "*", f"CASE {anchors} ELSE struct('' AS facet, array('') AS values) END AS _anchor"
-    ).selectExpr("* EXCEPT (_anchor)", "_anchor.facet AS _facet", "explode(_anchor.values) AS _value")
-
-    probes = rows.selectExpr("*", f"stack({len(facets) + 1}, '', '', {_facet_pairs(facets)}) AS (_facet, _value)")
-    satisfied = " AND ".join(
-        f"(size(`{name}`) = 0 OR array_contains(`{name}`, `{facet}`))" for facet, name in zip(facets, lists)
-    )
-    return lookup(probes, index, ["_facet", "_value"], "inner", satisfied).drop("_facet", "_value", *lists)
+    lists = {facet: f"_chosen_{facet}" for facet in facets}
+    chosen = selections.withColumns(
+        {name: F.coalesce(F.array_distinct(F.array_compact(facet)), F.array()) for facet, name in lists.items()}
+    ).drop(*facets)
+    unfiltered = F.lit("")
+
+    def entries(facet: Column, values: Column) -> Column:
+        return F.struct(facet.alias("facet"), values.alias("values"))
+
+    anchor = first_match((F.size(name) > 0, entries(F.lit(facet), F.col(name))) for facet, name in lists.items())
+    anchor = anchor.otherwise(entries(unfiltered, F.array(unfiltered)))
+    index = chosen.select("*", anchor["facet"].alias("_facet"), F.explode(anchor["values"]).alias("_value"))
+
+    keys = [(unfiltered, unfiltered), *((F.lit(facet), facet) for facet in facets)]
+    probes = rows.select("*", stack(keys, "_facet", "_value"))
+    satisfied = all_of((F.size(name) == 0) | F.array_contains(name, F.col(facet)) for facet, name in lists.items())
+    return lookup(probes, index, ["_value", "_facet"], "inner", satisfied).drop("_facet", "_value", *lists.values())

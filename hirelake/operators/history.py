@@ -2,6 +2,9 @@
 
 A version opens when a key first appears and whenever a tracked column changes; null equals only null. Changes
 to other columns are ignored, so a version keeps the values it opened with. Keys that vanish stay open.
+
+The input is always `states`: at most one row per key and snapshot, with the snapshot's time in `valid_from`. A
+key's window is therefore no longer than the number of snapshots, however many rows were delivered for it.
 """
 
 from __future__ import annotations
@@ -9,84 +12,59 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hirelake.functions.columns import moment
 from hirelake.functions.keys import change_hash, version_key
-from hirelake.functions.sqltext import literal, names
-from hirelake.operators.joins import lookup
-from hirelake.operators.ranking import window
 
 # The effective end of a version that is still open.
 OPEN_END = datetime(9999, 12, 31)
 
 
-def history_from_loads(
-    loads: DataFrame, key: str, tracked: Sequence[str], *, loaded_at: str, edited_at: str
-) -> DataFrame:
-    """The history that a snapshot after every load would have recorded, computed in one pass.
+def without_stale(states: DataFrame, key: str, edited_at: str) -> DataFrame:
+    """Drop the states that an earlier snapshot beats with a later edit. A null edit time beats every other."""
+    so_far = Window.partitionBy(key).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edited = F.coalesce(edited_at, moment(datetime.max))
+    return states.withColumn("_newest", F.max(edited).over(so_far)).where(edited == F.col("_newest")).drop("_newest")
 
-    `loads` holds one row per key and load, so a key's window is no longer than the number of loads, however
-    many rows were delivered for it. A row counts only if no earlier load holds a later edit; a null edit time
-    beats every other, and the later load wins a tie.
-    """
-    timeline = window([key], loaded_at)
-    recency = f"coalesce({edited_at}, {literal(datetime.max)})"
-    state = f"struct({names(tracked)})"
-    return (
-        loads.selectExpr("*", f"max({recency}) OVER ({timeline} ROWS UNBOUNDED PRECEDING) AS _newest")
-        .where(f"{recency} = _newest")
-        .selectExpr("*", f"lag({state}) OVER ({timeline}) AS _before")
-        .where(f"NOT {state} <=> _before")
-        .selectExpr("*", f"{loaded_at} AS valid_from", f"lead({loaded_at}) OVER ({timeline}) AS valid_to")
-        .drop("_newest", "_before")
-    )
 
+def _versions(states: DataFrame, tracked: Sequence[str], timeline: WindowSpec) -> DataFrame:
+    state = F.struct(*tracked)
+    opening = states.withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(timeline))).where("NOT _unchanged")
+    return opening.drop("_unchanged").withColumn("valid_to", F.lead("valid_from").over(timeline))
 
-def history_before(history: DataFrame, moment: datetime) -> DataFrame:
-    """The history as it stood just before `moment`."""
-    then = literal(moment)
-    return history.where(f"valid_from < {then}").withColumn("valid_to", F.expr(f"if(valid_to < {then}, valid_to, NULL)"))
 
+def history_of(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The history that taking the snapshots one after the other would record, computed in one pass."""
+    return _versions(states, tracked, Window.partitionBy(key).orderBy("valid_from"))
 
-def snapshot_changes(
-    history: DataFrame | None, incoming: DataFrame, key: str, tracked: Sequence[str], at: datetime
-) -> DataFrame:
-    """The versions that a snapshot of `incoming` (one row per key) at time `at` closes or opens.
 
-    Upserting them by key and valid_from gives the new history. A change that is not later than the open version
-    would give the key two versions with one start, and fails the job.
+def history_changes(history: DataFrame | None, states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The versions that further snapshots close or open; upsert them by key and valid_from.
+
+    A change that is not later than the version it would close fails the job, as it would corrupt the timeline.
     """
-    now = literal(at)
-    opened = incoming.selectExpr("*", f"{now} AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to")
     if history is None:
-        return opened
-
-    columns = opened.columns
-    open_versions = history.where("valid_to IS NULL").selectExpr(names([key]), f"struct({names(columns)}) AS _open")
-    differs = " OR ".join(f"NOT `{column}` <=> _open.`{column}`" for column in tracked)
-    too_early = literal(f"the snapshot at {at} is not later than the open version of ")
-    end = f"if(_open.valid_from < {now}, {now}, raise_error(concat({too_early}, `{key}`)))"
-    closed = ", ".join(f"{end if column == 'valid_to' else f'_open.`{column}`'} AS `{column}`" for column in columns)
-    fresh = f"struct({names(columns)})"
-    return (
-        lookup(opened, open_versions, [key])
-        .where(f"_open IS NULL OR {differs}")
-        .selectExpr(f"inline(if(_open IS NULL, array({fresh}), array({fresh}, struct({closed}))))")
-    )
+        return history_of(states, key, tracked)
+    open_versions = history.where("valid_to IS NULL").select(*states.columns, F.lit(False).alias("_new"))
+    both = open_versions.unionByName(states.withColumn("_new", F.lit(True)))
+    versions = _versions(both, tracked, Window.partitionBy(key).orderBy("_new", "valid_from"))
+    too_early = F.raise_error(F.format_string("a snapshot is not later than the open version of %s", key))
+    checked_end = F.when(F.col("valid_to") <= F.col("valid_from"), too_early).otherwise(F.col("valid_to"))
+    return versions.where("_new OR valid_to IS NOT NULL").withColumn("valid_to", checked_end).drop("_new")
 
 
 def type2_dimension(
     history: DataFrame, key: str, surrogate: str, attributes: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
     """A history as a dimension, with a surrogate key per version, a change hash and effective times."""
-    keyed = history.withColumns({surrogate: version_key(key, "valid_from"), "hash_diff": change_hash(*tracked)})
-    return keyed.selectExpr(
-        surrogate,
+    return history.select(
+        version_key(key, "valid_from").alias(surrogate),
         key,
         *attributes,
-        "hash_diff",
-        "valid_from AS eff_start_ts",
-        f"coalesce(valid_to, {literal(OPEN_END)}) AS eff_end_ts",
-        "valid_to IS NULL AS is_current",
+        change_hash(*tracked).alias("hash_diff"),
+        F.col("valid_from").alias("eff_start_ts"),
+        F.coalesce("valid_to", moment(OPEN_END)).alias("eff_end_ts"),
+        F.isnull("valid_to").alias("is_current"),
     )

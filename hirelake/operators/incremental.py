@@ -1,32 +1,64 @@
-"""Selecting the rows that an incremental run has to merge."""
+"""Working out what a run has to upsert into a stored table. `stored` is None until the first run has written it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hirelake.functions.sqltext import literal
+from hirelake.functions.columns import any_of, moment
 from hirelake.operators.joins import lookup
 
 
 def past_high_water_marks(rows: DataFrame, stored: DataFrame | None, marks: Sequence[str]) -> DataFrame:
     """The rows that are later than everything `stored` in at least one of the time columns `marks`.
 
-    A missing or empty table selects every row. The marks become constants, so a stored `rows` is filtered in its scan.
+    A missing or empty table selects every row. The marks become constants, so they reach the scan of `rows`.
     """
     if stored is None:
         return rows
-    stored_rows, *highest = stored.selectExpr("count(*)", *(f"max(`{mark}`)" for mark in marks)).first()
+    stored_rows, *highest = stored.agg(F.count("*"), *map(F.max, marks)).first()
     if stored_rows == 0:
         return rows
-    later = [f"`{mark}` > {literal(value)}" for mark, value in zip(marks, highest) if value is not None]
-    return rows.where(" OR ".join(later) or "false")
+    return rows.where(any_of(F.col(mark) > moment(value) for mark, value in zip(marks, highest) if value is not None))
+
+
+def with_previous(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add the struct `previous`: the `columns` of the stored row with the same key, or null if there is none."""
+    known = rows.limit(0) if stored is None else stored
+    return lookup(rows, known.select(*keys, F.struct(*columns).alias("previous")), keys)
 
 
 def with_merge_action(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """Add `merge_action`: 'update' where `stored`, which is unique in `keys`, has the key and 'insert' elsewhere."""
-    if stored is None:
-        return rows.selectExpr("*", "'insert' AS merge_action")
-    found = lookup(rows, stored.selectExpr(*keys, "'update' AS _action"), keys)
-    return found.selectExpr("* EXCEPT (_action)", "coalesce(_action, 'insert') AS merge_action")
+    """Add `merge_action`: 'update' where `stored` has the key and 'insert' elsewhere."""
+    action = F.when(F.isnull("previous"), "insert").otherwise("update")
+    return with_previous(rows, stored, keys, keys[-1:]).withColumn("merge_action", action).drop("previous")
+
+
+def newer_than_stored(
+    rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], recency: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that beat their key's stored row in the columns `recency`, where null beats every value.
+
+    The struct `previous` holds the beaten row's `recency` and `carry` columns. A row that is sent again ties with
+    itself and is left out.
+    """
+
+    def rank(prefix: str) -> Column:
+        columns = [F.col(prefix + name) for name in recency]
+        parts = [part for column in columns for part in (column.isNull(), column)]
+        return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
+
+    compared = with_previous(rows, stored, keys, [*recency, *carry])
+    return compared.where(F.isnull("previous") | (rank("") > rank("previous.")))
+
+
+def added_to_stored(deltas: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The new running totals of the keys in `deltas`, all of whose other columns are amounts to add."""
+    amounts = [field for field in deltas.schema if field.name not in keys]
+    totals = (
+        (F.col(field.name) + F.zeroifnull(f"previous.{field.name}")).cast(field.dataType).alias(field.name)
+        for field in amounts
+    )
+    return with_previous(deltas, stored, keys, [field.name for field in amounts]).select(*keys, *totals)

@@ -4,84 +4,86 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.sqltext import names
-
-# Closed versions are indexed by stretches of this many days, which bounds the candidates of a point-in-time lookup.
-BUCKET_DAYS = 64
+# A point-in-time lookup compares a row with at most this many versions per join.
+MAX_CANDIDATES = 16
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: str | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row (or a bounded few) per key, keeping the rows' own key columns.
 
     Nothing is hinted: Spark broadcasts the table only if its size allows, and otherwise shuffles both sides and
     splits the partitions of hot keys. Adaptive execution does that only for a join that has both shuffles to
-    itself, not when an aggregation or window before or after it shares the partitioning. Adding the keys' hash to
-    the condition guarantees that, and gives the sort a cheap leading column.
+    itself, not when an aggregation or window before or after it shares the partitioning. Adding a hash of the key
+    to the condition rules that out, and gives the sort a cheap leading column.
     """
-    theirs = [f"_their_{key}" for key in keys]
-
-    def key_hash(columns: Sequence[str]) -> str:
-        return f"xxhash64({', '.join(f'string(`{column}`)' for column in columns)})"
-
-    conditions = [f"{key_hash(keys)} = {key_hash(theirs)}"]
-    conditions += [f"`{key}` = `{their}`" for key, their in zip(keys, theirs)]
-    if where:
-        conditions.append(f"({where})")
-    joined = rows.join(table.withColumnsRenamed(dict(zip(keys, theirs))), F.expr(" AND ".join(conditions)), how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs)
-
-
-def _distinct_keys(parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return parent.select(*keys).distinct()
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_hash = f"xxhash64(string(`{keys[0]}`)) = xxhash64(string(`{theirs[keys[0]]}`))"
+    same_key = F.expr(" AND ".join([same_hash, *(f"`{key}` = `{their}`" for key, their in theirs.items())]))
+    joined = rows.join(table.withColumnsRenamed(theirs), same_key if where is None else same_key & where, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
 
 
-def with_parent(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `parent`. The parent may repeat keys; a null key matches nothing."""
-    return lookup(rows, _distinct_keys(parent, keys), keys, "left_semi")
+def with_parent(rows: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """The rows whose key is among the distinct `parent_keys`. A null key matches nothing."""
+    return lookup(rows, parent_keys, parent_keys.columns, "left_semi")
 
 
-def flag_orphans(rows: DataFrame, parent: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """All rows, with a boolean column `flag` that is true where the key is null or absent from `parent`."""
-    found = lookup(rows, _distinct_keys(parent, keys).selectExpr("*", f"true AS {flag}"), keys)
-    return found.withColumn(flag, F.expr(f"{flag} IS NULL"))
+def flag_orphans(rows: DataFrame, parent_keys: DataFrame, flag: str) -> DataFrame:
+    """All rows, with a column `flag` that is true where the key is null or not among the distinct `parent_keys`."""
+    found = lookup(rows, parent_keys.withColumn(flag, F.lit(True)), parent_keys.columns)
+    return found.withColumn(flag, F.isnull(flag))
 
 
 def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Mapping[str, str]) -> DataFrame:
     """Give each row the `columns` (new name to version column) of its key's version on `day`.
 
-    `versions` is a type-2 dimension with eff_start_ts, eff_end_ts and is_current. A version covers the days from
-    its start up to, but not including, its end, so of several versions opened on one day only the last can match.
-    Where no version covers the day, or the day is null, the current version stands in.
+    `versions` is a type-2 dimension without gaps, with eff_start_ts, eff_end_ts and is_current. A version covers
+    the days from its start up to, but not including, its end, so of several versions opened on one day only the
+    last can match. Where no version covers the day, or the day is null, the current version stands in.
 
-    A range join on the key alone would compare every row of a busy key with every one of its versions. Instead the
-    closed versions are listed under each stretch of BUCKET_DAYS days that they touch. A row meets at most that
-    many candidates, and falls through to a plain lookup of the current version if none matches.
+    Most keys have a handful of versions, and one join on the key picks among them. For a busy key that would
+    compare every row with every version, so the first join offers just its current version. Its closed versions
+    are listed under the short stretches of days that they touch, and a second join on key and stretch finds them.
     """
-
-    def bucket(of_day: str) -> str:
-        return f"floor(unix_date({of_day}) / {BUCKET_DAYS})"
-
-    def renamed(prefix: str) -> list[str]:
-        return [f"`{source}` AS `{prefix}{name}`" for name, source in columns.items()]
-
-    first_day, last_day = "date(eff_start_ts)", "date_sub(date(eff_end_ts), 1)"
-    closed = versions.where(f"NOT is_current AND {first_day} <= {last_day}").selectExpr(
-        names([key]),
-        f"explode(sequence({bucket(first_day)}, {bucket(last_day)})) AS _bucket",
-        f"{first_day} AS _first_day",
-        f"{last_day} AS _last_day",
-        *renamed("_closed_"),
+    per_key = Window.partitionBy(key)
+    spans = (
+        versions.select(
+            key,
+            F.col("is_current").alias("_is_current"),
+            F.to_date("eff_start_ts").alias("_from"),
+            F.to_date("eff_end_ts").alias("_until"),
+            F.struct(*(F.col(source).alias(name) for name, source in columns.items())).alias("_version"),
+        )
+        .where("_is_current OR _from < _until")
+        .withColumns({"_first": F.min("_from").over(per_key), "_busy": F.count("*").over(per_key) > MAX_CANDIDATES})
     )
-    current = versions.where("is_current").selectExpr(names([key]), *renamed("_current_"))
+    in_span = F.expr(f"coalesce(`{day}` >= _from AND `{day}` < _until, false)")
+
+    # The current version carries the span of the closed versions beside it, and takes every day outside that span.
+    by_key = spans.where("_is_current OR NOT _busy").selectExpr(
+        key,
+        "_is_current",
+        "CASE WHEN NOT _is_current THEN _from WHEN NOT _busy THEN _first END AS _from",
+        "if(_is_current, _from, _until) AS _until",
+        "_version",
+    )
+    found = lookup(rows, by_key, [key], where=in_span != F.col("_is_current")).drop("_from", "_until")
+
+    def stretch(of_day: str) -> str:
+        return f"unix_date({of_day}) div {MAX_CANDIDATES}"
 
-    bucketed = rows.selectExpr("*", f"{bucket(day)} AS _bucket")
-    matched = lookup(bucketed, closed, [key, "_bucket"], where=f"{day} BETWEEN _first_day AND _last_day")
-    return lookup(matched, current, [key]).selectExpr(
-        *(names([column]) for column in rows.columns),
-        *(f"if(_first_day IS NULL, `_current_{name}`, `_closed_{name}`) AS `{name}`" for name in columns),
+    by_stretch = spans.where("_busy AND NOT _is_current").selectExpr(
+        key,
+        f"explode(sequence({stretch('_from')}, {stretch('_until - 1')})) AS _stretch",
+        "_from",
+        "_until",
+        "_version AS _closed_version",
     )
+    found = lookup(found.withColumn("_stretch", F.expr(stretch(day))), by_stretch, [key, "_stretch"], where=in_span)
+    chosen = (f"if(_closed_version IS NULL, _version.`{name}`, _closed_version.`{name}`) AS `{name}`" for name in columns)
+    return found.selectExpr(*rows.columns, *chosen)

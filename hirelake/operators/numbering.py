@@ -4,41 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.sqltext import names
+from hirelake.functions.columns import ColumnOrName
 from hirelake.operators.joins import lookup
 from hirelake.sources.scratch import Scratch
 
 
 def number_pieces(
-    rows: DataFrame, piece: Sequence[str], *, group: str, order: str, scratch: Scratch
+    rows: DataFrame,
+    piece: Sequence[str],
+    group: Column,
+    order: Sequence[ColumnOrName],
+    scratch: Scratch,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Add `position`, counting from 1 within each group, to rows that already lie in order in pieces.
+    """Add `group` and `position`, counting from 1 within each group, to rows that already lie in order in pieces.
 
     The columns `piece` identify a stretch of consecutive rows inside one partition, such as a split of a file.
-    `group` (returned as column `group_name`) and the sort order `order` are SQL over those columns. Each task
-    counts its own rows, and only one summary row per piece goes through a window to find the offsets. The
-    counted rows are stored first, so that both readers see the same pieces even if an executor is lost.
+    `group` and `order` are expressions over those columns. Rows that don't meet `only` get no position.
+
+    Each task counts its own rows, and just one summary row per piece goes through a window to find the offsets. The
+    counted rows are stored first, so that both of their readers see the same counters even if an executor is lost.
     """
-    counted = scratch.keep(rows.selectExpr("*", "monotonically_increasing_id() AS _counter"))
-    up_to_here = f"sum(_size) OVER (PARTITION BY {group} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    # The counter advances only when it is evaluated, so the rows that are passed over leave no gaps.
+    counter = F.monotonically_increasing_id()
+    counted = scratch.keep(rows.withColumn("_counter", counter if only is None else F.when(only, counter)))
+    so_far = Window.partitionBy("group").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (
         counted.groupBy(*piece)
-        .agg(F.expr("count(*) AS _size"), F.expr("max(_counter) AS _last"))
-        .selectExpr(*piece, f"{group} AS group_name", f"{up_to_here} - _last AS _offset")
+        .agg(F.count("_counter").alias("_size"), F.max("_counter").alias("_last"))
+        .withColumn("group", group)
+        .select(*piece, "group", (F.sum("_size").over(so_far) - F.col("_last")).alias("_offset"))
     )
+    # Stored, the offsets have a known size, so Spark can broadcast them before it starts to shuffle the rows.
     numbered = lookup(counted, scratch.keep(offsets), piece, "inner")
-    return numbered.selectExpr("* EXCEPT (_counter, _offset)", "_counter + _offset AS position")
+    return numbered.withColumn("position", F.col("_counter") + F.col("_offset")).drop("_counter", "_offset")
 
 
 def number_sorted(rows: DataFrame, group: str, order: Sequence[str], scratch: Scratch) -> DataFrame:
     """Add `position`, counting from 1 within each value of the non-null column `group`, ascending by `order`."""
-    sliced = (
-        rows.repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
-        .selectExpr("*", "spark_partition_id() AS _slice")
-    )
-    numbered = number_pieces(sliced, [group, "_slice"], group=names([group]), order="_slice", scratch=scratch)
-    return numbered.drop("_slice", "group_name")
+    in_order = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    sliced = in_order.withColumn("_slice", F.spark_partition_id())
+    return number_pieces(sliced, ["_slice", group], F.col(group), ["_slice"], scratch).drop("_slice", "group")

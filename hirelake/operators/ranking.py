@@ -1,38 +1,31 @@
-"""Keeping the first rows of each key."""
+"""Keeping the first rows of each key, or of a whole table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hirelake.functions.sqltext import names
 
-
-def window(keys: Sequence[str], order: str) -> str:
-    """SQL for a window per key. The keys' hash leads, because ids share long prefixes and sort slowly."""
-    return f"PARTITION BY xxhash64({names(keys)}), {names(keys)} ORDER BY {order}"
-
-
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, position: str) -> DataFrame:
-    """The first `count` rows of each key in the SQL sort order `order`, numbered from 1 in column `position`.
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, position: str) -> DataFrame:
+    """The first `count` rows of each key in `order`, numbered from 1 in the column `position`.
 
     Spark plans the limit on both sides of the shuffle (WindowGroupLimit). Each input task sends at most `count`
-    rows per key, so a key that holds much of the table never gathers in one task.
+    rows per key, so a key that holds much of the table never gathers in one task. The keys' hash leads the sort,
+    because ids share long prefixes and compare slowly.
     """
-    ranked = rows.selectExpr("*", f"row_number() OVER ({window(keys, order)}) AS {position}")
-    return ranked.where(f"{position} <= {count}")
+    per_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return rows.withColumn(position, F.row_number().over(per_key)).where(F.col(position) <= count)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """One row per key: the first in `order`, which should leave no ties between differing rows."""
-    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
+def keep_newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest in the columns `recency`, where null beats every value."""
+    newest_first = [F.desc_nulls_first(column) for column in recency]
+    return top_per_key(rows, keys, newest_first, 1, "_position").drop("_position")
 
 
-def top(rows: DataFrame, order: str, count: int, position: str) -> DataFrame:
-    """The first `count` rows overall, numbered from 1. Each task keeps only its own best `count`."""
-    return rows.sparkSession.sql(
-        f"""SELECT row_number() OVER (ORDER BY {order}) AS {position}, *
-            FROM (SELECT * FROM {{rows}} ORDER BY {order} LIMIT {count}) ORDER BY {position}""",
-        rows=rows,
-    )
+def top(rows: DataFrame, order: Sequence[Column], count: int, position: str) -> DataFrame:
+    """The first `count` rows overall, numbered from 1. Each task sends only its own best `count`."""
+    best = rows.orderBy(*order).limit(count)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")

@@ -4,42 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from hirelake.functions.sqltext import names
-from hirelake.operators.ranking import window
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def spells(
     rows: DataFrame, keys: Sequence[str], state: Sequence[str], time: str, tiebreak: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per spell, for rows that are unique in (keys, time, tiebreak) and ordered by them.
+    """One row per spell, for rows that are unique in (keys, time, tiebreak), none of them null.
 
     Returns the keys and state columns with `started_at`, `row_count`, `is_first`, and the following spell's
     start and state as `ended_at` and the struct `next_state` (null for a key's last spell).
 
     No task sees the whole timeline of a busy key. The rows are cut into even, consecutive slices and each slice
-    finds its own spells. Only the first and last spell of a slice can continue elsewhere, so those two are merged
-    across slices while the rest pass through in their slice.
+    finds its own spells. Only a key's first and last spell in a slice can continue elsewhere, so those two are
+    merged across slices while the rest stay in their slice.
     """
     order = [time, *tiebreak]
-    pieces = (
-        rows.select(*keys, *order, *state)
-        .repartitionByRange(*keys, *order)
-        .selectExpr(
-            *keys,
-            "spark_partition_id() AS _slice",
-            f"struct({names(order)}) AS _start",
-            f"struct({names(state)}) AS _state",
-            "1L AS row_count",
-            "NULL AS ended_at",
-            "NULL AS next_state",
-        )
-    )
-    within_slices = _merge_pieces(pieces, keys, time).selectExpr(
-        "* EXCEPT (_slice)", "if(is_first OR ended_at IS NULL, NULL, _slice) AS _slice"
+    sliced = rows.select(*keys, *order, *state).repartitionByRange(*keys, *order)
+    single_rows = sliced.select(
+        *keys,
+        F.spark_partition_id().alias("_slice"),
+        F.struct(*order).alias("_start"),
+        F.struct(*state).alias("_state"),
+        F.lit(1).alias("row_count"),
+        F.lit(None).alias("ended_at"),
+        F.lit(None).alias("next_state"),
     )
-    return _merge_pieces(within_slices, keys, time).selectExpr(
+    within_slices = _merge_neighbours(single_rows, keys, time)
+    regrouped = within_slices.withColumn("_slice", F.expr("if(is_first OR ended_at IS NULL, NULL, _slice)"))
+    return _merge_neighbours(regrouped, keys, time).selectExpr(
         *keys,
         "_state.*",
         f"_start.`{time}` AS started_at",
@@ -50,34 +44,29 @@ def spells(
     )
 
 
-def _merge_pieces(pieces: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Merge neighbouring pieces of equal state per key and slice; a piece that knows its end is complete."""
-    timeline = window([*keys, "_slice"], "_start")
-    so_far = f"{timeline} ROWS UNBOUNDED PRECEDING"
-    marked = pieces.selectExpr(
+def _merge_neighbours(pieces: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Merge neighbouring pieces of equal state per key and slice. A piece that knows its end takes no more."""
+    timeline = Window.partitionBy(*keys, "_slice").orderBy("_start")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state, has_ended = F.col("_state"), F.isnotnull("ended_at")
+    marked = pieces.withColumns(
+        {
+            "_opens": F.lag("ended_at").over(timeline).isNotNull() | ~state.eqNullSafe(F.lag(state).over(timeline)),
+            "_closes": has_ended | ~state.eqNullSafe(F.lead(state).over(timeline)),
+            "_rows_so_far": F.sum("row_count").over(so_far),
+            "ended_at": F.coalesce("ended_at", F.lead(f"_start.{time}").over(timeline)),
+            "next_state": F.coalesce("next_state", F.lead(state).over(timeline)),
+        }
+    )
+    opening = F.expr("if(_opens, struct(_start, _rows_so_far - row_count AS rows_before), NULL)")
+    closing = marked.withColumn("_opening", F.last(opening, ignorenulls=True).over(so_far)).where("_closes")
+    return closing.selectExpr(
         *keys,
         "_slice",
-        "_start",
+        "_opening._start",
         "_state",
-        "row_count",
-        f"lag(ended_at) OVER ({timeline}) IS NOT NULL OR NOT _state <=> lag(_state) OVER ({timeline}) AS _opens",
-        f"ended_at IS NOT NULL OR NOT _state <=> lead(_state) OVER ({timeline}) AS _closes",
-        f"sum(row_count) OVER ({so_far}) AS _rows_so_far",
-        f"coalesce(ended_at, lead(_start.`{time}`) OVER ({timeline})) AS ended_at",
-        f"coalesce(next_state, lead(_state) OVER ({timeline})) AS next_state",
-    )
-    opening = "if(_opens, struct(_start, _rows_so_far - row_count AS rows_before), NULL)"
-    return (
-        marked.selectExpr("*", f"last({opening}, true) OVER ({so_far}) AS _opening")
-        .where("_closes")
-        .selectExpr(
-            *keys,
-            "_slice",
-            "_opening._start",
-            "_state",
-            "_rows_so_far - _opening.rows_before AS row_count",
-            "_opening.rows_before = 0 AS is_first",
-            "ended_at",
-            "next_state",
-        )
+        "_rows_so_far - _opening.rows_before AS row_count",
+        "_opening.rows_before = 0 AS is_first",
+        "ended_at",
+        "next_state",
     )

@@ -39,13 +39,11 @@ def new_run_id(kind: str) -> str:
     return f"{kind}_{utc_now():%Y%m%d%H%M%S}_{uuid.uuid4().hex[:8]}"
 
 
-def map_concurrently[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run one Spark action per item at the same time, so that small tables don't leave the cluster idle."""
-    items = list(items)
-    if len(items) <= 1:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def concurrently[Result](spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that small tables don't leave the cluster idle."""
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

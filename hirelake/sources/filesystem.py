@@ -11,33 +11,25 @@ class Folder:
     """A folder on a Hadoop-compatible file system; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        context = spark.sparkContext
+        self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(location))
-        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.location: str = self._path.toString()
 
-    def _child(self, name: str):
-        return self._path_class(self._path, name)
-
     @property
     def depth(self) -> int:
         """The number of segments in the folder's absolute path."""
         return self._path.depth()
 
-    def holds(self, name: str) -> bool:
-        return self._fs.exists(self._child(name))
-
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
-        matches = self._fs.globStatus(self._child(pattern))
-        if not matches:
-            return None
-        return matches[len(matches) - 1].getPath().getName()
+        matches = self._fs.globStatus(self._path_class(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
+        stream = self._fs.open(self._path_class(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -45,7 +37,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
-        draft, final = self._child(f"_draft_{uuid.uuid4().hex}"), self._child(name)
+        draft = self._path_class(self._path, f"_draft_{uuid.uuid4().hex}")
+        final = self._path_class(self._path, name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())

@@ -6,10 +6,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.entities import ENTITIES
-from hirelake.functions.sqltext import names
-
-FACET_LISTS = ("college_name", "college_tier", "company_name", "industry", "program", "branch", "offer_status", "job_city")
+from hirelake.entities import ENTITIES, FACETS
 
 SCHEMAS = {
     **{entity.raw_table: entity.raw_schema for entity in ENTITIES},
@@ -18,7 +15,7 @@ SCHEMAS = {
     # Control totals that senders announce for their files.
     "delivery_notes": "note_id bigint, file_name string, expected_rows bigint, sent_at timestamp_ntz",
     # Saved filter choices of the offer explorer.
-    "explorer_selections": "selection_id bigint, " + ", ".join(f"{names([facet])} array<string>" for facet in FACET_LISTS),
+    "explorer_selections": "selection_id bigint, " + ", ".join(f"{facet} array<string>" for facet in FACETS),
 }
 
 

@@ -1,8 +1,8 @@
 """The landing zone: CSV files under folder/batch/name, and their way into typed raw rows.
 
 A file is either a plain file, offers/batch_7/offers.csv, or a folder of parts that follow each other in name
-order, offers/batch=batch_7/name=offers.csv/part-*. The second form lets many tasks write one large file. Either
-form is read in splits, so no task ever holds a whole file.
+order, folder=offers/batch=batch_7/name=offers.csv/part-*. The second form lets many tasks write one large file.
+Either form is read in splits, so no task ever holds a whole file.
 """
 
 from __future__ import annotations
@@ -10,151 +10,140 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from hirelake.entities import ENTITIES, Entity
-from hirelake.functions.delimited import field_value, split_line
+from hirelake.functions.columns import first_match, moment
+from hirelake.functions.delimited import field_value, is_malformed, split_line
 from hirelake.functions.parsing import real_number, whole_number
-from hirelake.functions.sqltext import literal
+from hirelake.operators.combine import union_all
 from hirelake.operators.numbering import number_pieces
-from hirelake.session import map_concurrently
 from hirelake.sources.filesystem import Folder
 from hirelake.sources.scratch import Scratch
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_LINE_COLUMNS = (
-    "_metadata.file_path AS path",
-    "_metadata.file_block_start AS block",
-    r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-)
 _NUMBER_PARSERS = {LongType(): whole_number, DoubleType(): real_number}
+_PART_OF_FILE = r"\Afolder=([^/]+)/batch=([^/]+)/name=([^/]+)/[^/]+\z"
 
 
-def in_folder(entity: Entity) -> str:
-    """SQL condition: file_name reads folder/batch/name with the entity's folder."""
-    return rf"file_name RLIKE r'(?s)\A{entity.folder}/[^/]+/.'"
+def is_file_of(entities: Sequence[Entity]) -> Column:
+    """Whether file_name reads folder/batch/name with the folder of one of the entities."""
+    folders = "|".join(entity.folder for entity in entities)
+    return F.col("file_name").rlike(rf"(?s)\A({folders})/[^/]+/.")
 
 
-def _decoded(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def batch_of_file() -> Column:
+    """The delivery that file_name belongs to."""
+    return F.split_part("file_name", F.lit("/"), F.lit(2))
+
+
+def entity_of_file() -> Column:
+    """The label of the entity that file_name belongs to."""
+    return first_match((F.col("file_name").startswith(f"{entity.folder}/"), entity.label) for entity in ENTITIES)
 
 
 class LandingZone:
     """A folder with one subfolder per entity, into which senders deliver."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, entities: Sequence[Entity] = ENTITIES):
         self._spark = spark
-        self._root = Folder(spark, root)
-
-    def stage(self, lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> None:
-        """Deliver whole files, given as rows of file_name, line_no and line_text."""
-
-        def write(entity: Entity) -> None:
-            placed = lines.where(in_folder(entity)).selectExpr(
-                "split(file_name, '/', 3)[1] AS batch", "split(file_name, '/', 3)[2] AS name", "line_no", "line_text"
-            )
-            order = ("batch", "name", "line_no")
-            in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
-            in_order.write.mode("append").partitionBy("batch", "name").text(self._folder(entity))
-
-        map_concurrently(self._spark, write, entities)
-
-    def files(self, entity: Entity) -> DataFrame:
-        """The `path` and `file_name` of everything delivered for the entity. No content is read."""
-        if not self._root.holds(entity.folder):
-            return self._nothing("path string", "file_name string")
-        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self._folder(entity))
-        return listing.selectExpr("_metadata.file_path AS path").selectExpr(
-            f"{_decoded('path')} AS path", f"{self._file_name(entity)} AS file_name"
-        )
+        self._folder = Folder(spark, root)
+        self.root = self._folder.location
+        self.entities = entities
 
-    def lines(self, entity: Entity, paths: Sequence[str] | None = None) -> DataFrame:
-        """The lines of the entity's files, or of just `paths`, for `split`."""
-        if paths is None:
-            paths = [self._folder(entity)] if self._root.holds(entity.folder) else []
-        if not paths:
-            return self._nothing("path string", "block bigint", "line_text string")
-        return self._spark.read.options(**_TEXT_OPTIONS).text(list(paths)).selectExpr(*_LINE_COLUMNS)
+    def stage(self, lines: DataFrame) -> None:
+        """Deliver whole files, given as rows of file_name, line_no and line_text. Other folders are ignored."""
+        segments = F.split("file_name", "/", 3)
+        place = {name: F.url_encode(segments[index]) for index, name in enumerate(("folder", "batch", "name"))}
+        placed = lines.where(is_file_of(self.entities)).repartitionByRange("file_name", "line_no").withColumns(place)
+        in_order = placed.sortWithinPartitions(*place, "line_no").select(*place, "line_text")
+        in_order.write.mode("append").partitionBy(*place).text(self.root, lineSep="\r\n")
 
-    def stream(self, entity: Entity) -> DataFrame:
-        """The lines of the entity's files as they arrive, however old the files are. Batches go to `split`.
+    def lines(self) -> DataFrame:
+        """The lines of all files that have landed, for `number`."""
+        reader = self._spark.read.schema("value string").options(**_TEXT_OPTIONS)
 
-        A folder of parts must appear in one move, so that all its parts fall into the same batch.
-        """
-        reader = self._spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-        # As a pattern, the folder may still be missing when the stream starts.
-        return reader.text(f"{self._root.location}/{{{entity.folder}}}").selectExpr(*_LINE_COLUMNS)
+        def landed(entity: Entity) -> list[str]:
+            return [f"{self.root}/{_folders(entity)}"] if self._folder.last_match(_folders(entity)) else []
+
+        return union_all(_located(reader.text(landed(entity)), entity) for entity in self.entities)
 
-    def split(self, entity: Entity, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """Number the lines of each file and split them into `fields`, which is null where the quoting is broken.
+    def stream(self) -> DataFrame:
+        """The lines of the files as they arrive, however old the files are. Each batch goes to `number`.
 
-        Blank lines and each file's header are dropped; row_number counts the rest from 1. `line_text` is kept
-        only for lines that don't have the entity's number of fields.
+        A folder of parts must appear in one move, so that all its parts fall into the same batch.
         """
-        parsed = (
-            lines.where("trim(line_text) <> ''")
-            .withColumn("fields", split_line("line_text"))
-            .withColumn("line_text", F.expr(f"if(size(fields) = {len(entity.fields)}, NULL, line_text)"))
-        )
-        numbered = number_pieces(
-            parsed, ["path", "block"], group=self._file_name(entity), order="length(path), path, block", scratch=scratch
-        )
-        return numbered.where("position > 1").selectExpr(
-            "group_name AS file_name", "position - 1 AS row_number", "fields", "line_text"
+        reader = self._spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+        return union_all(
+            _located(reader.text(f"{self.root}/{_folders(entity)}"), entity) for entity in self.entities
         )
 
-    def _folder(self, entity: Entity) -> str:
-        return f"{self._root.location}/{entity.folder}"
-
-    def _file_name(self, entity: Entity) -> str:
-        """SQL for folder/batch/name, given the URI `path` of a file or of one of its parts."""
-        below = _decoded(rf"regexp_replace(path, r'\A[^/]*(//[^/]*)?(/[^/]+){{{self._root.depth + 1}}}/', '')")
-        part = r"r'(?s)\Abatch=([^/]+)/name=([^/]+)/[^/]+\z'"
-        of_part = _decoded(f"regexp_replace({below}, {part}, '$1/$2')")
-        return f"concat('{entity.folder}/', if({below} RLIKE {part}, {of_part}, {below}))"
-
-    def _nothing(self, *columns: str) -> DataFrame:
-        typed = (column.split() for column in columns)
-        return self._spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in typed))
-
+    def number(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        """The lines as folder, file_name, row_number and line_text.
 
-def batch_of(file_name: str) -> str:
-    """SQL for the delivery that a file belongs to."""
-    return f"split_part({file_name}, '/', 2)"
+        row_number counts a file's records from 1. It is 0 for the header and null for blank lines; those rows stay
+        so that a file without any record is still known to have arrived.
+        """
+        part_order = [F.length("path"), "path", "block"]
+        filled = F.trim("line_text") != ""
+        numbered = number_pieces(lines, ["path", "block"], self._file_name(), part_order, scratch, only=filled)
+        return numbered.selectExpr("folder", "group AS file_name", "position - 1 AS row_number", "line_text")
+
+    def _file_name(self) -> Column:
+        """folder/batch/name, given the URI `path` of a file or of one of its parts."""
+        below_root = F.regexp_replace("path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{self._folder.depth}}}/", "")
+        relative = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+        # A part's folder names were encoded twice: by `stage`, and again by Spark as partition values.
+        of_part = F.replace(F.regexp_replace(relative, _PART_OF_FILE, "$1/$2/$3"), F.lit("%25"), F.lit("%"))
+        return F.when(relative.rlike(_PART_OF_FILE), F.url_decode(of_part)).otherwise(relative)
+
+
+def _folders(entity: Entity) -> str:
+    """A glob pattern for both spellings of the entity's folder."""
+    return f"{{{entity.folder},folder={entity.folder}}}"
+
+
+def _located(text: DataFrame, entity: Entity) -> DataFrame:
+    return text.selectExpr(
+        f"'{entity.folder}' AS folder",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS block",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    )
 
 
 def raw_records(entity: Entity, lines: DataFrame, load_ts: datetime) -> DataFrame:
-    """The well-formed split lines in the entity's raw schema, stamped with their lineage.
+    """The entity's well-formed numbered lines in its raw schema, stamped with their lineage.
 
     Missing fields are null, extra ones are dropped, and a number that can't be read is null.
     """
-    values = {field.name: field_value("fields", index) for index, field in enumerate(entity.fields)}
+    values = {field.name: field_value(F.get("fields", index)) for index, field in enumerate(entity.fields)}
     numbers = {
         field.name: _NUMBER_PARSERS[field.dataType](field.name)
         for field in entity.fields
         if field.dataType in _NUMBER_PARSERS
     }
-    typed = lines.where("fields IS NOT NULL").withColumns(values).withColumns(numbers)
-    return typed.selectExpr(
-        *entity.fields.names,
-        f"{literal(load_ts)} AS load_ts",
-        "file_name",
-        "row_number",
-        f"{batch_of('file_name')} AS batch_id",
+    return (
+        lines.where((F.col("folder") == entity.folder) & (F.col("row_number") > 0) & ~is_malformed("line_text"))
+        .withColumn("fields", split_line("line_text"))
+        .withColumns(values)
+        .withColumns({**numbers, "load_ts": moment(load_ts), "batch_id": batch_of_file()})
+        .select(*entity.raw_schema.names)
     )
 
 
-def faulty_lines(entity: Entity, lines: DataFrame) -> DataFrame:
-    """The split lines that are skipped as malformed, or loaded although their number of fields is wrong."""
-    return lines.where("line_text IS NOT NULL").selectExpr(
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """The numbered lines that are skipped as malformed, or loaded although their number of fields is wrong."""
+    expected = first_match((F.col("folder") == entity.folder, len(entity.fields)) for entity in ENTITIES)
+    count = F.when(~is_malformed("line_text"), F.size(split_line("line_text")))
+    problem = F.when(count < expected, "too_few_fields").when(count > expected, "too_many_fields")
+    return lines.where((F.col("row_number") > 0) & ~count.eqNullSafe(expected)).select(
         "file_name",
         "row_number",
-        f"{literal(entity.label)} AS entity",
-        f"""CASE WHEN fields IS NULL THEN 'malformed'
-                 WHEN size(fields) < {len(entity.fields)} THEN 'too_few_fields'
-                 ELSE 'too_many_fields' END AS problem""",
-        "array_size(fields) AS field_count",
+        entity_of_file().alias("entity"),
+        problem.otherwise("malformed").alias("problem"),
+        count.alias("field_count"),
         "line_text",
     )

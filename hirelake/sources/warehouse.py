@@ -1,52 +1,59 @@
 """Parquet tables that change all at once or not at all.
 
 Spark writes every result into a new folder and nothing is ever overwritten or deleted. A change takes effect when
-a small JSON file, the release, is added that lists the folders and files of each table. A job that stops leaves
-the previous release readable, and a release also records the runs it contains, so a repeated run is recognised.
+a small JSON file, the release, is added that lists the paths of each table. A job that stops leaves the previous
+release readable, and a release also records the runs it contains, so a repeated run is recognised.
 """
 
 from __future__ import annotations
 
 import json
-import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hirelake.operators.joins import lookup
-from hirelake.session import map_concurrently
+from hirelake.session import concurrently
 from hirelake.sources.filesystem import Folder
 
-_PUBLISHING = threading.Lock()
-
 
 class DuplicateKeyError(ValueError):
     """The source of an upsert holds a key twice, so the outcome would be arbitrary."""
 
 
 class ConflictError(RuntimeError):
-    """Another job changed a table while this one was rewriting it."""
+    """Another job changed a table while this one was writing it."""
+
+
+class Table(NamedTuple):
+    """A table's columns as DDL, and its folders or files, relative to the warehouse unless they lie outside."""
+
+    schema: str
+    paths: list[str]
 
 
 class Release(Mapping[str, DataFrame]):
     """One published state of the warehouse: its tables by name, unaffected by later releases."""
 
-    def __init__(self, warehouse: Warehouse, number: int, tables: dict[str, dict], runs: dict[str, int]):
-        self.warehouse = warehouse
+    def __init__(self, spark: SparkSession, root: str, number: int, tables: dict[str, Table], runs: dict[str, int]):
+        self.spark = spark
+        self.root = root
         self.number = number
         self.tables = tables
         self.runs = runs
 
-    def includes(self, run: str, step: int = 0) -> bool:
+    def includes(self, run: str, step: int) -> bool:
         """Whether `run` has already published `step` or a later one."""
         return self.runs.get(run, -1) >= step
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self.tables[name]["schema"], self.tables[name]["parts"])
+        return self._read(self.tables[name])
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -57,90 +64,94 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
-    def _read(self, schema: dict, parts: Sequence[str]) -> DataFrame:
-        paths = [part if urlsplit(part).scheme else f"{self.warehouse.root}/{part}" for part in parts]
-        return self.warehouse.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+    def _read(self, table: Table) -> DataFrame:
+        paths = [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in table.paths]
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
 
 class Update(Release):
     """The next release while it is being written. Reading a table shows the changes made so far."""
 
-    def __init__(self, base: Release):
-        super().__init__(base.warehouse, base.number + 1, dict(base.tables), base.runs)
-        self.rewritten: set[str] = set()
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return them as stored."""
-        self._rewrite(name, rows.schema.jsonValue(), [self._write(name, rows)])
+        self.tables[name] = self._write(name, rows)
         return self[name]
 
+    def create(self, name: str, schema: StructType) -> None:
+        """Create an empty table, unless there is one of that name."""
+        self.tables.setdefault(name, Table(_ddl(schema), []))
+
     def attach(self, name: str, path: str, schema: StructType) -> None:
         """Make existing Parquet data the table's content without copying it. The data is only ever read."""
-        self._rewrite(name, schema.jsonValue(), [Folder(self.warehouse.spark, path).location])
+        self.tables[name] = Table(_ddl(schema), [Folder(self.spark, path).location])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, creating it if it is missing, and return just them as stored."""
-        table = self.tables.get(name) or {"schema": rows.schema.jsonValue(), "parts": []}
-        part = self._write(name, _conformed(rows, table["schema"]))
-        self.tables[name] = {"schema": table["schema"], "parts": [*table["parts"], part]}
-        return self._read(table["schema"], [part])
+        kept = self._paths_to_extend(name, rows)
+        added = self._write(name, rows)
+        self.tables[name] = Table(added.schema, kept + added.paths)
+        return self._read(added)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], unique: bool = True) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Let `rows` replace the stored rows with the same non-null keys, add the rest, and return them as stored.
 
-        Only the files that hold a replaced row are rewritten. Unless `unique` is false, a source that holds a
-        key twice is refused.
+        Only the files that hold a replaced row are rewritten. A source that holds a key twice is refused.
         """
-        table = self.tables.get(name) or {"schema": rows.schema.jsonValue(), "parts": []}
-        schema, part = table["schema"], self._write(name, _conformed(rows, table["schema"]))
-        source = self._read(schema, [part])
-        source_keys = source.select(*keys) if unique else source.select(*keys).distinct()
-
-        def refuse_repeats() -> None:
-            if unique and (repeated := source_keys.groupBy(*keys).count().where("count > 1").take(1)):
-                raise DuplicateKeyError(f"the source for {name} holds the key {tuple(repeated[0])[:-1]} twice")
-
-        def stored_parts() -> list[str]:
-            return self._parts_without(name, source_keys, keys) if table["parts"] else []
-
-        _, kept = map_concurrently(self.warehouse.spark, lambda step: step(), [refuse_repeats, stored_parts])
-        self._rewrite(name, schema, [*kept, part])
+        stored = self._paths_to_extend(name, rows)
+        added = self._write(name, rows)
+        source = self._read(added)
+        source_keys = source.select(*keys)
+        _, kept = concurrently(
+            self.spark,
+            [
+                partial(_refuse_repeats, name, source_keys),
+                partial(self._paths_without, name, Table(added.schema, stored), source_keys),
+            ],
+        )
+        self.tables[name] = Table(added.schema, kept + added.paths)
         return source
 
-    def _parts_without(self, name: str, unwanted: DataFrame, keys: Sequence[str]) -> list[str]:
-        """The table's parts after the rows with the `unwanted` keys are taken out of the files that hold any."""
-        stored = self[name]
-        located = stored.select(*keys, "_metadata.file_path")
-        hits = lookup(located, unwanted, keys, "left_semi").select("file_path").distinct()
-        touched = {self._part_of(uri) for (uri,) in hits.collect()}
+    def _paths_to_extend(self, name: str, rows: DataFrame) -> list[str]:
+        table = self.tables.get(name)
+        if table and table.schema != _ddl(rows.schema):
+            raise ValueError(f"{name} has the columns ({table.schema}), not ({_ddl(rows.schema)})")
+        return table.paths if table else []
+
+    def _paths_without(self, name: str, table: Table, unwanted: DataFrame) -> list[str]:
+        """The table's paths after the rows with the `unwanted` keys are taken out of the files that hold any."""
+        if not table.paths:
+            return []
+        stored, keys = self._read(table), unwanted.columns
+        hits = lookup(stored.select(*keys, "_metadata.file_path"), unwanted, keys, "left_semi")
+        # One name per file at most, which is no more than the listing that Spark holds to plan the scan.
+        touched = {self._path_of(uri) for (uri,) in hits.select("file_path").distinct().collect()}
         if not touched:
-            return self.tables[name]["parts"]
-        survivors = lookup(self._read(self.tables[name]["schema"], sorted(touched)), unwanted, keys, "left_anti")
-        untouched = {self._part_of(uri) for uri in stored.inputFiles()} - touched
-        return [*sorted(untouched), self._write(name, survivors)]
+            return table.paths
+        survivors = lookup(self._read(Table(table.schema, sorted(touched))), unwanted, keys, "left_anti")
+        untouched = {self._path_of(uri) for uri in stored.inputFiles()} - touched
+        return sorted(untouched) + self._write(name, survivors).paths
+
+    def _path_of(self, uri: str) -> str:
+        """A file as releases list it. Spark spells an empty authority both as file:/ and as file:///."""
+        return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self.root}/")
 
-    def _part_of(self, uri: str) -> str:
-        """A file as releases list it: relative to the warehouse if it lies inside, so the warehouse can move."""
-        path, root = unquote(urlsplit(uri).path), urlsplit(self.warehouse.root).path
-        return path.removeprefix(f"{root}/") if path.startswith(f"{root}/") else unquote(uri)
+    def _write(self, name: str, rows: DataFrame) -> Table:
+        path = f"{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{path}")
+        return Table(_ddl(rows.schema), [path])
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.warehouse.root}/{part}")
-        return part
 
-    def _rewrite(self, name: str, schema: dict, parts: list[str]) -> None:
-        self.tables[name] = {"schema": schema, "parts": parts}
-        self.rewritten.add(name)
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
-def _conformed(rows: DataFrame, schema: dict) -> DataFrame:
-    """The rows in the table's column order and types; optional columns that they lack are null."""
-    return rows if rows.schema.jsonValue() == schema else rows.to(StructType.fromJson(schema))
+def _refuse_repeats(name: str, keys: DataFrame) -> None:
+    if repeated := keys.groupBy(*keys.columns).count().where("count > 1").drop("count").first():
+        raise DuplicateKeyError(f"the source for {name} holds the key {tuple(repeated)} more than once")
 
 
 class Warehouse:
-    """A folder of tables and their releases."""
+    """A folder of tables and their releases. One job at a time may write a table; any number may read it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -149,40 +160,33 @@ class Warehouse:
 
     def latest(self) -> Release:
         """The newest published state; empty for a new warehouse."""
-        name = self._releases.last_match("*.json")
-        if name is None:
-            return Release(self, 0, {}, {})
-        return Release(self, int(name.removesuffix(".json")), **json.loads(self._releases.read_text(name)))
+        file = self._releases.last_match("*.json")
+        if file is None:
+            return Release(self.spark, self.root, 0, {}, {})
+        content = json.loads(self._releases.read_text(file))
+        tables = {name: Table(**table) for name, table in content["tables"].items()}
+        return Release(self.spark, self.root, int(file.removesuffix(".json")), tables, content["runs"])
 
     @contextmanager
-    def update(self, run: str | None = None, step: int = 0) -> Iterator[Update]:
-        """Collect changes and publish them together, recorded as `step` of `run`, unless the block raises."""
+    def update(self) -> Iterator[Update]:
+        """Collect changes and publish them together, unless the block raises."""
         base = self.latest()
-        update = Update(base)
+        update = Update(self.spark, self.root, base.number + 1, dict(base.tables), {})
         yield update
-        with _PUBLISHING:
-            latest = self.latest()
-            if run and latest.includes(run, step):
-                raise ConflictError(f"step {step} of run {run} is already published")
-            content = {
-                "tables": _rebased(update, base, latest),
-                "runs": {**latest.runs, run: step} if run else latest.runs,
-            }
-            self._releases.create_text(f"{latest.number + 1:012d}.json", json.dumps(content))
-
-
-def _rebased(update: Update, base: Release, latest: Release) -> dict[str, dict]:
-    """The latest tables with the update's changes. Appends commute with other jobs' changes; rewrites don't."""
-    tables = dict(latest.tables)
-    for name, table in update.tables.items():
-        before = base.tables.get(name)
-        if table == before:
-            continue
-        if tables.get(name) == before:
-            tables[name] = table
-        elif name in update.rewritten:
-            raise ConflictError(f"{name} changed while it was being rewritten")
-        else:
-            appended = table["parts"][len(before["parts"]) if before else 0 :]
-            tables[name] = {"schema": table["schema"], "parts": [*tables[name]["parts"], *appended]}
-    return tables
+
+        latest = self.latest()
+        changed = {name: table for name, table in update.tables.items() if table != base.tables.get(name)}
+        if contested := [name for name in changed if latest.tables.get(name) != base.tables.get(name)]:
+            raise ConflictError(f"another job changed {', '.join(contested)} in the meantime")
+        content = {
+            "tables": {name: table._asdict() for name, table in (latest.tables | changed).items()},
+            "runs": latest.runs | update.runs,
+        }
+        self._releases.create_text(f"{latest.number + 1:012d}.json", json.dumps(content))
+
+    def apply_once(self, run: str, step: int, change: Callable[[Update], object]) -> None:
+        """Make and publish a change as `step` of `run`, unless an earlier attempt already did."""
+        if not self.latest().includes(run, step):
+            with self.update() as update:
+                change(update)
+                update.runs[run] = step
