@@ -43,6 +43,10 @@ class Entity:
     def clean_table(self) -> str:
         return f"clean_{self.folder}"
 
+    @property
+    def dimension_table(self) -> str:
+        return f"dim_{self.name}"
+
     @property
     def label(self) -> str:
         """The name under which audit and reject rows record the entity."""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.measures import flagged
 from hirelake.jobs.refresh import merge_fact
+from hirelake.plans import past
 from hirelake.plans.layers import Layers
+from hirelake.sources.scratch import Scratch
 from hirelake.sources.warehouse import Update, Warehouse
 
 BACKFILL_LOG = "backfill_log"
@@ -25,23 +27,32 @@ def backfill_fact(warehouse: Warehouse, cutoffs: Sequence[datetime], backfill_id
     """
     if not cutoffs or list(cutoffs) != sorted(cutoffs):
         raise ValueError("a backfill needs one or more cutoffs in ascending order")
-
-    def run(update: Update, run_no: int, cutoff: datetime) -> None:
-        rows_before = update["fact_placement"].count() if "fact_placement" in update else 0
-        merged_rows = merge_fact(update, Layers.of(update).loaded(before=cutoff)).count()
-        inserted_rows = F.count("*") - rows_before
-        entry = update["fact_placement"].agg(
-            F.lit(backfill_id).alias("backfill_id"),
-            F.lit(run_no).alias("run_no"),
-            inserted_rows.alias("inserted_rows"),
-            (merged_rows - inserted_rows).alias("updated_rows"),
-            F.count("*").alias("fact_rows"),
-            flagged("is_accepted").alias("accepted_offers"),
-            F.max("updated_at").alias("max_updated_at"),
-            F.max("load_ts").alias("max_load_ts"),
-        )
-        update.append(BACKFILL_LOG, entry)
-
-    for run_no, cutoff in enumerate(cutoffs, start=1):
-        warehouse.apply_once(backfill_id, run_no, partial(run, run_no=run_no, cutoff=cutoff))
+    release = warehouse.latest()
+    if not release.includes(backfill_id, len(cutoffs)):
+        with Scratch(warehouse.spark) as scratch:
+            timelines = scratch.keep_all(past.timelines(Layers.of(release), cutoffs))
+            for run_no, cutoff in enumerate(cutoffs, start=1):
+                run = partial(_merge_and_log, past.seen_before(timelines, cutoff), backfill_id, run_no)
+                warehouse.apply_once(backfill_id, run_no, run)
     return warehouse.latest()[BACKFILL_LOG].where(F.col("backfill_id") == backfill_id).drop("backfill_id")
+
+
+def _merge_and_log(seen: Layers, backfill_id: str, run_no: int, update: Update) -> None:
+    stored = update.get("fact_placement")
+    merged_rows = merge_fact(update, seen).agg(F.count("*")).scalar()
+    rows_before = F.lit(0) if stored is None else stored.agg(F.count("*")).scalar()
+    after = update["fact_placement"].agg(
+        F.count("*").alias("fact_rows"),
+        flagged("is_accepted").alias("accepted_offers"),
+        F.max("updated_at").alias("max_updated_at"),
+        F.max("load_ts").alias("max_load_ts"),
+    )
+    inserted_rows = F.col("fact_rows") - rows_before
+    entry = after.select(
+        F.lit(backfill_id).alias("backfill_id"),
+        F.lit(run_no).alias("run_no"),
+        inserted_rows.alias("inserted_rows"),
+        (merged_rows - inserted_rows).alias("updated_rows"),
+        "*",
+    )
+    update.append(BACKFILL_LOG, entry)

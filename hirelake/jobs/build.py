@@ -2,28 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hirelake.entities import ENTITIES, PARENTS
 from hirelake.plans.catalog import DIMENSIONS, publish_views
-from hirelake.plans.dimensions import VERSIONED_DIMENSIONS
+from hirelake.plans.dimensions import HISTORIES
 from hirelake.plans.layers import Layers
 from hirelake.session import concurrently, new_run_id
 from hirelake.sources.inputs import InputTables
 from hirelake.sources.warehouse import Update, Warehouse
 
 CLEAN_PARENTS = tuple(parent.clean_table for parent in PARENTS)
-HISTORIES = tuple(dimension.history_table for dimension in VERSIONED_DIMENSIONS)
-
-# Each step is published as a whole, so the fact never points at dimension rows that readers can't see. Within a
-# step the groups follow each other, and the tables of a group are written side by side.
-BUILD_STEPS = (
-    [(*CLEAN_PARENTS, *HISTORIES), ("clean_offers",)],
-    [DIMENSIONS, ("fact_placement",)],
-)
 
 
 def attach_raw_tables(warehouse: Warehouse, inputs: InputTables) -> None:
@@ -33,15 +24,24 @@ def attach_raw_tables(warehouse: Warehouse, inputs: InputTables) -> None:
             update.attach(entity.raw_table, inputs.path(entity.raw_table), entity.raw_schema)
 
 
-def rebuild(update: Update, groups: Sequence[Sequence[str]]) -> None:
-    """Replace tables with what their inputs now give, one group of independent tables after the other."""
+def rebuild(update: Update, *names: str) -> None:
+    """Replace tables that don't depend on each other with what their inputs now give, side by side."""
+    layers = Layers.of(update, outdated=names)
 
-    def replace(layers: Layers, name: str) -> None:
+    def replace(name: str) -> None:
         update.replace(name, layers[name])
 
-    for group in groups:
-        layers = Layers.of(update, outdated=group)
-        concurrently(update.spark, (partial(replace, layers, name) for name in group))
+    concurrently(update.spark, (partial(replace, name) for name in names))
+
+
+def _build_parents(update: Update) -> None:
+    rebuild(update, *CLEAN_PARENTS, *HISTORIES)
+
+
+def _build_star(update: Update) -> None:
+    """Published as a whole, so that the fact never points at dimension rows that readers can't see."""
+    rebuild(update, "clean_offers", *DIMENSIONS)
+    rebuild(update, "fact_placement")
 
 
 def build_tables(warehouse: Warehouse, run_id: str | None = None) -> None:
@@ -51,11 +51,17 @@ def build_tables(warehouse: Warehouse, run_id: str | None = None) -> None:
     those, refresh the warehouse instead.
     """
     run_id = run_id or new_run_id("build")
-    for step, groups in enumerate(BUILD_STEPS):
-        warehouse.apply_once(run_id, step, partial(rebuild, groups=groups))
+    for step, change in enumerate([_build_parents, _build_star]):
+        warehouse.apply_once(run_id, step, change)
 
 
 def build_warehouse(warehouse: Warehouse, run_id: str | None = None) -> dict[str, DataFrame]:
     """Build all layers in dependency order, publish every relation as a view and return them by name."""
     build_tables(warehouse, run_id)
     return publish_views(Layers.of(warehouse.latest()))
+
+
+def compact_table(warehouse: Warehouse, name: str) -> None:
+    """Rewrite a table that many appends or upserts have left in small files."""
+    with warehouse.update() as update:
+        update.replace(name, update[name].hint("rebalance"))

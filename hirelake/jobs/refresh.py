@@ -40,17 +40,17 @@ def _update_history(update: Update, dimension: VersionedDimension, at: datetime)
     if update[entity.raw_table].where(F.col("load_ts") > moment(at)).isEmpty():
         take_snapshot(update, dimension, update[entity.clean_table], at)
     else:
-        rebuild(update, [[dimension.history_table]])
+        rebuild(update, dimension.history_table)
 
 
 def _refresh_silver(update: Update, at: datetime) -> None:
-    rebuild(update, [CLEAN_PARENTS])
+    rebuild(update, *CLEAN_PARENTS)
     snapshots = [partial(_update_history, update, dimension, at) for dimension in VERSIONED_DIMENSIONS]
-    concurrently(update.spark, [partial(rebuild, update, [["clean_offers"]]), *snapshots])
+    concurrently(update.spark, [partial(rebuild, update, "clean_offers"), *snapshots])
 
 
 def _refresh_gold(update: Update) -> None:
-    rebuild(update, [DIMENSIONS])
+    rebuild(update, *DIMENSIONS)
     merge_fact(update, Layers.of(update))
 
 

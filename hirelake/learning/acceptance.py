@@ -22,8 +22,8 @@ MAX_ITERATIONS = 30
 
 def decided_offers(layers: Layers) -> DataFrame:
     """The offers that the student has answered, with `label` 1 for yes and 0 for no."""
-    offers = layers.dated_offers(*OFFERS.keys, "offer_date", "offer_status", "is_accepted", *CATEGORIES, "cgpa", "ctc_lpa")
-    decided = offers.where("is_accepted = 1 OR offer_status = 'REJECTED'")
+    columns = (*OFFERS.keys, "offer_date", "offer_status", "is_accepted", *CATEGORIES, "cgpa", "ctc_lpa")
+    decided = layers.dated_offers(*columns).where("is_accepted = 1 OR offer_status = 'REJECTED'")
     return decided.withColumnRenamed("is_accepted", "label").drop("offer_status")
 
 

@@ -40,6 +40,12 @@ def history_of(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame
     return _versions(states, tracked, Window.partitionBy(key).orderBy("valid_from"))
 
 
+def history_before(history: DataFrame, cutoff: datetime) -> DataFrame:
+    """The history as it stood before the snapshots at or after `cutoff` were taken."""
+    closed_by_then = F.when(F.col("valid_to") < moment(cutoff), F.col("valid_to"))
+    return history.where(F.col("valid_from") < moment(cutoff)).withColumn("valid_to", closed_by_then)
+
+
 def history_changes(history: DataFrame | None, states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """The versions that further snapshots close or open; upsert them by key and valid_from.
 

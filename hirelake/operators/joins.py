@@ -82,8 +82,8 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Map
         f"explode(sequence({stretch('_from')}, {stretch('_until - 1')})) AS _stretch",
         "_from",
         "_until",
-        "_version AS _closed_version",
+        "_version AS _closed",
     )
     found = lookup(found.withColumn("_stretch", F.expr(stretch(day))), by_stretch, [key, "_stretch"], where=in_span)
-    chosen = (f"if(_closed_version IS NULL, _version.`{name}`, _closed_version.`{name}`) AS `{name}`" for name in columns)
+    chosen = (f"nvl2(_closed, _closed.`{name}`, _version.`{name}`) AS `{name}`" for name in columns)
     return found.selectExpr(*rows.columns, *chosen)

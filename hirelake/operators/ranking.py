@@ -12,20 +12,34 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     """The first `count` rows of each key in `order`, numbered from 1 in the column `position`.
 
     Spark plans the limit on both sides of the shuffle (WindowGroupLimit). Each input task sends at most `count`
-    rows per key, so a key that holds much of the table never gathers in one task. The keys' hash leads the sort,
-    because ids share long prefixes and compare slowly.
+    rows per key, so a key that holds much of the table never gathers in one task.
     """
-    per_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    per_key = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(position, F.row_number().over(per_key)).where(F.col(position) <= count)
 
 
-def keep_newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest in the columns `recency`, where null beats every value."""
-    newest_first = [F.desc_nulls_first(column) for column in recency]
-    return top_per_key(rows, keys, newest_first, 1, "_position").drop("_position")
-
-
 def top(rows: DataFrame, order: Sequence[Column], count: int, position: str) -> DataFrame:
     """The first `count` rows overall, numbered from 1. Each task sends only its own best `count`."""
     best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")
+
+
+def _newest_first(recency: Sequence[str]) -> list[Column]:
+    return [F.desc_nulls_first(column) for column in recency]
+
+
+def keep_newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest in the columns `recency`, where null beats every value."""
+    return top_per_key(rows, keys, _newest_first(recency), 1, "_position").drop("_position")
+
+
+def newest_over_time(rows: DataFrame, keys: Sequence[str], recency: Sequence[str], since: str, until: str) -> DataFrame:
+    """The rows that `keep_newest` chooses at some time, if each row counts only `since` the time in that column.
+
+    Adds the column `until`, the time at which a newer row takes over, or null if none does. A key's window holds
+    one row per distinct time, however many rows the key has.
+    """
+    candidates = keep_newest(rows, [*keys, since], recency)
+    newer = Window.partitionBy(*keys).orderBy(*_newest_first(recency)).rowsBetween(Window.unboundedPreceding, -1)
+    dated = candidates.withColumn(until, F.min(since).over(newer))
+    return dated.where(F.isnull(until) | (F.col(since) < F.col(until)))

@@ -133,7 +133,7 @@ def violations(flagged: DataFrame, source_columns: Sequence[str]) -> DataFrame:
     per_check = ((F.lit(number), F.lit(entity), F.lit(reason), flag) for number, entity, flag, reason in checks)
     stacked = failing.select(
         stack(per_check, "check_no", "entity", "reject_reason", "failed"),
-        *("first_value", "file_name", "row_number", "source_row"),
+        "first_value", "file_name", "row_number", "source_row",
     )
     return stacked.where("failed").drop("failed")
 
@@ -146,12 +146,13 @@ def all_violations(layers: Layers) -> DataFrame:
         )
         for dimension in VERSIONED_DIMENSIONS
     )
+    broken = broken_fact_rows(layers).withColumn("broken_key", F.lit(True))
     return union_all(
         [
             *(violations(flag_keys(entity, layers[entity.raw_table]), entity.keys) for entity in ENTITIES),
             violations(flag_students(layers["raw_students"]), STUDENTS.raw_schema.names),
             violations(flag_offers(layers["raw_offers"], raw_parent_ids(layers)), OFFERS.raw_schema.names),
-            violations(broken_fact_rows(layers).withColumn("broken_key", F.lit(True)), layers["fact_placement"].columns),
+            violations(broken, layers["fact_placement"].columns),
             violations(union_all(miscurrent), ["key"]),
         ]
     )

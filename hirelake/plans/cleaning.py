@@ -60,13 +60,14 @@ def offer_rules() -> dict[str, Column]:
     }
 
 
-def valid_offers(staged: DataFrame, parent_ids: Iterable[DataFrame]) -> DataFrame:
+def valid_offers(staged: DataFrame, parent_ids: Iterable[DataFrame] = ()) -> DataFrame:
     """The offer rows that meet the rules and whose parents are known, with their joined and accepted flags."""
     offers = staged.where(all_of(offer_rules().values()))
     for ids in parent_ids:
         offers = with_parent(offers, ids)
     offers = offers.withColumn("is_joined", F.expr("int(offer_status = 'JOINED' OR is_joined <=> 1)"))
-    return _with_column_after(offers, "is_joined", "is_accepted", F.expr("int(offer_status IN ('ACCEPTED', 'JOINED'))"))
+    is_accepted = F.expr("int(offer_status IN ('ACCEPTED', 'JOINED'))")
+    return _with_column_after(offers, "is_joined", "is_accepted", is_accepted)
 
 
 def newest(entity: Entity, valid: DataFrame) -> DataFrame:

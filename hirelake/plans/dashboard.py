@@ -78,15 +78,15 @@ def top_job_cities(layers: Layers) -> DataFrame:
 
 def college_details(layers: Layers) -> DataFrame:
     return marts.college_performance(layers).selectExpr(
-        *("college_name", "college_tier", "college_city", "program", "branch"),
-        *("total_offers", "accepted_offers", "joined_offers", "placement_rate_pct", "avg_ctc"),
+        "college_name", "college_tier", "college_city", "program", "branch",
+        "total_offers", "accepted_offers", "joined_offers", "placement_rate_pct", "avg_ctc",
     )
 
 
 def recruiter_table(layers: Layers) -> DataFrame:
     return marts.company_insights(layers).selectExpr(
-        *("company_name", "industry", "size_band", "role_title", "offer_level"),
-        *("total_offers", "accepted_offers", "joined_offers", "acceptance_rate_pct", "avg_ctc"),
+        "company_name", "industry", "size_band", "role_title", "offer_level",
+        "total_offers", "accepted_offers", "joined_offers", "acceptance_rate_pct", "avg_ctc",
     )
 
 

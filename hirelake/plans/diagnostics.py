@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.entities import ENTITIES, FLAG_VALUES, HIRING_MODES, OFFER_LEVELS, OFFER_STATUSES, OFFERS, PARENTS, Entity
-from hirelake.functions.columns import as_text, first_match, stack
+from hirelake.functions.columns import as_text, first_match, moment, stack
 from hirelake.operators.combine import declared, union_all
 from hirelake.operators.joins import flag_orphans
 from hirelake.plans import checks
 from hirelake.plans.cleaning import offer_rules
-from hirelake.plans.dimensions import VERSIONED_DIMENSIONS
+from hirelake.plans.dimensions import VERSIONED_DIMENSIONS, VersionedDimension
 from hirelake.plans.layers import Layers
 from hirelake.plans.staging import staged_value
 
@@ -38,6 +40,17 @@ def loaded_files(layers: Layers) -> DataFrame:
     )
 
 
+def delivery_totals(audit: DataFrame) -> DataFrame:
+    """One load's audit entries per delivery and entity. A surplus in one file doesn't make up for another's lack."""
+    partial_files = F.count_if(F.col("status") != "SUCCESS")
+    return audit.groupBy("batch_id", "entity").agg(
+        F.count("*").alias("files"),
+        partial_files.alias("partial_files"),
+        *(F.sum(count).alias(count) for count in ("row_count", "malformed_rows", "expected_rows")),
+        F.when(partial_files == 0, "SUCCESS").otherwise("PARTIAL").alias("status"),
+    )
+
+
 def file_completeness(layers: Layers) -> DataFrame:
     """Per loaded file, the row numbers that are missing or stored more than once.
 
@@ -78,7 +91,8 @@ def duplicate_keys(layers: Layers) -> DataFrame:
         for entity in ENTITIES
     )
     key = ("entity", "key_value", "offer_line_id")
-    per_key = (keys.groupBy(*key, "batch_id").count().groupBy(*key)).agg(
+    per_batch = keys.groupBy(*key, "batch_id").count()
+    per_key = per_batch.groupBy(*key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("batch_count"), F.max("count").alias("max_rows_in_batch")
     )
     return per_key.where("row_count > 1")
@@ -101,9 +115,10 @@ def offer_faults(layers: Layers) -> DataFrame:
 
 def orphan_keys(layers: Layers) -> DataFrame:
     """The ids that raw offers refer to but no raw parent holds, and whether padding is all that is wrong."""
+    offers = layers["raw_offers"]
 
     def orphans(parent: Entity, ids: DataFrame) -> DataFrame:
-        referred = (layers["raw_offers"].groupBy(parent.id)).agg(
+        referred = offers.groupBy(parent.id).agg(
             F.count("*").alias("orphan_rows"), F.min("load_ts").alias("first_load_ts")
         )
         # Both sides have one row per id by now, so the join has no hot key and can keep their partitioning.
@@ -144,6 +159,32 @@ def miscurrent_versions(layers: Layers) -> DataFrame:
     return current.where(~checks.ends_open())
 
 
+def version_timelines(layers: Layers) -> DataFrame:
+    """Per type-2 dimension, the breaks in its timelines that would make a point-in-time lookup miss or double."""
+
+    def timelines(dimension: VersionedDimension) -> DataFrame:
+        in_order = Window.partitionBy(dimension.key).orderBy("eff_start_ts", "eff_end_ts")
+        versions = layers[dimension.table].withColumn("next_start", F.lead("eff_start_ts").over(in_order))
+        per_key = versions.groupBy(dimension.key).agg(
+            F.count("*").alias("versions"),
+            F.count_if("is_current").alias("current"),
+            F.count_if(F.col("eff_end_ts") < F.col("next_start")).alias("gaps"),
+            F.count_if(F.col("eff_end_ts") > F.col("next_start")).alias("overlaps"),
+        )
+        return per_key.agg(
+            F.lit(dimension.entity.name).alias("dimension"),
+            F.count("*").alias("natural_keys"),
+            F.sum("versions").alias("versions"),
+            F.max("versions").alias("most_versions"),
+            F.count_if(F.col("current") == 0).alias("keys_without_current"),
+            F.count_if(F.col("current") > 1).alias("keys_with_several_current"),
+            F.sum("gaps").alias("gap_count"),
+            F.sum("overlaps").alias("overlap_count"),
+        )
+
+    return union_all(map(timelines, VERSIONED_DIMENSIONS)).fillna(0)
+
+
 def unexpected_codes(layers: Layers) -> DataFrame:
     """The values of the staged offer codes that lie outside their accepted lists, and when they were loaded."""
     strays = (
@@ -156,24 +197,42 @@ def unexpected_codes(layers: Layers) -> DataFrame:
     )
 
 
+def _text_or_number(column: str, staged_type: str) -> tuple[Column, Column]:
+    """A staged value as text or else as a whole number, which tells values apart without the cost of printing them."""
+    value, nothing = staged_value(column), F.lit(None)
+    if staged_type == "string":
+        return value, nothing.cast("bigint")
+    if staged_type == "date":
+        value = F.unix_date(value)
+    elif staged_type == "timestamp_ntz":
+        value = value - moment(datetime(1970, 1, 1))
+    elif staged_type.startswith("decimal"):
+        value = value * 100
+    return nothing.cast("string"), value.cast("bigint")
+
+
 def column_profile(layers: Layers) -> DataFrame:
     """Nulls and distinct values of every business column, and how many values staging could not read."""
     columns = list(enumerate((entity, name) for entity in ENTITIES for name in entity.fields.names))
 
     def cells(entity: Entity) -> DataFrame:
+        types = dict(layers[entity.stage_table].dtypes)
         own = ((number, name) for number, (owner, name) in columns if owner is entity)
-        rows = ((F.lit(number), as_text(staged_value(name)), F.isnull(name)) for number, name in own)
-        return layers[entity.raw_table].select(stack(rows, "number", "value", "raw_is_null"))
-
-    values = (union_all(map(cells, ENTITIES)).groupBy("number", "value")).agg(
-        F.count("*").alias("occurrences"), F.count_if("raw_is_null").alias("raw_nulls")
+        rows = ((F.lit(number), *_text_or_number(name, types[name]), F.isnull(name)) for number, name in own)
+        return layers[entity.raw_table].select(stack(rows, "number", "text", "quantity", "raw_is_null"))
+
+    values = (
+        union_all(map(cells, ENTITIES))
+        .groupBy("number", "text", "quantity")
+        .agg(F.count("*").alias("occurrences"), F.count_if("raw_is_null").alias("raw_nulls"))
+        .withColumn("is_null", F.isnull("text") & F.isnull("quantity"))
     )
     counted = values.groupBy("number").agg(
         F.sum("occurrences").alias("row_count"),
         F.sum("raw_nulls").alias("raw_nulls"),
-        F.expr("sum(if(value IS NULL, occurrences, 0)) AS staged_nulls"),
-        F.expr("sum(if(value IS NULL, occurrences - raw_nulls, 0)) AS lost_values"),
-        F.count("value").alias("staged_distinct"),
+        F.expr("sum(if(is_null, occurrences, 0)) AS staged_nulls"),
+        F.expr("sum(if(is_null, occurrences - raw_nulls, 0)) AS lost_values"),
+        F.count_if(~F.col("is_null")).alias("staged_distinct"),
     )
     listed = [(number, entity.label, name) for number, (entity, name) in columns]
     profile = declared(layers.spark, listed, "number int, entity string, column_name string")
@@ -189,7 +248,7 @@ def invalid_offers(layers: Layers) -> DataFrame:
         reason = f"unknown_{parent.name}"
         offers = flag_orphans(offers, layers.known_ids(parent), reason)
         reasons.append((F.col(reason), reason))
-    return offers.withColumn("outcome", first_match(reasons)).where("outcome IS NOT NULL").selectExpr(*columns, "outcome")
+    return offers.select(*columns, first_match(reasons).alias("outcome")).where("outcome IS NOT NULL")
 
 
 def offer_outcomes(layers: Layers, invalid: DataFrame) -> DataFrame:
@@ -200,4 +259,5 @@ def offer_outcomes(layers: Layers, invalid: DataFrame) -> DataFrame:
         layers["raw_offers"].selectExpr("batch_id", "'superseded' AS outcome", "1L AS count"),
         settled.selectExpr("batch_id", "stack(2, outcome, count, 'superseded', -count) AS (outcome, count)"),
     ]
-    return union_all(entries).groupBy("batch_id", "outcome").agg(F.sum("count").alias("row_count")).where("row_count > 0")
+    totals = union_all(entries).groupBy("batch_id", "outcome").agg(F.sum("count").alias("row_count"))
+    return totals.where("row_count > 0")

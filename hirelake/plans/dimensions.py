@@ -29,7 +29,7 @@ class VersionedDimension:
 
     @property
     def table(self) -> str:
-        return f"dim_{self.entity.name}"
+        return self.entity.dimension_table
 
     @property
     def history_table(self) -> str:
@@ -68,20 +68,21 @@ class VersionedDimension:
 STUDENT_VERSIONS = VersionedDimension(
     STUDENTS,
     attributes=(
-        *("first_name", "last_name", "gender", "college_id", "program", "branch", "grad_year"),
-        *("cgpa", "cgpa_band", "segment", "city", "state", "country"),
+        "first_name", "last_name", "gender", "college_id", "program", "branch", "grad_year",
+        "cgpa", "cgpa_band", "segment", "city", "state", "country",
     ),
     tracked=("program", "branch", "grad_year", "cgpa_band", "segment", "city", "state"),
 )
 COMPANY_VERSIONS = VersionedDimension(
     COMPANIES,
     attributes=(
-        *("company_name", "industry", "hq_country", "size_band"),
-        *("hiring_city", "hiring_state", "status", "partner_since"),
+        "company_name", "industry", "hq_country", "size_band",
+        "hiring_city", "hiring_state", "status", "partner_since",
     ),
     tracked=("industry", "size_band", "hiring_city", "hiring_state", "status"),
 )
 VERSIONED_DIMENSIONS = (STUDENT_VERSIONS, COMPANY_VERSIONS)
+HISTORIES = tuple(dimension.history_table for dimension in VERSIONED_DIMENSIONS)
 
 
 def dim_college(clean_colleges: DataFrame) -> DataFrame:

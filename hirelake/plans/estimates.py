@@ -26,7 +26,7 @@ def executive_summary(layers: Layers) -> DataFrame:
         *(aggregate.alias(name) for name, aggregate in offer_sums().items()),
         *(_distinct_count(column).alias(name) for name, column in EXECUTIVE_DISTINCT.items()),
         mean("ctc_lpa").alias("avg_ctc"),
-        F.percentile_approx("ctc_lpa", 0.5, PERCENTILE_ACCURACY).alias("median_ctc"),
+        F.percentile_approx("ctc_lpa", 0.5, PERCENTILE_ACCURACY).cast("decimal(18,2)").alias("median_ctc"),
         F.min("ctc_lpa").alias("min_ctc"),
         F.max("ctc_lpa").alias("max_ctc"),
     )
@@ -37,7 +37,8 @@ def executive_summary(layers: Layers) -> DataFrame:
 def college_packages(layers: Layers) -> DataFrame:
     """Each college's estimated number of candidates and package percentiles."""
     percentiles = F.percentile_approx("ctc_lpa", list(PACKAGE_PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return (layers.offers("college_id", "student_id", "ctc_lpa").groupBy("college_id")).agg(
+    offers = layers.offers("college_id", "student_id", "ctc_lpa")
+    return offers.groupBy("college_id").agg(
         F.count("*").alias("total_offers"),
         _distinct_count("student_id").alias("student_count"),
         F.min("ctc_lpa").alias("min_ctc"),
@@ -57,6 +58,7 @@ def monthly_reach(layers: Layers) -> DataFrame:
 def reach_by_period(summaries: DataFrame) -> DataFrame:
     """The monthly summaries rolled up by month, year and overall. Merged sketches count each candidate once."""
     periods = "stack(3, 'month', left(month_start, 7), 'year', left(month_start, 4), 'all', 'all') AS (grain, period)"
-    return (summaries.selectExpr("*", periods).groupBy("industry", "grain", "period")).agg(
+    per_period = summaries.selectExpr("*", periods)
+    return per_period.groupBy("industry", "grain", "period").agg(
         F.sum("offers").alias("offers"), F.hll_sketch_estimate(F.hll_union_agg("candidates")).alias("candidates")
     )

@@ -15,9 +15,9 @@ from hirelake.sources.scratch import Scratch
 
 # The columns that the page lists; an export has all of them.
 LISTED_COLUMNS = (
-    *("offer_id", "offer_line_id", "offer_date", "student_id", "program", "branch", "cgpa_band"),
-    *("college_name", "college_tier", "company_name", "industry"),
-    *("role_title", "offer_level", "ctc_lpa", "job_city", "offer_status"),
+    "offer_id", "offer_line_id", "offer_date", "student_id", "program", "branch", "cgpa_band",
+    "college_name", "college_tier", "company_name", "industry",
+    "role_title", "offer_level", "ctc_lpa", "job_city", "offer_status",
 )
 _MEASURES = ("ctc_lpa", "is_accepted", "is_joined")
 

@@ -14,11 +14,11 @@ from hirelake.operators.incremental import past_high_water_marks, with_previous
 from hirelake.operators.joins import as_of, lookup
 
 FACT_COLUMNS = (
-    *("sk_fact_placement", "offer_id", "offer_line_id"),
-    *("sk_offer_date", "sk_join_date", "sk_student", "sk_company", "sk_college"),
-    *("student_id", "company_id", "college_id", "offer_date", "expected_join_date"),
-    *("role_title", "offer_level", "ctc_lpa", "monthly_stipend", "job_city", "hiring_mode"),
-    *("offer_status", "is_joined", "is_accepted", "updated_at", "load_ts", "batch_id"),
+    "sk_fact_placement", "offer_id", "offer_line_id",
+    "sk_offer_date", "sk_join_date", "sk_student", "sk_company", "sk_college",
+    "student_id", "company_id", "college_id", "offer_date", "expected_join_date",
+    "role_title", "offer_level", "ctc_lpa", "monthly_stipend", "job_city", "hiring_mode",
+    "offer_status", "is_joined", "is_accepted", "updated_at", "load_ts", "batch_id",
 )
 VERSION_KEYS = ("sk_student", "sk_company")
 
@@ -59,6 +59,12 @@ def drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .when(any_of(differs[column] for column in compared if column not in VERSION_KEYS), "values")
         .when(any_of(differs[column] for column in VERSION_KEYS), "keys")
     )
-    both_keys = (side for key in VERSION_KEYS for side in (f"previous.{key} AS merged_{key}", f"{key} AS rebuilt_{key}"))
     drifted = with_previous(rebuilt, merged, OFFERS.keys, compared).withColumn("drift", kind).where("drift IS NOT NULL")
-    return drifted.selectExpr(*OFFERS.keys, "drift", *both_keys)
+    return drifted.selectExpr(
+        *OFFERS.keys,
+        "drift",
+        "previous.sk_student AS merged_sk_student",
+        "sk_student AS rebuilt_sk_student",
+        "previous.sk_company AS merged_sk_company",
+        "sk_company AS rebuilt_sk_company",
+    )

@@ -49,7 +49,7 @@ def as_role(layers: Layers, role: str) -> Layers:
 def visible_dimension_rows(layers: Layers, role: str) -> DataFrame:
     """The colleges and company versions that the role can see. Each version is judged by its own status."""
     return union_all(
-        read_as(layers, f"dim_{entity.name}", role).selectExpr(
+        read_as(layers, entity.dimension_table, role).selectExpr(
             f"'{entity.name}' AS dimension",
             f"sk_{entity.name} AS surrogate_key",
             f"{entity.id} AS natural_key",

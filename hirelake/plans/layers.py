@@ -62,6 +62,7 @@ ATTRIBUTES = {
     },
 }
 CALENDAR_ATTRIBUTES = {f"offer_{column}": column for column in ("year", "quarter", "month", "month_name")}
+ARRIVALS = {parent: f"{parent.name}_arrival" for parent in PARENTS}
 
 
 class Layers:
@@ -109,12 +110,19 @@ class Layers:
 
     def known_ids(self, parent: Entity) -> DataFrame:
         """The ids in the parent's cleaned table. Finding them doesn't take choosing the newest rows."""
-        for table in (parent.clean_table, f"dim_{parent.name}"):
+        for table in (parent.clean_table, parent.dimension_table):
             if self.holds(table):
                 rows = self[table]
                 return (rows.where("is_current") if "is_current" in rows.columns else rows).select(parent.id)
         return self.valid(parent).select(parent.id).distinct()
 
+    def with_arrivals(self, offers: DataFrame) -> DataFrame:
+        """The offers whose parents are known, with the ARRIVALS: when each parent's first valid row was loaded."""
+        for parent, arrival in ARRIVALS.items():
+            first_loads = self.valid(parent).groupBy(parent.id).agg(F.min("load_ts").alias(arrival))
+            offers = lookup(offers, first_loads, [parent.id], "inner")
+        return offers
+
     def offers(self, *columns: str) -> DataFrame:
         """Every offer line with the given columns, which are its own or among the ATTRIBUTES of its dimensions.
 
@@ -127,7 +135,7 @@ class Layers:
         for parent, attributes in ATTRIBUTES.items():
             if not (wanted := {name: column for name, column in attributes.items() if name in missing}):
                 continue
-            dimension = self[f"dim_{parent.name}"]
+            dimension = self[parent.dimension_table]
             if keyed or parent is COLLEGES:
                 key = f"sk_{parent.name}" if keyed else parent.id
                 lines = lookup(lines, dimension.selectExpr(key, *_renamed(wanted)), [key], "inner")

@@ -13,26 +13,26 @@ from hirelake.operators.summaries import summarize
 from hirelake.plans.layers import Layers
 
 EXECUTIVE_COLUMNS = (
-    *("total_offers", "total_candidates", "accepted_offers", "joined_offers"),
-    *("acceptance_rate_pct", "placement_rate_pct", "join_conversion_rate_pct"),
-    *("avg_ctc", "median_ctc", "min_ctc", "max_ctc", "avg_monthly_stipend", "total_companies", "total_colleges"),
+    "total_offers", "total_candidates", "accepted_offers", "joined_offers",
+    "acceptance_rate_pct", "placement_rate_pct", "join_conversion_rate_pct",
+    "avg_ctc", "median_ctc", "min_ctc", "max_ctc", "avg_monthly_stipend", "total_companies", "total_colleges",
 )
 EXECUTIVE_DISTINCT = {"total_candidates": "student_id", "total_companies": "company_id", "total_colleges": "college_id"}
 
 COLLEGE_PROFILE = ("tier", "category", "ownership", "city", "state")
 COURSE = ("program", "branch", "grad_year")
 RECRUITER_AND_ROLE = (
-    *("company_id", "company_name", "industry", "size_band", "company_hiring_city", "company_hiring_state"),
-    *("role_title", "offer_level", "hiring_mode"),
+    "company_id", "company_name", "industry", "size_band", "company_hiring_city", "company_hiring_state",
+    "role_title", "offer_level", "hiring_mode",
 )
 EXPLORER_COLUMNS = (
-    *("offer_id", "offer_line_id", "offer_date", "expected_join_date"),
-    *("offer_year", "offer_quarter", "offer_month", "offer_month_name"),
-    *("student_id", "student_gender", *COURSE, "cgpa", "cgpa_band", "student_city", "student_state", "student_segment"),
-    *("college_id", "college_name", *(f"college_{column}" for column in COLLEGE_PROFILE)),
-    *("company_id", "company_name", "industry", "size_band", "company_hiring_city"),
-    *("role_title", "offer_level", "ctc_lpa", "monthly_stipend", "job_city", "hiring_mode"),
-    *("offer_status", "is_joined", "is_accepted"),
+    "offer_id", "offer_line_id", "offer_date", "expected_join_date",
+    "offer_year", "offer_quarter", "offer_month", "offer_month_name",
+    "student_id", "student_gender", *COURSE, "cgpa", "cgpa_band", "student_city", "student_state", "student_segment",
+    "college_id", "college_name", *(f"college_{column}" for column in COLLEGE_PROFILE),
+    "company_id", "company_name", "industry", "size_band", "company_hiring_city",
+    "role_title", "offer_level", "ctc_lpa", "monthly_stipend", "job_city", "hiring_mode",
+    "offer_status", "is_joined", "is_accepted",
 )
 
 # The columns of an offer that the figures are computed from.
@@ -86,8 +86,8 @@ def college_performance(layers: Layers) -> DataFrame:
     return lookup(figures, colleges, ["college_id"], "inner").selectExpr(
         *colleges.columns,
         *COURSE,
-        *("total_offers", "student_count", "accepted_offers", "joined_offers", "placement_rate_pct"),
-        *("avg_ctc", "median_ctc", "min_ctc", "max_ctc"),
+        "total_offers", "student_count", "accepted_offers", "joined_offers", "placement_rate_pct",
+        "avg_ctc", "median_ctc", "min_ctc", "max_ctc",
     )
 
 
@@ -95,8 +95,8 @@ def company_insights(layers: Layers) -> DataFrame:
     """Figures per role and the profile that each company had on the offer's day."""
     return _figures(layers, RECRUITER_AND_ROLE).selectExpr(
         *RECRUITER_AND_ROLE,
-        *("total_offers", "accepted_offers", "joined_offers", "acceptance_rate_pct", "join_conversion_rate_pct"),
-        *("avg_ctc", "median_ctc", "avg_monthly_stipend"),
+        "total_offers", "accepted_offers", "joined_offers", "acceptance_rate_pct", "join_conversion_rate_pct",
+        "avg_ctc", "median_ctc", "avg_monthly_stipend",
     )
 
 

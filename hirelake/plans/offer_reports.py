@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.entities import LOAD_ORDER, OFFERS, PARENTS
+from hirelake.entities import LOAD_ORDER, OFFERS
 from hirelake.functions.columns import stack
 from hirelake.functions.measures import flagged, mean, percent, ratio
 from hirelake.operators.joins import lookup
@@ -13,18 +13,15 @@ from hirelake.operators.ranking import top_per_key
 from hirelake.operators.spells import spells
 from hirelake.plans.dashboard import TOP_COUNT
 from hirelake.plans.dimensions import FIRST_DAY, LAST_DAY
-from hirelake.plans.layers import Layers
+from hirelake.plans.layers import ARRIVALS, Layers
 
 SECONDS_PER_DAY = 24 * 60 * 60
 
 
 def late_parent_offers(layers: Layers) -> DataFrame:
     """The cleaned offers that were loaded before one of their parents, which incremental runs can miss."""
-    offers = layers["clean_offers"]
-    for parent in PARENTS:
-        arrivals = layers.valid(parent).groupBy(parent.id).agg(F.min("load_ts").alias(f"{parent.name}_arrival"))
-        offers = lookup(offers, arrivals, [parent.id])
-    per_parent = ((F.lit(parent.name), parent.id, "load_ts", f"{parent.name}_arrival") for parent in PARENTS)
+    offers = layers.with_arrivals(layers["clean_offers"])
+    per_parent = ((F.lit(parent.name), parent.id, "load_ts", arrival) for parent, arrival in ARRIVALS.items())
     pairs = offers.select(*OFFERS.keys, stack(per_parent, "parent", "parent_id", "offer_load_ts", "parent_load_ts"))
     days_late = F.datediff(F.to_date("parent_load_ts"), F.to_date("offer_load_ts"))
     return pairs.where("parent_load_ts > offer_load_ts").withColumn("days_late", days_late)
@@ -39,7 +36,8 @@ def status_transitions(layers: Layers) -> DataFrame:
     arrival = (F.when(F.col("is_first"), "START"), "offer_status", F.lit(None))
     departure = ("offer_status", "next_state.offer_status", F.expr("bigint(ended_at - started_at)"))
     moves = stays.select(*OFFERS.keys, stack([arrival, departure], "from_status", "to_status", "seconds"))
-    return (moves.dropna(subset=["from_status", "to_status"]).groupBy("from_status", "to_status")).agg(
+    moves = moves.dropna(subset=["from_status", "to_status"])
+    return moves.groupBy("from_status", "to_status").agg(
         F.count("*").alias("transitions"),
         F.count_distinct(*OFFERS.keys).alias("offer_lines"),
         (F.avg("seconds") / SECONDS_PER_DAY).alias("avg_days"),
@@ -48,8 +46,11 @@ def status_transitions(layers: Layers) -> DataFrame:
 
 def cohort_placement(layers: Layers) -> DataFrame:
     """The share of each college's graduating class that is placed, counting students without any offer."""
-    per_student = (layers["clean_offers"].groupBy("student_id")).agg(
-        F.max("is_accepted").alias("has_accepted"), F.max("is_joined").alias("has_joined"), F.max("ctc_lpa").alias("best")
+    offers = layers["clean_offers"]
+    per_student = offers.groupBy("student_id").agg(
+        F.max("is_accepted").alias("has_accepted"),
+        F.max("is_joined").alias("has_joined"),
+        F.max("ctc_lpa").alias("best"),
     )
     cohorts = layers["clean_students"].join(per_student, "student_id", "left").groupBy("college_id", "grad_year")
     return cohorts.agg(
@@ -65,7 +66,8 @@ def cohort_placement(layers: Layers) -> DataFrame:
 def multi_offer_students(layers: Layers) -> DataFrame:
     """The students who hold several accepted offers, which inflates the offer-based placement rate."""
     best_first = F.struct((-F.col("ctc_lpa")).alias("negated_ctc"), "offer_id", "offer_line_id", "company_id")
-    per_student = (layers["clean_offers"].where("is_accepted = 1").groupBy("student_id")).agg(
+    accepted = layers["clean_offers"].where("is_accepted = 1")
+    per_student = accepted.groupBy("student_id").agg(
         F.count_distinct("offer_id").alias("accepted_offers"),
         F.count_distinct("company_id").alias("companies"),
         F.count_distinct(F.when(F.col("is_joined") == 1, F.col("offer_id"))).alias("joined_offers"),
@@ -109,7 +111,10 @@ def monthly_trend(layers: Layers) -> DataFrame:
     timeline = Window.partitionBy("industry").orderBy("month_start")
     this_year = Window.partitionBy("industry", F.year("month_start")).orderBy("month_start")
     return filled.withColumns(
-        {"year_to_date_offers": F.sum("offers").over(this_year), "prior_year_offers": F.lag("offers", 12).over(timeline)}
+        {
+            "year_to_date_offers": F.sum("offers").over(this_year),
+            "prior_year_offers": F.lag("offers", 12).over(timeline),
+        }
     )
 
 
@@ -130,6 +135,19 @@ def joining_schedule(layers: Layers) -> DataFrame:
     )
 
 
+def calendar_activity(layers: Layers) -> DataFrame:
+    """Every calendar day with the offers made on it and the accepted offers due to start on it."""
+    offers = layers.offers("offer_date", "expected_join_date", "is_accepted")
+    roles = [("offer_date", F.lit(1), F.lit(0)), ("expected_join_date", F.lit(0), "is_accepted")]
+    per_day = (
+        offers.select(stack(roles, "date_value", "made", "due"))
+        .groupBy("date_value")
+        .agg(F.sum("made").alias("offers_made"), F.sum("due").alias("joins_due"))
+    )
+    calendar = layers["dim_date"]
+    return calendar.join(per_day, "date_value", "left").select(*calendar.columns, "offers_made", "joins_due").fillna(0)
+
+
 def top_recruiters_per_college(layers: Layers) -> DataFrame:
     """Each college's busiest recruiters under their current names, with their share of its offers."""
     counted = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +30,9 @@ _CONVERSIONS = {
 }
 
 
+@cache
 def staged_value(column: str) -> Column:
-    """The standardised form of a raw business column."""
+    """The standardised form of a raw business column. Nearly every plan needs these, so each is built once."""
     return _CONVERSIONS.get(column, F.trim)(column)
 
 

@@ -16,13 +16,14 @@ from hirelake.operators.history import OPEN_END
 from hirelake.operators.joins import lookup
 from hirelake.operators.ranking import keep_newest
 from hirelake.operators.spells import spells
-from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, VERSIONED_DIMENSIONS
+from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, VERSIONED_DIMENSIONS, VersionedDimension
 from hirelake.plans.layers import Layers
 
 
 def company_versions_by_update_time(layers: Layers) -> DataFrame:
     """Company versions dated by the sender's edit time, so that a late row falls into its true place."""
-    edits = keep_newest(layers.valid(COMPANIES).where("updated_at IS NOT NULL"), ["company_id", "updated_at"], LOAD_ORDER)
+    dated = layers.valid(COMPANIES).where("updated_at IS NOT NULL")
+    edits = keep_newest(dated, ["company_id", "updated_at"], LOAD_ORDER)
     return spells(edits, ["company_id"], COMPANY_VERSIONS.tracked, "updated_at").select(
         "company_id",
         *COMPANY_VERSIONS.tracked,
@@ -33,12 +34,12 @@ def company_versions_by_update_time(layers: Layers) -> DataFrame:
     )
 
 
-def student_change_log(layers: Layers) -> DataFrame:
-    """What changed from each student version to the next, one tracked attribute at a time."""
-    timeline = Window.partitionBy("student_id").orderBy("eff_start_ts")
-    versions = layers["dim_student"].withColumn("before", F.lag(F.struct(*STUDENT_VERSIONS.tracked)).over(timeline))
-    changes = differences(versions.where("before IS NOT NULL"), "before", STUDENT_VERSIONS.tracked)
-    return changes.selectExpr("student_id", "eff_start_ts AS changed_at", "attribute", "old_value", "new_value")
+def change_log(layers: Layers, dimension: VersionedDimension) -> DataFrame:
+    """What changed from each version of a dimension to the next, one tracked attribute at a time."""
+    timeline = Window.partitionBy(dimension.key).orderBy("eff_start_ts")
+    versions = layers[dimension.table].withColumn("before", F.lag(F.struct(*dimension.tracked)).over(timeline))
+    changes = differences(versions.where("before IS NOT NULL"), "before", dimension.tracked)
+    return changes.selectExpr(dimension.key, "eff_start_ts AS changed_at", "attribute", "old_value", "new_value")
 
 
 def students_as_of(layers: Layers, days: Sequence[date]) -> DataFrame:
@@ -88,11 +89,12 @@ def key_resolution(layers: Layers) -> DataFrame:
     columns = (f"{name}_{column}" for name in names for column in ("id", "eff_start_ts", "eff_end_ts", "is_current"))
 
     def resolved(name: str) -> tuple:
-        resolution = F.expr(
-            f"""CASE WHEN offer_date IS NULL THEN 'undated'
-                     WHEN offer_date < date({name}_eff_start_ts) OR offer_date >= date({name}_eff_end_ts) THEN 'fallback'
-                     WHEN {name}_is_current THEN 'as_of_current'
-                     ELSE 'as_of_past' END"""
+        covered = F.expr(f"offer_date >= date({name}_eff_start_ts) AND offer_date < date({name}_eff_end_ts)")
+        resolution = (
+            F.when(F.isnull("offer_date"), "undated")
+            .when(~covered, "fallback")
+            .when(F.col(f"{name}_is_current"), "as_of_current")
+            .otherwise("as_of_past")
         )
         return F.lit(name), resolution, f"{name}_id", f"{name}_eff_start_ts"
 

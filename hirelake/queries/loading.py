@@ -23,6 +23,11 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return load_landing(spark, zone.root, empty_warehouse(spark).root, notes).drop("error_msg")
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files, and report for each delivery whether every entity's files came in whole."""
+    return diagnostics.delivery_totals(bronze_load(spark, data_dir))
+
+
 def _ingested(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = empty_warehouse(spark)
     with landed_files(spark, data_dir, [entity]) as zone:

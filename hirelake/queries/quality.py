@@ -18,7 +18,7 @@ def dq_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fourteen checks and return every violation that was stored, with its reason and source row."""
-    return run_audit(warehouse_with(spark, data_dir, KEYED_DIMENSIONS))
+    return run_audit(warehouse_with(spark, data_dir, *KEYED_DIMENSIONS))
 
 
 def schema_tests_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,12 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose keys find no row in one of the four dimensions."""
-    return diagnostics.star_integrity(Layers.of(warehouse_with(spark, data_dir, KEYED_DIMENSIONS).latest()))
+    return diagnostics.star_integrity(Layers.of(warehouse_with(spark, data_dir, *KEYED_DIMENSIONS).latest()))
+
+
+def dq_version_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, overlaps and keys without exactly one current version in the student and company dimensions."""
+    return diagnostics.version_timelines(Layers.from_inputs(spark, data_dir))
 
 
 def dq_unexpected_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans import offer_reports, version_reports
+from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS
 from hirelake.plans.layers import Layers
 
 # The first days of the quarters that the student body is reported for.
@@ -25,7 +26,12 @@ def company_versions_by_update_time(spark: SparkSession, data_dir: str) -> DataF
 
 def student_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a tracked student attribute, with its old and new value."""
-    return version_reports.student_change_log(Layers.from_inputs(spark, data_dir))
+    return version_reports.change_log(Layers.from_inputs(spark, data_dir), STUDENT_VERSIONS)
+
+
+def company_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a tracked company attribute, with its old and new value."""
+    return version_reports.change_log(Layers.from_inputs(spark, data_dir), COMPANY_VERSIONS)
 
 
 def students_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = REPORT_DAYS) -> DataFrame:
@@ -78,6 +84,11 @@ def joining_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return offer_reports.joining_schedule(Layers.from_inputs(spark, data_dir))
 
 
+def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole calendar, with the offers made and the joins due on each day."""
+    return offer_reports.calendar_activity(Layers.from_inputs(spark, data_dir))
+
+
 def top_recruiters_per_college(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven companies that make each college the most offers."""
     return offer_reports.top_recruiters_per_college(Layers.from_inputs(spark, data_dir))

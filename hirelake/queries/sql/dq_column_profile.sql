@@ -1,19 +1,27 @@
 WITH counts AS (
-    SELECT 'RAW_STUDENTS' AS entity, false AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM raw_students
+    SELECT 'RAW_STUDENTS' AS entity, false AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+    FROM raw_students
     UNION ALL BY NAME
-    SELECT 'RAW_STUDENTS' AS entity, true AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stage_students
+    SELECT 'RAW_STUDENTS' AS entity, true AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+    FROM stage_students
     UNION ALL BY NAME
-    SELECT 'RAW_COLLEGES' AS entity, false AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM raw_colleges
+    SELECT 'RAW_COLLEGES' AS entity, false AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+    FROM raw_colleges
     UNION ALL BY NAME
-    SELECT 'RAW_COLLEGES' AS entity, true AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stage_colleges
+    SELECT 'RAW_COLLEGES' AS entity, true AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+    FROM stage_colleges
     UNION ALL BY NAME
-    SELECT 'RAW_COMPANIES' AS entity, false AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM raw_companies
+    SELECT 'RAW_COMPANIES' AS entity, false AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+    FROM raw_companies
     UNION ALL BY NAME
-    SELECT 'RAW_COMPANIES' AS entity, true AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stage_companies
+    SELECT 'RAW_COMPANIES' AS entity, true AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+    FROM stage_companies
     UNION ALL BY NAME
-    SELECT 'RAW_OFFERS' AS entity, false AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM raw_offers
+    SELECT 'RAW_OFFERS' AS entity, false AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+    FROM raw_offers
     UNION ALL BY NAME
-    SELECT 'RAW_OFFERS' AS entity, true AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stage_offers
+    SELECT 'RAW_OFFERS' AS entity, true AS staged, [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+    FROM stage_offers
 ), per_column AS (
     SELECT *, max(counted[1]) OVER (PARTITION BY entity) AS row_count
     FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (entity, staged)) INTO NAME column_name VALUE counted)

@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT file_name, line_text, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS row_number,
            split_part(file_name, '/', 1) AS folder, split_part(file_name, '/', 2) AS batch_id,
            NOT regexp_full_match(line_text || ',', '( *("([^"]|"")*" *|[^", ][^,]*)?,)+') AS malformed,
-           [trim(field, ' ') FOR field IN regexp_extract_all(line_text || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS written
+           [trim(field, ' ')
+            FOR field IN regexp_extract_all(line_text || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS written
     FROM landing_lines
     WHERE trim(line_text, ' ') <> '' AND folder IN ('students', 'colleges', 'companies', 'offers')
 )

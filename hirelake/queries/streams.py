@@ -36,13 +36,13 @@ def stream_dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, kept current against dimensions that were built beforehand."""
-    release = _replayed(warehouse_with(spark, data_dir, KEYED_DIMENSIONS), OFFERS, live_tables.maintain_fact)
+    release = _replayed(warehouse_with(spark, data_dir, *KEYED_DIMENSIONS), OFFERS, live_tables.maintain_fact)
     return live_tables.live_table(release, live_tables.LIVE_FACT)
 
 
 def stream_company_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer figures per company, in which a restated line takes back what it counted before."""
-    release = _replayed(warehouse_with(spark, data_dir, CLEAN_PARENTS), OFFERS, live_tables.maintain_company_kpis)
+    release = _replayed(warehouse_with(spark, data_dir, *CLEAN_PARENTS), OFFERS, live_tables.maintain_company_kpis)
     return live_tables.company_kpis(release)
 
 

@@ -22,28 +22,27 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, Scratch(spark).path("warehouse"))
 
 
-def warehouse_with(spark: SparkSession, data_dir: str, *groups: Sequence[str]) -> Warehouse:
-    """A new warehouse over the folder's raw tables, in which the given groups of tables are built."""
+def warehouse_with(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """A new warehouse over the folder's raw tables, in which the given tables are built straight from those."""
     warehouse = empty_warehouse(spark)
     attach_raw_tables(warehouse, InputTables(spark, data_dir))
-    if groups:
+    if tables:
         with warehouse.update() as update:
-            rebuild(update, groups)
+            rebuild(update, *tables)
     return warehouse
 
 
-def star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse with the fact and its dimensions, for work that reads them several times."""
-    return warehouse_with(spark, data_dir, KEYED_DIMENSIONS, ["fact_placement"])
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Build one table from the folder's raw tables and return it as stored."""
+    return warehouse_with(spark, data_dir, name).latest()[name]
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Layers:
-    return Layers.of(star_warehouse(spark, data_dir).latest())
-
-
-def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Build one table from the folder's raw tables and return it as stored."""
-    return warehouse_with(spark, data_dir, [name]).latest()[name]
+    """Layers with the fact and its dimensions stored, for work that reads them several times."""
+    warehouse = warehouse_with(spark, data_dir, *KEYED_DIMENSIONS)
+    with warehouse.update() as update:
+        rebuild(update, "fact_placement")
+    return Layers.of(warehouse.latest())
 
 
 @contextmanager

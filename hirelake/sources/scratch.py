@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.session import concurrently
 from hirelake.sources.filesystem import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in spark.checkpoint.dir. Only a local session may do without one."""
+    """The folder named in spark.checkpoint.dir. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hirelake-"))
     return context.getCheckpointDir()
@@ -46,3 +49,8 @@ class Scratch:
         path = self.path(uuid.uuid4().hex)
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`keep` several independent frames side by side."""
+        kept = concurrently(self._spark, (partial(self.keep, rows) for rows in frames.values()))
+        return dict(zip(frames, kept))

@@ -8,6 +8,7 @@ release readable, and a release also records the runs it contains, so a repeated
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,9 @@ from hirelake.operators.joins import lookup
 from hirelake.session import concurrently
 from hirelake.sources.filesystem import Folder
 
+# Streams of one application take turns to publish, so that they never claim the same release number.
+_PUBLISHING = threading.Lock()
+
 
 class DuplicateKeyError(ValueError):
     """The source of an upsert holds a key twice, so the outcome would be arbitrary."""
@@ -173,7 +177,11 @@ class Warehouse:
         base = self.latest()
         update = Update(self.spark, self.root, base.number + 1, dict(base.tables), {})
         yield update
+        with _PUBLISHING:
+            self._publish(base, update)
 
+    def _publish(self, base: Release, update: Update) -> None:
+        """Add the update's changes to whatever other jobs have published since `base`."""
         latest = self.latest()
         changed = {name: table for name, table in update.tables.items() if table != base.tables.get(name)}
         if contested := [name for name in changed if latest.tables.get(name) != base.tables.get(name)]:

@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.entities import COMPANIES, OFFERS, STUDENTS, Entity
+from hirelake.entities import COMPANIES, OFFERS, STUDENTS
 from hirelake.functions.columns import stack
 from hirelake.functions.measures import percent, ratio
 from hirelake.operators.history import history_changes
 from hirelake.operators.incremental import added_to_stored, newer_than_stored
-from hirelake.operators.joins import with_parent
 from hirelake.plans.cleaning import TIEBREAKS, newest
 from hirelake.plans.dimensions import COMPANY_VERSIONS
 from hirelake.plans.fact import fact_rows
-from hirelake.plans.layers import Layers
 from hirelake.session import concurrently
 from hirelake.sources.scratch import Scratch
 from hirelake.sources.warehouse import Release, Update, Warehouse
+from hirelake.streaming.batches import MicroBatch
 from hirelake.streaming.sink import start_stream
 
 LIVE_STUDENTS = "live_clean_students"
@@ -46,52 +45,44 @@ def company_kpis(release: Release) -> DataFrame:
     return release[LIVE_COMPANY_KPIS].where("total_offers > 0").drop("ctc_total")
 
 
-def _valid_rows(update: Update, entity: Entity, batch: DataFrame) -> DataFrame:
-    """The batch's valid rows; offers are validated against the parents that the warehouse holds."""
-    return Layers.of(update).having(**{entity.raw_table: batch}).valid(entity)
+def upsert_students(update: Update, raw: DataFrame) -> None:
+    winners = MicroBatch(update, STUDENTS, raw).winners(LIVE_STUDENTS)
+    update.upsert(LIVE_STUDENTS, winners.drop("previous"), STUDENTS.keys)
 
 
-def _winners(update: Update, entity: Entity, batch: DataFrame, table: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """The batch's newest valid row of each key, if it beats the one in `table`, which comes along as `previous`."""
-    candidates = newest(entity, _valid_rows(update, entity, batch))
-    return newer_than_stored(candidates, update.get(table), entity.keys, entity.recency, carry)
-
-
-def upsert_students(update: Update, batch: DataFrame) -> None:
-    update.upsert(LIVE_STUDENTS, _winners(update, STUDENTS, batch, LIVE_STUDENTS).drop("previous"), STUDENTS.keys)
-
-
-def upsert_fact(update: Update, batch: DataFrame) -> None:
-    layers = Layers.of(update)
-    offers = _winners(update, OFFERS, batch, LIVE_FACT).drop("previous")
+def upsert_fact(update: Update, raw: DataFrame) -> None:
+    batch = MicroBatch(update, OFFERS, raw)
+    offers, layers = batch.winners(LIVE_FACT).drop("previous"), batch.layers
     rows = fact_rows(offers, layers["dim_student"], layers["dim_company"], layers["dim_college"], keep=TIEBREAKS)
     update.upsert(LIVE_FACT, rows, OFFERS.keys)
 
 
-def extend_company_versions(update: Update, batch: DataFrame) -> None:
+def extend_company_versions(update: Update, raw: DataFrame) -> None:
     """Treat every load in the batch as a snapshot of its own. Loads must arrive whole and in order.
 
     Each company's newest row is kept beside the dimension. It can differ from the open version in untracked
     columns, and it is what decides whether a later row is stale.
     """
-    key, stored = COMPANY_VERSIONS.key, update.get(LIVE_DIM_COMPANY)
-    valid = _valid_rows(update, COMPANIES, batch)
-    fresh = newer_than_stored(valid, update.get(LIVE_COMPANIES), [key], COMPANIES.recency).drop("previous")
-    touched = update.upsert(LIVE_COMPANIES, newest(COMPANIES, fresh), [key]).select(key)
-
+    batch, key = MicroBatch(update, COMPANIES, raw), COMPANY_VERSIONS.key
+    fresh = newer_than_stored(batch.valid, batch.stored(LIVE_COMPANIES), [key], COMPANIES.recency).drop("previous")
+    history = batch.stored(LIVE_DIM_COMPANY)
+    if history is not None:
+        history = history.where("is_current").selectExpr("*", "eff_start_ts AS valid_from", "NULL AS valid_to")
     states = COMPANY_VERSIONS.snapshots_per_load(fresh).drop("updated_at")
-    history = None
-    if stored is not None:
-        current = with_parent(stored.where("is_current"), touched)
-        history = current.selectExpr("*", "eff_start_ts AS valid_from", "NULL AS valid_to")
     changes = history_changes(history, states, key, COMPANY_VERSIONS.tracked)
-    update.upsert(LIVE_DIM_COMPANY, COMPANY_VERSIONS.dimension(changes), [key, "eff_start_ts"])
+    concurrently(
+        update.spark,
+        [
+            lambda: update.upsert(LIVE_COMPANIES, newest(COMPANIES, fresh), [key]),
+            lambda: update.upsert(LIVE_DIM_COMPANY, COMPANY_VERSIONS.dimension(changes), [key, "eff_start_ts"]),
+        ],
+    )
 
 
-def adjust_company_kpis(update: Update, batch: DataFrame) -> None:
+def adjust_company_kpis(update: Update, raw: DataFrame) -> None:
     """Add what each restated line now contributes and take back what it contributed before."""
     with Scratch(update.spark) as scratch:
-        winners = _winners(update, OFFERS, batch, COUNTED_OFFERS, carry=_CONTRIBUTION)
+        winners = MicroBatch(update, OFFERS, raw).winners(COUNTED_OFFERS, carry=_CONTRIBUTION)
         changes = scratch.keep(winners.select(*OFFERS.keys, *OFFERS.recency, *_CONTRIBUTION, "previous"))
         added, withdrawn = (F.lit(1), *_CONTRIBUTION), (F.lit(-1), *(f"previous.{name}" for name in _CONTRIBUTION))
         signed = changes.select(stack([added, withdrawn], "sign", *_CONTRIBUTION)).where("company_id IS NOT NULL")

@@ -10,21 +10,22 @@ from hirelake.entities import OFFERS
 from hirelake.functions.columns import any_of
 from hirelake.jobs.audit import append_rejects
 from hirelake.operators.incremental import added_to_stored
-from hirelake.plans.checks import OFFER_FLAGS, flag_offers, raw_parent_ids, violations
-from hirelake.plans.layers import Layers
+from hirelake.plans.checks import OFFER_FLAGS, flag_offers, violations
 from hirelake.session import concurrently, new_run_id, utc_now
 from hirelake.sources.scratch import Scratch
 from hirelake.sources.warehouse import Update, Warehouse
+from hirelake.streaming.batches import MicroBatch
 from hirelake.streaming.sink import start_stream
 
 SCORECARD = "live_offer_scorecard"
 
 
-def check_offers(update: Update, batch: DataFrame) -> None:
+def check_offers(update: Update, raw: DataFrame) -> None:
     """Append the batch's violations to the rejects and add its counts to the scorecard."""
     with Scratch(update.spark) as scratch:
-        failing = scratch.keep(flag_offers(batch, raw_parent_ids(Layers.of(update))).where(any_of(OFFER_FLAGS)))
-        seen = batch.groupBy("batch_id").agg(F.count("*").alias("row_count"))
+        parent_ids = MicroBatch(update, OFFERS, raw).raw_parent_ids()
+        failing = scratch.keep(flag_offers(raw, parent_ids).where(any_of(OFFER_FLAGS)))
+        seen = raw.groupBy("batch_id").agg(F.count("*").alias("row_count"))
         failures = failing.groupBy("batch_id").agg(
             *(F.count_if(flag).alias(flag) for flag in OFFER_FLAGS), F.count("*").alias("failing_rows")
         )
