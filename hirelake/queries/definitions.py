@@ -16,7 +16,8 @@ def defined_names() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir())
 
 
-def _text(name: str) -> str:
+def sql_file(name: str) -> str:
+    """A definition as it is written, reading other definitions as if they were tables."""
     return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
 
 
@@ -27,8 +28,8 @@ def standalone(sql: str) -> str:
     def gather(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if name in known and name not in needed:
-                gather(_text(name))
-                needed[name] = f"{name} AS (\n{_text(name)})"
+                gather(sql_file(name))
+                needed[name] = f"{name} AS (\n{sql_file(name)})"
 
     gather(sql)
     return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM (\n{sql})" if needed else sql
@@ -36,4 +37,4 @@ def standalone(sql: str) -> str:
 
 def definition(name: str) -> str:
     """The standalone SQL of a query."""
-    return standalone(_text(name))
+    return standalone(sql_file(name))
