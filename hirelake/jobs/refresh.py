@@ -6,14 +6,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
-from hirelake.functions.columns import moment
 from hirelake.jobs.build import CLEAN_PARENTS, rebuild
 from hirelake.operators.history import history_changes
 from hirelake.plans.catalog import DIMENSIONS, PUBLISHED, publish_views
-from hirelake.plans.dimensions import VERSIONED_DIMENSIONS, VersionedDimension
+from hirelake.plans.dimensions import HISTORIES, VERSIONED_DIMENSIONS, VersionedDimension
 from hirelake.plans.fact import changed_offers, fact_rows
 from hirelake.plans.layers import Layers
 from hirelake.session import concurrently, new_run_id, utc_now
@@ -34,18 +32,15 @@ def merge_fact(update: Update, layers: Layers) -> DataFrame:
     return update.upsert("fact_placement", rows, OFFERS.keys)
 
 
-def _update_history(update: Update, dimension: VersionedDimension, at: datetime) -> None:
-    """One snapshot extends the history. A run dated before a load that is already held changes the past instead."""
-    entity = dimension.entity
-    if update[entity.raw_table].where(F.col("load_ts") > moment(at)).isEmpty():
-        take_snapshot(update, dimension, update[entity.clean_table], at)
-    else:
-        rebuild(update, dimension.history_table)
-
-
-def _refresh_silver(update: Update, at: datetime) -> None:
+def _refresh_silver(update: Update, at: datetime, rewrite_history: bool) -> None:
     rebuild(update, *CLEAN_PARENTS)
-    snapshots = [partial(_update_history, update, dimension, at) for dimension in VERSIONED_DIMENSIONS]
+    if rewrite_history:
+        rebuild(update, "clean_offers", *HISTORIES)
+        return
+    snapshots = (
+        partial(take_snapshot, update, dimension, update[dimension.entity.clean_table], at)
+        for dimension in VERSIONED_DIMENSIONS
+    )
     concurrently(update.spark, [partial(rebuild, update, "clean_offers"), *snapshots])
 
 
@@ -55,14 +50,18 @@ def _refresh_gold(update: Update) -> None:
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, at: datetime | None = None, run_id: str | None = None
+    warehouse: Warehouse, at: datetime | None = None, run_id: str | None = None, *, rewrite_history: bool = False
 ) -> dict[str, DataFrame]:
     """Rewrite the cleaned tables, snapshot them at time `at`, merge the fact, and publish and return the marts.
 
     It also serves as the first run of a warehouse that has only raw tables. Given the `run_id` of a refresh that
     stopped, it skips the steps that were finished; without it they are repeated, to the same effect.
+
+    A snapshot can only extend a history. For a load that is dated before ones already held, ask to
+    `rewrite_history`: the versions are then derived anew from the raw tables, and any that those lack are lost.
     """
     run_id = run_id or new_run_id("refresh")
-    for step, change in enumerate([partial(_refresh_silver, at=at or utc_now()), _refresh_gold]):
+    silver = partial(_refresh_silver, at=at or utc_now(), rewrite_history=rewrite_history)
+    for step, change in enumerate([silver, _refresh_gold]):
         warehouse.apply_once(run_id, step, change)
     return publish_views(Layers.of(warehouse.latest()), PUBLISHED["semantic"])

@@ -38,9 +38,11 @@ def landing_to_kpis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed files into a built warehouse, refresh it and return its executive figures."""
     warehouse = warehouse_with(spark, data_dir)
     build_tables(warehouse)
+    later = Layers.of(warehouse.latest()).loaded(since=REFRESH_RUN)
+    is_backdated = not later["raw_students"].select().union(later["raw_companies"].select()).isEmpty()
     with landed_files(spark, data_dir) as zone:
         ingest_files(zone, warehouse, InputTables(spark, data_dir)["delivery_notes"], REFRESH_RUN).awaitTermination()
-    return refresh_warehouse(warehouse, REFRESH_RUN)["executive_summary"]
+    return refresh_warehouse(warehouse, REFRESH_RUN, rewrite_history=is_backdated)["executive_summary"]
 
 
 def _history_after_two_runs(spark: SparkSession, data_dir: str, dimension: VersionedDimension) -> DataFrame:

@@ -12,8 +12,6 @@ from hirelake.sources.warehouse import Warehouse
 from tests.brute_force import Specification
 from tests.samples import awkward_tables, read_tables, write_tables
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -126,7 +126,7 @@ def _odd_value(chance, column, usual):
     if column.endswith(("date", "dob", "since")):
         return chance.choice(_ODD_DAYS)
     if isinstance(usual, str):
-        return chance.choice([None, "", "  ", f"  {usual} ", usual.lower(), f"{usual}\t", f" {usual}"])
+        return chance.choice([None, "", "  ", f"  {usual} ", usual.lower(), f"{usual}\t", f"\u00a0{usual}"])
     return chance.choice(_ODD_NUMBERS if isinstance(usual, float) else _ODD_WHOLE_NUMBERS)
 
 
@@ -140,7 +140,7 @@ def _awkward_record(chance, entity, around):
         fields["expected_join_date"] = str(made + timedelta(days=chance.randrange(-10, 200)))
     if entity is COMPANIES and fields["company_id"] == "E1":
         return fields
-    return {name: _odd_value(chance, name, value) if chance.random() < 0.06 else value for name, value in fields.items()}
+    return fields | {name: _odd_value(chance, name, value) for name, value in fields.items() if chance.random() < 0.06}
 
 
 def _awkward_files(chance):
