@@ -17,7 +17,7 @@ _NUMBERS = {**GRADE, "package": "log2(double(ctc_lpa) / 10)"}
 
 # The ridge penalty is divided by the number of rows, so it holds back rare categories and fades for common ones.
 PENALTY = 5.0
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 15
 
 
 def decided_offers(layers: Layers) -> DataFrame:

@@ -16,7 +16,7 @@ _CATEGORIES = (*CATEGORIES, "college_id", "company_id")
 
 # The ridge penalty is divided by the number of rows, so it holds back rare categories and fades for common ones.
 PENALTY = 1.0
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 15
 
 
 def priced_offers(layers: Layers) -> DataFrame:

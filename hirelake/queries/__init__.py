@@ -1,4 +1,5 @@
 """Every job and report as one call on a folder of input tables: `query(spark, data_dir)` returns its result.
 
-Queries that write do so in a fresh warehouse under spark.checkpoint.dir; the input folder is only read.
+Queries that write do so in a fresh warehouse under spark.checkpoint.dir; the input folder is only read. The
+options for splitting hot join keys are set on the session where it has no values of its own for them.
 """

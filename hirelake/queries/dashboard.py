@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.jobs.serve import export_offers, refresh_dashboard
 from hirelake.operators.facets import Choices
 from hirelake.plans import dashboard, explorer
-from hirelake.plans.layers import Layers
-from hirelake.queries.workspace import warehouse_with
+from hirelake.queries.workspace import input_layers, warehouse_with
 from hirelake.sources.scratch import Scratch
 
 # The selection that is exported unless the caller makes another: offers taken up at the better colleges.
@@ -26,82 +25,82 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offers_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers per status, the most frequent first."""
-    return dashboard.offers_by_status(Layers.from_inputs(spark, data_dir))
+    return dashboard.offers_by_status(input_layers(spark, data_dir))
 
 
 def avg_ctc_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean package of full-time and intern offers, the highest first."""
-    return dashboard.avg_ctc_by_level(Layers.from_inputs(spark, data_dir))
+    return dashboard.avg_ctc_by_level(input_layers(spark, data_dir))
 
 
 def top_recruiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven recruiters with the most offers, with their mean package."""
-    return dashboard.top_recruiters(Layers.from_inputs(spark, data_dir))
+    return dashboard.top_recruiters(input_layers(spark, data_dir))
 
 
 def offers_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers per day, the earliest first."""
-    return dashboard.offers_timeline(Layers.from_inputs(spark, data_dir))
+    return dashboard.offers_timeline(input_layers(spark, data_dir))
 
 
 def placement_rate_by_college(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placement rate per college name, the lowest first."""
-    return dashboard.placement_rate_by_college(Layers.from_inputs(spark, data_dir))
+    return dashboard.placement_rate_by_college(input_layers(spark, data_dir))
 
 
 def offers_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers and their mean package per college tier."""
-    return dashboard.offers_by_tier(Layers.from_inputs(spark, data_dir))
+    return dashboard.offers_by_tier(input_layers(spark, data_dir))
 
 
 def avg_ctc_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean package per academic branch, the highest first."""
-    return dashboard.avg_ctc_by_branch(Layers.from_inputs(spark, data_dir))
+    return dashboard.avg_ctc_by_branch(input_layers(spark, data_dir))
 
 
 def offers_by_grad_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers per graduating class, the earliest first."""
-    return dashboard.offers_by_grad_year(Layers.from_inputs(spark, data_dir))
+    return dashboard.offers_by_grad_year(input_layers(spark, data_dir))
 
 
 def offers_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers per industry, the busiest first."""
-    return dashboard.offers_by_industry(Layers.from_inputs(spark, data_dir))
+    return dashboard.offers_by_industry(input_layers(spark, data_dir))
 
 
 def top_job_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven job cities with the most offers."""
-    return dashboard.top_job_cities(Layers.from_inputs(spark, data_dir))
+    return dashboard.top_job_cities(input_layers(spark, data_dir))
 
 
 def college_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table of the college page."""
-    return dashboard.college_details(Layers.from_inputs(spark, data_dir))
+    return dashboard.college_details(input_layers(spark, data_dir))
 
 
 def recruiter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table of the recruiter page."""
-    return dashboard.recruiter_table(Layers.from_inputs(spark, data_dir))
+    return dashboard.recruiter_table(input_layers(spark, data_dir))
 
 
 def explorer_facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted choices of the explorer's eight filter controls."""
-    return explorer.facet_values(Layers.from_inputs(spark, data_dir), Scratch(spark))
+    return explorer.facet_values(input_layers(spark, data_dir), Scratch(spark))
 
 
 def explorer_selection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching offers, mean package, and accepted and joined counts of every saved selection."""
-    layers = Layers.from_inputs(spark, data_dir)
+    layers = input_layers(spark, data_dir)
     return explorer.selection_metrics(layers, layers["explorer_selections"])
 
 
 def explorer_filtered_metrics(spark: SparkSession, data_dir: str, choices: Choices = DEFAULT_CHOICES) -> DataFrame:
     """The figures that the explorer shows above its table for one set of choices."""
-    return explorer.filtered_metrics(Layers.from_inputs(spark, data_dir), choices)
+    return explorer.filtered_metrics(input_layers(spark, data_dir), choices)
 
 
 def explorer_csv_export(spark: SparkSession, data_dir: str, choices: Choices = DEFAULT_CHOICES) -> DataFrame:
     """Export the offers that match the choices as CSV, and return them as the explorer lists them."""
     scratch = Scratch(spark)
-    exported = export_offers(Layers.from_inputs(spark, data_dir), choices, scratch.path("export"), scratch)
+    exported = export_offers(input_layers(spark, data_dir), choices, scratch.path("export"), scratch)
     return exported.select(*explorer.LISTED_COLUMNS)

@@ -16,7 +16,7 @@ from hirelake.plans import fact
 from hirelake.plans.catalog import row_counts
 from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, VersionedDimension
 from hirelake.plans.layers import Layers
-from hirelake.queries.workspace import empty_warehouse, landed_files, stored_table, warehouse_with
+from hirelake.queries.workspace import empty_warehouse, input_layers, landed_files, stored_table, warehouse_with
 from hirelake.session import concurrently
 from hirelake.sources.inputs import InputTables
 from hirelake.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ def landing_to_kpis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history_after_two_runs(spark: SparkSession, data_dir: str, dimension: VersionedDimension) -> DataFrame:
-    layers, warehouse = Layers.from_inputs(spark, data_dir), empty_warehouse(spark)
+    layers, warehouse = input_layers(spark, data_dir), empty_warehouse(spark)
     for delivered, at in ((layers.loaded(before=FIRST_RUN), FIRST_RUN), (layers.loaded(since=FIRST_RUN), SECOND_RUN)):
         with warehouse.update() as update:
             take_snapshot(update, dimension, delivered[dimension.entity.clean_table], at)

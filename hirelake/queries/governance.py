@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.combine import union_all
 from hirelake.plans import governance
 from hirelake.plans.catalog import PUBLISHED, publish_views
-from hirelake.plans.layers import Layers
-from hirelake.queries.workspace import stored_star
+from hirelake.queries.workspace import input_layers, stored_star
 
 # One role for each way in which the masks and the row policies can come out.
 MASK_VIEWERS = ("ROLE_ETL", "ROLE_INGEST")
@@ -24,13 +23,13 @@ def _side_by_side(roles: Sequence[str], view: Callable[[str], DataFrame]) -> Dat
 
 def masked_students(spark: SparkSession, data_dir: str, roles: Sequence[str] = MASK_VIEWERS) -> DataFrame:
     """The raw student rows as each role sees them, with names and birth dates masked unless it is trusted."""
-    layers = Layers.from_inputs(spark, data_dir)
+    layers = input_layers(spark, data_dir)
     return _side_by_side(roles, lambda role: governance.read_as(layers, "raw_students", role))
 
 
 def row_policy_dimensions(spark: SparkSession, data_dir: str, roles: Sequence[str] = ROW_POLICY_VIEWERS) -> DataFrame:
     """The college and company rows that each role can see."""
-    layers = Layers.from_inputs(spark, data_dir)
+    layers = input_layers(spark, data_dir)
     return _side_by_side(roles, lambda role: governance.visible_dimension_rows(layers, role))
 
 

@@ -9,7 +9,7 @@ from hirelake.entities import OFFERS, STUDENTS, Entity
 from hirelake.jobs.load import create_raw_tables, load_landing, quarantine
 from hirelake.plans import diagnostics
 from hirelake.plans.layers import Layers
-from hirelake.queries.workspace import empty_warehouse, landed_files
+from hirelake.queries.workspace import empty_warehouse, input_layers, landed_files
 from hirelake.sources.inputs import InputTables
 from hirelake.sources.landing import LandingZone, faulty_lines
 from hirelake.sources.scratch import Scratch
@@ -68,4 +68,4 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that were loaded with gaps or stored twice."""
-    return diagnostics.file_completeness(Layers.from_inputs(spark, data_dir))
+    return diagnostics.file_completeness(input_layers(spark, data_dir))

@@ -7,38 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.jobs.serve import store_monthly_reach
 from hirelake.plans import estimates
 from hirelake.plans.catalog import publish_view
-from hirelake.plans.layers import Layers
-from hirelake.queries.workspace import warehouse_with
+from hirelake.queries.workspace import input_layers, warehouse_with
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the volumes, rates and package statistics over all offers."""
-    return publish_view(Layers.from_inputs(spark, data_dir), "executive_summary")
+    return publish_view(input_layers(spark, data_dir), "executive_summary")
 
 
 def college_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish offers, placement rate and packages per college, program, branch and graduation year."""
-    return publish_view(Layers.from_inputs(spark, data_dir), "college_performance")
+    return publish_view(input_layers(spark, data_dir), "college_performance")
 
 
 def company_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish offers, acceptance, conversion and pay per company profile, role, level and hiring mode."""
-    return publish_view(Layers.from_inputs(spark, data_dir), "company_insights")
+    return publish_view(input_layers(spark, data_dir), "company_insights")
 
 
 def offer_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one wide row per dated offer line."""
-    return publish_view(Layers.from_inputs(spark, data_dir), "offer_explorer")
+    return publish_view(input_layers(spark, data_dir), "offer_explorer")
 
 
 def executive_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive figures with estimated distinct counts and median."""
-    return estimates.executive_summary(Layers.from_inputs(spark, data_dir))
+    return estimates.executive_summary(input_layers(spark, data_dir))
 
 
 def college_performance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each college's estimated number of candidates and package percentiles."""
-    return estimates.college_packages(Layers.from_inputs(spark, data_dir))
+    return estimates.college_packages(input_layers(spark, data_dir))
 
 
 def candidate_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:

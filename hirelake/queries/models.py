@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
 from hirelake.learning import acceptance, package
-from hirelake.plans.layers import Layers
+from hirelake.queries.workspace import input_layers
 from hirelake.sources.scratch import Scratch
 
 # Offers made before this day are learned from; the others are scored.
@@ -25,7 +25,7 @@ def _earlier_and_later(offers: DataFrame, scratch: Scratch) -> tuple[DataFrame,
 def offer_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated chance that each later, decided offer is accepted, next to what really happened."""
     scratch = Scratch(spark)
-    training, scored = _earlier_and_later(acceptance.decided_offers(Layers.from_inputs(spark, data_dir)), scratch)
+    training, scored = _earlier_and_later(acceptance.decided_offers(input_layers(spark, data_dir)), scratch)
     model = acceptance.train(training)
     model.save(scratch.path("acceptance_model"))
     return acceptance.score(model, scored).select(*OFFERS.keys, "label", "probability")
@@ -34,7 +34,7 @@ def offer_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual package for each later offer, and how far the actual one deviates from it."""
     scratch = Scratch(spark)
-    training, scored = _earlier_and_later(package.priced_offers(Layers.from_inputs(spark, data_dir)), scratch)
+    training, scored = _earlier_and_later(package.priced_offers(input_layers(spark, data_dir)), scratch)
     model = package.train(training)
     model.save(scratch.path("package_model"))
     return package.score(model, scored).select(*OFFERS.keys, "ctc_lpa", "predicted_ctc", "residual")

@@ -8,7 +8,7 @@ from hirelake.jobs.audit import quarantine_invalid_offers, run_audit
 from hirelake.jobs.build import build_tables
 from hirelake.plans import checks, diagnostics, expectations
 from hirelake.plans.layers import Layers
-from hirelake.queries.workspace import KEYED_DIMENSIONS, stored_star, warehouse_with
+from hirelake.queries.workspace import KEYED_DIMENSIONS, input_layers, stored_star, warehouse_with
 
 
 def dq_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def dq_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_tests_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared test of the staging and cleaned relations."""
-    return expectations.column_test_results(Layers.from_inputs(spark, data_dir), expectations.SILVER_TESTS)
+    return expectations.column_test_results(input_layers(spark, data_dir), expectations.SILVER_TESTS)
 
 
 def schema_tests_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,22 +40,22 @@ def release_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys with several raw rows, and whether they repeat within one delivery."""
-    return diagnostics.duplicate_keys(Layers.from_inputs(spark, data_dir))
+    return diagnostics.duplicate_keys(input_layers(spark, data_dir))
 
 
 def dq_student_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw student rows that lack a critical field or hold an impossible grade average."""
-    return diagnostics.student_faults(Layers.from_inputs(spark, data_dir))
+    return diagnostics.student_faults(input_layers(spark, data_dir))
 
 
 def dq_offer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw offer rows with a bad package, status or order of dates."""
-    return diagnostics.offer_faults(Layers.from_inputs(spark, data_dir))
+    return diagnostics.offer_faults(input_layers(spark, data_dir))
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student, college and company ids that raw offers refer to in vain."""
-    return diagnostics.orphan_keys(Layers.from_inputs(spark, data_dir))
+    return diagnostics.orphan_keys(input_layers(spark, data_dir))
 
 
 def dq_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +65,17 @@ def dq_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_version_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps and keys without exactly one current version in the student and company dimensions."""
-    return diagnostics.version_timelines(Layers.from_inputs(spark, data_dir))
+    return diagnostics.version_timelines(input_layers(spark, data_dir))
 
 
 def dq_unexpected_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer codes outside their accepted lists, with how often they occur."""
-    return diagnostics.unexpected_codes(Layers.from_inputs(spark, data_dir))
+    return diagnostics.unexpected_codes(input_layers(spark, data_dir))
 
 
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, unreadable values and distinct values of every business column."""
-    return diagnostics.column_profile(Layers.from_inputs(spark, data_dir))
+    return diagnostics.column_profile(input_layers(spark, data_dir))
 
 
 def offer_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.plans import offer_reports, version_reports
 from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS
-from hirelake.plans.layers import Layers
+from hirelake.queries.workspace import input_layers
 
 # The first days of the quarters that the student body is reported for.
 REPORT_DAYS = (
@@ -21,74 +21,74 @@ REPORT_DAYS = (
 
 def company_versions_by_update_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company versions by the sender's edit time rather than by load time."""
-    return version_reports.company_versions_by_update_time(Layers.from_inputs(spark, data_dir))
+    return version_reports.company_versions_by_update_time(input_layers(spark, data_dir))
 
 
 def student_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a tracked student attribute, with its old and new value."""
-    return version_reports.change_log(Layers.from_inputs(spark, data_dir), STUDENT_VERSIONS)
+    return version_reports.change_log(input_layers(spark, data_dir), STUDENT_VERSIONS)
 
 
 def company_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a tracked company attribute, with its old and new value."""
-    return version_reports.change_log(Layers.from_inputs(spark, data_dir), COMPANY_VERSIONS)
+    return version_reports.change_log(input_layers(spark, data_dir), COMPANY_VERSIONS)
 
 
 def students_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = REPORT_DAYS) -> DataFrame:
     """The student body by program and grade band as it was known at the start of each quarter."""
-    return version_reports.students_as_of(Layers.from_inputs(spark, data_dir), days)
+    return version_reports.students_as_of(input_layers(spark, data_dir), days)
 
 
 def dim_student_untracked_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untracked attributes in which current student versions lag behind the cleaned table."""
-    return version_reports.untracked_drift(Layers.from_inputs(spark, data_dir))
+    return version_reports.untracked_drift(input_layers(spark, data_dir))
 
 
 def band_attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer outcomes by the student's grade band then and now."""
-    return version_reports.band_attribution_shift(Layers.from_inputs(spark, data_dir))
+    return version_reports.band_attribution_shift(input_layers(spark, data_dir))
 
 
 def fact_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the fact finds a point-in-time version and how often the current one stands in."""
-    return version_reports.key_resolution(Layers.from_inputs(spark, data_dir))
+    return version_reports.key_resolution(input_layers(spark, data_dir))
 
 
 def late_parent_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned offers that were loaded before their student, company or college."""
-    return offer_reports.late_parent_offers(Layers.from_inputs(spark, data_dir))
+    return offer_reports.late_parent_offers(input_layers(spark, data_dir))
 
 
 def offer_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves that offer lines make between statuses, and how long they take."""
-    return offer_reports.status_transitions(Layers.from_inputs(spark, data_dir))
+    return offer_reports.status_transitions(input_layers(spark, data_dir))
 
 
 def cohort_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placed share of each college's graduating class."""
-    return offer_reports.cohort_placement(Layers.from_inputs(spark, data_dir))
+    return offer_reports.cohort_placement(input_layers(spark, data_dir))
 
 
 def multi_offer_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students who have accepted several offers, with the best of them."""
-    return offer_reports.multi_offer_students(Layers.from_inputs(spark, data_dir))
+    return offer_reports.multi_offer_students(input_layers(spark, data_dir))
 
 
 def monthly_offer_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers per industry in every calendar month, against the year so far and the year before."""
-    return offer_reports.monthly_trend(Layers.from_inputs(spark, data_dir))
+    return offer_reports.monthly_trend(input_layers(spark, data_dir))
 
 
 def joining_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake that each company can expect per month."""
-    return offer_reports.joining_schedule(Layers.from_inputs(spark, data_dir))
+    return offer_reports.joining_schedule(input_layers(spark, data_dir))
 
 
 def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole calendar, with the offers made and the joins due on each day."""
-    return offer_reports.calendar_activity(Layers.from_inputs(spark, data_dir))
+    return offer_reports.calendar_activity(input_layers(spark, data_dir))
 
 
 def top_recruiters_per_college(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven companies that make each college the most offers."""
-    return offer_reports.top_recruiters_per_college(Layers.from_inputs(spark, data_dir))
+    return offer_reports.top_recruiters_per_college(input_layers(spark, data_dir))

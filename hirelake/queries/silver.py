@@ -4,28 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.plans.layers import Layers
-from hirelake.queries.workspace import stored_table
+from hirelake.queries.workspace import input_layers, stored_table
 
 
 def stage_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw student row with trimmed text, upper-case codes and parsed dates and numbers."""
-    return Layers.from_inputs(spark, data_dir)["stage_students"]
+    return input_layers(spark, data_dir)["stage_students"]
 
 
 def stage_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw college row with trimmed text, upper-case codes and a parsed founding date."""
-    return Layers.from_inputs(spark, data_dir)["stage_colleges"]
+    return input_layers(spark, data_dir)["stage_colleges"]
 
 
 def stage_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw company row with trimmed text, upper-case codes and parsed dates and times."""
-    return Layers.from_inputs(spark, data_dir)["stage_companies"]
+    return input_layers(spark, data_dir)["stage_companies"]
 
 
 def stage_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw offer row with trimmed text, upper-case codes and parsed dates and money."""
-    return Layers.from_inputs(spark, data_dir)["stage_offers"]
+    return input_layers(spark, data_dir)["stage_offers"]
 
 
 def clean_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,17 @@ from datetime import UTC, datetime
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Adaptive execution, which is on by default, splits the join partitions of hot keys. These options make it do so
+# sooner, and even where the re-planned query has one more shuffle; otherwise it would keep the skewed plan.
+SKEW_OPTIONS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+}
 SESSION_OPTIONS = {
+    **SKEW_OPTIONS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution sizes the shuffles, broadcasts the sides that prove small and splits hot join keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # A build generates more classes than the default cache holds, and a recompiled class starts out slow again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
@@ -31,6 +34,13 @@ def create_session(master: str | None = None, options: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expect_hot_keys(spark: SparkSession) -> None:
+    """Give a session that was created elsewhere those of the SKEW_OPTIONS that its owner has left unset."""
+    for name, value in SKEW_OPTIONS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def utc_now() -> datetime:
     """The current UTC time without a zone, as all timestamps in the warehouse are stored."""
     return datetime.now(UTC).replace(tzinfo=None)

@@ -23,6 +23,9 @@ class Folder:
         """The number of segments in the folder's absolute path."""
         return self._path.depth()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""
         matches = self._fs.globStatus(self._path_class(self._path, pattern))

@@ -63,6 +63,8 @@ class LandingZone:
 
     def lines(self) -> DataFrame:
         """The lines of all files that have landed, for `number`."""
+        if not self._folder.exists():
+            raise FileNotFoundError(f"there is no landing zone at {self.root}")
         reader = self._spark.read.schema("value string").options(**_TEXT_OPTIONS)
 
         def landed(entity: Entity) -> list[str]:

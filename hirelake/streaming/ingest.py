@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.jobs.load import LOAD_AUDIT, announced_totals, reconcile, store_lines
+from hirelake.operators.joins import lookup
 from hirelake.session import utc_now
 from hirelake.sources.landing import LandingZone
 from hirelake.sources.scratch import Scratch
@@ -25,6 +26,7 @@ def ingest_files(
     """Load the files that earlier runs haven't, stamped with `load_ts` or else the time of their batch.
 
     Each file gets an audit entry when it is loaded. A file that `notes` announce gets one more while it is missing.
+    The audit also tells which files a batch load has already taken, which the stream's checkpoint can't know.
     """
     totals = None if notes is None else announced_totals(notes, zone.entities)
 
@@ -32,10 +34,14 @@ def ingest_files(
         at = load_ts or utc_now()
         with Scratch(warehouse.spark) as scratch:
             lines = zone.number(batch, scratch)
+            logged = update.get(LOAD_AUDIT)
+            if logged is not None:
+                loaded = logged.where("row_count + malformed_rows > 0").select("file_name")
+                lines = lookup(lines, loaded, ["file_name"], "left_anti")
             audit = reconcile(lines, totals, at)
-            if totals is not None and LOAD_AUDIT in update:
-                logged = update[LOAD_AUDIT].selectExpr("file_name", "false AS arrived").distinct()
-                audit = audit.join(logged, ["file_name", "arrived"], "left_anti")
+            if logged is not None and totals is not None:
+                reported = logged.selectExpr("file_name", "false AS arrived")
+                audit = audit.join(reported, ["file_name", "arrived"], "left_anti")
             store_lines(update, zone.entities, lines, audit, at, replace=False)
 
     return start_stream(zone.stream(), warehouse, "ingest", load, every)

@@ -67,6 +67,20 @@ def test_loading_again_replaces_the_rows_and_extends_the_audit(spark, landing, w
     assert tuples(release[QUARANTINED_LINES]) == [("students/batch_1/a.csv", 2, "RAW_STUDENTS", '"S2,broken')]
 
 
+def test_a_mistyped_landing_folder_does_not_empty_the_raw_tables(spark, landing, warehouse):
+    with pytest.raises(FileNotFoundError):
+        load_landing(spark, str(landing), warehouse.root)
+    assert not warehouse.latest()
+
+
+def test_the_stream_skips_files_that_a_batch_load_has_taken(spark, landing, warehouse):
+    land(landing, STUDENTS, "batch_1", record(STUDENTS))
+    load_landing(spark, str(landing), warehouse.root, entities=[STUDENTS])
+    land(landing, STUDENTS, "batch_2", record(STUDENTS))
+    ingest_files(LandingZone(spark, str(landing), [STUDENTS]), warehouse).awaitTermination()
+    assert tuples(warehouse.latest()["raw_students"].select("batch_id")) == [("batch_1",), ("batch_2",)]
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_each_file_is_ingested_once_across_a_stop(spark, landing, warehouse, after_publishing):
     zone = LandingZone(spark, str(landing), [STUDENTS])

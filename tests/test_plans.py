@@ -8,6 +8,7 @@ from hirelake.entities import OFFERS
 from hirelake.operators.joins import lookup
 from hirelake.plans import dashboard, governance
 from hirelake.plans.layers import Layers
+from hirelake.session import expect_hot_keys
 from hirelake.streaming import batches
 from tests.support import assert_same_rows, options, physical_plan, records, tuples, warehouse_over
 
@@ -51,6 +52,15 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     assert "skew=true" in physical_plan(totals)
 
 
+def test_skew_options_never_override_those_of_the_session(spark):
+    session = spark.newSession()
+    forced, factor = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    session.conf.unset(forced)
+    session.conf.set(factor, "9")
+    expect_hot_keys(session)
+    assert (session.conf.get(forced), session.conf.get(factor)) == ("true", "9")
+
+
 def test_the_fact_is_the_same_when_nothing_can_be_broadcast(layers, specification):
     fact = layers["fact_placement"]
     assert_same_rows(records(fact), specification["fact_placement"])
