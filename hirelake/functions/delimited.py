@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.columns import ColumnOrName, to_column
+from hirelake.functions.columns import ColumnOrName, any_of, to_column
 
 # Field values that mean null, quoted or not.
 NULL_WORDS = ("", "NULL", "null")
@@ -26,15 +26,22 @@ def is_malformed(line: ColumnOrName) -> Column:
 
 
 def split_line(line: ColumnOrName) -> Column:
-    """The fields of a well-formed line, as they are written."""
+    """The fields of a well-formed line, without their padding and quotes.
+
+    One loop serves all fields. Spelled out for each, the generated code grows past what the JVM will compile.
+    """
     line = to_column(line)
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    is_plain = ~any_of(line.contains(text) for text in ('"', " ,", ", "))
+    return F.when(is_plain, F.split(F.trim(line), ",")).otherwise(F.transform(written, _unwrapped))
+
+
+def _unwrapped(written: Column) -> Column:
+    field = F.trim(written)
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("|\z)', "$1")).otherwise(field)
 
 
-def field_value(written: ColumnOrName) -> Column:
-    """The value of one written field, without padding and quotes; null for a null word."""
-    written = F.trim(written)
-    unquoted = F.regexp_replace(written, r'\A"|"("|\z)', "$1")
-    is_null_word = written.isin(*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS))
-    return F.when(is_null_word, None).when(written.startswith('"'), unquoted).otherwise(written)
+def field_value(fields: ColumnOrName, index: int) -> Column:
+    """One of a line's fields, counted from 0; null if it is missing or holds a null word."""
+    field = F.get(fields, index)
+    return F.when(~field.isin(*NULL_WORDS), field)

@@ -48,9 +48,9 @@ def ingest_students_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed lines with broken quotes, and list them with those that have too few or many fields."""
     with landed_files(spark, data_dir) as zone, Scratch(spark) as scratch, empty_warehouse(spark).update() as update:
-        faults = update.replace("faulty_lines", faulty_lines(zone.number(zone.lines(), scratch)))
-        quarantine(update, faults)
-        return faults
+        lines = zone.number(zone.lines(), scratch)
+        quarantine(update, lines)
+        return update.replace("faulty_lines", faulty_lines(lines))
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,15 +83,16 @@ class LandingZone:
         )
 
     def number(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """The lines as folder, file_name, row_number and line_text.
+        """The lines as folder, file_name, row_number, line_text and whether they are malformed.
 
         row_number counts a file's records from 1. It is 0 for the header and null for blank lines; those rows stay
         so that a file without any record is still known to have arrived.
         """
         part_order = [F.length("path"), "path", "block"]
         filled = F.trim("line_text") != ""
-        numbered = number_pieces(lines, ["path", "block"], self._file_name(), part_order, scratch, only=filled)
-        return numbered.selectExpr("folder", "group AS file_name", "position - 1 AS row_number", "line_text")
+        judged = lines.withColumn("malformed", is_malformed("line_text"))
+        numbered = number_pieces(judged, ["path", "block"], self._file_name(), part_order, scratch, only=filled)
+        return numbered.selectExpr("folder", "group AS file_name", "position - 1 AS row_number", "line_text", "malformed")
 
     def _file_name(self) -> Column:
         """folder/batch/name, given the URI `path` of a file or of one of its parts."""
@@ -121,14 +122,14 @@ def raw_records(entity: Entity, lines: DataFrame, load_ts: datetime) -> DataFram
 
     Missing fields are null, extra ones are dropped, and a number that can't be read is null.
     """
-    values = {field.name: field_value(F.get("fields", index)) for index, field in enumerate(entity.fields)}
+    values = {field.name: field_value("fields", index) for index, field in enumerate(entity.fields)}
     numbers = {
         field.name: _NUMBER_PARSERS[field.dataType](field.name)
         for field in entity.fields
         if field.dataType in _NUMBER_PARSERS
     }
     return (
-        lines.where((F.col("folder") == entity.folder) & (F.col("row_number") > 0) & ~is_malformed("line_text"))
+        lines.where(f"folder = '{entity.folder}' AND row_number > 0 AND NOT malformed")
         .withColumn("fields", split_line("line_text"))
         .withColumns(values)
         .withColumns({**numbers, "load_ts": moment(load_ts), "batch_id": batch_of_file()})
@@ -136,10 +137,16 @@ def raw_records(entity: Entity, lines: DataFrame, load_ts: datetime) -> DataFram
     )
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The numbered lines that are skipped because their quoting is broken."""
+    skipped = lines.where("row_number > 0 AND malformed")
+    return skipped.select("file_name", "row_number", entity_of_file().alias("entity"), "line_text")
+
+
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The numbered lines that are skipped as malformed, or loaded although their number of fields is wrong."""
     expected = first_match((F.col("folder") == entity.folder, len(entity.fields)) for entity in ENTITIES)
-    count = F.when(~is_malformed("line_text"), F.size(split_line("line_text")))
+    count = F.when(~F.col("malformed"), F.size(split_line("line_text")))
     problem = F.when(count < expected, "too_few_fields").when(count > expected, "too_many_fields")
     return lines.where((F.col("row_number") > 0) & ~count.eqNullSafe(expected)).select(
         "file_name",

@@ -72,7 +72,8 @@ def test_every_short_line_splits_as_it_does_character_by_character(spark):
     lines += ['NULL, null ,"NULL",Null," NULL"', r'a\,"b\",c', f'"{"long, " * 50_000}",é']
 
     def values(line):
-        return F.when(~is_malformed(line), F.transform(split_line(line), field_value))
+        fields = split_line(line)
+        return F.when(~is_malformed(line), F.transform(fields, lambda _, index: field_value(fields, index)))
 
     assert evaluate(spark, values, "string", lines) == [parse_line(line) for line in lines]
 
