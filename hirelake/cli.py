@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from hirelake.entities import COMPANIES, FACETS, OFFERS, STUDENTS
 from hirelake.jobs.audit import quarantine_invalid_offers, run_audit
 from hirelake.jobs.backfill import backfill_fact
 from hirelake.jobs.build import attach_raw_tables, build_warehouse, compact_table
+from hirelake.jobs.delivery import process_delivery
 from hirelake.jobs.load import create_raw_tables, load_landing
 from hirelake.jobs.predict import score_offers, train_models
 from hirelake.jobs.refresh import refresh_warehouse
@@ -20,6 +21,7 @@ from hirelake.plans import checks, diagnostics, expectations, explorer
 from hirelake.plans.catalog import row_counts
 from hirelake.plans.governance import as_role
 from hirelake.plans.layers import Layers
+from hirelake.plans.reports import REPORTS
 from hirelake.reader import Reader
 from hirelake.session import create_session
 from hirelake.sources.export import export_csv
@@ -38,7 +40,7 @@ STREAMS = {
     "kpis": (OFFERS, live_tables.maintain_company_kpis),
     "monitor": (OFFERS, monitor.monitor_offers),
 }
-SHOWN_ROWS = 200
+SHOWN_ROWS = 50
 
 
 def _show(report: DataFrame, *, vertical: bool = False) -> None:
@@ -84,6 +86,12 @@ def refresh(warehouse: Warehouse, args: Namespace) -> None:
     _show(refresh_warehouse(warehouse, args.at, args.run_id)["executive_summary"], vertical=True)
 
 
+def deliver(warehouse: Warehouse, args: Namespace) -> None:
+    """Ingest the landed files that are new and refresh the warehouse, as one run."""
+    zone = LandingZone(warehouse.spark, args.landing)
+    _show(process_delivery(zone, warehouse, _notes(warehouse, args.notes), args.at)["executive_summary"], vertical=True)
+
+
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the fact once per cutoff, as missed runs would have."""
     _show(backfill_fact(warehouse, args.cutoffs, args.run_id).orderBy("run_no"))
@@ -120,13 +128,21 @@ def sql(warehouse: Warehouse, args: Namespace) -> None:
     print("No rows." if rows.empty else rows.to_string(index=False))
 
 
+def report(warehouse: Warehouse, args: Namespace) -> None:
+    """Store a report as the table report_NAME and print its first rows."""
+    with warehouse.update() as update:
+        rows = update.replace(f"report_{args.name}", REPORTS[args.name](Layers.of(update)))
+    _show(rows)
+
+
+def tables(warehouse: Warehouse, args: Namespace) -> None:
+    """List the stored tables."""
+    print(*sorted(warehouse.latest()), sep="\n")
+
+
 def show(warehouse: Warehouse, args: Namespace) -> None:
-    """Print the first rows of a stored table, such as load_audit or rejects; without a name, list the tables."""
-    release = warehouse.latest()
-    if args.table:
-        _show(release[args.table])
-    else:
-        print(*sorted(release), sep="\n")
+    """Print the first rows of a stored table, such as load_audit or rejects."""
+    _show(warehouse.latest()[args.table])
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -150,45 +166,54 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
     compact_table(warehouse, args.table)
 
 
+FACET_OPTIONS = tuple(f"--{facet.replace('_', '-')}" for facet in FACETS)
+ARGUMENTS = {
+    "landing": {"help": "the folder into which senders deliver"},
+    "cutoffs": {"nargs": "+", "type": datetime.fromisoformat, "help": "a run sees the rows loaded before its cutoff"},
+    "name": {"choices": REPORTS, "metavar": "name", "help": "one of %(choices)s"},
+    "job": {"choices": STREAMS},
+    "--notes": {"help": "a Parquet table of announced totals: file_name, expected_rows"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--at": {"type": datetime.fromisoformat, "help": "the time of the run in UTC (default: now)"},
+    "--run-id": {"help": "give the same id again to resume a run that stopped"},
+    "--strict": {"action": "store_true", "help": "fail if any check has violations"},
+    "--role": {"default": "ROLE_ANALYST", "help": "whose masks and row policies apply (default: %(default)s)"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "learn from the offers made before this day"},
+    "--since": {"type": date.fromisoformat, "required": True, "help": "score the offers made since this day"},
+    **dict.fromkeys(FACET_OPTIONS, {"nargs": "+", "metavar": "VALUE"}),
+}
+COMMANDS = {
+    deliver: ("landing", "--notes", "--at"),
+    ingest: ("landing", "--notes", "--every"),
+    load: ("landing", "--notes"),
+    attach: ("folder",),
+    refresh: ("--at", "--run-id"),
+    build: ("--run-id",),
+    backfill: ("run_id", "cutoffs"),
+    audit: ("--strict",),
+    verify: (),
+    dashboard: (),
+    report: ("name",),
+    export: ("folder", "--role", *FACET_OPTIONS),
+    sql: ("query", "--role"),
+    stream: ("job", "folder", "--every"),
+    train: ("folder", "--before"),
+    score: ("folder", "--since"),
+    tables: (),
+    show: ("table",),
+    compact: ("table",),
+}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hirelake", description="A campus-recruitment warehouse on Spark.")
     parser.add_argument("warehouse", help="the warehouse's folder, on any file system that Spark can reach")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Callable[[Warehouse, Namespace], int | None], *positional: str) -> ArgumentParser:
-        subparser = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for run, arguments in COMMANDS.items():
+        subparser = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for name in positional:
-            subparser.add_argument(name)
-        return subparser
-
-    loading, ingesting = command(load, "landing"), command(ingest, "landing")
-    command(attach, "folder")
-    building, refreshing = command(build), command(refresh)
-    refreshing.add_argument("--at", type=datetime.fromisoformat, help="the snapshot's time in UTC (default: now)")
-    command(backfill, "run_id").add_argument("cutoffs", nargs="+", type=datetime.fromisoformat)
-    command(audit).add_argument("--strict", action="store_true", help="fail if any check has violations")
-    command(verify)
-    command(dashboard)
-    exporting, querying = command(export, "folder"), command(sql, "query")
-    command(show).add_argument("table", nargs="?")
-    streaming = command(stream)
-    streaming.add_argument("job", choices=STREAMS)
-    streaming.add_argument("folder")
-    command(train, "folder").add_argument("--before", type=date.fromisoformat, required=True)
-    command(score, "folder").add_argument("--since", type=date.fromisoformat, required=True)
-    command(compact, "table")
-
-    for subparser in (loading, ingesting):
-        subparser.add_argument("--notes", help="Parquet table of announced totals: file_name, expected_rows")
-    for subparser in (ingesting, streaming):
-        subparser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    for subparser in (building, refreshing):
-        subparser.add_argument("--run-id", help="give the same id again to resume a run that stopped")
-    for subparser in (exporting, querying):
-        subparser.add_argument("--role", default="ROLE_ANALYST", help="whose policies apply (default: %(default)s)")
-    for facet in FACETS:
-        exporting.add_argument(f"--{facet.replace('_', '-')}", nargs="+", metavar="VALUE")
+        for name in arguments:
+            subparser.add_argument(name, **ARGUMENTS.get(name, {}))
     return parser
 
 

@@ -12,7 +12,7 @@ from hirelake.jobs.build import CLEAN_PARENTS, rebuild
 from hirelake.operators.history import history_changes
 from hirelake.plans.catalog import DIMENSIONS, PUBLISHED, publish_views
 from hirelake.plans.dimensions import HISTORIES, VERSIONED_DIMENSIONS, VersionedDimension
-from hirelake.plans.fact import changed_offers, fact_rows
+from hirelake.plans.fact import changed_offers
 from hirelake.plans.layers import Layers
 from hirelake.session import concurrently, new_run_id, utc_now
 from hirelake.sources.warehouse import Update, Warehouse
@@ -28,8 +28,7 @@ def take_snapshot(update: Update, dimension: VersionedDimension, cleaned: DataFr
 def merge_fact(update: Update, layers: Layers) -> DataFrame:
     """Upsert the offers that pass the stored fact's high-water marks, and return their new fact rows."""
     offers = changed_offers(layers["clean_offers"], update.get("fact_placement"))
-    rows = fact_rows(offers, layers["dim_student"], layers["dim_company"], layers["dim_college"])
-    return update.upsert("fact_placement", rows, OFFERS.keys)
+    return update.upsert("fact_placement", layers.keyed(offers), OFFERS.keys)
 
 
 def _refresh_silver(update: Update, at: datetime, rewrite_history: bool) -> None:

@@ -17,13 +17,18 @@ def lookup(
     """Join `rows` to a `table` that has one row (or a bounded few) per key, keeping the rows' own key columns.
 
     Nothing is hinted: Spark broadcasts the table only if its size allows, and otherwise shuffles both sides and
-    splits the partitions of hot keys. Adaptive execution does that only for a join that has both shuffles to
-    itself, not when an aggregation or window before or after it shares the partitioning. Adding a hash of the key
-    to the condition rules that out, and gives the sort a cheap leading column.
+    splits the partitions of hot keys. It can do that only if the join has both shuffles to itself, and not if it
+    reuses the partitioning of an aggregation or window on the same key. So the first key is joined by its hash,
+    which is also quicker to look up than text, and then compared in a form that doesn't become a join key.
     """
     theirs = {key: f"_their_{key}" for key in keys}
-    same_hash = f"xxhash64(string(`{keys[0]}`)) = xxhash64(string(`{theirs[keys[0]]}`))"
-    same_key = F.expr(" AND ".join([same_hash, *(f"`{key}` = `{their}`" for key, their in theirs.items())]))
+    (first, their_first), *others = ((f"`{key}`", f"`{their}`") for key, their in theirs.items())
+    conditions = [
+        f"xxhash64(string({first})) = xxhash64(string({their_first}))",
+        f"{first} <= {their_first} AND {first} >= {their_first}",
+        *(f"{key} = {their}" for key, their in others),
+    ]
+    same_key = F.expr(" AND ".join(conditions))
     joined = rows.join(table.withColumnsRenamed(theirs), same_key if where is None else same_key & where, how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
 

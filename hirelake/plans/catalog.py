@@ -37,6 +37,7 @@ def publish_view(layers: Layers, name: str, prefix: str = "") -> DataFrame:
 
 
 def publish_views(layers: Layers, names: Iterable[str] = LAYER_OF, prefix: str = "") -> dict[str, DataFrame]:
+    """`publish_view` for several relations, by default all of them."""
     return {name: publish_view(layers, name, prefix) for name in names}
 
 

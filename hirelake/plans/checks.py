@@ -70,6 +70,7 @@ def flag_keys(entity: Entity, raw: DataFrame) -> DataFrame:
 
 
 def flag_students(raw: DataFrame) -> DataFrame:
+    """Raw students with a flag per check. A grade average that is NaN counts as out of range."""
     return raw.withColumns(
         {
             "lacks_critical_field": any_of(map(F.isnull, CRITICAL_STUDENT_FIELDS)),
@@ -84,6 +85,7 @@ def days_joined_early() -> Column:
 
 
 def flag_offer_values(raw: DataFrame) -> DataFrame:
+    """Raw offers with the flags of the checks that need no other table."""
     return raw.withColumns(
         {
             "invalid_ctc": ~_holds(F.col("ctc_lpa") > 0),
@@ -94,6 +96,7 @@ def flag_offer_values(raw: DataFrame) -> DataFrame:
 
 
 def raw_parent_ids(layers: Layers) -> dict[Entity, DataFrame]:
+    """The distinct ids of each raw parent table, spelled as they are stored."""
     return {parent: layers[parent.raw_table].select(parent.id).distinct() for parent in PARENTS}
 
 

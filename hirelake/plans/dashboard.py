@@ -25,10 +25,12 @@ def _offers_by(layers: Layers, column: str) -> DataFrame:
 
 
 def offers_by_status(layers: Layers) -> DataFrame:
+    """Offers per status, the most frequent first."""
     return _offers_by(layers, "offer_status").drop("avg_ctc").orderBy(F.desc("offers"))
 
 
 def avg_ctc_by_level(layers: Layers) -> DataFrame:
+    """The mean package per offer level, the highest first."""
     return _offers_by(layers, "offer_level").drop("offers").orderBy(F.desc("avg_ctc"))
 
 
@@ -39,6 +41,7 @@ def top_recruiters(layers: Layers) -> DataFrame:
 
 
 def offers_timeline(layers: Layers) -> DataFrame:
+    """Offers per day, for the days that have any."""
     return _offers_by(layers, "offer_date").drop("avg_ctc").orderBy("offer_date")
 
 
@@ -55,14 +58,17 @@ def placement_rate_by_college(layers: Layers) -> DataFrame:
 
 
 def offers_by_tier(layers: Layers) -> DataFrame:
+    """Offers and their mean package by the tier that each college has now."""
     return _offers_by(layers, "college_tier").orderBy("college_tier")
 
 
 def avg_ctc_by_branch(layers: Layers) -> DataFrame:
+    """The mean package by the branch that each student was in on the offer's day."""
     return _offers_by(layers, "branch").drop("offers").orderBy(F.desc("avg_ctc"))
 
 
 def offers_by_grad_year(layers: Layers) -> DataFrame:
+    """Offers by the graduating class that each student was in on the offer's day."""
     return _offers_by(layers, "grad_year").drop("avg_ctc").orderBy(F.asc_nulls_last("grad_year"))
 
 
@@ -72,11 +78,13 @@ def offers_by_industry(layers: Layers) -> DataFrame:
 
 
 def top_job_cities(layers: Layers) -> DataFrame:
+    """The cities with the most offers; ties go by name."""
     order = [F.desc("offers"), F.asc_nulls_last("job_city")]
     return top(_offers_by(layers, "job_city").drop("avg_ctc"), order, TOP_COUNT, "position")
 
 
 def college_details(layers: Layers) -> DataFrame:
+    """The rows of the college mart with the columns that the college page lists."""
     return marts.college_performance(layers).selectExpr(
         "college_name", "college_tier", "college_city", "program", "branch",
         "total_offers", "accepted_offers", "joined_offers", "placement_rate_pct", "avg_ctc",
@@ -84,6 +92,7 @@ def college_details(layers: Layers) -> DataFrame:
 
 
 def recruiter_table(layers: Layers) -> DataFrame:
+    """The rows of the recruiter mart with the columns that the recruiter page lists."""
     return marts.company_insights(layers).selectExpr(
         "company_name", "industry", "size_band", "role_title", "offer_level",
         "total_offers", "accepted_offers", "joined_offers", "acceptance_rate_pct", "avg_ctc",

@@ -12,6 +12,7 @@ from hirelake.operators.joins import flag_orphans
 from hirelake.plans import checks
 from hirelake.plans.cleaning import offer_rules
 from hirelake.plans.dimensions import VERSIONED_DIMENSIONS, VersionedDimension
+from hirelake.plans.fact import drift
 from hirelake.plans.layers import Layers
 from hirelake.plans.staging import staged_value
 
@@ -139,6 +140,11 @@ def star_integrity(layers: Layers) -> DataFrame:
     return checks.broken_fact_rows(layers).selectExpr("sk_fact_placement", *OFFERS.keys, "sk_offer_date", *flags)
 
 
+def rebuild_drift(layers: Layers) -> DataFrame:
+    """The offer lines in which the stored fact differs from one built anew from the cleaned offers."""
+    return drift(layers["fact_placement"], layers.keyed(layers["clean_offers"]))
+
+
 def miscurrent_versions(layers: Layers) -> DataFrame:
     """The type-2 versions that are flagged current although they have ended, as an interrupted run leaves them."""
     current = union_all(

@@ -62,6 +62,7 @@ class VersionedDimension:
         return history_of(self.snapshots_per_load(valid), self.key, self.tracked)
 
     def dimension(self, history: DataFrame) -> DataFrame:
+        """The dimension table that shows a history."""
         return type2_dimension(history, self.key, self.surrogate, self.attributes, self.tracked)
 
 

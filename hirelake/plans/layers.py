@@ -6,7 +6,7 @@ Every report takes `Layers`, so the same code serves a built warehouse and a one
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +41,7 @@ DERIVATIONS: dict[str, Callable[[Layers], DataFrame]] = {
     "dim_company": lambda t: COMPANY_VERSIONS.dimension(t["company_history"]),
     "dim_college": lambda t: dim_college(t["clean_colleges"]),
     "dim_date": lambda t: dim_date(t.spark),
-    "fact_placement": lambda t: fact_rows(t["clean_offers"], t["dim_student"], t["dim_company"], t["dim_college"]),
+    "fact_placement": lambda t: t.keyed(t["clean_offers"]),
 }
 
 # What an offer can take from each dimension: the name it gets, and the dimension's own column.
@@ -123,21 +123,25 @@ class Layers:
             offers = lookup(offers, first_loads, [parent.id], "inner")
         return offers
 
+    def keyed(self, offers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Cleaned offers as fact rows that point at these layers' dimensions, followed by their columns `keep`."""
+        return fact_rows(offers, self["dim_student"], self["dim_company"], self["dim_college"], keep)
+
     def offers(self, *columns: str) -> DataFrame:
         """Every offer line with the given columns, which are its own or among the ATTRIBUTES of its dimensions.
 
         Only the dimensions that are asked for are joined. A stored fact names its versions. Without one, the
         attributes are looked up as of the offer's day, which spares making surrogate keys just to join on them.
         """
-        keyed = self.holds("fact_placement")
-        lines = self["fact_placement" if keyed else "clean_offers"]
+        has_fact = self.holds("fact_placement")
+        lines = self["fact_placement" if has_fact else "clean_offers"]
         missing = set(columns) - set(lines.columns)
         for parent, attributes in ATTRIBUTES.items():
             if not (wanted := {name: column for name, column in attributes.items() if name in missing}):
                 continue
             dimension = self[parent.dimension_table]
-            if keyed or parent is COLLEGES:
-                key = f"sk_{parent.name}" if keyed else parent.id
+            if has_fact or parent is COLLEGES:
+                key = f"sk_{parent.name}" if has_fact else parent.id
                 lines = lookup(lines, dimension.selectExpr(key, *_renamed(wanted)), [key], "inner")
             else:
                 lines = as_of(lines, dimension, parent.id, "offer_date", wanted)

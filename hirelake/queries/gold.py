@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.entities import OFFERS
 from hirelake.jobs.backfill import backfill_fact
 from hirelake.jobs.build import build_tables, build_warehouse
-from hirelake.jobs.refresh import merge_fact, refresh_warehouse, take_snapshot
+from hirelake.jobs.delivery import process_delivery
+from hirelake.jobs.refresh import merge_fact, take_snapshot
 from hirelake.operators.incremental import with_merge_action
 from hirelake.plans import fact
 from hirelake.plans.catalog import row_counts
-from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, VersionedDimension
+from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, VERSIONED_DIMENSIONS, VersionedDimension
 from hirelake.plans.layers import Layers
 from hirelake.queries.workspace import empty_warehouse, input_layers, landed_files, stored_table, warehouse_with
 from hirelake.session import concurrently
-from hirelake.sources.inputs import InputTables
 from hirelake.sources.warehouse import Warehouse
-from hirelake.streaming.ingest import ingest_files
 
 # The schedule that these queries run the incremental jobs on. The jobs themselves take any times.
 FIRST_RUN = datetime(2025, 10, 1)
@@ -38,11 +37,12 @@ def landing_to_kpis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed files into a built warehouse, refresh it and return its executive figures."""
     warehouse = warehouse_with(spark, data_dir)
     build_tables(warehouse)
-    later = Layers.of(warehouse.latest()).loaded(since=REFRESH_RUN)
-    is_backdated = not later["raw_students"].select().union(later["raw_companies"].select()).isEmpty()
+    inputs = input_layers(spark, data_dir)
+    later = inputs.loaded(since=REFRESH_RUN)
+    is_backdated = not all(later[dimension.entity.raw_table].isEmpty() for dimension in VERSIONED_DIMENSIONS)
     with landed_files(spark, data_dir) as zone:
-        ingest_files(zone, warehouse, InputTables(spark, data_dir)["delivery_notes"], REFRESH_RUN).awaitTermination()
-    return refresh_warehouse(warehouse, REFRESH_RUN, rewrite_history=is_backdated)["executive_summary"]
+        marts = process_delivery(zone, warehouse, inputs["delivery_notes"], REFRESH_RUN, rewrite_history=is_backdated)
+    return marts["executive_summary"]
 
 
 def _history_after_two_runs(spark: SparkSession, data_dir: str, dimension: VersionedDimension) -> DataFrame:

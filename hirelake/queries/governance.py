@@ -1,4 +1,4 @@
-"""The same data through the eyes of several roles, side by side, for reviewing the policies."""
+"""The same data through the eyes of several roles, side by side, which shows what the policies hide."""
 
 from __future__ import annotations
 

@@ -23,8 +23,9 @@ class Folder:
         """The number of segments in the folder's absolute path."""
         return self._path.depth()
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder holds something of that name; without one, whether it exists itself."""
+        return self._fs.exists(self._path_class(self._path, name))
 
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""

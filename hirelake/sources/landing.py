@@ -68,7 +68,7 @@ class LandingZone:
         reader = self._spark.read.schema("value string").options(**_TEXT_OPTIONS)
 
         def landed(entity: Entity) -> list[str]:
-            return [f"{self.root}/{_folders(entity)}"] if self._folder.last_match(_folders(entity)) else []
+            return [f"{self.root}/{name}" for name in _folder_names(entity) if self._folder.exists(name)]
 
         return union_all(_located(reader.text(landed(entity)), entity) for entity in self.entities)
 
@@ -78,9 +78,11 @@ class LandingZone:
         A folder of parts must appear in one move, so that all its parts fall into the same batch.
         """
         reader = self._spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-        return union_all(
-            _located(reader.text(f"{self.root}/{_folders(entity)}"), entity) for entity in self.entities
-        )
+
+        def pattern(entity: Entity) -> str:
+            return self.root + "/{" + ",".join(_folder_names(entity)) + "}"
+
+        return union_all(_located(reader.text(pattern(entity)), entity) for entity in self.entities)
 
     def number(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
         """The lines as folder, file_name, row_number, line_text and whether they are malformed.
@@ -92,7 +94,9 @@ class LandingZone:
         filled = F.trim("line_text") != ""
         judged = lines.withColumn("malformed", is_malformed("line_text"))
         numbered = number_pieces(judged, ["path", "block"], self._file_name(), part_order, scratch, only=filled)
-        return numbered.selectExpr("folder", "group AS file_name", "position - 1 AS row_number", "line_text", "malformed")
+        return numbered.selectExpr(
+            "folder", "group AS file_name", "position - 1 AS row_number", "line_text", "malformed"
+        )
 
     def _file_name(self) -> Column:
         """folder/batch/name, given the URI `path` of a file or of one of its parts."""
@@ -103,9 +107,9 @@ class LandingZone:
         return F.when(relative.rlike(_PART_OF_FILE), F.url_decode(of_part)).otherwise(relative)
 
 
-def _folders(entity: Entity) -> str:
-    """A glob pattern for both spellings of the entity's folder."""
-    return f"{{{entity.folder},folder={entity.folder}}}"
+def _folder_names(entity: Entity) -> tuple[str, str]:
+    """The entity's folder of plain files, and that of files in parts."""
+    return entity.folder, f"folder={entity.folder}"
 
 
 def _located(text: DataFrame, entity: Entity) -> DataFrame:

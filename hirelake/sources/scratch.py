@@ -42,6 +42,7 @@ class Scratch:
         self._folder.remove()
 
     def path(self, name: str) -> str:
+        """A location inside the folder."""
         return f"{self._folder.location}/{name}"
 
     def keep(self, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from hirelake.operators.history import history_changes
 from hirelake.operators.incremental import added_to_stored, newer_than_stored
 from hirelake.plans.cleaning import TIEBREAKS, newest
 from hirelake.plans.dimensions import COMPANY_VERSIONS
-from hirelake.plans.fact import fact_rows
 from hirelake.session import concurrently
 from hirelake.sources.scratch import Scratch
 from hirelake.sources.warehouse import Release, Update, Warehouse
@@ -46,15 +45,16 @@ def company_kpis(release: Release) -> DataFrame:
 
 
 def upsert_students(update: Update, raw: DataFrame) -> None:
+    """Let the batch's students that are new or newer than the stored ones replace those."""
     winners = MicroBatch(update, STUDENTS, raw).winners(LIVE_STUDENTS)
     update.upsert(LIVE_STUDENTS, winners.drop("previous"), STUDENTS.keys)
 
 
 def upsert_fact(update: Update, raw: DataFrame) -> None:
+    """Key the batch's offer lines that are new or newer than the stored ones, and let them replace those."""
     batch = MicroBatch(update, OFFERS, raw)
-    offers, layers = batch.winners(LIVE_FACT).drop("previous"), batch.layers
-    rows = fact_rows(offers, layers["dim_student"], layers["dim_company"], layers["dim_college"], keep=TIEBREAKS)
-    update.upsert(LIVE_FACT, rows, OFFERS.keys)
+    offers = batch.winners(LIVE_FACT).drop("previous")
+    update.upsert(LIVE_FACT, batch.layers.keyed(offers, keep=TIEBREAKS), OFFERS.keys)
 
 
 def extend_company_versions(update: Update, raw: DataFrame) -> None:

@@ -13,7 +13,7 @@ from tests.support import Stopped, stopped_at, tuples
 
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
-    """The first week is loaded and refreshed. The second restates an offer, and its refresh is stopped once."""
+    """The first week is loaded and refreshed. The second restates an offer; its run is stopped and repeated."""
     folder = tmp_path_factory.mktemp("cli")
     root, landing = str(folder / "warehouse"), folder / "landing"
 
@@ -30,11 +30,10 @@ def root(spark, tmp_path_factory):
     added = record(OFFERS, offer_id="J3", offer_date="2025-01-13", ctc_lpa=20, **edited)
     land(landing, STUDENTS, "week_2", record(STUDENTS, branch="Data", **edited))
     land(landing, OFFERS, "week_2", joined, added)
-    assert main([root, "ingest", str(landing)]) == 0
-    second_refresh = [root, "refresh", "--at", "2025-01-13", "--run-id", "week_2"]
-    with stopped_at(2), pytest.raises(Stopped):
-        main(second_refresh)
-    assert main(second_refresh) == 0
+    delivery = [root, "deliver", str(landing), "--at", "2025-01-13"]
+    with stopped_at(3), pytest.raises(Stopped):
+        main(delivery)
+    assert main(delivery) == 0
     return root
 
 
@@ -75,10 +74,17 @@ def test_dashboard_cards(root, latest, capsys):
     assert main([root, "dashboard"]) == 0
     cards = latest()["dashboard_cards"].select("total_offers", "placement_rate_pct", "avg_ctc", "median_ctc")
     assert tuples(cards) == [(3, Decimal("50.00"), Decimal("15.00"), Decimal("12.50"))]
-    assert main([root, "show"]) == 0
+    assert main([root, "tables"]) == 0
     assert "dashboard_cards" in capsys.readouterr().out.splitlines()
 
 
+def test_reports_are_stored_under_their_names(root, latest):
+    for name in ("student_change_log", "fact_rebuild_drift"):
+        assert main([root, "report", name]) == 0
+    assert tuples(latest()["report_student_change_log"].drop("changed_at")) == [("S1", "branch", "Civil", "Data")]
+    assert latest()["report_fact_rebuild_drift"].isEmpty()
+
+
 def test_export_applies_the_facets_and_the_role(root, tmp_path):
     assert main([root, "export", str(tmp_path / "open"), "--offer-status", "OFFERED", "REJECTED"]) == 0
     lines = [line for path in (tmp_path / "open").glob("*.csv") for line in path.read_text().splitlines()[1:]]
