@@ -23,8 +23,10 @@ def spark(tmp_path_factory):
             # A zone with daylight saving shows up every expression that isn't independent of the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            # The tests plan much and compute little, so the optimising compiler would cost more than it saves.
+            # The tests plan much and compute little, so they do best with the quick compiler and small pages.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },
