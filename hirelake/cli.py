@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -166,6 +167,12 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
     compact_table(warehouse, args.table)
 
 
+def unused(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders that can be deleted once no job or reader is at work."""
+    for folder in warehouse.unused_folders():
+        print(folder)
+
+
 FACET_OPTIONS = tuple(f"--{facet.replace('_', '-')}" for facet in FACETS)
 ARGUMENTS = {
     "landing": {"help": "the folder into which senders deliver"},
@@ -202,6 +209,7 @@ COMMANDS = {
     tables: (),
     show: ("table",),
     compact: ("table",),
+    unused: (),
 }
 
 
@@ -220,5 +228,7 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it reports failed checks."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hirelake").setLevel(logging.INFO)
     failures = args.run(Warehouse(create_session(), args.warehouse), args)
     return 1 if failures else 0

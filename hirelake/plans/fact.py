@@ -11,7 +11,8 @@ from hirelake.entities import OFFERS
 from hirelake.functions.columns import any_of
 from hirelake.functions.keys import date_key, surrogate_key
 from hirelake.operators.incremental import past_high_water_marks, with_previous
-from hirelake.operators.joins import as_of, lookup
+from hirelake.operators.joins import lookup
+from hirelake.operators.point_in_time import as_of
 
 FACT_COLUMNS = (
     "sk_fact_placement", "offer_id", "offer_line_id",

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hirelake.entities import COLLEGES, COMPANIES, ENTITIES, OFFERS, PARENTS, STUDENTS, Entity
 from hirelake.functions.columns import moment
-from hirelake.operators.joins import as_of, lookup
+from hirelake.operators.joins import lookup
+from hirelake.operators.point_in_time import as_of
 from hirelake.plans.cleaning import cleaned, valid_colleges, valid_companies, valid_offers, valid_students
 from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, dim_college, dim_date, in_calendar
 from hirelake.plans.fact import fact_rows

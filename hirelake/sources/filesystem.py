@@ -32,6 +32,11 @@ class Folder:
         matches = self._fs.globStatus(self._path_class(self._path, pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to the folder."""
+        found = self._fs.globStatus(self._path_class(self._path, pattern)) or ()
+        return [status.getPath().toString().removeprefix(f"{self.location}/") for status in found]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path_class(self._path, name))
         try:

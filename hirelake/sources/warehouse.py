@@ -8,6 +8,7 @@ release readable, and a release also records the runs it contains, so a repeated
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -23,6 +24,8 @@ from hirelake.operators.joins import lookup
 from hirelake.session import concurrently
 from hirelake.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 # Streams of one application take turns to publish, so that they never claim the same release number.
 _PUBLISHING = threading.Lock()
 
@@ -191,10 +194,21 @@ class Warehouse:
             "runs": latest.runs | update.runs,
         }
         self._releases.create_text(f"{latest.number + 1:012d}.json", json.dumps(content))
+        logger.info("published release %d: %s", latest.number + 1, ", ".join(sorted(changed)))
 
     def apply_once(self, run: str, step: int, change: Callable[[Update], object]) -> None:
         """Make and publish a change as `step` of `run`, unless an earlier attempt already did."""
-        if not self.latest().includes(run, step):
-            with self.update() as update:
-                change(update)
-                update.runs[run] = step
+        if self.latest().includes(run, step):
+            logger.info("skipping step %d of %s, which is already published", step, run)
+            return
+        logger.info("starting step %d of %s", step, run)
+        with self.update() as update:
+            change(update)
+            update.runs[run] = step
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest release doesn't read: superseded ones, and those of unfinished jobs."""
+        paths = (path for table in self.latest().tables.values() for path in table.paths)
+        used = {"/".join(path.split("/")[:2]) for path in paths}
+        written = Folder(self.spark, self.root).matches("[!_]*/" + "[0-9a-f]" * 32)
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]

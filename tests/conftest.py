@@ -3,14 +3,13 @@
 import os
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 
 from hirelake.session import create_session
 from hirelake.sources.scratch import Scratch
 from hirelake.sources.warehouse import Warehouse
 from tests.brute_force import Specification
-from tests.samples import awkward_tables, read_tables, write_tables
+from tests.samples import read_tables, with_awkward_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +42,7 @@ def data_root():
 @pytest.fixture(scope="session")
 def tables(data_root):
     """The smallest supplied tables together with made-up awkward rows."""
-    supplied, awkward = read_tables(data_root / "sf0.001"), awkward_tables()
-    return {name: pa.concat_tables([supplied[name], awkward[name]]) for name in supplied}
+    return with_awkward_rows(read_tables(data_root / "sf0.001"))
 
 
 @pytest.fixture(scope="session")

@@ -154,7 +154,7 @@ def _awkward_files(chance):
     return files
 
 
-def awkward_tables():
+def _awkward_tables():
     """Small tables that are dense with nulls, padding, ties, copies, late parents and unreadable values."""
     chance, rows = random.Random(7), {}
     for entity, per_load in ((STUDENTS, 3), (COLLEGES, 1), (COMPANIES, 3), (OFFERS, 14)):
@@ -183,3 +183,8 @@ def awkward_tables():
         {"selection_id": -4, "company_name": ["Brixa"], "college_tier": ["Tier-9"]},
     ]
     return make_tables(**rows)
+
+
+def with_awkward_rows(tables):
+    awkward = _awkward_tables()
+    return {name: pa.concat_tables([table, awkward[name]]) for name, table in tables.items()}

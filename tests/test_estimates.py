@@ -9,19 +9,19 @@ from hirelake.plans.estimates import PACKAGE_PERCENTILES
 from hirelake.plans.marts import EXECUTIVE_DISTINCT
 from hirelake.queries import marts
 from tests.brute_force import Specification
-from tests.samples import make_tables, read_tables, write_tables
+from tests.samples import make_tables, read_tables, with_awkward_rows, write_tables
 from tests.support import assert_same_rows, records, without
 
 
 @pytest.fixture(scope="module")
-def folder(data_root):
-    """Enough distinct students for the sketches to stop counting exactly."""
-    return data_root / "sf0.01"
+def exact(data_root):
+    """Enough distinct students for the sketches to stop counting exactly, and the awkward rows."""
+    return Specification(with_awkward_rows(read_tables(data_root / "sf0.01")))
 
 
 @pytest.fixture(scope="module")
-def exact(folder):
-    return Specification(read_tables(folder))
+def folder(exact, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("estimates"), exact.tables)
 
 
 def about(count):
@@ -35,8 +35,8 @@ def assert_percentile(estimate, share, offers):
 
 
 def test_executive_figures(spark, folder, exact):
-    estimated = marts.executive_summary_approx(spark, str(folder))
-    assert estimated.dtypes == marts.executive_summary(spark, str(folder)).dtypes
+    estimated = marts.executive_summary_approx(spark, folder)
+    assert estimated.dtypes == marts.executive_summary(spark, folder).dtypes
     [figures], [expected] = records(estimated), exact["executive_summary"]
     for name in EXECUTIVE_DISTINCT:
         assert figures[name] == about(expected[name])
@@ -56,7 +56,7 @@ def test_college_percentiles(spark, folder, exact):
     colleges = defaultdict(list)
     for offer in exact["clean_offers"]:
         colleges[offer["college_id"]].append(offer)
-    estimated = records(marts.college_performance_approx(spark, str(folder)))
+    estimated = records(marts.college_performance_approx(spark, folder))
     assert sorted(row["college_id"] for row in estimated) == sorted(colleges)
     for row in estimated:
         offers = colleges[row["college_id"]]
@@ -73,7 +73,7 @@ def test_reach_counts_a_candidate_once_per_period(spark, folder, exact):
         day = offer["offer_date"]
         for grain, period in (("month", f"{day:%Y-%m}"), ("year", f"{day:%Y}"), ("all", "all")):
             students[offer["industry"], grain, period].append(offer["student_id"])
-    reach = marts.candidate_reach_approx(spark, str(folder)).collect()
+    reach = marts.candidate_reach_approx(spark, folder).collect()
     assert len(reach) == len(students)
     for industry, grain, period, offers, candidates in reach:
         assert offers == len(students[industry, grain, period])

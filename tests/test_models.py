@@ -1,6 +1,6 @@
 """The models beat a constant guess on offers they haven't seen, and cope with too little to learn from."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
@@ -8,11 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
+from hirelake.entities import OFFERS, PARENTS
 from hirelake.learning import acceptance, package
 from hirelake.learning.features import CATEGORIES
 from hirelake.queries import models
 from tests.brute_force import Specification
-from tests.samples import read_tables
+from tests.samples import loaded, make_tables, read_tables, record, write_tables
 from tests.support import frame, tuples
 
 LINE = ["offer_id", "offer_line_id"]
@@ -60,6 +61,32 @@ def test_packages_are_estimated_better_than_by_the_median(spark, folder, earlier
     assert scored["residual"].abs().mean() <= 0.8 * (later - earlier.median()).abs().mean()
 
 
+@pytest.mark.parametrize(
+    ("query", "estimate", "outcome", "low", "high"),
+    [
+        (models.offer_acceptance_model, "probability", "offer_status", "REJECTED", "ACCEPTED"),
+        (models.package_estimate_model, "predicted_ctc", "ctc_lpa", 4.0, 20.0),
+    ],
+)
+def test_outcomes_of_scored_offers_do_not_affect_the_estimates(spark, tmp_path, query, estimate, outcome, low, high):
+    def offer(offer_id, day, level, result):
+        return record(OFFERS, offer_id=offer_id, offer_date=day, offer_level=level, **{outcome: result})
+
+    def estimates(later_outcome):
+        offers = [offer(f"H{number}", "2025-12-31", "FTE", high) for number in range(6)]
+        offers += [offer(f"L{number}", "2025-12-31", "INTERN", low) for number in range(6)]
+        offers += [offer(level, "2026-01-01", level, later_outcome) for level in ("FTE", "INTERN")]
+        load_ts = datetime(2026, 2, 1)
+        parents = {parent.raw_table: loaded(parent, load_ts, record(parent)) for parent in PARENTS}
+        tables = make_tables(raw_offers=loaded(OFFERS, load_ts, *offers), **parents)
+        scored = query(spark, write_tables(tmp_path / str(later_outcome), tables))
+        return dict(tuples(scored.select("offer_id", estimate)))
+
+    after_low = estimates(low)
+    assert after_low["FTE"] > after_low["INTERN"]
+    assert estimates(high) == pytest.approx(after_low, abs=1e-9)
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([0, 0], 0.0), ([1], 1.0)])
 def test_acceptance_falls_back_to_the_share_unless_both_answers_occur(spark, tmp_path, labels, expected):
     acceptance.train(offers_like(spark, *(("a", 10, label) for label in labels))).save(str(tmp_path / "model"))

@@ -13,6 +13,7 @@ from hirelake.operators import facets, incremental, joins, ranking
 from hirelake.operators.column_tests import AcceptedValues, NotNull, Relationship, Unique, run_column_tests
 from hirelake.operators.history import OPEN_END
 from hirelake.operators.numbering import number_sorted
+from hirelake.operators.point_in_time import FEW_VERSIONS, as_of
 from hirelake.operators.spells import spells
 from hirelake.operators.summaries import summarize
 from tests.support import frame, options, tuples
@@ -58,7 +59,7 @@ def test_lookup_matches_keys_of_different_width(spark):
 
 def test_as_of_finds_the_covering_version_of_quiet_and_busy_keys_alike(spark):
     chance, versions = random.Random(1), []
-    for key, count in {"single": 1, "quiet": 4, "edge": joins.MAX_CANDIDATES + 1, "busy": 150}.items():
+    for key, count in {"single": 1, "quiet": 4, "edge": FEW_VERSIONS + 1, "busy": 150}.items():
         starts = [JANUARY + timedelta(hours=hour) for hour in sorted(chance.sample(range(24 * 200), count))]
         for number, (start, end) in enumerate(itertools.pairwise([*starts, OPEN_END])):
             versions.append((key, number or None, start, end, end == OPEN_END))
@@ -72,7 +73,7 @@ def test_as_of_finds_the_covering_version_of_quiet_and_busy_keys_alike(spark):
 
     schema = "id string, number int, eff_start_ts timestamp_ntz, eff_end_ts timestamp_ntz, is_current boolean"
     dated = frame(spark, "id string, day date", rows)
-    found = joins.as_of(dated, frame(spark, schema, versions), "id", "day", {"found": "number"})
+    found = as_of(dated, frame(spark, schema, versions), "id", "day", {"found": "number"})
     assert sorted(tuples(found), key=str) == sorted(((key, day, version_on(key, day)) for key, day in rows), key=str)
 
 

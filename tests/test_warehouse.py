@@ -90,6 +90,15 @@ def test_compacting_keeps_the_rows_in_fewer_files(warehouse, rows):
     assert (tuples(table), len(table.inputFiles())) == ([(0, "x"), (1, "x"), (2, "x")], 1)
 
 
+def test_only_folders_without_any_file_in_use_are_listed_as_unused(warehouse, rows):
+    append(warehouse, "a", rows((1, "kept")))
+    append(warehouse, "a", rows((2, "old")))
+    superseded = warehouse.latest().tables["a"].paths[-1]
+    with warehouse.update() as update:
+        update.upsert("a", rows((2, "new")), ["id"])
+    assert warehouse.unused_folders() == [f"{warehouse.root}/{superseded}"]
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark, rows):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
