@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from hirelake.entities import ENTITIES, PARENTS
-from hirelake.plans.catalog import DIMENSIONS, publish_views
+from hirelake.plans.catalog import CLUSTERING, DIMENSIONS, publish_views
 from hirelake.plans.dimensions import HISTORIES
 from hirelake.plans.layers import Layers
 from hirelake.session import concurrently, new_run_id
@@ -29,7 +29,7 @@ def rebuild(update: Update, *names: str) -> None:
     layers = Layers.of(update, outdated=names)
 
     def replace(name: str) -> None:
-        update.replace(name, layers[name])
+        update.replace(name, layers[name], CLUSTERING.get(name))
 
     concurrently(update.spark, (partial(replace, name) for name in names))
 
@@ -64,4 +64,4 @@ def build_warehouse(warehouse: Warehouse, run_id: str | None = None) -> dict[str
 def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table that many appends or upserts have left in small files."""
     with warehouse.update() as update:
-        update.replace(name, update[name].hint("rebalance"))
+        update.replace(name, update[name].hint("rebalance"), CLUSTERING.get(name))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from hirelake.entities import OFFERS
 from hirelake.jobs.build import CLEAN_PARENTS, rebuild
 from hirelake.operators.history import history_changes
-from hirelake.plans.catalog import DIMENSIONS, PUBLISHED, publish_views
+from hirelake.plans.catalog import CLUSTERING, DIMENSIONS, PUBLISHED, publish_views
 from hirelake.plans.dimensions import HISTORIES, VERSIONED_DIMENSIONS, VersionedDimension
 from hirelake.plans.fact import changed_offers
 from hirelake.plans.layers import Layers
@@ -20,15 +20,15 @@ from hirelake.sources.warehouse import Update, Warehouse
 
 def take_snapshot(update: Update, dimension: VersionedDimension, cleaned: DataFrame, at: datetime) -> None:
     """Record in the stored history how the `cleaned` table stands at time `at`. Repeating it changes nothing."""
-    history = update.get(dimension.history_table)
-    changes = history_changes(history, dimension.snapshot(cleaned, at), dimension.key, dimension.tracked)
-    update.upsert(dimension.history_table, changes, [dimension.key, "valid_from"])
+    table = dimension.history_table
+    changes = history_changes(update.get(table), dimension.snapshot(cleaned, at), dimension.key, dimension.tracked)
+    update.upsert(table, changes, [dimension.key, "valid_from"], CLUSTERING[table])
 
 
 def merge_fact(update: Update, layers: Layers) -> DataFrame:
     """Upsert the offers that pass the stored fact's high-water marks, and return their new fact rows."""
     offers = changed_offers(layers["clean_offers"], update.get("fact_placement"))
-    return update.upsert("fact_placement", layers.keyed(offers), OFFERS.keys)
+    return update.upsert("fact_placement", layers.keyed(offers), OFFERS.keys, CLUSTERING["fact_placement"])
 
 
 def _refresh_silver(update: Update, at: datetime, rewrite_history: bool) -> None:

@@ -14,7 +14,7 @@ from hirelake.jobs.delivery import process_delivery
 from hirelake.jobs.refresh import merge_fact, take_snapshot
 from hirelake.operators.incremental import with_merge_action
 from hirelake.plans import fact
-from hirelake.plans.catalog import row_counts
+from hirelake.plans.catalog import CLUSTERING, row_counts
 from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, VERSIONED_DIMENSIONS, VersionedDimension
 from hirelake.plans.layers import Layers
 from hirelake.queries.workspace import empty_warehouse, input_layers, landed_files, stored_table, warehouse_with
@@ -87,7 +87,8 @@ def _after_first_run(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse that has all raw rows, but whose fact was last written at the first run."""
     warehouse = warehouse_with(spark, data_dir)
     with warehouse.update() as update:
-        update.replace("fact_placement", Layers.of(update).loaded(before=FIRST_RUN)["fact_placement"])
+        rows = Layers.of(update).loaded(before=FIRST_RUN)["fact_placement"]
+        update.replace("fact_placement", rows, CLUSTERING["fact_placement"])
     return warehouse
 
 
@@ -112,7 +113,8 @@ def fact_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, rebuilt = concurrently(spark, [first_run, partial(fact_placement, spark, data_dir)])
     with warehouse.update() as update:
         # The rebuild has keyed every offer line already, so the second run takes its rows from there.
-        update.upsert("fact_placement", fact.changed_offers(rebuilt, update["fact_placement"]), OFFERS.keys)
+        changed = fact.changed_offers(rebuilt, update["fact_placement"])
+        update.upsert("fact_placement", changed, OFFERS.keys, CLUSTERING["fact_placement"])
     return fact.drift(warehouse.latest()["fact_placement"], rebuilt)
 
 

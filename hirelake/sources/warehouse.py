@@ -26,6 +26,9 @@ from hirelake.sources.filesystem import Folder
 
 logger = logging.getLogger(__name__)
 
+# With fewer shuffle partitions each file would mix many values of a clustering column, and the shuffle be wasted.
+PARTITIONS_FOR_CLUSTERING = 1000
+
 # Streams of one application take turns to publish, so that they never claim the same release number.
 _PUBLISHING = threading.Lock()
 
@@ -77,11 +80,15 @@ class Release(Mapping[str, DataFrame]):
 
 
 class Update(Release):
-    """The next release while it is being written. Reading a table shows the changes made so far."""
+    """The next release while it is being written. Reading a table shows the changes made so far.
+
+    `cluster_by` names a column by which a large table is split into files. Choose one that sets the rows that
+    still change apart from those that never will, so that upserts leave the files of the latter alone.
+    """
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Make `rows` the table's whole content and return them as stored."""
-        self.tables[name] = self._write(name, rows)
+        self.tables[name] = self._write(name, rows, cluster_by)
         return self[name]
 
     def create(self, name: str, schema: StructType) -> None:
@@ -99,20 +106,20 @@ class Update(Release):
         self.tables[name] = Table(added.schema, kept + added.paths)
         return self._read(added)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], cluster_by: str | None = None) -> DataFrame:
         """Let `rows` replace the stored rows with the same non-null keys, add the rest, and return them as stored.
 
         Only the files that hold a replaced row are rewritten. A source that holds a key twice is refused.
         """
         stored = self._paths_to_extend(name, rows)
-        added = self._write(name, rows)
+        added = self._write(name, rows, cluster_by)
         source = self._read(added)
         source_keys = source.select(*keys)
         _, kept = concurrently(
             self.spark,
             [
                 partial(_refuse_repeats, name, source_keys),
-                partial(self._paths_without, name, Table(added.schema, stored), source_keys),
+                partial(self._paths_without, name, Table(added.schema, stored), source_keys, cluster_by),
             ],
         )
         self.tables[name] = Table(added.schema, kept + added.paths)
@@ -124,7 +131,7 @@ class Update(Release):
             raise ValueError(f"{name} has the columns ({table.schema}), not ({_ddl(rows.schema)})")
         return table.paths if table else []
 
-    def _paths_without(self, name: str, table: Table, unwanted: DataFrame) -> list[str]:
+    def _paths_without(self, name: str, table: Table, unwanted: DataFrame, cluster_by: str | None) -> list[str]:
         """The table's paths after the rows with the `unwanted` keys are taken out of the files that hold any."""
         if not table.paths:
             return []
@@ -136,13 +143,16 @@ class Update(Release):
             return table.paths
         survivors = lookup(self._read(Table(table.schema, sorted(touched))), unwanted, keys, "left_anti")
         untouched = {self._path_of(uri) for uri in stored.inputFiles()} - touched
-        return sorted(untouched) + self._write(name, survivors).paths
+        return sorted(untouched) + self._write(name, survivors, cluster_by).paths
 
     def _path_of(self, uri: str) -> str:
         """A file as releases list it. Spark spells an empty authority both as file:/ and as file:///."""
         return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self.root}/")
 
-    def _write(self, name: str, rows: DataFrame) -> Table:
+    def _write(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> Table:
+        if cluster_by and int(self.spark.conf.get("spark.sql.shuffle.partitions")) >= PARTITIONS_FOR_CLUSTERING:
+            # Unlike a repartition, a rebalance spreads a very frequent value over many tasks.
+            rows = rows.hint("rebalance", cluster_by)
         path = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{path}")
         return Table(_ddl(rows.schema), [path])

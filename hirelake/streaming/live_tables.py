@@ -15,6 +15,7 @@ from hirelake.functions.columns import stack
 from hirelake.functions.measures import percent, ratio
 from hirelake.operators.history import history_changes
 from hirelake.operators.incremental import added_to_stored, newer_than_stored
+from hirelake.plans.catalog import CLUSTERING
 from hirelake.plans.cleaning import TIEBREAKS, newest
 from hirelake.plans.dimensions import COMPANY_VERSIONS
 from hirelake.session import concurrently
@@ -54,7 +55,7 @@ def upsert_fact(update: Update, raw: DataFrame) -> None:
     """Key the batch's offer lines that are new or newer than the stored ones, and let them replace those."""
     batch = MicroBatch(update, OFFERS, raw)
     offers = batch.winners(LIVE_FACT).drop("previous")
-    update.upsert(LIVE_FACT, batch.layers.keyed(offers, keep=TIEBREAKS), OFFERS.keys)
+    update.upsert(LIVE_FACT, batch.layers.keyed(offers, keep=TIEBREAKS), OFFERS.keys, CLUSTERING["fact_placement"])
 
 
 def extend_company_versions(update: Update, raw: DataFrame) -> None:
