@@ -113,5 +113,5 @@ OFFER_LEVELS = ("FTE", "INTERN")
 HIRING_MODES = ("ON_CAMPUS", "OFF_CAMPUS", "REFERRAL")
 FLAG_VALUES = (0, 1)
 
-# The columns that the offer explorer can be filtered by, from the most to the least selective.
-FACETS = ("company_name", "college_name", "job_city", "branch", "industry", "program", "offer_status", "college_tier")
+# The columns that the offer explorer can be filtered by, in the order of its controls.
+FACETS = ("college_name", "college_tier", "company_name", "industry", "program", "branch", "offer_status", "job_city")

@@ -34,8 +34,8 @@ def match_selections(rows: DataFrame, selections: DataFrame, facets: Sequence[st
     """One row per row and saved selection that it satisfies, with the selection's other columns.
 
     `selections` has an array of chosen values per facet. Rather than try every selection on every row, each is
-    indexed under the values of its first facet with a choice and found by an equi-join; list `facets` from the
-    most to the least selective. Selections without any choice are indexed under a key that every row carries.
+    indexed under the values of its first facet with a choice and found by an equi-join. Selections without any
+    choice are indexed under a key that every row carries.
     """
     lists = {facet: f"_chosen_{facet}" for facet in facets}
     chosen = selections.withColumns(

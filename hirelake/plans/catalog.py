@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hirelake.entities import ENTITIES
 from hirelake.operators.combine import union_all
-from hirelake.plans.dimensions import HISTORIES
 from hirelake.plans.layers import Layers
 from hirelake.plans.marts import MARTS
 
@@ -24,9 +23,6 @@ PUBLISHED = {
 }
 LAYER_OF = {name: layer for layer, names in PUBLISHED.items() for name in names}
 
-# Offers are restated for some months and then rest, and a closed version never changes again.
-CLUSTERING = {"fact_placement": "offer_date", **dict.fromkeys(HISTORIES, "valid_to")}
-
 
 def relation(layers: Layers, name: str) -> DataFrame:
     """A table, a derived relation or a mart."""

@@ -1,7 +1,7 @@
 """Parquet tables that change all at once or not at all.
 
 Spark writes every result into a new folder and nothing is ever overwritten or deleted. A change takes effect when
-a small JSON file, the release, is added that lists the paths of each table. A job that stops leaves the previous
+a small JSON file, the release, is added that lists the folders of each table. A job that stops leaves the previous
 release readable, and a release also records the runs it contains, so a repeated run is recognised.
 """
 
@@ -18,17 +18,16 @@ from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.operators.joins import lookup
 from hirelake.session import concurrently
 from hirelake.sources.filesystem import Folder
+from hirelake.sources.layout import partitioning
 
 logger = logging.getLogger(__name__)
 
-# With fewer shuffle partitions each file would mix many values of a clustering column, and the shuffle be wasted.
-PARTITIONS_FOR_CLUSTERING = 1000
-
 # Streams of one application take turns to publish, so that they never claim the same release number.
 _PUBLISHING = threading.Lock()
 
@@ -42,7 +41,7 @@ class ConflictError(RuntimeError):
 
 
 class Table(NamedTuple):
-    """A table's columns as DDL, and its folders or files, relative to the warehouse unless they lie outside."""
+    """A table's columns as DDL, and its folders, relative to the warehouse unless they lie outside."""
 
     schema: str
     paths: list[str]
@@ -80,15 +79,11 @@ class Release(Mapping[str, DataFrame]):
 
 
 class Update(Release):
-    """The next release while it is being written. Reading a table shows the changes made so far.
-
-    `cluster_by` names a column by which a large table is split into files. Choose one that sets the rows that
-    still change apart from those that never will, so that upserts leave the files of the latter alone.
-    """
+    """The next release while it is being written. Reading a table shows the changes made so far."""
 
-    def replace(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return them as stored."""
-        self.tables[name] = self._write(name, rows, cluster_by)
+        self.tables[name] = self._write(name, rows)
         return self[name]
 
     def create(self, name: str, schema: StructType) -> None:
@@ -106,20 +101,20 @@ class Update(Release):
         self.tables[name] = Table(added.schema, kept + added.paths)
         return self._read(added)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], cluster_by: str | None = None) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Let `rows` replace the stored rows with the same non-null keys, add the rest, and return them as stored.
 
-        Only the files that hold a replaced row are rewritten. A source that holds a key twice is refused.
+        Only the folders that hold a replaced row are rewritten. A source that holds a key twice is refused.
         """
         stored = self._paths_to_extend(name, rows)
-        added = self._write(name, rows, cluster_by)
+        added = self._write(name, rows)
         source = self._read(added)
         source_keys = source.select(*keys)
         _, kept = concurrently(
             self.spark,
             [
                 partial(_refuse_repeats, name, source_keys),
-                partial(self._paths_without, name, Table(added.schema, stored), source_keys, cluster_by),
+                partial(self._paths_without, name, Table(added.schema, stored), source_keys),
             ],
         )
         self.tables[name] = Table(added.schema, kept + added.paths)
@@ -131,31 +126,34 @@ class Update(Release):
             raise ValueError(f"{name} has the columns ({table.schema}), not ({_ddl(rows.schema)})")
         return table.paths if table else []
 
-    def _paths_without(self, name: str, table: Table, unwanted: DataFrame, cluster_by: str | None) -> list[str]:
-        """The table's paths after the rows with the `unwanted` keys are taken out of the files that hold any."""
+    def _paths_without(self, name: str, table: Table, unwanted: DataFrame) -> list[str]:
+        """The table's folders after the rows with the `unwanted` keys are taken out of those that hold any."""
         if not table.paths:
             return []
-        stored, keys = self._read(table), unwanted.columns
-        hits = lookup(stored.select(*keys, "_metadata.file_path"), unwanted, keys, "left_semi")
-        # One name per file at most, which is no more than the listing that Spark holds to plan the scan.
-        touched = {self._path_of(uri) for (uri,) in hits.select("file_path").distinct().collect()}
+        keys = unwanted.columns
+        hits = lookup(self._read(table).select(*keys, "_metadata.file_path"), unwanted, keys, "left_semi")
+        folders = hits.select(F.regexp_extract("file_path", "(.*)/", 1)).distinct().collect()
+        touched = sorted(self._path_of(uri) for (uri,) in folders)
         if not touched:
             return table.paths
-        survivors = lookup(self._read(Table(table.schema, sorted(touched))), unwanted, keys, "left_anti")
-        untouched = {self._path_of(uri) for uri in stored.inputFiles()} - touched
-        return sorted(untouched) + self._write(name, survivors, cluster_by).paths
+        if not set(touched) <= set(table.paths):
+            raise ValueError(f"{name} is attached and can't be changed")
+        survivors = lookup(self._read(Table(table.schema, touched)), unwanted, keys, "left_anti")
+        return sorted(set(table.paths).difference(touched)) + self._write(name, survivors).paths
 
     def _path_of(self, uri: str) -> str:
-        """A file as releases list it. Spark spells an empty authority both as file:/ and as file:///."""
+        """A folder as releases list it. Spark spells an empty authority both as file:/ and as file:///."""
         return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self.root}/")
 
-    def _write(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> Table:
-        if cluster_by and int(self.spark.conf.get("spark.sql.shuffle.partitions")) >= PARTITIONS_FOR_CLUSTERING:
-            # Unlike a repartition, a rebalance spreads a very frequent value over many tasks.
-            rows = rows.hint("rebalance", cluster_by)
-        path = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{path}")
-        return Table(_ddl(rows.schema), [path])
+    def _write(self, name: str, rows: DataFrame) -> Table:
+        path, partition = f"{name}/{uuid.uuid4().hex}", partitioning(self.spark, name)
+        if partition is None:
+            rows.write.parquet(f"{self.root}/{path}")
+            return Table(_ddl(rows.schema), [path])
+        # Unlike a repartition, a rebalance spreads a large partition over many tasks.
+        grouped = rows.withColumn("part", F.expr(partition)).hint("rebalance", "part")
+        grouped.write.partitionBy("part").parquet(f"{self.root}/{path}")
+        return Table(_ddl(rows.schema), Folder(self.spark, self.root).matches(f"{path}/part=*"))
 
 
 def _ddl(schema: StructType) -> str:
@@ -218,7 +216,8 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest release doesn't read: superseded ones, and those of unfinished jobs."""
-        paths = (path for table in self.latest().tables.values() for path in table.paths)
-        used = {"/".join(path.split("/")[:2]) for path in paths}
-        written = Folder(self.spark, self.root).matches("[!_]*/" + "[0-9a-f]" * 32)
-        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+        listed = {path for table in self.latest().tables.values() for path in table.paths}
+        root, writes = Folder(self.spark, self.root), "[!_]*/" + "[0-9a-f]" * 32
+        partitions = set(root.matches(f"{writes}/part=*"))
+        unpartitioned = set(root.matches(writes)) - {path.rpartition("/")[0] for path in partitions}
+        return sorted(f"{self.root}/{path}" for path in (partitions | unpartitioned) - listed)

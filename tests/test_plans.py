@@ -3,15 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
-from hirelake.jobs.build import rebuild
 from hirelake.operators.joins import lookup
 from hirelake.plans import dashboard, governance
 from hirelake.plans.layers import Layers
 from hirelake.session import expect_hot_keys
-from hirelake.sources.warehouse import PARTITIONS_FOR_CLUSTERING
 from hirelake.streaming import batches
 from tests.support import assert_same_rows, options, physical_plan, records, tuples, warehouse_over
 
@@ -70,23 +67,6 @@ def test_the_fact_is_the_same_when_nothing_can_be_broadcast(layers, specificatio
     assert "Broadcast" not in physical_plan(fact)
 
 
-def test_a_merge_rewrites_only_the_days_that_it_touches(spark, data_dir, tmp_path):
-    warehouse = warehouse_over(spark, data_dir, tmp_path)
-    many_small_files = {
-        "spark.sql.shuffle.partitions": str(PARTITIONS_FOR_CLUSTERING),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
-    }
-    with options(spark, many_small_files), warehouse.update() as update:
-        rebuild(update, "fact_placement")
-        fact = update["fact_placement"]
-        [(day,)] = tuples(fact.agg(F.mode("offer_date")))
-        restated = update.upsert("fact_placement", fact.where(F.col("offer_date") == day), OFFERS.keys)
-
-    rewritten = set(fact.inputFiles()) - set(warehouse.latest()["fact_placement"].inputFiles())
-    assert len(fact.inputFiles()) > 20
-    assert len(rewritten) < restated.count() / 3
-
-
 def test_a_chart_reads_only_the_columns_it_needs(layers):
     read = columns_read(dashboard.offers_by_industry(layers))
     assert "industry" in read

@@ -41,7 +41,7 @@ def test_a_release_stays_readable_after_later_ones(warehouse, rows):
     assert (tuples(earlier["a"]), tuples(warehouse.latest()["a"])) == ([(1, "old")], [(1, "new")])
 
 
-def test_upsert_rewrites_only_the_files_it_touches_and_can_be_repeated(spark, tmp_path, rows):
+def test_upsert_rewrites_only_the_folders_it_touches_and_can_be_repeated(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path / "odd name 100%+é"))
     [untouched] = append(warehouse, "a", rows((1, "kept"))).inputFiles()
     [touched] = append(warehouse, "a", rows((2, "old"), (3, "kept"))).inputFiles()
@@ -90,7 +90,7 @@ def test_compacting_keeps_the_rows_in_fewer_files(warehouse, rows):
     assert (tuples(table), len(table.inputFiles())) == ([(0, "x"), (1, "x"), (2, "x")], 1)
 
 
-def test_only_folders_without_any_file_in_use_are_listed_as_unused(warehouse, rows):
+def test_only_superseded_folders_are_listed_as_unused(warehouse, rows):
     append(warehouse, "a", rows((1, "kept")))
     append(warehouse, "a", rows((2, "old")))
     superseded = warehouse.latest().tables["a"].paths[-1]
