@@ -6,10 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hirelake.entities import FACETS
+from hirelake.entities import COLLEGES, FACETS
 from hirelake.operators.facets import Choices
 from hirelake.plans import dashboard, estimates, explorer, marts
-from hirelake.plans.layers import Layers
+from hirelake.plans.layers import ATTRIBUTES, Layers
 from hirelake.session import concurrently
 from hirelake.sources.export import export_csv
 from hirelake.sources.scratch import Scratch
@@ -19,26 +19,26 @@ DASHBOARD_CHARTS = "dashboard_charts"
 MONTHLY_REACH = "monthly_reach"
 
 # Every column of an offer that some page of the dashboard groups by, counts or sums.
-_DASHBOARD_INPUT = dict.fromkeys(
-    [
-        *(chart.label for chart in dashboard.CHARTS),
-        *FACETS,
-        *marts.EXECUTIVE_DISTINCT.values(),
-        *marts.COURSE,
-        *marts.RECRUITER_AND_ROLE,
-        *marts.MEASURES,
-    ]
-)
+_PAGE_COLUMNS = {
+    *(chart.label for chart in dashboard.CHARTS),
+    *FACETS,
+    *marts.EXECUTIVE_DISTINCT.values(),
+    *marts.COURSE,
+    *marts.RECRUITER_AND_ROLE,
+    *marts.MEASURES,
+}
 
 
 def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     """Publish the data behind all dashboard pages at once, from one state of the warehouse; return the charts'.
 
-    The star is joined a single time. Each page then reads only its own columns of the joined offers.
+    The students and companies are joined a single time, and each page reads only its own columns of the result.
+    The few colleges are joined by the pages that need them.
     """
     with Scratch(warehouse.spark) as scratch, warehouse.update() as update:
         layers = Layers.of(update)
-        layers = layers.having(fact_placement=scratch.keep(layers.offers(*_DASHBOARD_INPUT)))
+        joined = layers.offers("sk_college", *sorted(_PAGE_COLUMNS - ATTRIBUTES[COLLEGES].keys()))
+        layers = layers.having(**scratch.keep_all({"fact_placement": joined, "dim_college": layers["dim_college"]}))
         pages = {
             DASHBOARD_CHARTS: dashboard.chart_points,
             "dashboard_cards": marts.executive_summary,

@@ -58,7 +58,7 @@ ATTRIBUTES = {
         **{f"company_{column}": column for column in ("eff_start_ts", "eff_end_ts", "is_current")},
     },
     COLLEGES: {
-        "college_name": "college_name",
+        **{column: column for column in ("sk_college", "college_name")},
         **{f"college_{column}": column for column in ("tier", "category", "ownership", "city", "state")},
     },
 }
@@ -149,10 +149,12 @@ class Layers:
         return lines.selectExpr(*columns)
 
     def dated_offers(self, *columns: str) -> DataFrame:
-        """Like `offers`, for the lines whose day is in the calendar; CALENDAR_ATTRIBUTES can be asked for too."""
+        """Like `offers`, for the explorer's lines: those with a calendar day. Also offers CALENDAR_ATTRIBUTES."""
         if self.holds("offer_explorer"):
             return self["offer_explorer"].selectExpr(*columns)
-        others = dict.fromkeys(["offer_date", *(name for name in columns if name not in CALENDAR_ATTRIBUTES)])
+        # A stored fact outlives a college that a reload has dropped, and the explorer lacks those offers.
+        required = ["offer_date", "college_name"] if self.holds("fact_placement") else ["offer_date"]
+        others = dict.fromkeys([*required, *(name for name in columns if name not in CALENDAR_ATTRIBUTES)])
         lines = self.offers(*others).where(in_calendar("offer_date"))
         if CALENDAR_ATTRIBUTES.keys() & columns:
             # The calendar has CALENDAR_DAYS rows whatever the size of the data.

@@ -132,6 +132,7 @@ class Update(Release):
             return []
         keys = unwanted.columns
         hits = lookup(self._read(table).select(*keys, "_metadata.file_path"), unwanted, keys, "left_semi")
+        # No more rows than the release lists folders, however large the table is.
         folders = hits.select(F.regexp_extract("file_path", "(.*)/", 1)).distinct().collect()
         touched = sorted(self._path_of(uri) for (uri,) in folders)
         if not touched:

@@ -20,12 +20,13 @@ def start_stream(
     """Run `apply_batch` on every micro-batch, at the interval `every` or else until nothing more is available.
 
     All that a batch writes is published in one release together with the batch's number. Spark repeats a batch
-    that it was stopped in; if that batch was already published, the repeat is skipped. The stream's checkpoint lies
-    in the warehouse, because the two are only valid together.
+    that it was stopped in; if that batch was already published, the repeat is skipped. The numbers are recorded
+    under the checkpoint's query id, because they start again from 0 if the checkpoint is ever lost.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        warehouse.apply_once(f"stream_{name}", number, lambda update: apply_batch(update, batch))
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        warehouse.apply_once(f"{name}_{query_id}", number, lambda update: apply_batch(update, batch))
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

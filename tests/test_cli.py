@@ -95,3 +95,21 @@ def test_stored_models_score_later_offers(root, latest, tmp_path):
     assert main([root, "train", str(tmp_path / "models"), "--before", "2025-01-13"]) == 0
     assert main([root, "score", str(tmp_path / "models"), "--since", "2025-01-13"]) == 0
     assert tuples(latest()["offer_scores"]) == [("J3", 1, 1.0, pytest.approx(12.5), pytest.approx(7.5))]
+
+
+def test_a_reload_without_a_college_keeps_its_offers_only_where_no_college_is_needed(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    for day, colleges in (("2025-01-06", ["K1", "K2"]), ("2025-01-13", ["K1"])):
+        landing = tmp_path / day
+        land(landing, STUDENTS, "full", record(STUDENTS))
+        land(landing, COMPANIES, "full", record(COMPANIES))
+        land(landing, COLLEGES, "full", *(record(COLLEGES, college_id=college) for college in colleges))
+        land(landing, OFFERS, "full", record(OFFERS), record(OFFERS, offer_id="J2", college_id="K2"))
+        assert main([root, "load", str(landing)]) == 0
+        assert main([root, "refresh", "--at", day]) == 0
+    assert main([root, "dashboard"]) == 0
+
+    release = Warehouse(spark, root).latest()
+    charts = dict(tuples(release["dashboard_charts"].select("chart", "value")))
+    assert tuples(release["dashboard_cards"].select("total_offers")) == [(2,)]
+    assert (charts["offers_by_industry"], charts["offers_by_status"]) == (2, 1)

@@ -1,6 +1,7 @@
 """Loading landed files, at once and as a stream. The corrupted lines are made up for the test."""
 
 import gzip
+import shutil
 from datetime import datetime
 
 import pytest
@@ -81,6 +82,14 @@ def test_the_stream_skips_files_that_a_batch_load_has_taken(spark, landing, ware
     assert tuples(warehouse.latest()["raw_students"].select("batch_id")) == [("batch_1",), ("batch_2",)]
 
 
+def test_a_lost_checkpoint_neither_loses_nor_repeats_a_file(spark, landing, warehouse, tmp_path):
+    for batch in ("batch_1", "batch_2"):
+        land(landing, STUDENTS, batch, record(STUDENTS))
+        ingest_files(LandingZone(spark, str(landing), [STUDENTS]), warehouse).awaitTermination()
+        shutil.rmtree(tmp_path / "warehouse" / "_streams")
+    assert tuples(warehouse.latest()["raw_students"].select("batch_id")) == [("batch_1",), ("batch_2",)]
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_each_file_is_ingested_once_across_a_stop(spark, landing, warehouse, after_publishing):
     zone = LandingZone(spark, str(landing), [STUDENTS])
