@@ -108,7 +108,8 @@ def audit(warehouse: Warehouse, args: Namespace) -> int:
 def verify(warehouse: Warehouse, args: Namespace) -> int:
     """Run the declared column tests and the release checks; fail if any of them does."""
     layers = Layers.of(warehouse.latest())
-    failed_tests = _failures(expectations.column_test_results(layers), "status = 'FAIL'")
+    tests = expectations.column_test_results(layers).orderBy("model", "column_name", "test")
+    failed_tests = _failures(tests, "status = 'FAIL'")
     return failed_tests + _failures(expectations.release_checks(layers), "NOT passed")
 
 
@@ -143,7 +144,7 @@ def tables(warehouse: Warehouse, args: Namespace) -> None:
 
 def show(warehouse: Warehouse, args: Namespace) -> None:
     """Print the first rows of a stored table, such as load_audit or rejects."""
-    _show(warehouse.latest()[args.table])
+    _show(Layers.of(warehouse.latest())[args.table])
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:

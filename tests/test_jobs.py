@@ -15,6 +15,7 @@ from hirelake.jobs.refresh import refresh_warehouse
 from hirelake.plans import checks, diagnostics, expectations, explorer
 from hirelake.plans.catalog import LAYER_OF, publish_view
 from hirelake.plans.layers import Layers
+from hirelake.plans.reports import REPORTS
 from hirelake.queries.dashboard import DEFAULT_CHOICES
 from hirelake.reader import Reader
 from tests.support import Stopped, assert_same_rows, records, stopped_at, tuples, warehouse_over
@@ -45,6 +46,13 @@ def test_every_published_view_holds_the_rows_of_its_definition(spark, layers, sp
     assert_same_rows(records(spark.table(name)), specification[name])
 
 
+@pytest.mark.parametrize(
+    "name", ["fact_key_resolution", "band_attribution_shift", "joining_schedule", "top_recruiters_per_college"]
+)
+def test_reports_give_the_same_rows_from_the_stored_star(layers, specification, name):
+    assert_same_rows(records(REPORTS[name](layers)), specification[name])
+
+
 @pytest.mark.parametrize("rewrite_history", [False, True])
 def test_refresh_without_new_rows_changes_nothing(built, specification, rewrite_history):
     refresh_warehouse(built, rewrite_history=rewrite_history)
