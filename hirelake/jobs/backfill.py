@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.measures import flagged
-from hirelake.jobs.refresh import merge_fact
+from hirelake.jobs.build import rebuild
+from hirelake.jobs.refresh import extend_history, merge_fact
+from hirelake.operators.incremental import past_high_water_marks
 from hirelake.plans import past
+from hirelake.plans.dimensions import VERSIONED_DIMENSIONS, VersionedDimension
 from hirelake.plans.layers import Layers
+from hirelake.session import concurrently
 from hirelake.sources.scratch import Scratch
 from hirelake.sources.warehouse import Update, Warehouse
 
@@ -22,21 +26,40 @@ BACKFILL_LOG = "backfill_log"
 def backfill_fact(warehouse: Warehouse, cutoffs: Sequence[datetime], backfill_id: str) -> DataFrame:
     """Merge the fact once per cutoff, from just the raw rows loaded before it, and return the log of those runs.
 
-    A run's merge and its log row are published together. Called again with the same `backfill_id`, the backfill
-    resumes with the first unfinished run. Only the fact is written; build the dimensions that it points at first.
+    The dimensions catch up first, so that every merged row finds its versions. A run's merge and its log row are
+    published together. Called again with the same `backfill_id`, the backfill resumes with the first unfinished run.
+    The cleaned tables are left to the next refresh.
     """
     if not cutoffs or list(cutoffs) != sorted(cutoffs):
         raise ValueError("a backfill needs one or more cutoffs in ascending order")
     release = warehouse.latest()
     if not release.includes(backfill_id, len(cutoffs)):
         with Scratch(warehouse.spark) as scratch:
-            timelines = scratch.keep_all(past.timelines(Layers.of(release), cutoffs))
+            catch_up = partial(warehouse.apply_once, backfill_id, 0, partial(_catch_up_dimensions, cutoffs[-1]))
+            clean = partial(scratch.keep, past.offer_timeline(Layers.of(release), cutoffs))
+            _, timeline = concurrently(warehouse.spark, [catch_up, clean])
+            layers = Layers.of(warehouse.latest())
             for run_no, cutoff in enumerate(cutoffs, start=1):
-                run = partial(_merge_and_log, past.seen_before(timelines, cutoff), backfill_id, run_no)
+                run = partial(_merge_and_log, past.seen_before(layers, timeline, cutoff), backfill_id, run_no)
                 warehouse.apply_once(backfill_id, run_no, run)
     return warehouse.latest()[BACKFILL_LOG].where(F.col("backfill_id") == backfill_id).drop("backfill_id")
 
 
+def _catch_up_dimensions(cutoff: datetime, update: Update) -> None:
+    """Take a snapshot for each load that is later than every stored version, and renew the stored dimensions."""
+    raw = Layers.of(update).loaded()
+
+    def take_missed_snapshots(dimension: VersionedDimension) -> None:
+        states = dimension.snapshots_per_load(raw.loaded(before=cutoff).valid(dimension.entity))
+        missed = past_high_water_marks(states, update.get(dimension.history_table), ["valid_from"])
+        extend_history(update, dimension, missed)
+        if dimension.table in update:
+            rebuild(update, dimension.table)
+
+    snapshots = (partial(take_missed_snapshots, dimension) for dimension in VERSIONED_DIMENSIONS)
+    concurrently(update.spark, [*snapshots, partial(update.replace, "dim_college", raw["dim_college"])])
+
+
 def _merge_and_log(seen: Layers, backfill_id: str, run_no: int, update: Update) -> None:
     stored = update.get("fact_placement")
     merged_rows = merge_fact(update, seen).agg(F.count("*")).scalar()

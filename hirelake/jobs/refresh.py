@@ -18,11 +18,15 @@ from hirelake.session import concurrently, new_run_id, utc_now
 from hirelake.sources.warehouse import Update, Warehouse
 
 
+def extend_history(update: Update, dimension: VersionedDimension, states: DataFrame) -> None:
+    """Close and open the stored versions that the `states` of further snapshots call for."""
+    changes = history_changes(update.get(dimension.history_table), states, dimension.key, dimension.tracked)
+    update.upsert(dimension.history_table, changes, [dimension.key, "valid_from"])
+
+
 def take_snapshot(update: Update, dimension: VersionedDimension, cleaned: DataFrame, at: datetime) -> None:
     """Record in the stored history how the `cleaned` table stands at time `at`. Repeating it changes nothing."""
-    history = update.get(dimension.history_table)
-    changes = history_changes(history, dimension.snapshot(cleaned, at), dimension.key, dimension.tracked)
-    update.upsert(dimension.history_table, changes, [dimension.key, "valid_from"])
+    extend_history(update, dimension, dimension.snapshot(cleaned, at))
 
 
 def merge_fact(update: Update, layers: Layers) -> DataFrame:

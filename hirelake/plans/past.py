@@ -1,12 +1,12 @@
 """The cleaned offers and the dimensions as earlier runs would have seen them.
 
 Cleaning the raw tables anew for each run costs the number of runs times their size. Instead they are cleaned
-once into timelines, which say from when until when each row stood, and a run's view is a filter on those.
+once into a timeline that says, like a history, from when until when each row stood. A run's view is then a filter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,26 +21,27 @@ from hirelake.plans.dimensions import HISTORIES
 from hirelake.plans.layers import ARRIVALS, Layers
 
 
-def timelines(layers: Layers, cutoffs: Sequence[datetime]) -> dict[str, DataFrame]:
-    """What `seen_before` needs for runs that see the raw rows loaded before each of the ascending `cutoffs`."""
+def offer_timeline(layers: Layers, cutoffs: Sequence[datetime]) -> DataFrame:
+    """The cleaned offers of runs that see the raw rows loaded before each of the ascending `cutoffs`.
+
+    A row stands `since` one of the cutoffs and `until` another, which is null if no later run replaces it.
+    """
     layers = layers.loaded(before=cutoffs[-1])
     # An offer row counts once it has been loaded and so have all its parents.
     complete_at = F.greatest("load_ts", *ARRIVALS.values())
     first_cutoff = first_match((complete_at < moment(cutoff), moment(cutoff)) for cutoff in cutoffs)
     offers = layers.with_arrivals(valid_offers(layers["stage_offers"])).withColumn("since", first_cutoff)
-    return {
-        "offer_timeline": newest_over_time(offers, OFFERS.keys, OFFERS.recency, "since", "until").drop(*TIEBREAKS),
-        **{name: layers[name] for name in (*HISTORIES, "dim_college")},
-    }
+    standing = newest_over_time(offers.drop(*ARRIVALS.values()), OFFERS.keys, OFFERS.recency, "since", "until")
+    return standing.drop(*TIEBREAKS)
 
 
-def seen_before(timelines: Mapping[str, DataFrame], cutoff: datetime) -> Layers:
-    """The inputs of the fact at one of the cutoffs. A college's key never changes, so colleges need no timeline."""
-    offers, at = timelines["offer_timeline"], moment(cutoff)
+def seen_before(layers: Layers, timeline: DataFrame, cutoff: datetime) -> Layers:
+    """The inputs of the fact at one of the timeline's cutoffs. Colleges need no past, as their keys never change."""
+    at = moment(cutoff)
     standing = (F.col("since") <= at) & (F.isnull("until") | (at < F.col("until")))
     tables = {
-        "clean_offers": offers.where(standing).drop("since", "until"),
-        "dim_college": timelines["dim_college"],
-        **{name: history_before(timelines[name], cutoff) for name in HISTORIES},
+        "clean_offers": timeline.where(standing).drop("since", "until"),
+        "dim_college": layers["dim_college"],
+        **{name: history_before(layers[name], cutoff) for name in HISTORIES},
     }
-    return Layers(offers.sparkSession, tables)
+    return Layers(layers.spark, tables)

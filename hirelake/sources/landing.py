@@ -2,7 +2,7 @@
 
 A file is either a plain file, offers/batch_7/offers.csv, or a folder of parts that follow each other in name
 order, folder=offers/batch=batch_7/name=offers.csv/part-*. The second form lets many tasks write one large file.
-Either form is read in splits, so no task ever holds a whole file.
+Unless it is gzipped, either form is read in splits, so no task holds a whole file.
 """
 
 from __future__ import annotations

@@ -5,11 +5,16 @@ from datetime import datetime
 import pyarrow as pa
 import pytest
 
+from hirelake.entities import COLLEGES, ENTITIES, OFFERS, STUDENTS
 from hirelake.jobs.backfill import BACKFILL_LOG, backfill_fact
+from hirelake.jobs.refresh import refresh_warehouse
+from hirelake.plans.layers import Layers
+from hirelake.plans.marts import offer_explorer
 from hirelake.queries import gold
 from hirelake.queries.definitions import sql_file
 from tests.brute_force import Specification, by_line, greatest, merged, past_marks
-from tests.support import Stopped, assert_same_rows, records, stopped_at, warehouse_over
+from tests.samples import loaded, make_tables, record, write_tables
+from tests.support import Stopped, assert_same_rows, records, stopped_at, tuples, warehouse_over
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +92,8 @@ def test_backfill_logs_what_each_run_did(spark, data_dir, specification):
 def test_stopped_backfill_resumes_with_the_first_unfinished_run(spark, data_dir, specification, tmp_path):
     warehouse = warehouse_over(spark, data_dir, tmp_path)
     cutoffs = [datetime(2020, 1, 1), datetime(2025, 1, 1), datetime(2025, 10, 1)]
-    with stopped_at(3), pytest.raises(Stopped):
+    # The first release holds the dimensions, so the fourth is that of the third run.
+    with stopped_at(4), pytest.raises(Stopped):
         backfill_fact(warehouse, cutoffs, "catch_up")
     assert warehouse.latest()[BACKFILL_LOG].count() == 2
 
@@ -100,6 +106,22 @@ def test_stopped_backfill_resumes_with_the_first_unfinished_run(spark, data_dir,
     assert warehouse.latest().number == finished
 
 
+def test_backfill_adds_the_versions_that_its_offers_point_at(spark, tmp_path):
+    first, missed = datetime(2025, 1, 2), datetime(2025, 2, 2)
+    raw = {entity.raw_table: loaded(entity, first, record(entity)) for entity in ENTITIES}
+    warehouse = warehouse_over(spark, write_tables(tmp_path / "first", make_tables(**raw)), tmp_path / "warehouse")
+    refresh_warehouse(warehouse, at=datetime(2025, 1, 3))
+
+    raw["raw_students"] += loaded(STUDENTS, missed, record(STUDENTS, branch="Data"))
+    raw["raw_colleges"] += loaded(COLLEGES, missed, record(COLLEGES, college_id="K2"))
+    raw["raw_offers"] += loaded(OFFERS, missed, record(OFFERS, offer_id="J2", offer_date="2025-02-10", college_id="K2"))
+    warehouse = warehouse_over(spark, write_tables(tmp_path / "all", make_tables(**raw)), tmp_path / "warehouse")
+    backfill_fact(warehouse, [datetime(2025, 3, 1)], "catch_up")
+
+    explorer = offer_explorer(Layers.of(warehouse.latest()))
+    assert tuples(explorer.select("offer_id", "branch", "college_id")) == [("J1", "Civil", "K1"), ("J2", "Data", "K2")]
+
+
 @pytest.mark.parametrize("cutoffs", [[], [datetime(2026, 1, 1), datetime(2025, 1, 1)]])
 def test_backfill_refuses_cutoffs_that_are_missing_or_out_of_order(warehouse, cutoffs):
     with pytest.raises(ValueError, match="ascending"):
