@@ -81,6 +81,11 @@ class Release(Mapping[str, DataFrame]):
 class Update(Release):
     """The next release while it is being written. Reading a table shows the changes made so far."""
 
+    def __init__(self, base: Release):
+        super().__init__(base.spark, base.root, base.number + 1, dict(base.tables), {})
+        self._base = base
+        self._appended: dict[str, list[str]] = {}
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return them as stored."""
         self.tables[name] = self._write(name, rows)
@@ -99,6 +104,7 @@ class Update(Release):
         kept = self._paths_to_extend(name, rows)
         added = self._write(name, rows)
         self.tables[name] = Table(added.schema, kept + added.paths)
+        self._appended.setdefault(name, []).extend(added.paths)
         return self._read(added)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,6 +126,18 @@ class Update(Release):
         self.tables[name] = Table(added.schema, kept + added.paths)
         return source
 
+    def changes_to(self, latest: Release) -> dict[str, Table]:
+        """The changed tables, given what other jobs have published meanwhile. Only appends can be combined."""
+        changes = {name: table for name, table in self.tables.items() if table != self._base.tables.get(name)}
+        for name, table in changes.items():
+            if latest.tables.get(name) == self._base.tables.get(name):
+                continue
+            before = self._base.tables[name].paths if name in self._base else []
+            if name not in self._appended or table.paths != before + self._appended[name]:
+                raise ConflictError(f"another job changed {name} in the meantime")
+            changes[name] = Table(table.schema, latest.tables[name].paths + self._appended[name])
+        return changes
+
     def _paths_to_extend(self, name: str, rows: DataFrame) -> list[str]:
         table = self.tables.get(name)
         if table and table.schema != _ddl(rows.schema):
@@ -167,7 +185,7 @@ def _refuse_repeats(name: str, keys: DataFrame) -> None:
 
 
 class Warehouse:
-    """A folder of tables and their releases. One job at a time may write a table; any number may read it."""
+    """A folder of tables and their releases. Many jobs may read a table or append to it; one may rewrite it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -186,18 +204,14 @@ class Warehouse:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect changes and publish them together, unless the block raises."""
-        base = self.latest()
-        update = Update(self.spark, self.root, base.number + 1, dict(base.tables), {})
+        update = Update(self.latest())
         yield update
         with _PUBLISHING:
-            self._publish(base, update)
+            self._publish(update)
 
-    def _publish(self, base: Release, update: Update) -> None:
-        """Add the update's changes to whatever other jobs have published since `base`."""
+    def _publish(self, update: Update) -> None:
         latest = self.latest()
-        changed = {name: table for name, table in update.tables.items() if table != base.tables.get(name)}
-        if contested := [name for name in changed if latest.tables.get(name) != base.tables.get(name)]:
-            raise ConflictError(f"another job changed {', '.join(contested)} in the meantime")
+        changed = update.changes_to(latest)
         content = {
             "tables": {name: table._asdict() for name, table in (latest.tables | changed).items()},
             "runs": latest.runs | update.runs,

@@ -54,9 +54,12 @@ class MicroBatch:
         """The warehouse with the batch in place of the entity's rows, and at least the parents that it names."""
         frames = {self._entity.stage_table: self._staged}
         for parent in PARENTS if self._entity is OFFERS else ():
-            for table in self._release.keys() & {parent.clean_table, parent.dimension_table}:
+            table = parent.dimension_table if parent.dimension_table in self._release else parent.clean_table
+            if table in self._release:
                 frames[table] = self._narrowed(self._release[table], self._staged.select(parent.id))
-        return Layers.of(self._release).having(**frames)
+        # Halfway through a refresh the cleaned tables know parents for which the dimensions have no key yet.
+        ahead = [parent.clean_table for parent in PARENTS if parent.dimension_table in self._release]
+        return Layers.of(self._release, outdated=ahead).having(**frames)
 
     @property
     def valid(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tables that are kept current from streams of raw rows, and end up equal to their batch-built namesakes.
 
 They are stored as live_NAME, beside the batch tables, with the lineage that is needed to rank a later row against
-the stored one. Read them with `live_table`.
+the stored one. Read them with `live_table`. An offer row counts only if the warehouse knows its parents on arrival.
 """
 
 from __future__ import annotations

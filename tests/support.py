@@ -88,11 +88,11 @@ def stopped_at(release, *, after_publishing=False):
     """Within the block, stop a job just before or just after it publishes its n-th release."""
     publish, attempts = Warehouse._publish, count(1)
 
-    def interrupted(warehouse, base, update):
+    def interrupted(warehouse, update):
         if next(attempts) != release:
-            return publish(warehouse, base, update)
+            return publish(warehouse, update)
         if after_publishing:
-            publish(warehouse, base, update)
+            publish(warehouse, update)
         raise Stopped
 
     with mock.patch.object(Warehouse, "_publish", interrupted):

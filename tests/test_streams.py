@@ -13,7 +13,7 @@ from hirelake.jobs.build import CLEAN_PARENTS, rebuild
 from hirelake.plans.catalog import DIMENSIONS
 from hirelake.streaming import batches, live_tables, monitor
 from hirelake.streaming.replay import raw_stream
-from tests.support import assert_same_rows, records, stopped_at, warehouse_over
+from tests.support import assert_same_rows, records, stopped_at, tuples, warehouse_over
 
 
 @pytest.fixture
@@ -63,6 +63,14 @@ def test_fact_from_batches_too_large_to_broadcast(streamed, tables, specificatio
     assert_same_rows(records(live_tables.live_table(release, live_tables.LIVE_FACT)), specification["fact_placement"])
 
 
+def test_fact_takes_no_offer_whose_student_is_cleaned_but_has_no_version_yet(spark, data_dir, tmp_path):
+    with warehouse_over(spark, data_dir, tmp_path).update() as update:
+        rebuild(update, "clean_students", *DIMENSIONS)
+        update.replace("dim_student", update["dim_student"].where("student_id = 'S1'"))
+        live_tables.upsert_fact(update, update["raw_offers"])
+        assert tuples(update[live_tables.LIVE_FACT].select("student_id").distinct()) == [("S1",)]
+
+
 def test_company_figures_take_back_restated_offers(streamed, tables, specification):
     parts = shuffled_thirds(tables["raw_offers"])
     release = streamed(live_tables.maintain_company_kpis, OFFERS, parts, CLEAN_PARENTS)

@@ -9,7 +9,7 @@ import pytest
 from hirelake.jobs.build import compact_table
 from hirelake.session import concurrently
 from hirelake.sources.scratch import Scratch, shared_folder
-from hirelake.sources.warehouse import ConflictError, DuplicateKeyError, Warehouse
+from hirelake.sources.warehouse import ConflictError, DuplicateKeyError, Update, Warehouse
 from tests.support import Stopped, frame, tuples
 
 
@@ -75,11 +75,19 @@ def test_jobs_may_write_different_tables_at_once(spark, warehouse, rows):
     assert sorted(warehouse.latest()) == list("abcd")
 
 
-def test_the_later_of_two_writers_of_a_table_fails(warehouse, rows):
-    with pytest.raises(ConflictError), warehouse.update() as slower:
+def test_jobs_may_append_to_the_same_table_at_once(warehouse, rows):
+    with warehouse.update() as slower:
         slower.append("a", rows((1, "slower")))
         append(warehouse, "a", rows((2, "faster")))
-    assert tuples(warehouse.latest()["a"]) == [(2, "faster")]
+    assert tuples(warehouse.latest()["a"]) == [(1, "slower"), (2, "faster")]
+
+
+@pytest.mark.parametrize("rewrite", [Update.replace, partial(Update.upsert, keys=["id"])])
+def test_a_rewrite_fails_if_another_job_changed_the_table(warehouse, rows, rewrite):
+    with pytest.raises(ConflictError), warehouse.update() as slower:
+        rewrite(slower, "a", rows((1, "slower")))
+        append(warehouse, "a", rows((1, "faster")))
+    assert tuples(warehouse.latest()["a"]) == [(1, "faster")]
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(warehouse, rows):
