@@ -44,13 +44,16 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all, and never replaces another."""
+    def make(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def create(self, name: str, content: bytes) -> None:
+        """Create a file that appears whole or not at all. A name that is already taken is refused."""
         draft = self._path_class(self._path, f"_draft_{uuid.uuid4().hex}")
         final = self._path_class(self._path, name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):

@@ -216,7 +216,7 @@ class Warehouse:
             "tables": {name: table._asdict() for name, table in (latest.tables | changed).items()},
             "runs": latest.runs | update.runs,
         }
-        self._releases.create_text(f"{latest.number + 1:012d}.json", json.dumps(content))
+        self._releases.create(f"{latest.number + 1:012d}.json", json.dumps(content).encode())
         logger.info("published release %d: %s", latest.number + 1, ", ".join(sorted(changed)))
 
     def apply_once(self, run: str, step: int, change: Callable[[Update], object]) -> None:
