@@ -31,5 +31,5 @@ def score_offers(warehouse: Warehouse, folder: str, since: date) -> DataFrame:
     with warehouse.update() as update:
         offers = offer_explorer(Layers.of(update)).where(F.col("offer_date") >= since)
         offers = acceptance.score(PipelineModel.load(f"{folder}/acceptance"), offers)
-        offers = package.score(PipelineModel.load(f"{folder}/package"), offers)
+        offers = package.score(package.PackageModel.load(warehouse.spark, f"{folder}/package"), offers)
         return update.replace(OFFER_SCORES, offers.select(*OFFERS.keys, "probability", "predicted_ctc", "residual"))

@@ -1,6 +1,6 @@
 """Models trained on the offer explorer with Spark ML.
 
-Both are linear in hashed features. Their size is fixed however many companies and roles there are, training only
-sends gradients between machines, and a null or unseen value simply contributes nothing. Each is a self-contained
-PipelineModel, which can be saved and loaded again to score later offers.
+Both are linear in hashed features of categories that don't grow with the data. Training only sends gradients between
+machines, and a null or unseen value contributes nothing. Companies do grow with the data, so their effect on the
+package is a table that is stored with the model and joined on.
 """

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
-from hirelake.learning.features import CATEGORIES, GRADE, featurizer
+from hirelake.learning.features import CATEGORIES, GRADE, UNTIL_CONVERGED, featurizer
 from hirelake.plans.layers import Layers
 
 _NUMBERS = {**GRADE, "package": "log2(double(ctc_lpa) / 10)"}
 
 # The ridge penalty is divided by the number of rows, so it holds back rare categories and fades for common ones.
 PENALTY = 5.0
-MAX_ITERATIONS = 15
 
 
 def decided_offers(layers: Layers) -> DataFrame:
@@ -34,7 +33,7 @@ def train(decided: DataFrame) -> PipelineModel:
         constant = SQLTransformer(statement=f"SELECT *, {1 - share}D AS declines, {share}D AS accepts FROM __THIS__")
         return PipelineModel([constant, VectorAssembler(inputCols=["declines", "accepts"], outputCol="chances")])
     regression = LogisticRegression(
-        probabilityCol="chances", regParam=PENALTY / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        probabilityCol="chances", regParam=PENALTY / rows, standardization=False, **UNTIL_CONVERGED
     )
     return Pipeline(stages=[*featurizer(CATEGORIES, _NUMBERS), regression]).fit(decided)
 

@@ -8,6 +8,8 @@ from pyspark.ml import Transformer
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 
 HASHED_FEATURES = 1 << 15
+# Spark ML insists on a limit of iterations. With the greatest one, only the tolerance ends a fit.
+UNTIL_CONVERGED = {"maxIter": 2**31 - 1, "tol": 1e-4}
 
 # What is known of every offer before it is answered, as categories and as a number near zero.
 CATEGORIES = ("college_tier", "industry", "size_band", "role_title", "offer_level", "hiring_mode")

@@ -2,42 +2,62 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
-from hirelake.learning.features import CATEGORIES, GRADE, featurizer
+from hirelake.learning.features import CATEGORIES, GRADE, UNTIL_CONVERGED, featurizer
+from hirelake.operators.joins import lookup
 from hirelake.plans.layers import Layers
 
-_CATEGORIES = (*CATEGORIES, "college_id", "company_id")
+_CATEGORIES = (*CATEGORIES, "college_id")
 
 # The ridge penalty is divided by the number of rows, so it holds back rare categories and fades for common ones.
 PENALTY = 1.0
-MAX_ITERATIONS = 15
+# A company's effect is shrunk as if it had made this many more offers at the usual package.
+PRIOR_OFFERS = 2.0
+
+
+class PackageModel(NamedTuple):
+    """A regression of the package's logarithm, and a table of how far each company's offers lie from it."""
+
+    regression: PipelineModel
+    company_effects: DataFrame
+
+    def save(self, folder: str) -> None:
+        self.regression.save(f"{folder}/regression")
+        self.company_effects.write.parquet(f"{folder}/company_effects")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PackageModel:
+        return cls(PipelineModel.load(f"{folder}/regression"), spark.read.parquet(f"{folder}/company_effects"))
 
 
 def priced_offers(layers: Layers) -> DataFrame:
     """All dated offers with their package and what it may be estimated from."""
-    return layers.dated_offers(*OFFERS.keys, "offer_date", *_CATEGORIES, "cgpa", "ctc_lpa")
+    return layers.dated_offers(*OFFERS.keys, "offer_date", *_CATEGORIES, "company_id", "cgpa", "ctc_lpa")
 
 
-def train(priced: DataFrame) -> PipelineModel:
-    """A regression of the package's logarithm, since pay differs by factors. Without rows it estimates nothing."""
-    rows = priced.count()
-    if rows == 0:
-        return PipelineModel([SQLTransformer(statement="SELECT *, CAST(NULL AS double) AS prediction FROM __THIS__")])
-    regression = LinearRegression(
-        solver="l-bfgs", regParam=PENALTY / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
-    )
-    pipeline = Pipeline(stages=[*featurizer(_CATEGORIES, GRADE), regression])
-    return pipeline.fit(priced.withColumn("label", F.ln("ctc_lpa")))
+def train(priced: DataFrame) -> PackageModel:
+    """Learn the package's logarithm, since pay differs by factors. Without rows the model estimates nothing."""
+    labelled = priced.withColumn("label", F.ln("ctc_lpa"))
+    if rows := priced.count():
+        learner = LinearRegression(solver="l-bfgs", regParam=PENALTY / rows, standardization=False, **UNTIL_CONVERGED)
+        regression = Pipeline(stages=[*featurizer(_CATEGORIES, GRADE), learner]).fit(labelled)
+    else:
+        regression = PipelineModel([SQLTransformer(statement="SELECT *, double(NULL) AS prediction FROM __THIS__")])
+    effect = F.expr(f"sum(label - prediction) / (count(*) + {PRIOR_OFFERS}D) AS company_effect")
+    return PackageModel(regression, regression.transform(labelled).groupBy("company_id").agg(effect))
 
 
-def score(model: PipelineModel, offers: DataFrame) -> DataFrame:
+def score(model: PackageModel, offers: DataFrame) -> DataFrame:
     """The offers with their `predicted_ctc`, and the `residual` by which the actual package exceeds it."""
-    return model.transform(offers).selectExpr(
-        *offers.columns, "exp(prediction) AS predicted_ctc", "double(ctc_lpa) - exp(prediction) AS residual"
+    estimate = "exp(prediction + coalesce(company_effect, 0))"
+    return model.regression.transform(lookup(offers, model.company_effects, ["company_id"])).selectExpr(
+        *offers.columns, f"{estimate} AS predicted_ctc", f"double(ctc_lpa) - {estimate} AS residual"
     )

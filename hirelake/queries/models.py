@@ -35,6 +35,6 @@ def package_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual package for each later offer, and how far the actual one deviates from it."""
     scratch = Scratch(spark)
     training, scored = _earlier_and_later(package.priced_offers(input_layers(spark, data_dir)), scratch)
-    model = package.train(training)
-    model.save(scratch.path("package_model"))
+    package.train(training).save(scratch.path("package_model"))
+    model = package.PackageModel.load(spark, scratch.path("package_model"))
     return package.score(model, scored).select(*OFFERS.keys, "ctc_lpa", "predicted_ctc", "residual")

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS, PARENTS
 from hirelake.learning import acceptance, package
@@ -105,3 +106,21 @@ def test_package_model_with_next_to_nothing_to_learn_from(spark, packages, expec
     model = package.train(offers_like(spark, *(("a", ctc, 0) for ctc in packages)))
     [estimate] = tuples(package.score(model, offers_like(spark, (None, 10, 0))).select("predicted_ctc", "residual"))
     assert estimate == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("train", [acceptance.train, lambda offers: package.train(offers).regression])
+def test_a_fit_ends_only_when_its_loss_has_settled(spark, train):
+    examples = [(f"kind {place**2 % 41}", 3 + place % 17, int(place % 7 < 3)) for place in range(300)]
+    fitted = train(offers_like(spark, *examples).coalesce(1)).stages[-1]
+    *_, before_last, last = fitted.summary.objectiveHistory
+    assert fitted.summary.totalIterations < fitted.getMaxIter()
+    assert before_last - last < fitted.getTol()
+
+
+def test_every_company_has_an_effect_of_its_own(spark):
+    alike = offers_like(spark, *[("a", 5, 0), ("a", 20, 0)] * 50).withColumn("company_id", F.expr("string(ctc_lpa)"))
+    model = package.train(alike.coalesce(1))
+    assert [company for company, _ in tuples(model.company_effects)] == ["20.00", "5.00"]
+    asked = alike.distinct().union(offers_like(spark, ("a", 1, 0)))
+    estimates = [estimate for (estimate,) in tuples(package.score(model, asked).select("predicted_ctc"))]
+    assert estimates == pytest.approx([5, 10, 20], rel=0.03)
