@@ -32,16 +32,16 @@ def backfill_fact(warehouse: Warehouse, cutoffs: Sequence[datetime], backfill_id
     """
     if not cutoffs or list(cutoffs) != sorted(cutoffs):
         raise ValueError("a backfill needs one or more cutoffs in ascending order")
-    release = warehouse.latest()
-    if not release.includes(backfill_id, len(cutoffs)):
+    release, job = warehouse.latest(), f"backfill {backfill_id}"
+    if not release.includes(job, backfill_id, len(cutoffs)):
         with Scratch(warehouse.spark) as scratch:
-            catch_up = partial(warehouse.apply_once, backfill_id, 0, partial(_catch_up_dimensions, cutoffs[-1]))
+            catch_up = partial(warehouse.apply_once, job, backfill_id, 0, partial(_catch_up_dimensions, cutoffs[-1]))
             clean = partial(scratch.keep, past.offer_timeline(Layers.of(release), cutoffs))
             _, timeline = concurrently(warehouse.spark, [catch_up, clean])
             layers = Layers.of(warehouse.latest())
             for run_no, cutoff in enumerate(cutoffs, start=1):
                 run = partial(_merge_and_log, past.seen_before(layers, timeline, cutoff), backfill_id, run_no)
-                warehouse.apply_once(backfill_id, run_no, run)
+                warehouse.apply_once(job, backfill_id, run_no, run)
     return warehouse.latest()[BACKFILL_LOG].where(F.col("backfill_id") == backfill_id).drop("backfill_id")
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from hirelake.entities import ENTITIES, PARENTS
-from hirelake.plans.catalog import DIMENSIONS, publish_views
+from hirelake.plans.catalog import DIMENSIONS, RAW_TABLES, publish_views
 from hirelake.plans.dimensions import HISTORIES
 from hirelake.plans.layers import Layers
 from hirelake.session import concurrently, new_run_id
@@ -24,6 +24,12 @@ def attach_raw_tables(warehouse: Warehouse, inputs: InputTables) -> None:
             update.attach(entity.raw_table, inputs.path(entity.raw_table), entity.raw_schema)
 
 
+def copy_raw_tables(warehouse: Warehouse, source: Layers) -> None:
+    """Give the warehouse raw tables of its own, which jobs may change."""
+    with warehouse.update() as update:
+        concurrently(update.spark, (partial(update.replace, name, source[name]) for name in RAW_TABLES))
+
+
 def rebuild(update: Update, *names: str) -> None:
     """Replace tables that don't depend on each other with what their inputs now give, side by side."""
     layers = Layers.of(update, outdated=names)
@@ -44,6 +50,9 @@ def _build_star(update: Update) -> None:
     rebuild(update, "fact_placement")
 
 
+BUILD_STEPS = (_build_parents, _build_star)
+
+
 def build_tables(warehouse: Warehouse, run_id: str | None = None) -> None:
     """Write the silver and gold tables. Given the `run_id` of a build that stopped, skip the steps it finished.
 
@@ -51,8 +60,8 @@ def build_tables(warehouse: Warehouse, run_id: str | None = None) -> None:
     those, refresh the warehouse instead.
     """
     run_id = run_id or new_run_id("build")
-    for step, change in enumerate([_build_parents, _build_star]):
-        warehouse.apply_once(run_id, step, change)
+    for step, change in enumerate(BUILD_STEPS):
+        warehouse.apply_once("build", run_id, step, change)
 
 
 def build_warehouse(warehouse: Warehouse, run_id: str | None = None) -> dict[str, DataFrame]:

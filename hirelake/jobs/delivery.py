@@ -15,12 +15,7 @@ from hirelake.streaming.ingest import ingest_files
 
 
 def process_delivery(
-    zone: LandingZone,
-    warehouse: Warehouse,
-    notes: DataFrame | None = None,
-    at: datetime | None = None,
-    *,
-    rewrite_history: bool = False,
+    zone: LandingZone, warehouse: Warehouse, notes: DataFrame | None = None, at: datetime | None = None
 ) -> dict[str, DataFrame]:
     """Ingest the new files, refresh the warehouse and return its marts. After a stop, simply run it again.
 
@@ -28,5 +23,5 @@ def process_delivery(
     """
     at = at or utc_now()
     create_raw_tables(warehouse)
-    ingest_files(zone, warehouse, notes, at).awaitTermination()
-    return refresh_warehouse(warehouse, at, rewrite_history=rewrite_history)
+    ingest_files(zone, warehouse, notes, at)
+    return refresh_warehouse(warehouse, at)

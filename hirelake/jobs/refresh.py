@@ -6,13 +6,16 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
+from hirelake.functions.columns import moment
 from hirelake.jobs.build import CLEAN_PARENTS, rebuild
-from hirelake.operators.history import history_changes
+from hirelake.operators.history import history_changes, history_of
+from hirelake.operators.joins import with_parent
 from hirelake.plans.catalog import DIMENSIONS, PUBLISHED, publish_views
-from hirelake.plans.dimensions import HISTORIES, VERSIONED_DIMENSIONS, VersionedDimension
-from hirelake.plans.fact import changed_offers
+from hirelake.plans.dimensions import VERSIONED_DIMENSIONS, VersionedDimension
+from hirelake.plans.fact import VERSION_KEYS, changed_offers
 from hirelake.plans.layers import Layers
 from hirelake.session import concurrently, new_run_id, utc_now
 from hirelake.sources.warehouse import Update, Warehouse
@@ -35,36 +38,53 @@ def merge_fact(update: Update, layers: Layers) -> DataFrame:
     return update.upsert("fact_placement", layers.keyed(offers), OFFERS.keys)
 
 
-def _refresh_silver(update: Update, at: datetime, rewrite_history: bool) -> None:
+def _update_history(update: Update, dimension: VersionedDimension, at: datetime) -> None:
+    """Take the snapshot at `at`. A key with something later on record gets its versions from then on derived anew."""
+    key, cleaned, history = dimension.key, update[dimension.entity.clean_table], update.get(dimension.history_table)
+    if history is not None:
+        valid = Layers.of(update).valid(dimension.entity)
+        later_loads = valid.where(F.col("load_ts") > moment(at)).select(key)
+        later_versions = history.where(F.col("valid_from") >= moment(at)).select(key)
+        backdated = valid.where(F.col("load_ts") == moment(at)).select(key).intersect(later_loads.union(later_versions))
+        if not backdated.isEmpty():
+            stored = with_parent(history, backdated)
+            standing = stored.where(F.col("valid_from") < moment(at)).drop("valid_to")
+            loads = dimension.snapshots_per_load(with_parent(valid, backdated)).where(F.col("valid_from") >= moment(at))
+            derived = history_of(standing.unionByName(loads), key, dimension.tracked)
+            update.restate(dimension.history_table, stored, derived, [key, "valid_from"])
+            cleaned = cleaned.join(backdated, key, "left_anti")
+    take_snapshot(update, dimension, cleaned, at)
+
+
+def _refresh_silver(update: Update, at: datetime) -> None:
     rebuild(update, *CLEAN_PARENTS)
-    if rewrite_history:
-        rebuild(update, "clean_offers", *HISTORIES)
-        return
-    snapshots = (
-        partial(take_snapshot, update, dimension, update[dimension.entity.clean_table], at)
-        for dimension in VERSIONED_DIMENSIONS
-    )
+    snapshots = (partial(_update_history, update, dimension, at) for dimension in VERSIONED_DIMENSIONS)
     concurrently(update.spark, [partial(rebuild, update, "clean_offers"), *snapshots])
 
 
-def _refresh_gold(update: Update) -> None:
+def _refresh_gold(update: Update, at: datetime) -> None:
+    replaced = {dimension: update[dimension.table] for dimension in VERSIONED_DIMENSIONS if dimension.table in update}
     rebuild(update, *DIMENSIONS)
     merge_fact(update, Layers.of(update))
+    # A backdated load can make a version start earlier, and so change the key that settled fact rows point at.
+    for dimension, versions in replaced.items():
+        recent = versions.where(F.col("eff_start_ts") >= moment(at)).select(dimension.surrogate)
+        vanished = recent.join(update[dimension.table], dimension.surrogate, "left_anti")
+        if not recent.isEmpty() and not vanished.isEmpty():
+            stranded = with_parent(update["fact_placement"], vanished).drop(*VERSION_KEYS, "sk_college")
+            update.upsert("fact_placement", Layers.of(update).keyed(stranded), OFFERS.keys)
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, at: datetime | None = None, run_id: str | None = None, *, rewrite_history: bool = False
+    warehouse: Warehouse, at: datetime | None = None, run_id: str | None = None
 ) -> dict[str, DataFrame]:
     """Rewrite the cleaned tables, snapshot them at time `at`, merge the fact, and publish and return the marts.
 
     It also serves as the first run of a warehouse that has only raw tables. Given the `run_id` of a refresh that
-    stopped, it skips the steps that were finished; without it they are repeated, to the same effect.
-
-    A snapshot can only extend a history. For a load that is dated before ones already held, ask to
-    `rewrite_history`: the versions are then derived anew from the raw tables, and any that those lack are lost.
+    stopped, it skips the steps that were finished; without it they are repeated, to the same effect. Rows that were
+    loaded as of `at` fall into their place in the histories even if later loads are already held.
     """
-    run_id = run_id or new_run_id("refresh")
-    silver = partial(_refresh_silver, at=at or utc_now(), rewrite_history=rewrite_history)
-    for step, change in enumerate([silver, _refresh_gold]):
-        warehouse.apply_once(run_id, step, change)
+    run_id, at = run_id or new_run_id("refresh"), at or utc_now()
+    for step, change in enumerate([_refresh_silver, _refresh_gold]):
+        warehouse.apply_once("refresh", run_id, step, partial(change, at=at))
     return publish_views(Layers.of(warehouse.latest()), PUBLISHED["semantic"])

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import any_of, moment
-from hirelake.operators.joins import lookup
 
 
 def past_high_water_marks(rows: DataFrame, stored: DataFrame | None, marks: Sequence[str]) -> DataFrame:
@@ -25,9 +24,13 @@ def past_high_water_marks(rows: DataFrame, stored: DataFrame | None, marks: Sequ
 
 
 def with_previous(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add the struct `previous`: the `columns` of the stored row with the same key, or null if there is none."""
+    """Add the struct `previous`: the `columns` of the stored row with the same key, or null if there is none.
+
+    Both sides have one row per key, so none is hot, and a plain join can keep the partitioning that they come with.
+    """
     known = rows.limit(0) if stored is None else stored
-    return lookup(rows, known.select(*keys, F.struct(*columns).alias("previous")), keys)
+    previous = known.select(*keys, F.struct(*columns).alias("previous"))
+    return rows.join(previous, list(keys), "left").select(*rows.columns, "previous")
 
 
 def with_merge_action(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:

@@ -19,11 +19,13 @@ def number_pieces(
     order: Sequence[ColumnOrName],
     scratch: Scratch,
     only: Column | None = None,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """Add `group` and `position`, counting from 1 within each group, to rows that already lie in order in pieces.
 
     The columns `piece` identify a stretch of consecutive rows inside one partition, such as a split of a file.
-    `group` and `order` are expressions over those columns. Rows that don't meet `only` get no position.
+    `group` and `order` are expressions over those columns. Rows that don't meet `only` get no position. A group
+    that `names` lists as (group, name) is returned under that name.
 
     Each task counts its own rows, and just one summary row per piece goes through a window to find the offsets. The
     counted rows are stored first, so that both of their readers see the same counters even if an executor is lost.
@@ -38,6 +40,8 @@ def number_pieces(
         .withColumn("group", group)
         .select(*piece, "group", (F.sum("_size").over(so_far) - F.col("_last")).alias("_offset"))
     )
+    if names is not None:
+        offsets = offsets.join(names, "group", "left").withColumn("group", F.coalesce("name", "group")).drop("name")
     # Stored, the offsets have a known size, so Spark can broadcast them before it starts to shuffle the rows.
     numbered = lookup(counted, scratch.keep(offsets), piece, "inner")
     return numbered.withColumn("position", F.col("_counter") + F.col("_offset")).drop("_counter", "_offset")

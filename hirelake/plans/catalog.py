@@ -12,6 +12,7 @@ from hirelake.operators.combine import union_all
 from hirelake.plans.layers import Layers
 from hirelake.plans.marts import MARTS
 
+RAW_TABLES = tuple(entity.raw_table for entity in ENTITIES)
 DIMENSIONS = ("dim_student", "dim_company", "dim_college", "dim_date")
 
 # Silver and gold are stored tables. Staging and the semantic marts are views, computed when they are read.

@@ -141,6 +141,13 @@ def violations(flagged: DataFrame, source_columns: Sequence[str]) -> DataFrame:
     return stacked.where("failed").drop("failed")
 
 
+def record_violations(layers: Layers) -> DataFrame:
+    """The violations of the eight checks that judge single raw records, and so can name a file and a row."""
+    students = violations(flag_students(layers["raw_students"]), STUDENTS.raw_schema.names)
+    offers = violations(flag_offers(layers["raw_offers"], raw_parent_ids(layers)), OFFERS.raw_schema.names)
+    return students.unionByName(offers)
+
+
 def all_violations(layers: Layers) -> DataFrame:
     """The violations of all fourteen checks."""
     miscurrent = (
@@ -153,8 +160,7 @@ def all_violations(layers: Layers) -> DataFrame:
     return union_all(
         [
             *(violations(flag_keys(entity, layers[entity.raw_table]), entity.keys) for entity in ENTITIES),
-            violations(flag_students(layers["raw_students"]), STUDENTS.raw_schema.names),
-            violations(flag_offers(layers["raw_offers"], raw_parent_ids(layers)), OFFERS.raw_schema.names),
+            record_violations(layers),
             violations(broken, layers["fact_placement"].columns),
             violations(union_all(miscurrent), ["key"]),
         ]

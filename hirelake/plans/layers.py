@@ -21,6 +21,7 @@ from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, dim_co
 from hirelake.plans.fact import fact_rows
 from hirelake.plans.staging import stage
 from hirelake.sources.inputs import InputTables
+from hirelake.sources.scratch import Scratch
 from hirelake.sources.warehouse import Release
 
 DERIVATIONS: dict[str, Callable[[Layers], DataFrame]] = {
@@ -126,7 +127,21 @@ class Layers:
 
     def keyed(self, offers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Cleaned offers as fact rows that point at these layers' dimensions, followed by their columns `keep`."""
-        return fact_rows(offers, self["dim_student"], self["dim_company"], self["dim_college"], keep)
+        versions = self._versions({STUDENTS: ["sk_student"], COMPANIES: ["sk_company"]})
+        return fact_rows(offers, versions[STUDENTS], versions[COMPANIES], self["dim_college"], keep)
+
+    def _versions(self, columns: Mapping[Entity, Collection[str]]) -> dict[Entity, DataFrame]:
+        """Type-2 dimensions with just what an as-of lookup of some of their `columns` needs.
+
+        The lookup reads them twice. So those that must be derived from raw rows are written first, which derives each
+        once and lets Spark see how small the versions of the busy keys are.
+        """
+        versions, derived = {}, {}
+        for parent, wanted in columns.items():
+            needed = dict.fromkeys([parent.id, "eff_start_ts", "eff_end_ts", "is_current", *wanted])
+            is_stored = self.holds(parent.dimension_table) or self.holds(f"{parent.name}_history")
+            (versions if is_stored else derived)[parent] = self[parent.dimension_table].selectExpr(*needed)
+        return versions | Scratch(self.spark).keep_all(derived) if derived else versions
 
     def offers(self, *columns: str) -> DataFrame:
         """Every offer line with the given columns, which are its own or among the ATTRIBUTES of its dimensions.
@@ -137,15 +152,19 @@ class Layers:
         has_fact = self.holds("fact_placement")
         lines = self["fact_placement" if has_fact else "clean_offers"]
         missing = set(columns) - set(lines.columns)
-        for parent, attributes in ATTRIBUTES.items():
-            if not (wanted := {name: column for name, column in attributes.items() if name in missing}):
-                continue
-            dimension = self[parent.dimension_table]
-            if has_fact or parent is COLLEGES:
-                key = f"sk_{parent.name}" if has_fact else parent.id
-                lines = lookup(lines, dimension.selectExpr(key, *_renamed(wanted)), [key], "inner")
+        asked = {
+            parent: wanted
+            for parent, attributes in ATTRIBUTES.items()
+            if (wanted := {name: column for name, column in attributes.items() if name in missing})
+        }
+        by_day = () if has_fact else asked.keys() - {COLLEGES}
+        versions = self._versions({parent: asked[parent].values() for parent in by_day})
+        for parent, wanted in asked.items():
+            if parent in by_day:
+                lines = as_of(lines, versions[parent], parent.id, "offer_date", wanted)
             else:
-                lines = as_of(lines, dimension, parent.id, "offer_date", wanted)
+                key = f"sk_{parent.name}" if has_fact else parent.id
+                lines = lookup(lines, self[parent.dimension_table].selectExpr(key, *_renamed(wanted)), [key], "inner")
         return lines.selectExpr(*columns)
 
     def dated_offers(self, *columns: str) -> DataFrame:

@@ -15,7 +15,7 @@ from hirelake.jobs.refresh import merge_fact, take_snapshot
 from hirelake.operators.incremental import with_merge_action
 from hirelake.plans import fact
 from hirelake.plans.catalog import row_counts
-from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, VERSIONED_DIMENSIONS, VersionedDimension
+from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, VersionedDimension
 from hirelake.plans.layers import Layers
 from hirelake.queries.workspace import empty_warehouse, input_layers, landed_files, stored_table, warehouse_with
 from hirelake.session import concurrently
@@ -37,11 +37,8 @@ def landing_to_kpis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed files into a built warehouse, refresh it and return its executive figures."""
     warehouse = warehouse_with(spark, data_dir)
     build_tables(warehouse)
-    inputs = input_layers(spark, data_dir)
-    later = inputs.loaded(since=REFRESH_RUN)
-    is_backdated = not all(later[dimension.entity.raw_table].isEmpty() for dimension in VERSIONED_DIMENSIONS)
     with landed_files(spark, data_dir) as zone:
-        marts = process_delivery(zone, warehouse, inputs["delivery_notes"], REFRESH_RUN, rewrite_history=is_backdated)
+        marts = process_delivery(zone, warehouse, input_layers(spark, data_dir)["delivery_notes"], REFRESH_RUN)
     return marts["executive_summary"]
 
 

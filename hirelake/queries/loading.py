@@ -62,7 +62,7 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         zone = LandingZone(spark, scratch.path("landing"))
         for wave in (in_first_wave, ~in_first_wave):
             zone.stage(lines.where(wave))
-            ingest_files(zone, warehouse).awaitTermination()
+            ingest_files(zone, warehouse)
     return diagnostics.loaded_files(Layers.of(warehouse.latest()))
 
 

@@ -7,18 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.entities import COMPANIES, OFFERS, STUDENTS, Entity
+from hirelake.entities import COMPANIES, OFFERS, PARENTS, STUDENTS, Entity
 from hirelake.jobs.build import CLEAN_PARENTS
 from hirelake.queries.workspace import KEYED_DIMENSIONS, warehouse_with
 from hirelake.sources.scratch import Scratch
 from hirelake.sources.warehouse import Release, Warehouse
-from hirelake.streaming import live_tables, monitor
+from hirelake.streaming import late_parents, live_tables, monitor
 from hirelake.streaming.replay import replay
 
 
 def _replayed(warehouse: Warehouse, entity: Entity, job: Callable[[DataFrame, Warehouse], StreamingQuery]) -> Release:
     with Scratch(warehouse.spark) as scratch:
-        replay(warehouse, entity, job, scratch.path("feed"))
+        replay(warehouse, {entity: 2}, job, scratch.path("feed"))
     return warehouse.latest()
 
 
@@ -49,3 +49,11 @@ def stream_company_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard of the offer checks per delivery; the violations go to the rejects table."""
     return _replayed(warehouse_with(spark, data_dir), OFFERS, monitor.monitor_offers)[monitor.SCORECARD]
+
+
+def stream_late_parent_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer line what is released and what still waits, after the later parents have followed all the offers."""
+    warehouse, instalments = warehouse_with(spark, data_dir), {**dict.fromkeys(PARENTS, 2), OFFERS: 1}
+    with Scratch(spark) as scratch:
+        replay(warehouse, instalments, late_parents.maintain_clean_tables, scratch.path("feed"))
+    return late_parents.offer_line_states(warehouse.latest())

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -27,15 +29,26 @@ class Folder:
         """Whether the folder holds something of that name; without one, whether it exists itself."""
         return self._fs.exists(self._path_class(self._path, name))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        matches = self._fs.globStatus(self._path_class(self._path, pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to the folder."""
-        found = self._fs.globStatus(self._path_class(self._path, pattern)) or ()
-        return [status.getPath().toString().removeprefix(f"{self.location}/") for status in found]
+        return [self._relative(status) for status in self._glob(pattern)]
+
+    def files_under(self, top: str, name_pattern: str) -> set[str]:
+        """The files at any depth below `top` whose own name matches a glob pattern, or that of a folder on the way."""
+        found = set()
+        while self._glob(f"{top}/*"):
+            for status in self._glob(f"{top}/{name_pattern}"):
+                files = self._fs.listFiles(status.getPath(), True)
+                while files.hasNext():
+                    found.add(self._relative(files.next()))
+            top += "/*"
+        return found
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._path_class(self._path, pattern)) or ()
+
+    def _relative(self, status: JavaObject) -> str:
+        return status.getPath().toString().removeprefix(f"{self.location}/")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path_class(self._path, name))

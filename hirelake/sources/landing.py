@@ -1,13 +1,15 @@
 """The landing zone: CSV files under folder/batch/name, and their way into typed raw rows.
 
-A file is either a plain file, offers/batch_7/offers.csv, or a folder of parts that follow each other in name
-order, folder=offers/batch=batch_7/name=offers.csv/part-*. The second form lets many tasks write one large file.
+A file is either a plain file, offers/batch_7/offers.csv, or a staged folder of parts that follow each other in name
+order, folder=offers/batch=batch_7/file=DIGEST/part-*. The second form lets many tasks write one large file, and takes
+any name: a table beside the folders tells the name that each digest stands for.
 Unless it is gzipped, either form is read in splits, so no task holds a whole file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +26,13 @@ from hirelake.sources.filesystem import Folder
 from hirelake.sources.scratch import Scratch
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _NUMBER_PARSERS = {LongType(): whole_number, DoubleType(): real_number}
-_PART_OF_FILE = r"\Afolder=([^/]+)/batch=([^/]+)/name=([^/]+)/[^/]+\z"
+_PART_OF_FILE = r"\Afolder=[^/]+/batch=[^/]+/file=([0-9a-f]+)/part-"
+_NAMES = "file_names"
+# The names that Spark's readers pass over, roughly as a glob pattern and exactly as a regular expression.
+_HIDDEN_GLOB = "{[_.]*,*._COPYING_}"
+_HIDDEN = re.compile(r"/(\.|_metadata|_common_metadata|_[^=/]*(/|$))|\._COPYING_(/|$)")
 
 
 def is_file_of(entities: Sequence[Entity]) -> Column:
@@ -55,34 +62,46 @@ class LandingZone:
 
     def stage(self, lines: DataFrame) -> None:
         """Deliver whole files, given as rows of file_name, line_no and line_text. Other folders are ignored."""
-        segments = F.split("file_name", "/", 3)
-        place = {name: F.url_encode(segments[index]) for index, name in enumerate(("folder", "batch", "name"))}
-        placed = lines.where(is_file_of(self.entities)).repartitionByRange("file_name", "line_no").withColumns(place)
+        place = {
+            "folder": F.substring_index("file_name", "/", 1),
+            "batch": F.regexp_replace(F.left(batch_of_file(), F.lit(64)), r"[^\w-]", "_"),
+            "file": F.sha2("file_name", 256),
+        }
+        wanted = lines.where(is_file_of(self.entities))
+        names = wanted.select("file_name").distinct().withColumn("file", place["file"])
+        names.write.mode("append").parquet(f"{self.root}/{_NAMES}")
+        placed = wanted.repartitionByRange("file_name", "line_no").withColumns(place)
         in_order = placed.sortWithinPartitions(*place, "line_no").select(*place, "line_text")
         in_order.write.mode("append").partitionBy(*place).text(self.root, lineSep="\r\n")
 
     def lines(self) -> DataFrame:
-        """The lines of all files that have landed, for `number`."""
+        """The lines of all files that have landed, but for the `skipped_files`, for `number`."""
         if not self._folder.exists():
             raise FileNotFoundError(f"there is no landing zone at {self.root}")
-        reader = self._spark.read.schema("value string").options(**_TEXT_OPTIONS)
+        return self._read(list(filter(self._folder.exists, self._top_folders())))
 
-        def landed(entity: Entity) -> list[str]:
-            return [f"{self.root}/{name}" for name in _folder_names(entity) if self._folder.exists(name)]
+    def skipped_files(self) -> list[str]:
+        """The plain files that Spark won't read: those with a name on their path that marks work in progress."""
+        hidden = (path for entity in self.entities for path in self._folder.files_under(entity.folder, _HIDDEN_GLOB))
+        return sorted(path for path in hidden if _HIDDEN.search(path) and not path.endswith("/_SUCCESS"))
 
-        return union_all(_located(reader.text(landed(entity)), entity) for entity in self.entities)
+    def arrivals(self, batch_bytes: int) -> DataFrame:
+        """A stream of the paths that appear, however old, in batches of about `batch_bytes`, for `lines_of`."""
+        reader = self._spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+        return reader.load(self.root + "/{" + ",".join(self._top_folders()) + "}").select("path")
 
-    def stream(self) -> DataFrame:
-        """The lines of the files as they arrive, however old the files are. Each batch goes to `number`.
+    def lines_of(self, arrivals: DataFrame) -> DataFrame:
+        """The lines of one batch of arrivals, for `number`.
 
-        A folder of parts must appear in one move, so that all its parts fall into the same batch.
+        A folder of parts must appear in one move. It is read whole with the batch that has its first part.
         """
-        reader = self._spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-
-        def pattern(entity: Entity) -> str:
-            return self.root + "/{" + ",".join(_folder_names(entity)) + "}"
-
-        return union_all(_located(reader.text(pattern(entity)), entity) for entity in self.entities)
+        # One row per file of the batch: a list that the stream has drawn up in this same process.
+        paths = {path.removeprefix(f"{self.root}/") for (path,) in arrivals.collect()}
+        parts = {path for path in paths if re.match(_PART_OF_FILE, path)}
+        folders = {part.rpartition("/")[0] for part in parts}
+        begun = {folder for folder in folders if min(self._folder.matches(f"{folder}/part-*")) in parts}
+        return self._read((paths - parts) | begun)
 
     def number(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
         """The lines as folder, file_name, row_number, line_text and whether they are malformed.
@@ -93,18 +112,36 @@ class LandingZone:
         part_order = [F.length("path"), "path", "block"]
         filled = F.trim("line_text") != ""
         judged = lines.withColumn("malformed", is_malformed("line_text"))
-        numbered = number_pieces(judged, ["path", "block"], self._file_name(), part_order, scratch, only=filled)
+        numbered = number_pieces(judged, ["path", "block"], self._file(), part_order, scratch, filled, self._names())
         return numbered.selectExpr(
             "folder", "group AS file_name", "position - 1 AS row_number", "line_text", "malformed"
         )
 
-    def _file_name(self) -> Column:
-        """folder/batch/name, given the URI `path` of a file or of one of its parts."""
+    def _top_folders(self) -> list[str]:
+        return [name for entity in self.entities for name in _folder_names(entity)]
+
+    def _read(self, paths: Collection[str]) -> DataFrame:
+        """The lines of the files at or below some relative paths, which are taken literally and not as patterns."""
+        reader = self._spark.read.schema("value string").options(**_TEXT_OPTIONS)
+
+        def of(entity: Entity) -> DataFrame:
+            own = sorted(path for path in paths if path.partition("/")[0] in _folder_names(entity))
+            escaped = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in own)
+            return _located(reader.text([f"{self.root}/{path}" for path in escaped]), entity)
+
+        return union_all(map(of, self.entities))
+
+    def _file(self) -> Column:
+        """Given the URI `path`, the digest of a staged file, or else folder/batch/name."""
         below_root = F.regexp_replace("path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{self._folder.depth}}}/", "")
         relative = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-        # A part's folder names were encoded twice: by `stage`, and again by Spark as partition values.
-        of_part = F.replace(F.regexp_replace(relative, _PART_OF_FILE, "$1/$2/$3"), F.lit("%25"), F.lit("%"))
-        return F.when(relative.rlike(_PART_OF_FILE), F.url_decode(of_part)).otherwise(relative)
+        return F.when(relative.rlike(_PART_OF_FILE), F.regexp_extract(relative, _PART_OF_FILE, 1)).otherwise(relative)
+
+    def _names(self) -> DataFrame | None:
+        if not self._folder.exists(_NAMES):
+            return None
+        names = self._spark.read.schema("file string, file_name string").parquet(f"{self.root}/{_NAMES}")
+        return names.distinct().toDF("group", "name")
 
 
 def _folder_names(entity: Entity) -> tuple[str, str]:

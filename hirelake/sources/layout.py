@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from typing import NamedTuple
 
-# Each expression sets the rows that still change apart from those that rest. Offers and profiles are restated for
-# some months only, and a closed version never changes again.
-PARTITIONING = {
-    "fact_placement": "trunc(offer_date, 'month')",
-    "live_fact_placement": "trunc(offer_date, 'month')",
-    "live_counted_offers": "trunc(date(load_ts), 'month')",
-    "live_clean_students": "trunc(date(load_ts), 'month')",
-    "student_history": "valid_to IS NULL",
-    "company_history": "valid_to IS NULL",
-    "live_dim_company": "is_current",
-}
+from hirelake.plans.dimensions import FIRST_DAY, LAST_DAY
+
+
+class Partitioning(NamedTuple):
+    """A text column that readers can filter on to skip folders, and the SQL expression that gives its value."""
 
-# A session with fewer shuffle partitions is sized for tables that are quicker to rewrite than to split.
-LARGE_SESSION_PARTITIONS = 256
+    column: str
+    expression: str
 
 
-def partitioning(spark: SparkSession, table: str) -> str | None:
-    """The SQL expression whose values are the table's partitions, or None to keep the table in one piece."""
-    is_large = int(spark.conf.get("spark.sql.shuffle.partitions")) >= LARGE_SESSION_PARTITIONS
-    return PARTITIONING.get(table) if is_large else None
+# Each sets the rows that still change apart from those that rest. Offers and profiles are restated for some months
+# only, and a closed version rarely changes again. Mistyped dates share one partition instead of opening their own.
+_OFFER_MONTH = Partitioning(
+    "offer_period", f"if(offer_date BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}', left(string(offer_date), 7), 'other')"
+)
+_LOAD_MONTH = Partitioning("load_period", "left(string(load_ts), 7)")
+_OPEN_VERSIONS = Partitioning("version_state", "if(valid_to IS NULL, 'open', 'closed')")
+
+PARTITIONING = {
+    "fact_placement": _OFFER_MONTH,
+    "student_history": _OPEN_VERSIONS,
+    "company_history": _OPEN_VERSIONS,
+    "live_fact_placement": _OFFER_MONTH,
+    "live_clean_students": _LOAD_MONTH,
+    "live_clean_companies": _LOAD_MONTH,
+    "live_clean_offers": _LOAD_MONTH,
+    "live_waiting_offers": _LOAD_MONTH,
+    "live_counted_offers": _LOAD_MONTH,
+    "live_company_loads": _LOAD_MONTH,
+    "live_dim_company": Partitioning("version_state", "if(is_current, 'open', 'closed')"),
+}

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hirelake-"))
     return context.getCheckpointDir()
@@ -51,7 +51,7 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def keep_all[Name](self, frames: Mapping[Name, DataFrame]) -> dict[Name, DataFrame]:
         """`keep` several independent frames side by side."""
         kept = concurrently(self._spark, (partial(self.keep, rows) for rows in frames.values()))
         return dict(zip(frames, kept))

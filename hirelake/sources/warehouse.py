@@ -1,16 +1,14 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables that are written aside and then switched to, so that a job takes effect as a whole or not at all.
 
-Spark writes every result into a new folder and nothing is ever overwritten or deleted. A change takes effect when
-a small JSON file, the release, is added that lists the folders of each table. A job that stops leaves the previous
-release readable, and a release also records the runs it contains, so a repeated run is recognised.
+Spark writes every result into a new folder. A job ends by adding a small JSON file, the release, which lists the
+folders of each table and the last finished step of each job. A warehouse has one writer at a time and any number of
+readers.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import threading
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -21,25 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.joins import lookup
 from hirelake.session import concurrently
-from hirelake.sources.filesystem import Folder
-from hirelake.sources.layout import partitioning
+from hirelake.sources.filesystem import Folder, OwnFolder
+from hirelake.sources.layout import PARTITIONING
 
 logger = logging.getLogger(__name__)
 
-# Streams of one application take turns to publish, so that they never claim the same release number.
-_PUBLISHING = threading.Lock()
+# Every write has a folder named like a partition, so that Spark discovers the real partitions below it.
+WRITE_ID = "write_id"
+
+type Transform = Callable[[DataFrame], DataFrame]
 
 
 class DuplicateKeyError(ValueError):
     """The source of an upsert holds a key twice, so the outcome would be arbitrary."""
 
 
-class ConflictError(RuntimeError):
-    """Another job changed a table while this one was writing it."""
-
-
 class Table(NamedTuple):
     """A table's columns as DDL, and its folders, relative to the warehouse unless they lie outside."""
 
@@ -50,19 +45,27 @@ class Table(NamedTuple):
 class Release(Mapping[str, DataFrame]):
     """One published state of the warehouse: its tables by name, unaffected by later releases."""
 
-    def __init__(self, spark: SparkSession, root: str, number: int, tables: dict[str, Table], runs: dict[str, int]):
+    def __init__(self, spark: SparkSession, root: str, number: int, tables: dict[str, Table], steps: dict[str, list]):
         self.spark = spark
         self.root = root
         self.number = number
         self.tables = tables
-        self.runs = runs
+        self.steps = steps
+
+    def includes(self, job: str, run: str, step: int) -> bool:
+        """Whether `run` is the job's latest, and has already published `step` or a later one."""
+        latest_run, last_step = self.steps.get(job, (None, -1))
+        return run == latest_run and step <= last_step
 
-    def includes(self, run: str, step: int) -> bool:
-        """Whether `run` has already published `step` or a later one."""
-        return self.runs.get(run, -1) >= step
+    def with_partitions(self, name: str) -> DataFrame:
+        """A table followed by its partition column, if it has one. A filter on that column skips whole folders."""
+        return self._scan(name, self.tables[name])
+
+    def locations(self, table: Table) -> list[str]:
+        return [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in table.paths]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self.tables[name])
+        return self._read(name, self.tables[name])
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -73,18 +76,25 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.tables)
 
-    def _read(self, table: Table) -> DataFrame:
-        paths = [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in table.paths]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def _read(self, name: str, table: Table) -> DataFrame:
+        rows = self._scan(name, table)
+        return rows.drop(PARTITIONING[name].column) if name in PARTITIONING else rows
+
+    def _scan(self, name: str, table: Table) -> DataFrame:
+        if name not in PARTITIONING:
+            return self.spark.read.schema(table.schema).parquet(*self.locations(table))
+        reader = self.spark.read.schema(f"{table.schema}, {WRITE_ID} string, {PARTITIONING[name].column} string")
+        if table.paths:
+            reader = reader.option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*self.locations(table)).drop(WRITE_ID)
 
 
 class Update(Release):
     """The next release while it is being written. Reading a table shows the changes made so far."""
 
-    def __init__(self, base: Release):
-        super().__init__(base.spark, base.root, base.number + 1, dict(base.tables), {})
-        self._base = base
-        self._appended: dict[str, list[str]] = {}
+    def __init__(self, base: Release, made: list[OwnFolder]):
+        super().__init__(base.spark, base.root, base.number + 1, dict(base.tables), dict(base.steps))
+        self._made = made
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content and return them as stored."""
@@ -101,78 +111,72 @@ class Update(Release):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, creating it if it is missing, and return just them as stored."""
-        kept = self._paths_to_extend(name, rows)
+        self._require_columns(name, rows)
         added = self._write(name, rows)
-        self.tables[name] = Table(added.schema, kept + added.paths)
-        self._appended.setdefault(name, []).extend(added.paths)
-        return self._read(added)
+        self._extend(name, added)
+        return self._read(name, added)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
         """Let `rows` replace the stored rows with the same non-null keys, add the rest, and return them as stored.
 
-        Only the folders that hold a replaced row are rewritten. A source that holds a key twice is refused.
+        Stored rows with the keys of those in `remove` are deleted. Only the folders that hold a replaced or deleted row
+        are rewritten. A source that holds a key twice is refused.
         """
-        stored = self._paths_to_extend(name, rows)
+        self._require_columns(name, rows)
         added = self._write(name, rows)
-        source = self._read(added)
-        source_keys = source.select(*keys)
-        _, kept = concurrently(
-            self.spark,
-            [
-                partial(_refuse_repeats, name, source_keys),
-                partial(self._paths_without, name, Table(added.schema, stored), source_keys),
-            ],
-        )
-        self.tables[name] = Table(added.schema, kept + added.paths)
+        source = self._read(name, added)
+        unwanted = source.select(*keys) if remove is None else source.select(*keys).union(remove.select(*keys))
+
+        def matched(how: str) -> Transform:
+            return lambda stored: stored.join(unwanted, list(keys), how).select(*stored.columns)
+
+        take_out = partial(self.edit, name, matched("left_semi"), matched("left_anti"))
+        concurrently(self.spark, [partial(_refuse_repeats, name, source.select(*keys)), take_out])
+        self._extend(name, added)
         return source
 
-    def changes_to(self, latest: Release) -> dict[str, Table]:
-        """The changed tables, given what other jobs have published meanwhile. Only appends can be combined."""
-        changes = {name: table for name, table in self.tables.items() if table != self._base.tables.get(name)}
-        for name, table in changes.items():
-            if latest.tables.get(name) == self._base.tables.get(name):
-                continue
-            before = self._base.tables[name].paths if name in self._base else []
-            if name not in self._appended or table.paths != before + self._appended[name]:
-                raise ConflictError(f"another job changed {name} in the meantime")
-            changes[name] = Table(table.schema, latest.tables[name].paths + self._appended[name])
-        return changes
-
-    def _paths_to_extend(self, name: str, rows: DataFrame) -> list[str]:
-        table = self.tables.get(name)
-        if table and table.schema != _ddl(rows.schema):
-            raise ValueError(f"{name} has the columns ({table.schema}), not ({_ddl(rows.schema)})")
-        return table.paths if table else []
-
-    def _paths_without(self, name: str, table: Table, unwanted: DataFrame) -> list[str]:
-        """The table's folders after the rows with the `unwanted` keys are taken out of those that hold any."""
+    def restate(self, name: str, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> None:
+        """Turn the stored rows `before` into the rows `after`, touching only those that differ."""
+        self.upsert(name, after.subtract(before), keys, remove=before.join(after, list(keys), "left_anti"))
+
+    def edit(self, name: str, find: Transform, change: Transform) -> None:
+        """Pass through `change` the rows of just those folders of a table in which the filter `find` keeps a row."""
+        table = self.tables[name]
         if not table.paths:
-            return []
-        keys = unwanted.columns
-        hits = lookup(self._read(table).select(*keys, "_metadata.file_path"), unwanted, keys, "left_semi")
+            return
+        located = self[name].withColumn("_folder", F.regexp_extract("_metadata.file_path", "(.*)/", 1))
         # No more rows than the release lists folders, however large the table is.
-        folders = hits.select(F.regexp_extract("file_path", "(.*)/", 1)).distinct().collect()
-        touched = sorted(self._path_of(uri) for (uri,) in folders)
-        if not touched:
-            return table.paths
+        touched = sorted(self._path_of(uri) for (uri,) in find(located).select("_folder").distinct().collect())
         if not set(touched) <= set(table.paths):
             raise ValueError(f"{name} is attached and can't be changed")
-        survivors = lookup(self._read(Table(table.schema, touched)), unwanted, keys, "left_anti")
-        return sorted(set(table.paths).difference(touched)) + self._write(name, survivors).paths
+        if touched:
+            rewritten = self._write(name, change(self._read(name, Table(table.schema, touched))))
+            self.tables[name] = Table(table.schema, sorted(set(table.paths).difference(touched)) + rewritten.paths)
+
+    def _require_columns(self, name: str, rows: DataFrame) -> None:
+        self.create(name, rows.schema)
+        if self.tables[name].schema != _ddl(rows.schema):
+            raise ValueError(f"{name} has the columns ({self.tables[name].schema}), not ({_ddl(rows.schema)})")
+
+    def _extend(self, name: str, added: Table) -> None:
+        self.tables[name] = Table(added.schema, self.tables[name].paths + added.paths)
 
     def _path_of(self, uri: str) -> str:
         """A folder as releases list it. Spark spells an empty authority both as file:/ and as file:///."""
         return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self.root}/")
 
     def _write(self, name: str, rows: DataFrame) -> Table:
-        path, partition = f"{name}/{uuid.uuid4().hex}", partitioning(self.spark, name)
-        if partition is None:
-            rows.write.parquet(f"{self.root}/{path}")
+        folder = OwnFolder(self.spark, f"{self.root}/{name}", f"{WRITE_ID}={self.number}")
+        self._made.append(folder)
+        path = folder.location.removeprefix(f"{self.root}/")
+        if name not in PARTITIONING:
+            rows.write.parquet(folder.location)
             return Table(_ddl(rows.schema), [path])
+        column, expression = PARTITIONING[name]
         # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-        grouped = rows.withColumn("part", F.expr(partition)).hint("rebalance", "part")
-        grouped.write.partitionBy("part").parquet(f"{self.root}/{path}")
-        return Table(_ddl(rows.schema), Folder(self.spark, self.root).matches(f"{path}/part=*"))
+        grouped = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
+        grouped.write.partitionBy(column).parquet(folder.location)
+        return Table(_ddl(rows.schema), [f"{path}/{partition}" for partition in folder.matches(f"{column}=*")])
 
 
 def _ddl(schema: StructType) -> str:
@@ -184,55 +188,65 @@ def _refuse_repeats(name: str, keys: DataFrame) -> None:
         raise DuplicateKeyError(f"the source for {name} holds the key {tuple(repeated)} more than once")
 
 
+def _release_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 class Warehouse:
-    """A folder of tables and their releases. Many jobs may read a table or append to it; one may rewrite it."""
+    """A folder of tables and their releases. Jobs that write to it must take turns."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).location
         self._releases = Folder(spark, f"{self.root}/_releases")
+        self._made: list[OwnFolder] = []
 
     def latest(self) -> Release:
         """The newest published state; empty for a new warehouse."""
-        file = self._releases.last_match("*.json")
-        if file is None:
+        # Releases are numbered without gaps, so growing and shrinking steps find the last without listing them.
+        number, step = 0, 1
+        while step:
+            found = self._releases.exists(_release_file(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if not number:
             return Release(self.spark, self.root, 0, {}, {})
-        content = json.loads(self._releases.read_text(file))
+        content = json.loads(self._releases.read_text(_release_file(number)))
         tables = {name: Table(**table) for name, table in content["tables"].items()}
-        return Release(self.spark, self.root, int(file.removesuffix(".json")), tables, content["runs"])
+        return Release(self.spark, self.root, number, tables, content["steps"])
 
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect changes and publish them together, unless the block raises."""
-        update = Update(self.latest())
+        update = Update(self.latest(), self._made)
         yield update
-        with _PUBLISHING:
-            self._publish(update)
+        self._publish(update)
 
     def _publish(self, update: Update) -> None:
-        latest = self.latest()
-        changed = update.changes_to(latest)
-        content = {
-            "tables": {name: table._asdict() for name, table in (latest.tables | changed).items()},
-            "runs": latest.runs | update.runs,
-        }
-        self._releases.create(f"{latest.number + 1:012d}.json", json.dumps(content).encode())
-        logger.info("published release %d: %s", latest.number + 1, ", ".join(sorted(changed)))
-
-    def apply_once(self, run: str, step: int, change: Callable[[Update], object]) -> None:
-        """Make and publish a change as `step` of `run`, unless an earlier attempt already did."""
-        if self.latest().includes(run, step):
+        content = {"tables": {name: table._asdict() for name, table in update.tables.items()}, "steps": update.steps}
+        self._releases.create(_release_file(update.number), json.dumps(content).encode())
+        logger.info("published release %d", update.number)
+
+    def apply_once(self, job: str, run: str, step: int, change: Callable[[Update], object]) -> None:
+        """Make and publish a change as a step of a job's latest run, unless an earlier attempt already did."""
+        if self.latest().includes(job, run, step):
             logger.info("skipping step %d of %s, which is already published", step, run)
             return
         logger.info("starting step %d of %s", step, run)
         with self.update() as update:
             change(update)
-            update.runs[run] = step
+            update.steps[job] = [run, step]
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest release doesn't read: superseded ones, and those of unfinished jobs."""
         listed = {path for table in self.latest().tables.values() for path in table.paths}
-        root, writes = Folder(self.spark, self.root), "[!_]*/" + "[0-9a-f]" * 32
-        partitions = set(root.matches(f"{writes}/part=*"))
+        root, writes = Folder(self.spark, self.root), f"[!_]*/{WRITE_ID}=*"
+        partitions = set(root.matches(f"{writes}/*=*"))
         unpartitioned = set(root.matches(writes)) - {path.rpartition("/")[0] for path in partitions}
         return sorted(f"{self.root}/{path}" for path in (partitions | unpartitioned) - listed)
+
+    def remove_own_superseded(self) -> None:
+        """Remove the folders that were written through this very object, if the latest release reads none of them."""
+        in_use = {path.split("/")[1] for table in self.latest().tables.values() for path in table.paths}
+        for folder in self._made:
+            if folder.location.rpartition("/")[2] not in in_use:
+                folder.remove()

@@ -9,14 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS, PARENTS, Entity
+from hirelake.functions.columns import as_text
 from hirelake.operators.incremental import newer_than_stored
 from hirelake.plans.cleaning import newest
 from hirelake.plans.layers import Layers
 from hirelake.plans.staging import stage
 from hirelake.sources.warehouse import Release
 
-# The keys of a batch up to this size are broadcast; they take about 10 MB at most.
-SMALL_BATCH_ROWS = 100_000
+# The keys of a batch up to this size are broadcast as distinct 64-bit hashes: 8 MB at most, however long they are.
+SMALL_BATCH_ROWS = 1_000_000
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the keys of the rows are few enough for `narrowed`."""
+    return rows.count() <= SMALL_BATCH_ROWS
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key hashes like one of a few `keys`, filtered as they are scanned."""
+    key_hash = F.xxhash64(*map(as_text, keys.columns))
+    hashes = F.broadcast(keys.select(key_hash.alias("_key_hash")).distinct())
+    return rows.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
 
 
 class MicroBatch:
@@ -34,10 +47,10 @@ class MicroBatch:
 
     @cached_property
     def _is_small(self) -> bool:
-        return self._raw.limit(SMALL_BATCH_ROWS + 1).count() <= SMALL_BATCH_ROWS
+        return is_small(self._raw)
 
     def _narrowed(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi") if self._is_small else rows
+        return narrowed(rows, keys) if self._is_small else rows
 
     def stored(self, table: str) -> DataFrame | None:
         """At least the rows of a table that have one of the batch's business keys; None if it isn't written yet."""

@@ -5,15 +5,23 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from hirelake.jobs.load import LOAD_AUDIT, announced_totals, reconcile, store_lines
+from hirelake.jobs.load import (
+    AUDIT_SCHEMA,
+    LOAD_AUDIT,
+    announced_totals,
+    count_records,
+    log_audit,
+    reconcile,
+    store_lines,
+)
 from hirelake.operators.joins import lookup
 from hirelake.session import utc_now
-from hirelake.sources.landing import LandingZone
+from hirelake.sources.landing import LandingZone, is_file_of
 from hirelake.sources.scratch import Scratch
 from hirelake.sources.warehouse import Update, Warehouse
-from hirelake.streaming.sink import start_stream
+from hirelake.streaming.sink import BATCH_BYTES, start_stream
 
 
 def ingest_files(
@@ -21,27 +29,41 @@ def ingest_files(
     warehouse: Warehouse,
     notes: DataFrame | None = None,
     load_ts: datetime | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Load the files that earlier runs haven't, stamped with `load_ts` or else the time of their batch.
 
-    Each file gets an audit entry when it is loaded. A file that `notes` announce gets one more while it is missing.
-    The audit also tells which files a batch load has already taken, which the stream's checkpoint can't know.
+    Each file gets an audit entry when it is loaded. It gets another while it is announced but missing, or skipped, and
+    whenever `notes` change its total. The audit also tells which files a batch load has already taken, which the
+    stream's checkpoint can't know.
     """
     totals = None if notes is None else announced_totals(notes, zone.entities)
 
-    def load(update: Update, batch: DataFrame) -> None:
+    def load(update: Update, arrivals: DataFrame) -> None:
         at = load_ts or utc_now()
         with Scratch(warehouse.spark) as scratch:
-            lines = zone.number(batch, scratch)
-            logged = update.get(LOAD_AUDIT)
-            if logged is not None:
-                loaded = logged.where("row_count + malformed_rows > 0").select("file_name")
+            lines = zone.number(zone.lines_of(arrivals), scratch)
+            if LOAD_AUDIT in update:
+                loaded = update[LOAD_AUDIT].where("row_count + malformed_rows > 0").select("file_name")
                 lines = lookup(lines, loaded, ["file_name"], "left_anti")
-            audit = reconcile(lines, totals, at)
-            if logged is not None and totals is not None:
-                reported = logged.selectExpr("file_name", "false AS arrived")
-                audit = audit.join(reported, ["file_name", "arrived"], "left_anti")
-            store_lines(update, zone.entities, lines, audit, at, replace=False)
+            store_lines(update, zone.entities, lines, reconcile(count_records(lines), totals, at), at, replace=False)
 
-    return start_stream(zone.stream(), warehouse, "ingest", load, every)
+    start_stream(zone.arrivals(batch_bytes), warehouse, "ingest", load).awaitTermination()
+    _log_news(zone, warehouse, totals, load_ts or utc_now())
+
+
+def _log_news(zone: LandingZone, warehouse: Warehouse, totals: DataFrame | None, at: datetime) -> None:
+    """Log the announced and the skipped files whose present standing the audit doesn't show yet."""
+    skipped, release = zone.skipped_files(), warehouse.latest()
+    if totals is None and not skipped:
+        return
+    logged = release[LOAD_AUDIT] if LOAD_AUDIT in release else warehouse.spark.createDataFrame([], AUDIT_SCHEMA)
+    counts = logged.where(is_file_of(zone.entities)).groupBy("file_name").agg(
+        F.max("row_count").alias("row_count"), F.max("malformed_rows").alias("malformed_rows")
+    )
+    standing = F.struct("file_name", "row_count", "expected_rows", "status").alias("standing")
+    entries = reconcile(counts, totals, at, skipped).where("announced OR status = 'SKIPPED'").select("*", standing)
+    news = entries.join(logged.select(standing), "standing", "left_anti")
+    if not news.isEmpty():
+        with warehouse.update() as update:
+            log_audit(update, news)

@@ -1,21 +1,25 @@
 """Tables that are kept current from streams of raw rows, and end up equal to their batch-built namesakes.
 
 They are stored as live_NAME, beside the batch tables, with the lineage that is needed to rank a later row against
-the stored one. Read them with `live_table`. An offer row counts only if the warehouse knows its parents on arrival.
+the stored one. Read them with `live_table`. An offer row counts only if the warehouse knows its parents on arrival;
+`late_parents` has the job that lets it wait for them.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.entities import COMPANIES, OFFERS, STUDENTS
+from hirelake.entities import COMPANIES, OFFERS, STUDENTS, Entity
 from hirelake.functions.columns import stack
 from hirelake.functions.measures import percent, ratio
-from hirelake.operators.history import history_changes
 from hirelake.operators.incremental import added_to_stored, newer_than_stored
-from hirelake.plans.cleaning import TIEBREAKS, newest
+from hirelake.operators.joins import with_parent
+from hirelake.operators.ranking import keep_newest
+from hirelake.plans.cleaning import TIEBREAKS
 from hirelake.plans.dimensions import COMPANY_VERSIONS
 from hirelake.session import concurrently
 from hirelake.sources.scratch import Scratch
@@ -24,16 +28,21 @@ from hirelake.streaming.batches import MicroBatch
 from hirelake.streaming.sink import start_stream
 
 LIVE_STUDENTS = "live_clean_students"
-LIVE_COMPANIES = "live_clean_companies"
 LIVE_DIM_COMPANY = "live_dim_company"
 LIVE_FACT = "live_fact_placement"
 LIVE_COMPANY_KPIS = "live_company_kpis"
 
+# The newest row of each company in each load.
+COMPANY_LOADS = "live_company_loads"
 # What each offer line now contributes to its company's figures.
 COUNTED_OFFERS = "live_counted_offers"
 _CONTRIBUTION = ("company_id", "offer_status", "is_accepted", "is_joined", "ctc_lpa")
 
 
+def live_name(entity: Entity) -> str:
+    return f"live_{entity.clean_table}"
+
+
 def live_table(release: Release, name: str) -> DataFrame:
     """A live table with the columns of its batch-built namesake."""
     return release[name].drop(*TIEBREAKS)
@@ -44,10 +53,10 @@ def company_kpis(release: Release) -> DataFrame:
     return release[LIVE_COMPANY_KPIS].where("total_offers > 0").drop("ctc_total")
 
 
-def upsert_students(update: Update, raw: DataFrame) -> None:
-    """Let the batch's students that are new or newer than the stored ones replace those."""
-    winners = MicroBatch(update, STUDENTS, raw).winners(LIVE_STUDENTS)
-    update.upsert(LIVE_STUDENTS, winners.drop("previous"), STUDENTS.keys)
+def upsert_newest(parent: Entity, update: Update, raw: DataFrame) -> DataFrame:
+    """Let the batch's rows that are new or newer than the stored ones replace those, and return them."""
+    winners = MicroBatch(update, parent, raw).winners(live_name(parent))
+    return update.upsert(live_name(parent), winners.drop("previous"), parent.keys)
 
 
 def upsert_fact(update: Update, raw: DataFrame) -> None:
@@ -58,25 +67,22 @@ def upsert_fact(update: Update, raw: DataFrame) -> None:
 
 
 def extend_company_versions(update: Update, raw: DataFrame) -> None:
-    """Treat every load in the batch as a snapshot of its own. Loads must arrive whole and in order.
+    """Treat every load as a snapshot of its own, even one that arrives late or spread over several batches.
 
-    Each company's newest row is kept beside the dimension. It can differ from the open version in untracked
-    columns, and it is what decides whether a later row is stale.
+    Each company's newest row of each load is kept beside the dimension. The versions of the batch's companies are
+    derived from those rows, and only the ones that come out differently are written.
     """
     batch, key = MicroBatch(update, COMPANIES, raw), COMPANY_VERSIONS.key
-    fresh = newer_than_stored(batch.valid, batch.stored(LIVE_COMPANIES), [key], COMPANIES.recency).drop("previous")
-    history = batch.stored(LIVE_DIM_COMPANY)
-    if history is not None:
-        history = history.where("is_current").selectExpr("*", "eff_start_ts AS valid_from", "NULL AS valid_to")
-    states = COMPANY_VERSIONS.snapshots_per_load(fresh).drop("updated_at")
-    changes = history_changes(history, states, key, COMPANY_VERSIONS.tracked)
-    concurrently(
-        update.spark,
-        [
-            lambda: update.upsert(LIVE_COMPANIES, newest(COMPANIES, fresh), [key]),
-            lambda: update.upsert(LIVE_DIM_COMPANY, COMPANY_VERSIONS.dimension(changes), [key, "eff_start_ts"]),
-        ],
-    )
+    per_load = [key, "load_ts"]
+    arrived = keep_newest(batch.valid, per_load, COMPANIES.recency)
+    fresh = newer_than_stored(arrived, batch.stored(COMPANY_LOADS), per_load, COMPANIES.recency)
+    changed = update.upsert(COMPANY_LOADS, fresh.drop("previous"), per_load).select(key).distinct()
+    with Scratch(update.spark) as scratch:
+        history = COMPANY_VERSIONS.history(with_parent(batch.stored(COMPANY_LOADS), changed))
+        versions = scratch.keep(COMPANY_VERSIONS.dimension(history))
+        update.create(LIVE_DIM_COMPANY, versions.schema)
+        stored = with_parent(batch.stored(LIVE_DIM_COMPANY), changed)
+        update.restate(LIVE_DIM_COMPANY, stored, versions, [key, "eff_start_ts"])
 
 
 def adjust_company_kpis(update: Update, raw: DataFrame) -> None:
@@ -110,7 +116,7 @@ def adjust_company_kpis(update: Update, raw: DataFrame) -> None:
 
 def maintain_clean_students(raw_students: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each student's newest valid row, whatever order the rows arrive in."""
-    return start_stream(raw_students, warehouse, LIVE_STUDENTS, upsert_students, every)
+    return start_stream(raw_students, warehouse, LIVE_STUDENTS, partial(upsert_newest, STUDENTS), every)
 
 
 def maintain_dim_company(raw_companies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

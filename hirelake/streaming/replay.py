@@ -1,8 +1,10 @@
-"""Feeding a raw table to a streaming job, to bring a new live table up to the present."""
+"""Feeding raw tables to a streaming job, to bring a new live table up to the present."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,35 +12,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.entities import Entity
 from hirelake.functions.columns import moment
+from hirelake.session import concurrently
 from hirelake.sources.warehouse import Warehouse
+from hirelake.streaming.sink import BATCH_BYTES
 
 
-def raw_stream(spark: SparkSession, entity: Entity, folder: str) -> DataFrame:
-    """The entity's raw rows as Parquet files of them arrive in a folder."""
-    return spark.readStream.schema(entity.raw_schema).option("maxFileAge", "36500d").parquet(folder)
+def raw_stream(spark: SparkSession, entity: Entity, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The entity's raw rows as Parquet files of them arrive in a folder, at most `batch_bytes` or one file a batch."""
+    reader = spark.readStream.schema(entity.raw_schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(folder)
 
 
 def replay(
-    warehouse: Warehouse,
-    entity: Entity,
-    job: Callable[[DataFrame, Warehouse], StreamingQuery],
-    feed: str,
-    instalments: int = 2,
+    warehouse: Warehouse, instalments: Mapping[Entity, int], job: Callable[..., StreamingQuery], feed: str
 ) -> None:
-    """Deliver the entity's raw table into the folder `feed` in load order, and let `job` consume it from there.
+    """Deliver raw tables under the folder `feed` in load order, each in its number of `instalments`.
 
-    The time between the first and the last load is cut into `instalments`, which limits how much the job takes
-    on at once. It is stopped after each of them, and restarted from its checkpoint for the next.
+    `job` takes one stream per entity and the warehouse. It is stopped after each instalment, and restarted from its
+    checkpoint for the next.
     """
-    raw = warehouse.latest()[entity.raw_table]
-    first, last = raw.agg(F.min("load_ts"), F.max("load_ts")).first()
-    cuts = [] if first is None else [first + (last - first) / instalments * step for step in range(1, instalments)]
+    spark, release = warehouse.spark, warehouse.latest()
+    folders = {entity: f"{feed}/{entity.folder}" for entity in instalments}
+    for parts in zip_longest(*(_by_load_time(release[entity.raw_table], n) for entity, n in instalments.items())):
+        due = ((rows, folder) for rows, folder in zip(parts, folders.values()) if rows is not None)
+        concurrently(spark, (partial(rows.write.mode("append").parquet, folder) for rows, folder in due))
+        job(*(raw_stream(spark, entity, folder) for entity, folder in folders.items()), warehouse).awaitTermination()
 
-    def deliver(rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(feed)
-        job(raw_stream(warehouse.spark, entity, feed), warehouse).awaitTermination()
 
-    for cut in cuts:
-        deliver(raw.where(F.col("load_ts") <= moment(cut)))
-        raw = raw.where(F.col("load_ts") > moment(cut))
-    deliver(raw)
+def _by_load_time(raw: DataFrame, count: int) -> Iterator[DataFrame]:
+    """The rows in `count` equally long periods between their first and their last load."""
+    first, last = raw.agg(F.min("load_ts"), F.max("load_ts")).first()
+    for step in range(1, count if first else 1):
+        cut = moment(first + (last - first) / count * step)
+        yield raw.where(F.col("load_ts") <= cut)
+        raw = raw.where(F.col("load_ts") > cut)
+    yield raw

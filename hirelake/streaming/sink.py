@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.sources.warehouse import Update, Warehouse
 
+# How much of a backlog one micro-batch takes, and so how much work a failure can undo.
+BATCH_BYTES = 16 << 30
+
 
 def start_stream(
     stream: DataFrame,
@@ -26,7 +29,7 @@ def start_stream(
 
     def publish(batch: DataFrame, number: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        warehouse.apply_once(f"{name}_{query_id}", number, lambda update: apply_batch(update, batch))
+        warehouse.apply_once(name, query_id, number, lambda update: apply_batch(update, batch))
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -6,6 +6,7 @@ from itertools import count
 from unittest import mock
 
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +61,19 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Collect the plan of everything that is written as Parquet within the block, by any thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recorded):
+        yield plans
+
+
 def warehouse_over(spark, data_dir, root):
     warehouse = Warehouse(spark, str(root))
     attach_raw_tables(warehouse, InputTables(spark, str(data_dir)))

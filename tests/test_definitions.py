@@ -1,5 +1,6 @@
 """Every query that has an SQL definition returns exactly its rows, on awkward tables and on empty ones."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,7 +9,7 @@ from hirelake.queries import dashboard, gold, governance, loading, marts, qualit
 from hirelake.queries.definitions import defined_names
 from tests.brute_force import Specification
 from tests.samples import make_tables, write_tables
-from tests.support import assert_same_rows, physical_plan, records, without
+from tests.support import assert_same_rows, physical_plan, records, without, written_plans
 
 MODULES = (loading, silver, gold, marts, dashboard, governance, quality, reports, streams)
 QUERIES = {name: getattr(module, name) for module in MODULES for name in defined_names() if hasattr(module, name)}
@@ -41,8 +42,18 @@ EMPTY_INPUT_CASES = (
 )
 
 
+def slow_nodes(plan):
+    return re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+
+
 @pytest.fixture(scope="module")
-def result_of(request, spark, data_dir, tmp_path_factory):
+def plans_written():
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir, tmp_path_factory, plans_written):
     """Runs the selected queries a few at a time, since one small query keeps only one core busy."""
     folders = {"name": data_dir, "name_without_input": write_tables(tmp_path_factory.mktemp("empty"), make_tables())}
 
@@ -68,7 +79,14 @@ def test_query_returns_the_rows_of_its_definition(name, result_of, specification
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_ends_in_a_plan_without_python_or_all_pairs_joins(name, result_of):
     _, plan = result_of(name=name)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if node in plan]
+    assert not slow_nodes(plan)
+
+
+@pytest.mark.parametrize("name", ["fact_placement"])
+def test_nothing_that_the_queries_have_written_took_python_or_all_pairs_joins(name, result_of, plans_written):
+    result_of(name=name)
+    assert any("Window" in plan for plan in plans_written)
+    assert not slow_nodes("".join(plans_written))
 
 
 @pytest.mark.parametrize("name", SORTED)

@@ -1,20 +1,20 @@
-"""Tables in partitions, as large sessions write them, hold the same rows and are cheaper to change."""
+"""The tables that take upserts are partitioned, so that changing or reading a month leaves the others alone."""
 
 import re
 
-import pytest
+from pyspark.sql import functions as F
 
+from hirelake.entities import OFFERS
 from hirelake.jobs.refresh import merge_fact
+from hirelake.plans.dimensions import FIRST_DAY, LAST_DAY
 from hirelake.plans.layers import Layers
-from hirelake.queries import gold, streams
-from hirelake.sources import layout
+from hirelake.queries import gold
 from tests.brute_force import by_line, merged, past_marks
-from tests.support import assert_same_rows, records, warehouse_over
+from tests.support import assert_same_rows, physical_plan, records, tuples, warehouse_over
 
 
-@pytest.fixture(autouse=True)
-def as_if_large(monkeypatch):
-    monkeypatch.setattr(layout, "LARGE_SESSION_PARTITIONS", 1)
+def period(day):
+    return f"{day:%Y-%m}" if day and FIRST_DAY <= day <= LAST_DAY else "other"
 
 
 def test_a_merge_rewrites_only_the_months_of_restated_offers(spark, data_dir, specification, tmp_path):
@@ -31,25 +31,21 @@ def test_a_merge_rewrites_only_the_months_of_restated_offers(spark, data_dir, sp
     days = {row["offer_date"] for line, row in by_line(stored).items() if line in selected}
     before, after = (set(run.tables["fact_placement"].paths) for run in (first_run, second_run))
     assert before & after
-    assert len(before - after) == len({day and day.replace(day=1) for day in days})
+    assert len(before - after) == len(set(map(period, days)))
     assert warehouse.unused_folders() == [f"{warehouse.root}/{path}" for path in sorted(before - after)]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        gold.snapshot_students_run,
-        gold.snapshot_companies_run,
-        streams.stream_clean_students,
-        streams.stream_dim_company,
-        streams.stream_fact_upsert,
-    ],
-)
-def test_partitioned_table_holds_the_rows_of_its_definition(spark, data_dir, specification, query):
-    rows = query(spark, data_dir)
-    assert len({re.search("/part=([^/]+)/", file)[1] for file in rows.inputFiles()}) > 1
-    assert_same_rows(records(rows), specification[query.__name__])
-
-
-def test_company_figures_follow_from_partitioned_offer_lines(spark, data_dir, specification):
-    assert_same_rows(records(streams.stream_company_kpis(spark, data_dir)), specification["stream_company_kpis"])
+def test_one_row_is_upserted_and_one_month_is_read_without_touching_the_others(spark, warehouse):
+    days = "array('2025-01-05', '2025-01-31', '2025-02-01', '1925-03-01', '9999-12-31', NULL)"
+    offers = spark.range(6).selectExpr("'J' AS offer_id", "id AS offer_line_id", f"date({days}[id]) AS offer_date")
+    with warehouse.update() as update:
+        before = set(update.replace("fact_placement", offers).inputFiles())
+        moved = offers.where("offer_line_id = 0").withColumn("offer_date", F.expr("DATE '2025-02-09'"))
+        update.upsert("fact_placement", moved, OFFERS.keys)
+    fact = warehouse.latest().with_partitions("fact_placement")
+
+    untouched = before.intersection(fact.inputFiles())
+    assert {re.search("offer_period=([^/]+)", file)[1] for file in untouched} == {"2025-02", "other"}
+    february = fact.where("offer_period = '2025-02'").select("offer_line_id")
+    assert tuples(february) == [(0,), (2,)]
+    assert re.search(r"PartitionFilters: \[[^\]]*offer_period", physical_plan(february))

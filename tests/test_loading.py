@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from hirelake.entities import COLLEGES, ENTITIES, STUDENTS
 from hirelake.jobs.load import LOAD_AUDIT, QUARANTINED_LINES, load_landing
-from hirelake.sources.inputs import InputTables
+from hirelake.sources.inputs import SCHEMAS, InputTables
 from hirelake.sources.landing import LandingZone
 from hirelake.streaming.ingest import ingest_files
 from tests.brute_force import parse_files
@@ -78,14 +78,14 @@ def test_the_stream_skips_files_that_a_batch_load_has_taken(spark, landing, ware
     land(landing, STUDENTS, "batch_1", record(STUDENTS))
     load_landing(spark, str(landing), warehouse.root, entities=[STUDENTS])
     land(landing, STUDENTS, "batch_2", record(STUDENTS))
-    ingest_files(LandingZone(spark, str(landing), [STUDENTS]), warehouse).awaitTermination()
+    ingest_files(LandingZone(spark, str(landing), [STUDENTS]), warehouse)
     assert tuples(warehouse.latest()["raw_students"].select("batch_id")) == [("batch_1",), ("batch_2",)]
 
 
 def test_a_lost_checkpoint_neither_loses_nor_repeats_a_file(spark, landing, warehouse, tmp_path):
     for batch in ("batch_1", "batch_2"):
         land(landing, STUDENTS, batch, record(STUDENTS))
-        ingest_files(LandingZone(spark, str(landing), [STUDENTS]), warehouse).awaitTermination()
+        ingest_files(LandingZone(spark, str(landing), [STUDENTS]), warehouse)
         shutil.rmtree(tmp_path / "warehouse" / "_streams")
     assert tuples(warehouse.latest()["raw_students"].select("batch_id")) == [("batch_1",), ("batch_2",)]
 
@@ -96,11 +96,12 @@ def test_each_file_is_ingested_once_across_a_stop(spark, landing, warehouse, aft
     notes = frame(spark, "file_name string, expected_rows bigint", [("students/batch_2/made_up.csv", 1)])
     land(landing, STUDENTS, "batch_1", record(STUDENTS))
     with stopped_at(1, after_publishing=after_publishing), pytest.raises(StreamingQueryException):
-        ingest_files(zone, warehouse, notes).awaitTermination()
+        ingest_files(zone, warehouse, notes)
+    ingest_files(zone, warehouse, notes)
 
     land(landing, STUDENTS, "batch_2", record(STUDENTS))
     for _ in range(2):
-        ingest_files(zone, warehouse, notes).awaitTermination()
+        ingest_files(zone, warehouse, notes)
     release = warehouse.latest()
     assert tuples(release["raw_students"].select("batch_id")) == [("batch_1",), ("batch_2",)]
     assert tuples(release[LOAD_AUDIT].select("batch_id", "row_count", "status")) == [
@@ -108,3 +109,52 @@ def test_each_file_is_ingested_once_across_a_stop(spark, landing, warehouse, aft
         ("batch_2", 0, "PARTIAL"),
         ("batch_2", 1, "SUCCESS"),
     ]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_every_file_is_loaded_under_its_name_or_logged_as_skipped(spark, landing, warehouse, streamed):
+    hidden = ["b/_late.csv", "b/.late.csv", "b/a.csv._COPYING_", "_b/a.csv", ".b/deep/a.csv"]
+    plain = ["b/प्रस्ताव_जुलाई_सूची.csv", "b/[1] {a,b}*.csv", "b/_part=1.csv"]
+    staged = [f"students/{name}" for name in (*hidden, *plain, f"{'b' * 300}/{'n' * 300}.csv")]
+    for name in (*hidden, *plain, "b/_SUCCESS"):
+        batch, _, rest = name.partition("/")
+        land(landing, COLLEGES, batch, record(COLLEGES), name=rest)
+    zone = LandingZone(spark, str(landing), [STUDENTS, COLLEGES])
+    zone.stage(frame(spark, SCHEMAS["landing_lines"], [(name, n, f"S{n}") for name in staged for n in (1, 2)]))
+    if streamed:
+        for _ in range(2):
+            ingest_files(zone, warehouse)
+    else:
+        load_landing(spark, zone.root, warehouse.root, entities=zone.entities)
+
+    release = warehouse.latest()
+    assert tuples(release["raw_students"].select("file_name")) == sorted(zip(staged))
+    expected = [(name, 1, "PARTIAL") for name in (*staged, *(f"colleges/{name}" for name in plain))]
+    expected += [(f"colleges/{name}", 0, "SKIPPED") for name in hidden]
+    assert tuples(release[LOAD_AUDIT].select("file_name", "row_count", "status")) == sorted(expected)
+
+
+def test_a_backlog_is_taken_in_several_batches_that_never_split_a_file(spark, landing, warehouse):
+    zone = LandingZone(spark, str(landing), [STUDENTS])
+    lines = frame(spark, SCHEMAS["landing_lines"], [("students/b/parts.csv", n, f"S{n}") for n in range(31)])
+    with options(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"}):
+        zone.stage(lines)
+    land(landing, STUDENTS, "b", "P1")
+    ingest_files(zone, warehouse, batch_bytes=1)
+
+    release = warehouse.latest()
+    assert release.number == 3
+    expected = sorted([(1, "P1"), *((n, f"S{n}") for n in range(1, 31))])
+    assert tuples(release["raw_students"].select("row_number", "student_id")) == expected
+    assert tuples(release[LOAD_AUDIT].select("row_count")) == [(1,), (30,)]
+
+
+def test_a_late_note_corrects_the_audit_once(spark, landing, warehouse):
+    zone = LandingZone(spark, str(landing), [STUDENTS])
+    land(landing, STUDENTS, "b", record(STUDENTS))
+    ingest_files(zone, warehouse)
+    notes = frame(spark, "file_name string, expected_rows bigint", [("students/b/made_up.csv", 1)])
+    for _ in range(2):
+        ingest_files(zone, warehouse, notes)
+    logged = warehouse.latest()[LOAD_AUDIT].select("row_count", "expected_rows", "status")
+    assert tuples(logged) == [(1, None, "PARTIAL"), (1, 1, "SUCCESS")]

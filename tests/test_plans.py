@@ -5,12 +5,14 @@ import re
 import pytest
 
 from hirelake.entities import OFFERS
+from hirelake.operators.incremental import with_previous
 from hirelake.operators.joins import lookup
 from hirelake.plans import dashboard, governance
+from hirelake.plans.catalog import relation
 from hirelake.plans.layers import Layers
 from hirelake.session import expect_hot_keys
 from hirelake.streaming import batches
-from tests.support import assert_same_rows, options, physical_plan, records, tuples, warehouse_over
+from tests.support import assert_same_rows, options, physical_plan, records, tuples, warehouse_over, written_plans
 
 # Makes Spark treat the test's tables as it would treat large ones.
 AS_IF_LARGE = {
@@ -33,8 +35,8 @@ def layers(spark, data_dir):
     return Layers.from_inputs(spark, data_dir)
 
 
-def columns_read(rows):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(rows))
+def columns_read(plan):
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     return {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
 
 
@@ -67,14 +69,29 @@ def test_the_fact_is_the_same_when_nothing_can_be_broadcast(layers, specificatio
     assert "Broadcast" not in physical_plan(fact)
 
 
+@pytest.mark.parametrize("name", ["fact_placement", "offer_explorer"])
+def test_each_history_is_derived_once_for_the_lookups_by_day(layers, name):
+    with written_plans() as plans:
+        plans.append(physical_plan(relation(layers, name)))
+    versioned = re.findall(r"lead\(valid_from.*?windowspecdefinition\((\w+)#", "".join(plans))
+    assert sorted(versioned) == ["company_id", "student_id"]
+
+
+def test_the_newest_rows_meet_the_stored_ones_without_another_shuffle(layers):
+    compared = with_previous(layers["clean_students"], layers["raw_students"], ["student_id"], ["load_ts"])
+    assert physical_plan(compared).count("Exchange") == 2
+
+
 def test_a_chart_reads_only_the_columns_it_needs(layers):
-    read = columns_read(dashboard.offers_by_industry(layers))
+    with written_plans() as plans:
+        plans.append(physical_plan(dashboard.offers_by_industry(layers)))
+    read = columns_read("".join(plans))
     assert "industry" in read
     assert not read & {"role_title", "job_city", "first_name", "program", "college_name", "company_name"}
 
 
 def test_masked_columns_are_not_even_read(layers):
-    read = columns_read(governance.read_as(layers, "raw_students", "role_etl"))
+    read = columns_read(physical_plan(governance.read_as(layers, "raw_students", "role_etl")))
     assert "student_id" in read
     assert not read & {"first_name", "last_name", "dob"}
 

@@ -2,16 +2,16 @@
 
 import random
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from hirelake.entities import COMPANIES, OFFERS, STUDENTS
+from hirelake.entities import COMPANIES, ENTITIES, OFFERS, PARENTS, STUDENTS
 from hirelake.jobs.audit import REJECTS
 from hirelake.jobs.build import CLEAN_PARENTS, rebuild
 from hirelake.plans.catalog import DIMENSIONS
-from hirelake.streaming import batches, live_tables, monitor
+from hirelake.streaming import batches, late_parents, live_tables, monitor
 from hirelake.streaming.replay import raw_stream
 from tests.support import assert_same_rows, records, stopped_at, tuples, warehouse_over
 
@@ -49,14 +49,36 @@ def test_students_in_any_order(streamed, tables, specification):
     assert_same_rows(records(students), specification["clean_students"])
 
 
-def test_company_versions_whatever_the_batch_boundaries(streamed, tables, specification):
-    raw = tables["raw_companies"]
-    parts = [raw.filter(pc.year(pc.field("load_ts")) == year) for year in (2024, 2025, 2026)]
-    release = streamed(live_tables.maintain_dim_company, COMPANIES, parts)
-    versions = live_tables.live_table(release, live_tables.LIVE_DIM_COMPANY)
+def test_company_versions_from_a_backlog_whose_batches_split_and_reorder_loads(
+    spark, warehouse, tables, specification, tmp_path
+):
+    (tmp_path / "feed").mkdir()
+    for number, part in enumerate(shuffled_thirds(tables["raw_companies"])):
+        pq.write_table(part, tmp_path / "feed" / f"{number}.parquet")
+    backlog = raw_stream(spark, COMPANIES, str(tmp_path / "feed"), batch_bytes=1)
+    with stopped_at(2, after_publishing=True), pytest.raises(StreamingQueryException):
+        live_tables.maintain_dim_company(backlog, warehouse).awaitTermination()
+    live_tables.maintain_dim_company(backlog, warehouse).awaitTermination()
+
+    assert warehouse.latest().number == 3
+    versions = live_tables.live_table(warehouse.latest(), live_tables.LIVE_DIM_COMPANY)
     assert_same_rows(records(versions), specification["dim_company"])
 
 
+def test_offers_wait_until_their_last_parent_has_come(spark, data_dir, specification, tmp_path):
+    def arrival(update, *entities):
+        rows = (update[each.raw_table].where(F.lit(each in entities)) for each in ENTITIES)
+        return late_parents.interleaved(*rows)
+
+    with warehouse_over(spark, data_dir, tmp_path).update() as update:
+        late_parents.hold_and_release(update, arrival(update, OFFERS, STUDENTS))
+        assert update[live_tables.live_name(OFFERS)].isEmpty()
+        late_parents.hold_and_release(update, arrival(update, *PARENTS))
+    cleaned = live_tables.live_table(update, live_tables.live_name(OFFERS))
+    assert_same_rows(records(cleaned), specification["clean_offers"])
+    assert_same_rows(records(late_parents.offer_line_states(update)), specification["stream_late_parent_release"])
+
+
 def test_fact_from_batches_too_large_to_broadcast(streamed, tables, specification, monkeypatch):
     monkeypatch.setattr(batches, "SMALL_BATCH_ROWS", 10)
     release = streamed(live_tables.maintain_fact, OFFERS, shuffled_thirds(tables["raw_offers"]), DIMENSIONS)

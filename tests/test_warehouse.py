@@ -1,15 +1,14 @@
 """Tables change all at once or not at all."""
 
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from hirelake.jobs.build import compact_table
-from hirelake.session import concurrently
+from hirelake.sources.filesystem import Folder
 from hirelake.sources.scratch import Scratch, shared_folder
-from hirelake.sources.warehouse import ConflictError, DuplicateKeyError, Update, Warehouse
+from hirelake.sources.warehouse import DuplicateKeyError, Warehouse
 from tests.support import Stopped, frame, tuples
 
 
@@ -64,32 +63,46 @@ def test_rows_with_other_columns_cannot_be_added(warehouse, rows):
         append(warehouse, "a", rows((2, "y")).drop("value"))
 
 
+def test_restating_deletes_adds_and_leaves_equal_rows_where_they_are(warehouse, rows):
+    [untouched] = append(warehouse, "a", rows((1, "same"))).inputFiles()
+    append(warehouse, "a", rows((2, "gone"), (3, "old")))
+    with warehouse.update() as update:
+        update.restate("a", update["a"], rows((1, "same"), (3, "new"), (4, None)), ["id"])
+    assert tuples(warehouse.latest()["a"]) == [(1, "same"), (3, "new"), (4, None)]
+    assert untouched in warehouse.latest()["a"].inputFiles()
+
+
 def test_a_step_is_applied_once(warehouse, rows):
     for step in (0, 1, 1, 0):
-        warehouse.apply_once("run", step, lambda update: update.append("a", rows((1, "x"))))
+        warehouse.apply_once("job", "run", step, lambda update: update.append("a", rows((1, "x"))))
     assert warehouse.latest()["a"].count() == 2
 
 
-def test_jobs_may_write_different_tables_at_once(spark, warehouse, rows):
-    concurrently(spark, (partial(append, warehouse, name, rows((1, name))) for name in "abcd"))
-    assert sorted(warehouse.latest()) == list("abcd")
-
+def test_the_state_stays_small_and_is_found_without_a_listing(warehouse, monkeypatch):
+    monkeypatch.delattr(Folder, "_glob")
+    for number in range(1, 21):
+        warehouse.apply_once("job", f"run {number}", 0, lambda _: None)
+        assert (warehouse.latest().number, warehouse.latest().steps) == (number, {"job": [f"run {number}", 0]})
 
-def test_jobs_may_append_to_the_same_table_at_once(warehouse, rows):
-    with warehouse.update() as slower:
-        slower.append("a", rows((1, "slower")))
-        append(warehouse, "a", rows((2, "faster")))
-    assert tuples(warehouse.latest()["a"]) == [(1, "slower"), (2, "faster")]
 
-
-@pytest.mark.parametrize("rewrite", [Update.replace, partial(Update.upsert, keys=["id"])])
-def test_a_rewrite_fails_if_another_job_changed_the_table(warehouse, rows, rewrite):
-    with pytest.raises(ConflictError), warehouse.update() as slower:
-        rewrite(slower, "a", rows((1, "slower")))
+def test_a_writer_that_did_not_wait_for_its_turn_publishes_nothing(warehouse, rows):
+    with pytest.raises(FileExistsError), warehouse.update() as slower:
+        slower.replace("a", rows((1, "slower")))
         append(warehouse, "a", rows((1, "faster")))
     assert tuples(warehouse.latest()["a"]) == [(1, "faster")]
 
 
+def test_only_folders_of_the_same_run_are_ever_removed(spark, warehouse, rows):
+    append(warehouse, "a", rows((1, "earlier run")))
+    [earlier] = warehouse.latest().locations(warehouse.latest().tables["a"])
+    later_run = Warehouse(spark, warehouse.root)
+    for value in ("superseded", "kept"):
+        with later_run.update() as update:
+            update.replace("a", rows((1, value)))
+    later_run.remove_own_superseded()
+    assert (warehouse.unused_folders(), tuples(warehouse.latest()["a"])) == ([earlier], [(1, "kept")])
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(warehouse, rows):
     for number in range(3):
         append(warehouse, "a", rows((number, "x")))
