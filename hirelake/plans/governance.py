@@ -1,29 +1,46 @@
-"""What each role may see: masks on the raw personal data, and row policies on colleges and companies."""
+"""What each role may see: its grants, masks on the raw personal data, and row policies on colleges and companies."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.entities import COLLEGES, COMPANIES, ENTITIES
+from hirelake.entities import COLLEGES, COMPANIES
 from hirelake.operators.combine import union_all
 from hirelake.operators.policies import ColumnMask, RowPolicy
-from hirelake.plans.catalog import PUBLISHED
+from hirelake.plans.catalog import LAYER_OF, PUBLISHED, RAW_TABLES
 from hirelake.plans.layers import Layers
 from hirelake.plans.marts import offer_explorer
 
+MASKED_NAME = "***MASKED***"
+
 # The roles that see everything, and the policies on each table for all others.
 TRUSTED_ROLES = frozenset({"ROLE_ETL", "ROLE_ADMIN", "SYSADMIN"})
 POLICIES = {
     "raw_students": (
-        ColumnMask(("first_name", "last_name"), "***MASKED***", exempt=TRUSTED_ROLES),
+        ColumnMask(("first_name", "last_name"), MASKED_NAME, exempt=TRUSTED_ROLES),
         ColumnMask(("dob",), "****-**-**", exempt=TRUSTED_ROLES),
     ),
     "dim_college": (RowPolicy("status = 'ACTIVE'", exempt=TRUSTED_ROLES),),
     "dim_company": (RowPolicy("status = 'ACTIVE'", exempt=TRUSTED_ROLES | {"ACCOUNTADMIN"}),),
 }
+# The relations that each of the other roles may read. Rejects, quarantines and reports hold unmasked values.
+_LOADED = (*RAW_TABLES, "load_audit")
+_MODELLED = (*PUBLISHED["silver"], *PUBLISHED["gold"], *PUBLISHED["semantic"])
+GRANTS = {
+    "ROLE_INGEST": _LOADED,
+    "ROLE_ANALYST": _MODELLED,
+    "ROLE_APP": PUBLISHED["semantic"],
+    "ACCOUNTADMIN": (*_LOADED, *_MODELLED),
+}
+
+
+def granted_relations(stored: Collection[str], role: str) -> set[str]:
+    """What the role may read of a warehouse with the `stored` tables. An unknown role may read nothing."""
+    existing = {*stored, *LAYER_OF}
+    return existing if role in TRUSTED_ROLES else existing.intersection(GRANTS.get(role, ()))
 
 
 def read_as(layers: Layers, name: str, role: str) -> DataFrame:
@@ -39,9 +56,9 @@ def as_role(layers: Layers, role: str) -> Layers:
 
     Views inherit the policies of the tables that they read. Staging shows the masks, and an offer drops out of
     every mart that needs its hidden college or company version. The cleaned tables, dim_student and the fact are
-    built from unrestricted data and carry no policy, so who may open them is a matter of storage permissions.
+    built from unrestricted data and carry no policy; the grants say who may read them.
     """
-    names = (*(entity.raw_table for entity in ENTITIES), *PUBLISHED["silver"], *PUBLISHED["gold"])
+    names = (*RAW_TABLES, *PUBLISHED["silver"], *PUBLISHED["gold"])
     visible = Layers(layers.spark, {name: read_as(layers, name, role) for name in names})
     return visible.having(offer_explorer=offer_explorer(visible))
 

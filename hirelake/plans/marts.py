@@ -25,6 +25,16 @@ RECRUITER_AND_ROLE = (
     "company_id", "company_name", "industry", "size_band", "company_hiring_city", "company_hiring_state",
     "role_title", "offer_level", "hiring_mode",
 )
+COLLEGE_COLUMNS = (
+    "college_id", "college_name", *(f"college_{column}" for column in COLLEGE_PROFILE), *COURSE,
+    "total_offers", "student_count", "accepted_offers", "joined_offers", "placement_rate_pct",
+    "avg_ctc", "median_ctc", "min_ctc", "max_ctc",
+)
+COMPANY_COLUMNS = (
+    *RECRUITER_AND_ROLE,
+    "total_offers", "accepted_offers", "joined_offers", "acceptance_rate_pct", "join_conversion_rate_pct",
+    "avg_ctc", "median_ctc", "avg_monthly_stipend",
+)
 EXPLORER_COLUMNS = (
     "offer_id", "offer_line_id", "offer_date", "expected_join_date",
     "offer_year", "offer_quarter", "offer_month", "offer_month_name",
@@ -83,21 +93,12 @@ def college_performance(layers: Layers) -> DataFrame:
     colleges = layers["dim_college"].selectExpr(
         "college_id", "college_name", *(f"{column} AS college_{column}" for column in COLLEGE_PROFILE)
     )
-    return lookup(figures, colleges, ["college_id"], "inner").selectExpr(
-        *colleges.columns,
-        *COURSE,
-        "total_offers", "student_count", "accepted_offers", "joined_offers", "placement_rate_pct",
-        "avg_ctc", "median_ctc", "min_ctc", "max_ctc",
-    )
+    return lookup(figures, colleges, ["college_id"], "inner").selectExpr(*COLLEGE_COLUMNS)
 
 
 def company_insights(layers: Layers) -> DataFrame:
     """Figures per role and the profile that each company had on the offer's day."""
-    return _figures(layers, RECRUITER_AND_ROLE).selectExpr(
-        *RECRUITER_AND_ROLE,
-        "total_offers", "accepted_offers", "joined_offers", "acceptance_rate_pct", "join_conversion_rate_pct",
-        "avg_ctc", "median_ctc", "avg_monthly_stipend",
-    )
+    return _figures(layers, RECRUITER_AND_ROLE).selectExpr(*COMPANY_COLUMNS)
 
 
 def offer_explorer(layers: Layers) -> DataFrame:

@@ -7,14 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.combine import union_all
+from hirelake.jobs.audit import REJECTS, run_audit
+from hirelake.jobs.build import build_tables
+from hirelake.jobs.load import LOAD_AUDIT
+from hirelake.operators.combine import declared, union_all
 from hirelake.plans import governance
-from hirelake.plans.catalog import PUBLISHED, publish_views
-from hirelake.queries.workspace import input_layers, stored_star
+from hirelake.plans.catalog import LAYER_OF, PUBLISHED, RAW_TABLES, publish_views
+from hirelake.queries.workspace import input_layers, stored_star, warehouse_with
+from hirelake.reader import AccessDenied, Reader
+from hirelake.sources.scratch import Scratch
 
 # One role for each way in which the masks and the row policies can come out.
 MASK_VIEWERS = ("ROLE_ETL", "ROLE_INGEST")
 ROW_POLICY_VIEWERS = ("ROLE_ETL", "ACCOUNTADMIN", "ROLE_ANALYST")
+SQL_VIEWERS = ("ROLE_ADMIN", "ROLE_ETL", "ROLE_INGEST", "ROLE_ANALYST", "ROLE_APP")
 
 
 def _side_by_side(roles: Sequence[str], view: Callable[[str], DataFrame]) -> DataFrame:
@@ -42,3 +48,26 @@ def marts_by_role(spark: SparkSession, data_dir: str, roles: Sequence[str] = ROW
         return governance.mart_volumes(marts)
 
     return _side_by_side(roles, volumes)
+
+
+def role_sql_access(spark: SparkSession, data_dir: str, roles: Sequence[str] = SQL_VIEWERS) -> DataFrame:
+    """Let each role try to read each relation of a built and audited warehouse, and count what it gets."""
+    warehouse = warehouse_with(spark, data_dir)
+    build_tables(warehouse)
+    run_audit(warehouse)
+
+    def attempt(reader: Reader, name: str) -> DataFrame:
+        try:
+            rows = reader.sql(f"SELECT * FROM {name}")
+        except AccessDenied:
+            refusal = declared(spark, [(name, False)], "relation string, allowed boolean")
+            return refusal.selectExpr("*", "bigint(NULL) AS visible_rows", "bigint(NULL) AS masked_rows")
+        masked = f"count_if(first_name = '{governance.MASKED_NAME}')" if "first_name" in rows.columns else "0L"
+        counts = "count(*) AS visible_rows", f"{masked} AS masked_rows"
+        return rows.selectExpr(f"'{name}' AS relation", "true AS allowed", *counts)
+
+    def attempts(reader: Reader) -> DataFrame:
+        return union_all(attempt(reader, name) for name in (*RAW_TABLES, *LAYER_OF, REJECTS, LOAD_AUDIT))
+
+    outcomes = Scratch(spark).keep_all({role: attempts(Reader(warehouse, role)) for role in roles})
+    return _side_by_side(roles, outcomes.get)

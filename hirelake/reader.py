@@ -1,41 +1,59 @@
-"""SQL over a warehouse's published relations, for dashboards and notebooks."""
+"""Read-only SQL over a warehouse under a role's grants and policies, for dashboards and notebooks."""
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import pandas as pd
+from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame
 
-from hirelake.plans.catalog import LAYER_OF, publish_views
-from hirelake.plans.governance import as_role
+from hirelake.plans.catalog import relation
+from hirelake.plans.governance import as_role, granted_relations, read_as
 from hirelake.plans.layers import Layers
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.warehouse import Release, Warehouse
 
 # `fetch` is for what a page can show. Larger results belong in a table or an export.
 MAX_FETCHED_ROWS = 100_000
 CACHED_RESULTS = 64
 
+# Built-in functions that call arbitrary Java methods or tell where the files lie.
+_WITHHELD_FUNCTIONS = ("reflect", "try_reflect", "java_method", "input_file_name")
+# The leaves of a logical plan that read no stored data.
+_CONSTANT_LEAVES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
+
+
+class AccessDenied(PermissionError):
+    """The text is not a query, or uses something that the role may not."""
+
 
 class Reader:
     """Answers queries as one role, always from the warehouse's latest release.
 
-    Every reader has a Spark session of its own, so the views of one role never replace those of another.
+    Every reader has a Spark session of its own, in which only the role's relations are defined. This confines SQL
+    text. Python code in the same process can do whatever the storage permissions allow.
     """
 
     def __init__(self, warehouse: Warehouse, role: str, max_rows: int = MAX_FETCHED_ROWS):
         self._spark = warehouse.spark.newSession()
         self._spark.conf.set("spark.sql.runSQLOnFiles", "false")
+        state = self._spark._jsparkSession.sessionState()
+        for name in _WITHHELD_FUNCTIONS:
+            state.functionRegistry().dropFunction(state.sqlParser().parseFunctionIdentifier(name))
         self._warehouse = Warehouse(self._spark, warehouse.root)
         self._role = role
         self._max_rows = max_rows
-        self._release_number: int | None = None
+        self._release: Release | None = None
+        self._visible: Layers | None = None
+        self._views: set[str] = set()
         self._cached = lru_cache(CACHED_RESULTS)(self._collect)
 
     def sql(self, query: str) -> DataFrame:
-        """The result of a query as a DataFrame, of any size."""
+        """The whole result of a query. Anything else raises AccessDenied before it has had any effect."""
         self._follow_latest()
-        return self._spark.sql(query)
+        return self._analyse(query)
 
     def fetch(self, query: str) -> pd.DataFrame:
         """A small result with upper-case column names. It is computed once per release, so it is never stale."""
@@ -44,13 +62,49 @@ class Reader:
 
     def _follow_latest(self) -> None:
         release = self._warehouse.latest()
-        if release.number != self._release_number:
-            publish_views(as_role(Layers.of(release), self._role), LAYER_OF)
+        if self._release is None or release.number != self._release.number:
+            while self._views:
+                self._spark.catalog.dropTempView(self._views.pop())
             self._cached.cache_clear()
-            self._release_number = release.number
+            self._release, self._visible = release, None
+
+    def _analyse(self, query: str) -> DataFrame:
+        named = granted_relations(self._release, self._role).intersection(re.findall(r"\w+", query.lower()))
+        for name in named - self._views:
+            self._relation(name).createOrReplaceTempView(name)
+            self._views.add(name)
+        try:
+            # Spark runs a command as soon as it is given one, but only a query can stand in parentheses.
+            rows = self._spark.sql(f"(\n{query.strip().removesuffix(';')}\n)")
+        except ParseException as error:
+            raise AccessDenied(f"only a well-formed query is accepted: {error.getMessage()}") from None
+        except AnalysisException as error:
+            if error.getCondition() in ("TABLE_OR_VIEW_NOT_FOUND", "UNRESOLVED_ROUTINE"):
+                raise AccessDenied(f"not available to {self._role}: {error.getMessage()}") from None
+            raise
+        self._check(rows._jdf.queryExecution().analyzed())
+        return rows
+
+    def _relation(self, name: str) -> DataFrame:
+        layers = Layers.of(self._release)
+        if name in self._release:
+            return read_as(layers.having(**{name: self._release.with_partitions(name)}), name, self._role)
+        self._visible = self._visible or as_role(layers, self._role)
+        return relation(self._visible, name)
+
+    def _check(self, plan: JavaObject) -> None:
+        """Refuse a plan that runs a script, or reaches data other than through this reader's own views."""
+        kind = plan.nodeName()
+        if kind == "View" and plan.isTempView() and plan.desc().identifier().unquotedString() in self._views:
+            return
+        if kind in ("View", "ScriptTransformation") or plan.children().isEmpty() and kind not in _CONSTANT_LEAVES:
+            raise AccessDenied(f"{self._role} may read only its granted relations, under their plain names")
+        for inputs in (plan.children(), plan.subqueries()):
+            for place in range(inputs.size()):
+                self._check(inputs.apply(place))
 
     def _collect(self, query: str) -> pd.DataFrame:
-        rows = self._spark.sql(query).limit(self._max_rows + 1).toArrow()
+        rows = self._analyse(query).limit(self._max_rows + 1).toArrow()
         if rows.num_rows > self._max_rows:
             raise ValueError(f"the result has more than {self._max_rows} rows; aggregate or export it instead")
         return rows.to_pandas().rename(columns=str.upper)

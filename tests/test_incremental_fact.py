@@ -7,13 +7,17 @@ import pytest
 
 from hirelake.entities import COLLEGES, ENTITIES, OFFERS, STUDENTS
 from hirelake.jobs.backfill import BACKFILL_LOG, backfill_fact
+from hirelake.jobs.build import build_tables
+from hirelake.jobs.delivery import process_delivery
+from hirelake.jobs.publish import publish_catalog
 from hirelake.jobs.refresh import refresh_warehouse
 from hirelake.plans.layers import Layers
 from hirelake.plans.marts import offer_explorer
 from hirelake.queries import gold
 from hirelake.queries.definitions import sql_file
+from hirelake.sources.landing import LandingZone
 from tests.brute_force import Specification, by_line, greatest, merged, past_marks
-from tests.samples import loaded, make_tables, record, write_tables
+from tests.samples import land, loaded, make_tables, record, write_tables
 from tests.support import Stopped, assert_same_rows, records, stopped_at, tuples, warehouse_over
 
 
@@ -133,3 +137,28 @@ def test_refresh_from_landed_files_reports_on_the_merged_fact(spark, data_dir, s
     assert len(fact) > len(rebuilt)
     expected = Specification({"fact_placement": pa.Table.from_pylist(fact)}).query(sql_file("executive_summary"))
     assert_same_rows(records(gold.landing_to_kpis_run(spark, data_dir)), expected)
+
+
+def test_a_backdated_delivery_falls_into_its_place_in_the_history(spark, tmp_path):
+    january, february, march = (datetime(2025, month, 2) for month in (1, 2, 3))
+
+    def student(key, branch, edited):
+        return record(STUDENTS, student_id=key, branch=branch, updated_at=str(edited))
+
+    raw = {entity.raw_table: loaded(entity, january, record(entity)) for entity in ENTITIES}
+    raw["raw_students"] = loaded(STUDENTS, january, *(student(key, "Civil", january) for key in ("S1", "S2", "S3")))
+    raw["raw_students"] += loaded(STUDENTS, march, student("S1", "Data", march), student("S2", "Civil", march))
+    raw["raw_offers"] = loaded(OFFERS, march, record(OFFERS, offer_date="2025-03-10"))
+    warehouse = warehouse_over(spark, write_tables(tmp_path / "raw", make_tables(**raw)), tmp_path / "warehouse")
+    build_tables(warehouse)
+    land(tmp_path / "landing", STUDENTS, "late", *(student(key, "Data", february) for key in ("S1", "S2", "S3")))
+    marts = process_delivery(LandingZone(spark, str(tmp_path / "landing")), warehouse, at=february)
+
+    assert tuples(warehouse.latest()["student_history"].select("student_id", "valid_from", "valid_to", "branch")) == [
+        ("S1", january, february, "Civil"), ("S1", february, None, "Data"),
+        ("S2", january, february, "Civil"), ("S2", february, march, "Data"), ("S2", march, None, "Civil"),
+        ("S3", january, february, "Civil"), ("S3", february, None, "Data"),
+    ]
+    assert tuples(marts["offer_explorer"].select("student_id", "branch")) == [("S1", "Data")]
+    raw_students = publish_catalog(warehouse.latest(), "backdated_")["raw_students"]
+    assert spark.newSession().table(raw_students).count() == 8

@@ -4,20 +4,20 @@ import csv
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
 from hirelake.jobs import audit, serve
 from hirelake.jobs.build import build_tables, build_warehouse
 from hirelake.jobs.load import LOAD_AUDIT
+from hirelake.jobs.publish import publish_catalog
 from hirelake.jobs.refresh import refresh_warehouse
 from hirelake.plans import checks, diagnostics, expectations, explorer
 from hirelake.plans.catalog import LAYER_OF, publish_view
 from hirelake.plans.layers import Layers
 from hirelake.plans.reports import REPORTS
 from hirelake.queries.dashboard import DEFAULT_CHOICES
-from hirelake.reader import Reader
+from hirelake.reader import AccessDenied, Reader
 from tests.support import Stopped, assert_same_rows, records, stopped_at, tuples, warehouse_over
 
 
@@ -53,16 +53,16 @@ def test_reports_give_the_same_rows_from_the_stored_star(layers, specification,
     assert_same_rows(records(REPORTS[name](layers)), specification[name])
 
 
-@pytest.mark.parametrize("rewrite_history", [False, True])
-def test_refresh_without_new_rows_changes_nothing(built, specification, rewrite_history):
-    refresh_warehouse(built, rewrite_history=rewrite_history)
+def test_refresh_without_new_rows_changes_nothing(built, specification):
+    refresh_warehouse(built)
     for name in ("dim_student", "dim_company", "fact_placement"):
         assert_same_rows(records(built.latest()[name]), specification[name])
 
 
-def test_audit_stores_its_violations_and_logs_their_number(built, specification):
-    audit.run_audit(built, "dq_1")
-    release, expected = built.latest(), len(specification["dq_rejects"])
+def test_audit_stores_its_violations_and_logs_their_number_once(built, specification):
+    expected = len(specification["dq_rejects"])
+    assert [audit.run_audit(built, "dq_1").count() for _ in range(2)] == [expected, expected]
+    release = built.latest()
     rejects = records(release[audit.REJECTS].where("batch_id = 'dq_1'"))
     assert len(rejects) == expected
     assert tuples(release[LOAD_AUDIT].select("batch_id", "row_count", "status")) == [("dq_1", expected, "WARNING")]
@@ -100,6 +100,28 @@ def test_checks_find_the_damage_in_a_dimension(layers):
     assert ("company_mart_total",) in tuples(failed.select("check_name"))
 
 
+def test_timelines_show_overlaps_and_keys_without_a_current_version(layers):
+    is_e1 = F.col("company_id") == "E1"
+    too_long = {"eff_end_ts": F.expr("eff_end_ts + INTERVAL 1 SECOND"), "is_current": F.lit(False)}
+    companies = layers["dim_company"].where(is_e1).withColumns(too_long).union(layers["dim_company"].where(~is_e1))
+    breaks = diagnostics.version_timelines(layers.having(dim_company=companies))
+    overlaps = layers["dim_company"].where(is_e1).count() - 1
+    found = tuples(breaks.select("dimension", "keys_without_current", "overlap_count"))
+    assert overlaps > 0 and found == [("company", 1, overlaps), ("student", 0, 0)]
+
+
+@pytest.fixture(scope="module")
+def catalog(built):
+    publish_catalog(built.latest(), "test_")
+    return publish_catalog(built.latest(), "test_")
+
+
+@pytest.mark.parametrize("name", LAYER_OF)
+def test_another_session_reads_every_relation_by_name(spark, catalog, specification, name):
+    rows = spark.newSession().sql(f"SELECT * FROM {catalog[name]}").drop("offer_period", "write_id")
+    assert_same_rows(records(rows), specification[name])
+
+
 def test_dashboard_publishes_every_page_in_one_release(built, specification):
     before = built.latest().number
     serve.refresh_dashboard(built)
@@ -136,11 +158,37 @@ def test_an_unknown_facet_is_refused(layers):
 
 
 def test_readers_of_different_roles_do_not_affect_each_other(built):
-    analyst, engineer = Reader(built, "ROLE_ANALYST"), Reader(built, "ROLE_ETL")
-    query = "SELECT DISTINCT first_name AS seen FROM stage_students UNION SELECT status FROM dim_company"
-    assert {"Arvo", "INACTIVE"} <= set(engineer.fetch(query)["SEEN"])
-    assert tuples(analyst.sql(query)) == [("***MASKED***",), ("ACTIVE",)]
-    assert ("Arvo",) in tuples(engineer.sql(query))
+    loader, analyst, engineer = (Reader(built, role) for role in ("ROLE_INGEST", "ROLE_ANALYST", "ROLE_ETL"))
+    names, statuses = "SELECT DISTINCT first_name FROM raw_students", "SELECT DISTINCT status FROM DIM_COMPANY;"
+    assert "Arvo" in set(engineer.fetch(names)["FIRST_NAME"])
+    assert (tuples(loader.sql(names)), tuples(analyst.sql(statuses))) == ([("***MASKED***",)], [("ACTIVE",)])
+    assert ("INACTIVE",) in tuples(engineer.sql(f"WITH seen AS ({statuses[:-1]}) SELECT * FROM seen -- all of them"))
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM raw_students",
+        "SELECT * FROM dim_date WHERE EXISTS (SELECT 1 FROM stage_students)",
+        "WITH unused AS (SELECT * FROM raw_students) SELECT 1",
+        "SELECT * FROM parquet.`{raw}`",
+        "SELECT * FROM test_bronze.raw_students",
+        "SELECT (SELECT max(dob) FROM IDENTIFIER('test_silver.' || 'stage_students')) FROM dim_date",
+        "SELECT input_file_name() FROM dim_date",
+        "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+        "SELECT TRANSFORM(year) USING 'cat' FROM dim_date",
+        "CREATE TEMP VIEW x USING parquet OPTIONS (path '{raw}')",
+        "SET spark.sql.runSQLOnFiles = true",
+        "INSERT OVERWRITE DIRECTORY '{out}' USING parquet SELECT 1",
+        "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{out}' USING parquet SELECT * FROM one",
+        "EXECUTE IMMEDIATE 'DROP VIEW test_sem.offer_explorer'",
+        "SELECT 1); DROP VIEW test_sem.offer_explorer; (SELECT 1",
+    ],
+)
+def test_reader_refuses_whatever_leaves_the_role(built, catalog, data_dir, tmp_path, statement):
+    with pytest.raises(AccessDenied):
+        Reader(built, "ROLE_ANALYST").sql(statement.format(raw=f"{data_dir}/raw_students.parquet", out=tmp_path))
+    assert not list(tmp_path.iterdir())
 
 
 def test_reader_keeps_results_until_the_next_release(built):
@@ -151,9 +199,8 @@ def test_reader_keeps_results_until_the_next_release(built):
     assert not reader.fetch(query).equals(first)
 
 
-def test_reader_refuses_large_results_and_direct_reads_of_files(built, data_dir):
+def test_a_large_result_is_given_whole_as_a_frame_but_is_not_fetched(built):
     reader = Reader(built, "ROLE_ANALYST", max_rows=10)
+    assert reader.sql("SELECT * FROM dim_date").count() == 3653
     with pytest.raises(ValueError, match="more than 10 rows"):
         reader.fetch("SELECT * FROM dim_date")
-    with pytest.raises(AnalysisException):
-        reader.sql(f"SELECT first_name FROM parquet.`{data_dir}/raw_students.parquet`")
