@@ -2,50 +2,72 @@
 
 from __future__ import annotations
 
+import csv
 import logging
+import sys
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from hirelake.entities import COMPANIES, FACETS, OFFERS, STUDENTS
+from hirelake.entities import COMPANIES, ENTITIES, FACETS, OFFERS, STUDENTS
 from hirelake.jobs.audit import quarantine_invalid_offers, run_audit
 from hirelake.jobs.backfill import backfill_fact
 from hirelake.jobs.build import attach_raw_tables, build_warehouse, compact_table
 from hirelake.jobs.delivery import process_delivery
+from hirelake.jobs.erasure import erase_classes
 from hirelake.jobs.load import create_raw_tables, load_landing
 from hirelake.jobs.predict import score_offers, train_models
+from hirelake.jobs.publish import publish_catalog
 from hirelake.jobs.refresh import refresh_warehouse
+from hirelake.jobs.rollback import withdraw_delivery
 from hirelake.jobs.serve import refresh_dashboard
 from hirelake.plans import checks, diagnostics, expectations, explorer
 from hirelake.plans.catalog import row_counts
-from hirelake.plans.governance import as_role
 from hirelake.plans.layers import Layers
 from hirelake.plans.reports import REPORTS
+from hirelake.plans.triage import FILE_TRIAGE
 from hirelake.reader import Reader
 from hirelake.session import create_session
 from hirelake.sources.export import export_csv
 from hirelake.sources.inputs import SCHEMAS, InputTables
 from hirelake.sources.landing import LandingZone
 from hirelake.sources.warehouse import Warehouse
-from hirelake.streaming import live_tables, monitor
+from hirelake.streaming import late_parents, live_tables, monitor
 from hirelake.streaming.ingest import ingest_files
 from hirelake.streaming.replay import raw_stream
+from hirelake.streaming.sink import BATCH_BYTES
 
-# Each streaming job, with the entity whose raw rows it reads.
+# Each streaming job, with the entities whose raw rows it reads.
 STREAMS = {
-    "students": (STUDENTS, live_tables.maintain_clean_students),
-    "companies": (COMPANIES, live_tables.maintain_dim_company),
-    "fact": (OFFERS, live_tables.maintain_fact),
-    "kpis": (OFFERS, live_tables.maintain_company_kpis),
-    "monitor": (OFFERS, monitor.monitor_offers),
+    "students": ([STUDENTS], live_tables.maintain_clean_students),
+    "companies": ([COMPANIES], live_tables.maintain_dim_company),
+    "fact": ([OFFERS], live_tables.maintain_fact),
+    "kpis": ([OFFERS], live_tables.maintain_company_kpis),
+    "monitor": ([OFFERS], monitor.monitor_offers),
+    "cleaned": (ENTITIES, late_parents.maintain_clean_tables),
 }
-SHOWN_ROWS = 50
 
 
-def _show(report: DataFrame, *, vertical: bool = False) -> None:
-    report.show(SHOWN_ROWS, truncate=False, vertical=vertical)
+def _show(rows: DataFrame) -> None:
+    """Print all rows as tab-separated text, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    remaining = rows.toLocalIterator()
+    if (first := next(remaining, None)) is None:
+        print("No rows.")
+    else:
+        writer.writerows(chain([map(str.upper, rows.columns), first], remaining))
+
+
+def _deliver_result(rows: DataFrame, args: Namespace) -> None:
+    rows = rows if args.limit is None else rows.limit(args.limit)
+    if args.to:
+        export_csv(rows, args.to)
+    else:
+        _show(rows)
 
 
 def _failures(results: DataFrame, failed: str) -> int:
@@ -69,7 +91,11 @@ def ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Append the landed CSV files that haven't been loaded yet."""
     create_raw_tables(warehouse)
     zone = LandingZone(warehouse.spark, args.landing)
-    ingest_files(zone, warehouse, _notes(warehouse, args.notes), every=args.every).awaitTermination()
+    while True:
+        ingest_files(zone, warehouse, _notes(warehouse, args.notes), batch_bytes=args.batch_bytes)
+        if args.every is None:
+            return
+        time.sleep(args.every)
 
 
 def attach(warehouse: Warehouse, args: Namespace) -> None:
@@ -84,13 +110,13 @@ def build(warehouse: Warehouse, args: Namespace) -> None:
 
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Clean the raw tables, snapshot students and companies, and merge changed offers into the fact."""
-    _show(refresh_warehouse(warehouse, args.at, args.run_id)["executive_summary"], vertical=True)
+    _show(refresh_warehouse(warehouse, args.at, args.run_id)["executive_summary"])
 
 
 def deliver(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest the landed files that are new and refresh the warehouse, as one run."""
     zone = LandingZone(warehouse.spark, args.landing)
-    _show(process_delivery(zone, warehouse, _notes(warehouse, args.notes), args.at)["executive_summary"], vertical=True)
+    _show(process_delivery(zone, warehouse, _notes(warehouse, args.notes), args.at)["executive_summary"])
 
 
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -100,7 +126,7 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 def audit(warehouse: Warehouse, args: Namespace) -> int:
     """Run the data-quality checks, store their violations and quarantine the offers that cleaning drops."""
-    failures = _failures(checks.outcomes(run_audit(warehouse)).orderBy("check_no"), "status = 'FAILED'")
+    failures = _failures(checks.outcomes(run_audit(warehouse, args.run_id)).orderBy("check_no"), "status = 'FAILED'")
     quarantine_invalid_offers(warehouse)
     return failures if args.strict else 0
 
@@ -120,21 +146,42 @@ def dashboard(warehouse: Warehouse, args: Namespace) -> None:
 
 def export(warehouse: Warehouse, args: Namespace) -> None:
     """Write the explorer rows that match the chosen facet values to a new folder of CSV files."""
-    layers = as_role(Layers.of(warehouse.latest()), args.role)
+    visible = Reader(warehouse, args.role).sql("SELECT * FROM offer_explorer")
+    layers = Layers(warehouse.spark, {"offer_explorer": visible})
     export_csv(explorer.filtered_offers(layers, {facet: getattr(args, facet) for facet in FACETS}), args.folder)
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Print the answer to a query over the published relations."""
-    rows = Reader(warehouse, args.role).fetch(args.query)
-    print("No rows." if rows.empty else rows.to_string(index=False))
+    """Print the answer to a query over the relations that the role may read."""
+    _deliver_result(Reader(warehouse, args.role).sql(args.query), args)
+
+
+def triage(warehouse: Warehouse, args: Namespace) -> None:
+    """List the files that were incomplete or skipped, or in which the latest audit rejected records."""
+    _deliver_result(Reader(warehouse, "ROLE_ETL").sql(FILE_TRIAGE).where("needs_attention").orderBy("file_name"), args)
+
+
+def publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Register the latest release in Spark's catalog, in the schemas bronze, silver, gold and sem."""
+    print(*publish_catalog(warehouse.latest(), args.prefix).values(), sep="\n")
+
+
+def withdraw(warehouse: Warehouse, args: Namespace) -> None:
+    """Take a faulty delivery out of every layer, and print the offer lines affected."""
+    _deliver_result(withdraw_delivery(warehouse, args.batch_id), args)
+
+
+def erase(warehouse: Warehouse, args: Namespace) -> None:
+    """Erase the names and birth dates of graduating classes, and list the old folders that you must then delete."""
+    for folder in erase_classes(warehouse, args.classes):
+        print(folder)
 
 
 def report(warehouse: Warehouse, args: Namespace) -> None:
-    """Store a report as the table report_NAME and print its first rows."""
+    """Store a report as the table report_NAME and print it."""
     with warehouse.update() as update:
         rows = update.replace(f"report_{args.name}", REPORTS[args.name](Layers.of(update)))
-    _show(rows)
+    _deliver_result(rows, args)
 
 
 def tables(warehouse: Warehouse, args: Namespace) -> None:
@@ -143,14 +190,15 @@ def tables(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def show(warehouse: Warehouse, args: Namespace) -> None:
-    """Print the first rows of a stored table, such as load_audit or rejects."""
-    _show(Layers.of(warehouse.latest())[args.table])
+    """Print a relation, such as load_audit or rejects, as the role sees it."""
+    _deliver_result(Reader(warehouse, args.role).sql(f"SELECT * FROM {args.table}"), args)
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Keep a live table current from a folder into which Parquet files of raw rows arrive."""
-    entity, job = STREAMS[args.job]
-    job(raw_stream(warehouse.spark, entity, args.folder), warehouse, args.every).awaitTermination()
+    """Keep a live table current from Parquet files of raw rows that arrive in a subfolder per entity."""
+    entities, job = STREAMS[args.job]
+    feeds = (raw_stream(warehouse.spark, each, f"{args.folder}/{each.folder}", args.batch_bytes) for each in entities)
+    job(*feeds, warehouse, args.every and f"{args.every} seconds").awaitTermination()
 
 
 def train(warehouse: Warehouse, args: Namespace) -> None:
@@ -179,36 +227,45 @@ ARGUMENTS = {
     "landing": {"help": "the folder into which senders deliver"},
     "cutoffs": {"nargs": "+", "type": datetime.fromisoformat, "help": "a run sees the rows loaded before its cutoff"},
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of %(choices)s"},
+    "classes": {"nargs": "+", "type": int, "help": "graduation years"},
     "job": {"choices": STREAMS},
     "--notes": {"help": "a Parquet table of announced totals: file_name, expected_rows"},
-    "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--every": {"type": int, "metavar": "SECONDS", "help": "keep running at this interval"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "how much of a backlog one batch takes"},
+    "--limit": {"type": int, "help": "give only so many rows (default: all)"},
+    "--to": {"metavar": "FOLDER", "help": "write the rows to a new folder of CSV files instead of printing them"},
+    "--prefix": {"default": "", "help": "put this before the name of each schema"},
     "--at": {"type": datetime.fromisoformat, "help": "the time of the run in UTC (default: now)"},
     "--run-id": {"help": "give the same id again to resume a run that stopped"},
     "--strict": {"action": "store_true", "help": "fail if any check has violations"},
-    "--role": {"default": "ROLE_ANALYST", "help": "whose masks and row policies apply (default: %(default)s)"},
+    "--role": {"default": "ROLE_ANALYST", "help": "whose grants and policies apply (default: %(default)s)"},
     "--before": {"type": date.fromisoformat, "required": True, "help": "learn from the offers made before this day"},
     "--since": {"type": date.fromisoformat, "required": True, "help": "score the offers made since this day"},
     **dict.fromkeys(FACET_OPTIONS, {"nargs": "+", "metavar": "VALUE"}),
 }
 COMMANDS = {
     deliver: ("landing", "--notes", "--at"),
-    ingest: ("landing", "--notes", "--every"),
+    ingest: ("landing", "--notes", "--every", "--batch-bytes"),
     load: ("landing", "--notes"),
     attach: ("folder",),
     refresh: ("--at", "--run-id"),
     build: ("--run-id",),
     backfill: ("run_id", "cutoffs"),
-    audit: ("--strict",),
+    publish: ("--prefix",),
+    withdraw: ("batch_id", "--limit", "--to"),
+    erase: ("classes",),
+    audit: ("--strict", "--run-id"),
+    triage: ("--limit", "--to"),
     verify: (),
     dashboard: (),
-    report: ("name",),
+    report: ("name", "--limit", "--to"),
     export: ("folder", "--role", *FACET_OPTIONS),
-    sql: ("query", "--role"),
-    stream: ("job", "folder", "--every"),
+    sql: ("query", "--role", "--limit", "--to"),
+    stream: ("job", "folder", "--every", "--batch-bytes"),
     train: ("folder", "--before"),
     score: ("folder", "--since"),
     tables: (),
-    show: ("table",),
+    show: ("table", "--role", "--limit", "--to"),
     compact: ("table",),
     unused: (),
 }

@@ -53,19 +53,33 @@ def drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
     Merging leaves untouched lines with the keys they once got ('keys'), and misses old rows that became valid
     only when their parent arrived, for a new line ('missing') or a known one ('values').
     """
-    compared = [column for column in FACT_COLUMNS if column not in ("sk_fact_placement", *OFFERS.keys)]
-    differs = {column: F.expr(f"NOT {column} <=> previous.{column}") for column in compared}
-    kind = (
-        F.when(F.isnull("previous"), "missing")
-        .when(any_of(differs[column] for column in compared if column not in VERSION_KEYS), "values")
-        .when(any_of(differs[column] for column in VERSION_KEYS), "keys")
-    )
-    drifted = with_previous(rebuilt, merged, OFFERS.keys, compared).withColumn("drift", kind).where("drift IS NOT NULL")
+    drifted = _differing(rebuilt, merged, "drift", absent="missing", values="values", keys="keys")
     return drifted.selectExpr(
         *OFFERS.keys,
         "drift",
-        "previous.sk_student AS merged_sk_student",
+        "other.sk_student AS merged_sk_student",
         "sk_student AS rebuilt_sk_student",
-        "previous.sk_company AS merged_sk_company",
+        "other.sk_company AS merged_sk_company",
         "sk_company AS rebuilt_sk_company",
     )
+
+
+def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The lines that a later fact lacks ('removed'), or holds with other values ('restated') or keys ('rekeyed')."""
+    changed = _differing(before, after, "change", absent="removed", values="restated", keys="rekeyed")
+    shown = ("offer_status", "ctc_lpa", "batch_id", *VERSION_KEYS)
+    sides = (side for name in shown for side in (f"{name} AS old_{name}", f"other.{name} AS new_{name}"))
+    return changed.selectExpr(*OFFERS.keys, "change", *sides)
+
+
+def _differing(fact: DataFrame, other: DataFrame, label: str, *, absent: str, values: str, keys: str) -> DataFrame:
+    """The rows that aren't the same in the `other` fact, with that one's as a struct, and a `label` that says how."""
+    compared = [column for column in FACT_COLUMNS if column not in ("sk_fact_placement", *OFFERS.keys)]
+    both = with_previous(fact, other, OFFERS.keys, compared).withColumnRenamed("previous", "other")
+    differs = {column: F.expr(f"NOT {column} <=> other.{column}") for column in compared}
+    kind = (
+        F.when(F.isnull("other"), absent)
+        .when(any_of(differs[column] for column in compared if column not in VERSION_KEYS), values)
+        .when(any_of(differs[column] for column in VERSION_KEYS), keys)
+    )
+    return both.withColumn(label, kind).where(F.isnotnull(label))

@@ -58,6 +58,15 @@ def test_an_empty_answer_is_said_to_be_empty(root, capsys):
     assert capsys.readouterr().out == "No rows.\n"
 
 
+def test_show_gives_all_rows_under_a_role(root, capsys):
+    assert main([root, "show", "dim_date"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 3653
+    assert main([root, "show", "raw_students", "--role", "ROLE_INGEST", "--limit", "1"]) == 0
+    assert capsys.readouterr().out.count("***MASKED***") == 2
+    with pytest.raises(PermissionError):
+        main([root, "show", "rejects", "--role", "ROLE_INGEST"])
+
+
 def test_clean_deliveries_pass_all_declared_tests_and_release_checks(root, capsys):
     assert main([root, "verify"]) == 0
     printed = capsys.readouterr().out
