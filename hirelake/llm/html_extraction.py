@@ -45,7 +45,8 @@ def bootstrap_page_model(
     pages: DataFrame, scratch: Scratch, html: str = "html", max_own_pages: int = MAX_OWN_PAGES
 ) -> np.ndarray:
     """A model that needs no labelling by hand, from generated pages and at most `max_own_pages`: see `html_labels`."""
-    own = label_by_markup(bounded_sample(pages.select(utf8(html).cast("string").alias("html")), max_own_pages, "html"))
+    small = pages.select(utf8(html).cast("string").alias("html")).where(F.octet_length("html") <= MAX_PAGE_BYTES)
+    own = label_by_markup(bounded_sample(small, max_own_pages, "html"))
     return fit_page_model(scratch.keep(own.unionByName(generated_pages(pages.sparkSession))))
 
 

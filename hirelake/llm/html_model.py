@@ -20,6 +20,11 @@ _TAGS = {tag: number for number, tag in enumerate((ROOT, TEXT, *BLOCK_TAGS))}
 _VALUES_PER_FEATURE = 512
 _CLUTTER = sum(CUES.values()) - CUES["content"] - CUES["header"]
 _WEIGHT_DECAY = 1e-5
+# An element without text is never content, and one that merely wraps like its parent has its parent's state. With
+# these fixed potentials, thousands of either weigh nothing.
+_IMPOSSIBLE = -1e9
+_EMPTY_POTENTIAL = [[0, _IMPOSSIBLE], [0, _IMPOSSIBLE]]
+_WRAPPER_POTENTIAL = [[0, _IMPOSSIBLE], [_IMPOSSIBLE, 0]]
 
 
 class Forest(NamedTuple):
@@ -27,7 +32,9 @@ class Forest(NamedTuple):
 
     parents: np.ndarray
     levels: list[np.ndarray]
-    features: np.ndarray
+    features: np.ndarray | None = None
+    is_empty: np.ndarray | None = None
+    is_wrapper: np.ndarray | None = None
 
 
 def forest_of(pages: Sequence[Sequence[Node]]) -> Forest:
@@ -35,9 +42,12 @@ def forest_of(pages: Sequence[Sequence[Node]]) -> Forest:
     parents, depths, tags, cues, texts, link_shares = zip(*chain.from_iterable(pages))
     roots = np.repeat(np.cumsum(sizes) - sizes, sizes)
     levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
-    bare = Forest(roots + parents, levels, np.empty(0))
-    own = [_TAGS[tag] for tag in tags], cues, list(map(len, texts)), link_shares
-    return bare._replace(features=_features(bare, roots, *map(np.array, own)))
+    bare = Forest(roots + parents, levels)
+    tags, cues, lengths = np.array([_TAGS[tag] for tag in tags]), np.array(cues), np.array(list(map(len, texts)))
+    chars = _subtree_sums(bare, lengths)
+    like_parent = (chars == chars[bare.parents]) & (tags == tags[bare.parents]) & (tags != _TAGS[ROOT])
+    features = _features(bare, roots, tags, cues, lengths, np.array(link_shares))
+    return bare._replace(features=features, is_empty=chars == 0, is_wrapper=like_parent & (cues == 0))
 
 
 def train(batches: Sequence[tuple[Forest, np.ndarray]]) -> np.ndarray:
@@ -76,6 +86,7 @@ def loss_and_gradients(weights: Weights, labelled: tuple[Forest, np.ndarray]) ->
     above[forest.levels[0]] = 1
     observed = np.arange(len(states)), above, states
     surplus[observed] -= 1
+    surplus[forest.is_empty | forest.is_wrapper] = 0
     per_pair = np.tile(surplus.reshape(-1, 4).T, len(forest.features))
     counts = np.array([np.bincount(forest.features.ravel(), row, len(table)) for row in per_pair])
     gradient = counts.T.reshape(table.shape) / len(states) + _WEIGHT_DECAY * table
@@ -89,7 +100,10 @@ def with_ancestors(forest: Forest, flags: np.ndarray) -> np.ndarray:
 
 
 def _potentials(weights: np.ndarray, forest: Forest) -> np.ndarray:
-    return sum(weights.take(row, axis=0) for row in forest.features)
+    potentials = sum(weights.take(row, axis=0) for row in forest.features)
+    potentials[forest.is_wrapper] = _WRAPPER_POTENTIAL
+    potentials[forest.is_empty] = _EMPTY_POTENTIAL
+    return potentials
 
 
 def _subtree_sums(forest: Forest, values: np.ndarray) -> np.ndarray:

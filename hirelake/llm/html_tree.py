@@ -40,6 +40,8 @@ _UNSEEN_TAGS = frozenset(
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -61,9 +63,11 @@ def parse_page(html: str) -> list[Node]:
     controls and hidden elements give none. Unclosed and stray tags are tolerated, much as a browser does.
     """
     builder = _TreeBuilder()
-    # Browsers skip "<![" up to the next ">", as they do "<?". The standard parser raises on it.
-    builder.feed(html.replace("<![", "<?["))
-    builder.close()
+    # The standard parser raises on these two. Browsers skip "<![" as they do "<?", and replace the character.
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<?[")))
+    # Browsers drop a tag or comment that never ends. The standard parser would retry from each "<" within it.
+    if not _MARKUP_START.match(builder.rawdata):
+        builder.close()
     builder.end_text_block()
     return builder.nodes
 

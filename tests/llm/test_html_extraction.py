@@ -70,6 +70,7 @@ def test_held_out_accuracy_on_generated_pages(spark, weights):
 
 def test_empty_long_and_deep_pages(spark, weights):
     pages = [None, "", "<p> </p>", "<article>" + "<p>Yes." * 5000, "<article>" + "<div>" * 3000 + FIRST]
+    pages[-1] += "<p></p>" * 3000
     found = extract_main_text(frame(spark, "place int, html string", list(enumerate(pages))), weights)
     assert tuples(found.select("place", "text")) == list(enumerate(["", "", "", "\n".join(["Yes."] * 5000), FIRST]))
 
@@ -79,6 +80,12 @@ def test_text_blocks_are_decoded_and_unseen_text_is_left_out():
         <button>no<div>no</div></button><!-- no --><![if x]><ul><li>one<li>two</ul>
         <div style="display: none"><p>no</div>"""
     assert [node.text for node in parse_page(page) if node.text] == ["A&B ét é x", "yz", "one", "two"]
+    assert parse_page(f"a&#{'9' * 5000};b")[-1].text == "a\ufffdb"
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<script>"])
+def test_markup_that_never_ends_is_dropped(opening):
+    assert [node.text for node in parse_page("1 < 2 &amp" + opening * 100_000) if node.text] == ["1 < 2 &"]
 
 
 @settings(database=None, deadline=None)

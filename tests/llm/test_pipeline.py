@@ -1,5 +1,7 @@
 """The stages catch what is planted and keep the rest, and everything passes an empty table on."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 import corpus_pipeline
@@ -7,6 +9,20 @@ from hirelake.llm import queries
 from tests.llm.samples import with_clashing_columns
 from tests.support import frame, records
 
+QUERIES = (
+    corpus_pipeline.run,
+    queries.secret_findings,
+    queries.near_duplicates,
+    queries.benchmark_contamination,
+    queries.quality_verdicts,
+    queries.languages,
+    queries.paragraph_token_counts,
+    queries.page_texts,
+    queries.archived_pages,
+    queries.quality_scores,
+    queries.packed_pieces,
+)
+
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, scratch, corpus, corpus_dir):
     clean = [doc for doc in corpus["documents"] if doc["doc_id"] in (0, 1, 2, 3, 4, 7)]
@@ -33,21 +49,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, scratch, corpus, corpu
     assert pack(spark, docs, corpus_dir).where("start = 0").count() == len(kept)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        corpus_pipeline.run,
-        queries.secret_findings,
-        queries.near_duplicates,
-        queries.benchmark_contamination,
-        queries.quality_verdicts,
-        queries.languages,
-        queries.paragraph_token_counts,
-        queries.page_texts,
-        queries.archived_pages,
-        queries.quality_scores,
-        queries.packed_pieces,
-    ],
-)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.fixture(scope="module")
+def results_without_input(spark, empty_dir):
+    """Runs the queries side by side, since one small query keeps only one core busy."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run: run(spark, empty_dir).collect(), query) for query in QUERIES}
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_empty_tables_give_an_empty_result(results_without_input, query):
+    assert results_without_input[query].result() == []
