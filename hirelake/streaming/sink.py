@@ -29,7 +29,9 @@ def start_stream(
 
     def publish(batch: DataFrame, number: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        warehouse.apply_once(name, query_id, number, lambda update: apply_batch(update, batch))
+        # A warehouse object remembers the folders it has written, and a stream may run for ever.
+        own = Warehouse(warehouse.spark, warehouse.root)
+        own.apply_once(name, query_id, number, lambda update: apply_batch(update, batch))
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -106,6 +106,24 @@ def test_stored_models_score_later_offers(root, latest, tmp_path):
     assert tuples(latest()["offer_scores"]) == [("J3", 1, 1.0, pytest.approx(12.5), pytest.approx(7.5))]
 
 
+def test_operations_on_the_delivered_warehouse(spark, root, latest, capsys):
+    before = latest().number
+    assert main([root, "triage"]) == 0
+    assert capsys.readouterr().out.count("PARTIAL") == 6
+    assert main([root, "withdraw", "week_9"]) == 0
+    assert capsys.readouterr().out == "No rows.\n"
+    assert main([root, "erase", "1990"]) == 0
+    assert main([root, "publish", "--prefix", "weekly_"]) == 0
+    assert spark.newSession().table("weekly_silver.stage_offers").count() == 4
+    assert latest().number == before
+
+
+def test_a_stream_reads_the_subfolder_of_its_entity(root, latest, tmp_path):
+    latest()["raw_students"].write.parquet(str(tmp_path / "students"))
+    assert main([root, "stream", "students", str(tmp_path)]) == 0
+    assert tuples(latest()["live_clean_students"].select("student_id", "branch")) == [("S1", "Data"), ("S2", "Civil")]
+
+
 def test_a_reload_without_a_college_keeps_its_offers_only_where_no_college_is_needed(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     for day, colleges in (("2025-01-06", ["K1", "K2"]), ("2025-01-13", ["K1"])):
