@@ -1,4 +1,8 @@
-"""A quality score by logistic regression on hashed word n-grams, trained with FTRL-Proximal (McMahan, 2013)."""
+"""A quality score by logistic regression on hashed word n-grams, trained with FTRL-Proximal (McMahan, 2013).
+
+Words and word pairs are hashed by their spelling. Word triples are hashed by how each of their words repeats an
+earlier one, so that what is learned about one stuttered word or copied line holds for all others.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +17,12 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.tasks import utf8, with_results
 from hirelake.llm.training import bounded_sample, sigmoid
-from hirelake.llm.words import Words, byte_classes
+from hirelake.llm.words import Words, byte_classes, rolling_hashes
 
 MAX_EXAMPLES = 10_000
 
 _HASH_BITS = 20
-_GRAM_LENGTHS = (1, 2)
+_NEW, _DOUBLED, _IN_COPIED_RUN, _RECURRING = range(4)
 # Runs of punctuation are words of their own, and case is kept: both say much about quality.
 _WORD_CLASSES = byte_classes(rb"[0-9A-Za-z\x80-\xff]", rb"[!-~]")
 # The last weight belongs to a feature that every text has with the value 1.
@@ -108,15 +112,21 @@ def follow_the_regularised_leader(
 def _features(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, slot, value) of the non-zero features, by text. A value is the root of the slot's share of the n-grams."""
     words, cells = Words(texts, _WORD_CLASSES), []
-    for length in _GRAM_LENGTHS:
+    for symbols, length in (words.hashes, 1), (words.hashes, 2), (_ways_of_repeating(words), 3):
         starts = words.runs(length)
-        slots = (words.grams(length)[starts] >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+        slots = (rolling_hashes(symbols, length)[starts] >> np.uint64(64 - _HASH_BITS)).view(np.int64)
         cells.append(words.owner[starts] << _HASH_BITS | slots)
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     owners = cells >> _HASH_BITS
     return owners, cells & (_INTERCEPT - 1), np.sqrt(counts / np.bincount(owners, counts)[owners])
 
 
+def _ways_of_repeating(words: Words) -> np.ndarray:
+    back = words.distances_back()
+    ways = np.select([back == 0, back == 1, back == np.roll(back, 1)], [_NEW, _DOUBLED, _IN_COPIED_RUN], _RECURRING)
+    return ways.astype(np.uint64)
+
+
 def _vectors(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     owners, slots, values = _features(texts)
     for start, end in pairwise(np.searchsorted(owners, np.arange(len(texts) + 1))):

@@ -50,12 +50,15 @@ class Words:
 
     def grams(self, length: int, seed: int = 0) -> np.ndarray:
         """A hash of the `length` words from each word on. Only those at `runs(length)` lie within one text."""
-        count = max(len(self.hashes) - length + 1, 0)
-        combined = np.full(count, seed + 1, np.uint64)
-        for place in range(length):
-            combined *= _ODD_MULTIPLIER
-            combined += self.hashes[place : place + count]
-        return _mix(combined)
+        return rolling_hashes(self.hashes, length, seed)
+
+    def distances_back(self) -> np.ndarray:
+        """For each word how many words ago it last occurred in its text, or 0 if it is new there."""
+        in_text = self.hashes + self.owner.astype(np.uint64)
+        order = np.argsort(in_text, kind="stable")
+        distances = np.zeros(len(order), np.int64)
+        distances[order[1:]] = np.diff(order) * (np.diff(in_text[order]) == 0)
+        return distances
 
     def _hash_words(self) -> np.ndarray:
         eight_from = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
@@ -73,6 +76,16 @@ class Words:
         return hashes
 
 
+def rolling_hashes(symbols: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
+    """A hash of every `length` consecutive symbols, which are unsigned numbers."""
+    count = max(len(symbols) - length + 1, 0)
+    combined = np.full(count, seed + 1, np.uint64)
+    for place in range(length):
+        combined *= _ODD_MULTIPLIER
+        combined += symbols[place : place + count]
+    return _mix(combined)
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """Let every bit of each value affect all others, in place. Different values stay different."""
     for shift in (32, 29):

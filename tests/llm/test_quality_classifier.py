@@ -41,6 +41,18 @@ def test_word_order_is_learned_and_unusable_labels_are_ignored(spark):
     assert tuples(score_quality(docs, unlearned).select("score").distinct()) == [(0.5,)]
 
 
+def test_repetition_is_recognised_in_words_that_were_never_seen(spark):
+    def fluent_stuttered_and_copied(topic):
+        words = [f"t{topic}w{place}" for place in range(60)]
+        return " ".join(words), " ".join(sorted(words[:3] * 20)), "\n".join([" ".join(words[:10])] * 6)
+
+    docs = documents(spark, [text for topic in range(41) for text in fluent_stuttered_and_copied(topic)])
+    labels = frame(spark, "doc_id long, quality int", [(key, int(key % 3 == 0)) for key in range(120)])
+    unseen = score_quality(docs.where("doc_id >= 120"), fit_quality_classifier(docs, labels))
+    fluent, stuttered, copied = (score for _, score in tuples(unseen.select("doc_id", "score")))
+    assert fluent > 0.9 and stuttered < 0.1 and copied < 0.1
+
+
 def test_the_leader_recovers_true_weights_and_leaves_weak_ones_at_zero():
     chance, truth = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     values = chance.normal(size=(4000, 3)) * [1, 1, 0.01]
