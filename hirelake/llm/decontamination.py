@@ -1,8 +1,9 @@
 """Finding benchmark passages in training texts by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Both sides keep, for every window of words, the k-gram with the least hash. A window that two texts share selects the
-same k-gram in both, so joining these fingerprints meets every shared window. Each hit is then extended word by word
-and counts if it reaches a window's length; hashes only propose, the words decide.
+same k-gram in both, so joining these fingerprints meets every shared window. Each hit is then extended to the
+windows that selected it, which count if the benchmark has the same words; hashes only propose, the words decide. That
+comparison is a join too, so texts and items that merely share a stock phrase are never paired with each other.
 
 The benchmark is never broadcast. A Bloom filter of fixed size stands in for it during the scan of the corpus, so
 that only fingerprints which may match are shuffled, together with the few words around them.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.tasks import utf8, with_results
 from hirelake.llm.words import Words, byte_classes
-from hirelake.operators.joins import lookup
+from hirelake.operators.joins import lookup, with_parent
 from hirelake.sources.scratch import Scratch
 
 WINDOW_WORDS = 10
@@ -30,8 +31,8 @@ FILTER_BLOCKS = 1 << 21
 _WORD_BYTES = byte_classes(rb"[0-9a-z\x80-\xff]")
 # A fingerprint sets three bits of one 64-bit block, named by its own bits from these places on.
 _FILTER_SHIFTS = (46, 52, 58)
-# `before` lists the neighbouring words nearest first. `window` is how many words a match must reach.
-_MARKS = "array<struct<fingerprint long, window int, gram binary, before array<binary>, after array<binary>, at long>>"
+# `words` are those of all windows that select the fingerprint. Each is `window` words long; the first begins `at`.
+_MARKS = "array<struct<fingerprint long, window int, words array<binary>, at long>>"
 
 
 def benchmark_overlap(
@@ -82,7 +83,7 @@ def _digest(text: str) -> Column:
 def _match(
     texts: DataFrame, benchmark: DataFrame, scratch: Scratch, window_words: int, gram_words: int, filter_blocks: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The texts' word counts and marks, and the (digest, item_id, start, end) of every extended hit."""
+    """The texts' word counts and marks, and the (digest, item_id, start, end) of every window shared with an item."""
     winnowed = with_results(benchmark, f"marks {_MARKS}", partial(_mark_items, window_words, gram_words), utf8("text"))
     item_marks = scratch.keep(winnowed.select("item_id", F.inline("marks")).drop("at").distinct())
     # At most `window_words` different lengths.
@@ -93,18 +94,18 @@ def _match(
         return _mark_documents(batch, windows, gram_words, bloom.value)
 
     scanned = scratch.keep(with_results(texts, f"n_words long, marks {_MARKS}", scan, F.col("text")).drop("text"))
-    # Copies of a text are matched once.
-    marks = scanned.select("digest", F.inline("marks")).distinct()
-    theirs = item_marks.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    start = F.col("at") - _common_prefix("before", "item_before")
-    end = F.col("at") + F.least("window", F.lit(gram_words)) + _common_prefix("after", "item_after")
-    met = lookup(marks, theirs, ["fingerprint", "window", "gram"], "inner").where(end - start >= F.col("window"))
-    return scanned, met.select("digest", "item_id", start.alias("start"), end.alias("end"))
+    marks = scanned.select("digest", F.inline("marks"))
+    # Copies of a text are extended once.
+    hits = with_parent(marks, item_marks.select("fingerprint").distinct()).distinct()
+    theirs = _extended(item_marks).select("fingerprint", "passage", "item_id").distinct()
+    shared, start = lookup(_extended(hits), theirs, ["fingerprint", "passage"], "inner"), F.col("at") + F.col("step")
+    return scanned, shared.select("digest", "item_id", start.alias("start"), (start + F.col("window")).alias("end"))
 
 
-def _common_prefix(ours: str, theirs: str) -> Column:
-    agree = F.zip_with(ours, theirs, lambda one, other: F.coalesce(one == other, F.lit(False)))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _extended(marks: DataFrame) -> DataFrame:
+    """One row per window of each mark: its words as `passage`, which begins `step` words into the mark's own."""
+    steps = marks.withColumn("step", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("window"))))
+    return steps.withColumn("passage", F.slice("words", F.col("step") + 1, F.col("window"))).drop("words")
 
 
 def _merge_hits(hits: DataFrame) -> DataFrame:
@@ -142,22 +143,24 @@ def _mark_items(window_words: int, gram_words: int, texts: Sequence[bytes]) -> I
     for text in texts:
         words = Words([text.lower()], _WORD_BYTES)
         window = min(window_words, int(words.counts[0]))
-        selected = zip(*_winnow(words, window, gram_words)) if window else ()
-        yield ([_mark(words, place, fingerprint, window, gram_words) for place, fingerprint in selected],)
+        selected = _winnow(words, window, gram_words).tolist() if window else ()
+        yield ([_mark(words, window, *selection) for selection in selected],)
 
 
 def _mark_documents(texts: Sequence[bytes], windows: list[int], gram_words: int, bloom: np.ndarray) -> Iterator[tuple]:
     words, marks = Words([text.lower() for text in texts], _WORD_BYTES), [[] for _ in texts]
     for window in windows:
-        places, fingerprints = _winnow(words, window, gram_words)
-        passed = _may_match(fingerprints, bloom)
-        for place, fingerprint in zip(places[passed].tolist(), fingerprints[passed].tolist()):
-            marks[words.owner[place]].append(_mark(words, place, fingerprint, window, gram_words))
+        selected = _winnow(words, window, gram_words)
+        for fingerprint, first, last in selected[_may_match(selected[:, 0], bloom)].tolist():
+            marks[words.owner[first]].append(_mark(words, window, fingerprint, first, last))
     return zip(words.counts.tolist(), marks)
 
 
 def _winnow(words: Words, window: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the k-grams that are least in some window; of equal ones, the rightmost."""
+    """A row for each k-gram that is least in some windows: its hash, and where the first and last of them begin.
+
+    Of equal k-grams a window selects the rightmost.
+    """
     length = min(gram_words, window)
     grams = words.grams(length, seed=window).view(np.int64)
     count = max(len(grams) - (window - length), 0)
@@ -165,17 +168,11 @@ def _winnow(words: Words, window: int, gram_words: int) -> tuple[np.ndarray, np.
     for step in range(1, window - length + 1):
         rival = grams[step : step + count]
         steps, least = np.maximum(steps, (rival <= least) * np.int32(step)), np.minimum(rival, least)
-    starts, selected = words.runs(window), np.zeros(len(grams), bool)
-    selected[starts + steps[starts]] = True
-    places = np.flatnonzero(selected)
-    return places, grams[places]
-
-
-def _mark(words: Words, place: int, fingerprint: int, window: int, gram_words: int) -> tuple:
-    """A fingerprint with its k-gram and all words that can share a window with it."""
-    length, owner = min(gram_words, window), words.owner[place]
-    first, last = words.first[owner : owner + 2].tolist()
-    start = max(first, place - (window - length))
-    around, lead = words.spell(start, min(last, place + window)), place - start
-    gram = b" ".join(around[lead : lead + length])
-    return fingerprint, window, gram, around[:lead][::-1], around[lead + length :], place - first
+    starts = words.runs(window)
+    places = starts + steps[starts]
+    bounds = np.flatnonzero(np.diff(places, prepend=-1, append=len(grams)))
+    return np.column_stack([grams[places[bounds[:-1]]], starts[bounds[:-1]], starts[bounds[1:] - 1]])
+
+
+def _mark(words: Words, window: int, fingerprint: int, first: int, last: int) -> tuple:
+    return fingerprint, window, words.spell(first, last + window), first - words.first[words.owner[first]]

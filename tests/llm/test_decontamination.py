@@ -57,3 +57,12 @@ def test_rows_are_judged_by_their_text_whatever_their_key(spark, scratch):
 
 def test_an_empty_benchmark_hits_nothing(spark, scratch):
     assert tuples(benchmark_overlap(documents(spark, [TEN_WORDS]), items(spark, []), scratch)) == [(0, 10, 0, [], [])]
+
+
+def test_a_stock_phrase_does_not_pair_every_text_with_every_item(spark, scratch):
+    # Comparing all 400 million pairs would not end in the time of a test.
+    phrase, rows = "which of the following is the best answer to", spark.range(20_000)
+    benchmark = rows.selectExpr("id AS item_id", f"concat('{phrase} question', id) AS text")
+    docs = rows.selectExpr("id AS doc_id", f"concat('{phrase} ', if(id = 7, 'question', 'topic'), id) AS text")
+    found = benchmark_overlap(docs, benchmark, scratch).where("n_hit > 0")
+    assert tuples(found.select("doc_id", "n_hit", "item_ids")) == [(7, 10, [7])]
