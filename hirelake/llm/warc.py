@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.components import roots_of
-from hirelake.llm.tasks import map_batches, rows_of, utf8
+from hirelake.llm.tasks import map_batches, rows_of, utf8, with_results
+from hirelake.llm.warc_http import HTTP_PREFIX, decode_page
 from hirelake.llm.warc_records import MAGIC, format_record, parse_records, record_end
 from hirelake.operators.joins import lookup
 from hirelake.sources.filesystem import Folder
@@ -36,11 +37,14 @@ from hirelake.sources.scratch import Scratch
 
 MIN_REVISIT_BYTES = 100
 SPLIT_BYTES = 4 << 20
+MAX_INFLATED_BYTES = 64 << 20
 DAMAGED = "damaged"
 # An extension field, which carries the page's key.
 PAGE_FIELD = "Page-ID"
 
 _SPLITS_PER_TASK = 16
+# Hadoop's names for the file system that Arrow calls s3.
+_HADOOP_S3 = re.compile(r"^s3[an]:")
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = "path string, offset long, record_type string, fields map<string, string>, payload binary"
 
@@ -80,8 +84,9 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str, scratch: Scratch, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row (path, offset, record_type, fields, payload) per record of the .warc and .warc.gz files under a folder.
 
-    `fields` is named in lower case. Where a file's chain breaks off, as in a truncated one, a row of type "damaged"
-    marks the offset from which it wasn't read. `split_bytes` doesn't affect the result.
+    `fields` is named in lower case, and includes those of an HTTP message as "http:status", "http:content-type" and so
+    on. Where a file's chain breaks off, as in a truncated one, a row of type "damaged" marks the offset from which it
+    wasn't read. `split_bytes` doesn't affect the result.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = listing.load(folder).select("path", F.col("length").alias("size")).where("size > 0")
@@ -115,6 +120,23 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return resolved.unionByName(records.where(~is_revisit), allowMissingColumns=True)
 
 
+def captured_pages(records: DataFrame, max_inflated: int = MAX_INFLATED_BYTES) -> DataFrame:
+    """(path, offset, url, html) of every successful response that is HTML or of no stated type. Revisits add no page.
+
+    `html` is null where a compressed payload can't be unpacked, or would grow beyond `max_inflated` bytes.
+    """
+    names = ("status", "content-type", "content-encoding")
+    status, kind, encoding = (F.col("fields")[HTTP_PREFIX + name] for name in names)
+    is_page = status.startswith("2") & (F.isnull(kind) | F.lower(kind).contains("html"))
+    responses = records.where((F.col("record_type") == "response") & is_page)
+
+    def decode(*columns: list) -> Iterator[tuple[str | None]]:
+        return ((decode_page(*message, max_inflated),) for message in zip(*columns))
+
+    pages = with_results(responses, "html string", decode, F.col("payload"), kind, encoding)
+    return pages.select("path", "offset", F.col("fields")["warc-target-uri"].alias("url"), "html")
+
+
 def _write_file(batches: Iterable[pa.RecordBatch], folder: str, date: str, compress: bool) -> Iterator[tuple]:
     rows = rows_of(batches)
     if (first := next(rows, None)) is None:
@@ -209,7 +231,7 @@ def _reachable(offsets: np.ndarray, successors: np.ndarray, entry: int) -> list[
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe="/:@"))
+    return FileSystem.from_uri(quote(_HADOOP_S3.sub("s3:", location), safe="/:@"))
 
 
 def _open(location: str) -> io.BufferedReader:

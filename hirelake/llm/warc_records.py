@@ -8,6 +8,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
+from hirelake.llm.warc_http import parse_message
+
 # What a record starts with: its version line, or the header of a gzip member.
 MAGIC = (b"WARC/1.", b"\x1f\x8b\x08")
 
@@ -42,7 +44,7 @@ def record_end(file: BinaryIO, offset: int, size: int) -> int | None:
 def parse_records(stored: bytes) -> Iterator[tuple[dict[str, str], bytes] | None]:
     """The fields, named in lower case, and payload of each record in a stretch; None for a rest that isn't one.
 
-    The payload of an HTTP message is its body as it was sent. That of any other record is its whole block.
+    An HTTP message adds its headers to the fields, and its body is the payload. Any other payload is the whole block.
     """
     content = stored if stored.startswith(b"W") else zlib.decompress(stored, _GZIP)
     file = io.BytesIO(content)
@@ -53,7 +55,8 @@ def parse_records(stored: bytes) -> Iterator[tuple[dict[str, str], bytes] | None
             yield None
             return
         is_http = fields.get("content-type", "").startswith("application/http")
-        yield fields, block.partition(_CLOSING)[2] if is_http else block
+        headers, payload = parse_message(block) if is_http else ({}, block)
+        yield fields | headers, payload
 
 
 def _read_fields(file: BinaryIO) -> dict[str, str] | None:

@@ -1,6 +1,7 @@
 """Archives give back what was written, whatever their payloads quote. Nested and broken records are made up."""
 
 import gzip
+import zlib
 from datetime import datetime
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import queries
 from hirelake.llm.definitions import ARCHIVED_PAGES_SQL
-from hirelake.llm.warc import read_archives, resolve_revisits, write_archives
+from hirelake.llm.warc import captured_pages, read_archives, resolve_revisits, write_archives
 from hirelake.llm.warc_records import format_record
 from tests.llm.samples import with_clashing_columns
 from tests.support import assert_same_rows, frame, records, tuples
@@ -68,3 +69,30 @@ def test_revisits_resolve_to_their_payload_under_null_and_repeated_keys(spark, s
     ]
     with pytest.raises(FileExistsError):
         write_archives(pages, scratch.path("out"), CAPTURED_AT, scratch)
+
+
+def test_pages_are_decoded_as_a_browser_would(spark, scratch, tmp_path):
+    page, declaring = "<p>café €", "<meta charset='koi8-r'>мир"
+    packed = gzip.compress(page.encode())
+    chunked = b"5;note\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
+    pages = [
+        ("200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: GZIP", chunked, page),
+        ("200 OK\r\nTransfer-Encoding: chunked", page.encode(), page),
+        ("200 OK\nContent-Encoding: deflate", zlib.compress(page.encode(), wbits=-15), page),
+        ("200 OK\r\nContent-Type: TEXT/HTML; charset=ISO-8859-1", page.encode("cp1252"), page),
+        ("200 OK\r\nContent-Type: text/html; charset=latin1", page.encode("utf-16"), page),
+        ("200 OK\r\nContent-Type: text/html; charset=hex", declaring.encode("koi8-r"), declaring),
+        ("200 OK\r\nContent-Type: text/html; charset=utf-7", b"+2AA-", "?"),
+        ("204 No Content", b"", ""),
+        ("200 OK\r\nContent-Encoding: gzip", packed[:-9], None),
+        ("200 OK\r\nContent-Encoding: gzip", gzip.compress(b" " * 1001), None),
+        ("200 OK\r\nContent-Encoding: unheard-of", packed, None),
+    ]
+    others = [("404 Not Found", b"gone", None), ("200 OK\r\nContent-Type: image/png", b"\x89PNG", None)]
+    fields = {"WARC-Type": "response", "WARC-Target-URI": "u", "Content-Type": "application/http"}
+    messages = (f"HTTP/1.1 {head}\r\n\r\n".encode() + body for head, body, _ in pages + others)
+    stored = b"".join(format_record(fields, message, compress=False) for message in messages)
+    (tmp_path / "crawl.warc").write_bytes(stored + resource(b"no page") + b"junk")
+
+    found = captured_pages(read_archives(spark, str(tmp_path), scratch), max_inflated=1000)
+    assert [row[2:] for row in tuples(found)] == [("u", html) for *_, html in pages]
