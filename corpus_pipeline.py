@@ -7,6 +7,8 @@ null texts, null or repeated ids and ties; an empty table passes through every s
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,16 @@ from hirelake.llm.language import fit_language_model, keep_identified
 from hirelake.llm.queries import read_table, training_pieces
 from hirelake.llm.secret_scan import bootstrap_secret_model, redact_secrets
 from hirelake.llm.simhash import drop_near_duplicates
+from hirelake.session import create_session, expect_hot_keys
+from hirelake.sources.filesystem import Folder, OwnFolder
 from hirelake.sources.scratch import Scratch
 
 # A text that is evenly mixed from two known languages scores just under one half, and stays.
 MIN_LANGUAGE_SCORE = 0.4
 
+# Spark's own marker of a finished write can be turned off by the cluster.
+_COMPLETE = "_COMPLETE"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those in no language that the labelled ones teach."""
@@ -58,7 +65,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. What each returns is written as Parquet and read again."""
-    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
-    for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir))
-    return docs
+    return spark.read.parquet(run_remaining(spark, sf_dir, Scratch(spark).path("stages")))
+
+
+def run_remaining(spark: SparkSession, sf_dir: str, work_dir: str) -> str:
+    """Run the stages after the last one that is complete in `work_dir`, and return where the final table lies.
+
+    Every attempt at a stage writes a fresh folder named after it, so a job that stopped loses only the stage it was in.
+    Earlier stages' folders are never read again and may be expired. Use a new `work_dir` for other input.
+    """
+    work, location, remaining = Folder(spark, work_dir), None, STAGES
+    for done, (name, _) in enumerate(STAGES, 1):
+        for marker in work.matches(f"{name}-*/{_COMPLETE}"):
+            location, remaining = f"{work.location}/{marker.partition('/')[0]}", STAGES[done:]
+    expect_hot_keys(spark)
+    for name, stage in remaining:
+        docs = spark.read.parquet(location) if location else read_table(spark, sf_dir, "documents")
+        attempt = OwnFolder(spark, work.location, name)
+        stage(spark, docs, sf_dir).write.parquet(attempt.location)
+        attempt.create(_COMPLETE, b"")
+        location = attempt.location
+    return location
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed sequences, and print where these lie.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="a shared folder for the stages; name it again to resume a job that stopped")
+    arguments = parser.parse_args()
+    print(run_remaining(create_session(), arguments.tables, arguments.work_dir))
+
+
+if __name__ == "__main__":
+    main()
