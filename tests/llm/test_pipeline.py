@@ -1,13 +1,14 @@
 """The stages catch what is planted and keep the rest, and everything passes an empty table on."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pytest
 
 import corpus_pipeline
 from hirelake.llm import queries
 from tests.llm.samples import with_clashing_columns
-from tests.support import frame, records
+from tests.support import Stopped, frame, records, tuples
 
 QUERIES = (
     corpus_pipeline.run,
@@ -49,6 +50,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, scratch, corpus, corpu
     assert pack(spark, docs, corpus_dir).where("start = 0").count() == len(kept)
 
 
+def test_a_stopped_job_resumes_at_the_stage_it_was_in(spark, corpus_dir, tmp_path, monkeypatch):
+    def adding(amount):
+        return Mock(side_effect=lambda _, docs, __: docs.selectExpr(f"min(doc_id) + {amount} AS doc_id"))
+
+    first, second = adding(1), adding(10)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", Mock(side_effect=Stopped))])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run_remaining(spark, corpus_dir, str(tmp_path))
+    spark.range(5).write.parquet(f"{tmp_path}/second-unfinished")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    location = corpus_pipeline.run_remaining(spark, corpus_dir, str(tmp_path))
+    assert tuples(spark.read.parquet(location)) == [(11,)]
+    assert corpus_pipeline.run_remaining(spark, corpus_dir, str(tmp_path)) == location
+    assert first.call_count == second.call_count == 1
+
+
 @pytest.fixture(scope="module")
 def results_without_input(spark, empty_dir):
     """Runs the queries side by side, since one small query keeps only one core busy."""
