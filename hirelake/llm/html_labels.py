@@ -35,7 +35,7 @@ def _marked_text(html: bytes) -> str | None:
     inside, excluded = [False] * len(nodes), [False] * len(nodes)
     for place, node in enumerate(nodes):
         inside[place] = inside[node.parent] or node.tag in _ARTICLE_TAGS
-        excluded[place] = excluded[node.parent] or bool(node.cues & ~_ARTICLE_CUES) and node.tag != "body"
+        excluded[place] = excluded[node.parent] or bool(node.cues & ~_ARTICLE_CUES)
     blocks = (node.text for place, node in enumerate(nodes) if node.text and inside[place] and not excluded[place])
     return "\n".join(blocks) or None
 
@@ -51,27 +51,43 @@ class _Layout:
 
     def page(self) -> tuple[str, str]:
         middle = self._article() + self._some("comments", "links", "advert", "form", "sidebar", chance=0.35)
+        if self._maybe(0.2):
+            middle += self._box(None, self._clutter(self._random.choice(["comments", "teasers", "links"])))
         if self._maybe(0.5):
             middle = self._box("content" if self._maybe(0.4) else None, middle)
         top = self._some("notice", "header", "menu", "advert", "sidebar", chance=0.5)
-        body = top + middle + self._some("footer", chance=0.9) + self._some("notice", chance=0.2)
+        bottom = self._some("footer", chance=0.9) + self._some("notice", chance=0.2)
+        if not self._is_table and self._maybe(0.08):
+            top, bottom = f"{self._links(1, 2)}<hr>", f"<hr><address>{self._words(1, 8)}</address>"
+        body = top + middle + bottom
         if self._is_table:
             body = f"<table><tr>{body}</table>"
         if self._maybe(0.3):
-            body = f'<div class="{self._random.choice(["page", "wrap", "has-sidebar"])}">{body}</div>'
+            body = f'<div class="{self._random.choice(["page", "wrap", "sidebar-left"])}">{body}</div>'
         return f"<html><body>{body}</body></html>", "\n".join(self._main_text)
 
     def _article(self) -> str:
-        title = f"<h1>{self._kept(2, 12)}</h1>" if self._maybe(0.85) else ""
+        heading = "h1" if self._maybe(0.9) else "h2"
+        title = f"<{heading}>{self._kept(2, 12)}</{heading}>" if self._maybe(0.9) else ""
         if title and self._style != "bare" and self._maybe(0.25):
             title = self._box("header", title)
+        elif not self._is_table and self._maybe(0.2):
+            return self._scattered_article(title)
         tag = "p" if self._maybe(0.85) else "div"
         body = "".join(self._article_blocks(tag, self._random.choice([1, 1, 2, 3, 5, 8, 14])))
         if not self._is_table and self._maybe(0.3):
             body = self._box(self._random.choice(["content", None]), body)
         if self._style != "bare":
             body += self._some("links", "comments", "footer", chance=0.15)
-        return self._box("content", title + body)
+        return title + body if self._style != "bare" and self._maybe(0.1) else self._box("content", title + body)
+
+    def _scattered_article(self, title: str) -> str:
+        """The title and each stretch of paragraphs in a box of their own, as page builders lay them out."""
+        parts = self._box(None, title)
+        for _ in range(self._random.randint(1, 4)):
+            parts += self._box(None, "".join(self._article_blocks("p", self._random.randint(1, 3))))
+            parts += self._some("advert", chance=0 if self._style == "bare" else 0.4)
+        return self._box("content", parts) if self._style == "bare" or self._maybe(0.4) else parts
 
     def _article_blocks(self, tag: str, count: int) -> Iterator[str]:
         for _ in range(count):
@@ -98,11 +114,15 @@ class _Layout:
                 return self._links(1, 2)
             case "links":
                 return heading + self._links(1, 9)
+            case "teasers":
+                cards = [f"<h3><a>{self._words(2, 9)}</a></h3><p>{self._words(8, 30)}</p>" for _ in range(3)]
+                return heading + "".join(self._box("content", card) for card in cards)
             case "header":
                 tag = self._random.choice(["h1", "h2", "div", "p"])
                 return f"<{tag}>{self._words(1, 6)}</{tag}>" + self._some("menu", chance=0.6)
             case "comments":
-                bodies = (f"<div><a>{self._words(1, 2)}</a></div><p>{self._words(2, 70)}</p>" for _ in range(8))
+                form = self._random.choice(["<div><a>{}</a></div><p>{}</p>", "<div>{}</div><p>{}</p><a>reply</a>"])
+                bodies = (form.format(self._words(1, 3), self._words(2, 70)) for _ in range(8))
                 chosen = list(bodies)[: self._random.randint(1, 8)]
                 marked_as = self._random.choice([kind, "content", None])
                 return heading + "".join(self._box(marked_as, body) for body in chosen)

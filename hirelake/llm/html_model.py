@@ -120,6 +120,20 @@ def _with_descendants(forest: Forest, flags: np.ndarray) -> np.ndarray:
     return flags
 
 
+def _around_title(forest: Forest, roots: np.ndarray, is_heading: np.ndarray, chars: np.ndarray) -> list[np.ndarray]:
+    """How each node lies to its page's title, which is the last heading, since an earlier one tends to name the site.
+
+    These are its side (0 without a title, 1 before, 2 after), whether it is in the smallest element that holds the
+    title and more text, and whether it holds the title.
+    """
+    places, last = np.arange(len(roots)), np.full(len(roots), -1)
+    np.maximum.at(last, roots[is_heading], places[is_heading])
+    title = last[roots]
+    above = with_ancestors(forest, places == title)
+    beside = _with_descendants(forest, np.isin(places, forest.parents[(above == 1) & (chars == chars[title])]))
+    return [(title >= 0) * (1 + (places >= title)), beside, above]
+
+
 def _features(
     forest: Forest, roots: np.ndarray, tags: np.ndarray, cues: np.ndarray, lengths: np.ndarray, link_shares: np.ndarray
 ) -> np.ndarray:
@@ -146,6 +160,14 @@ def _features(
 
     size = np.log2(chars + 1).astype(np.int64).clip(max=10)
     linked = np.digitize(1 - plain / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.8, 0.99])
+    blocks = _subtree_sums(forest, is_text)
+    n_blocks = np.log2(blocks + 1).astype(np.int64).clip(max=5)
+    link_blocks = np.digitize(_subtree_sums(forest, link_shares > 0.5) / np.maximum(blocks, 1), [0.01, 0.2, 0.45, 0.99])
+    earlier = np.cumsum(is_text) - is_text
+    at_edges = 2 * (earlier == earlier[roots]) + (earlier + blocks == (earlier + blocks)[roots])
+    side, beside_title, above_title = _around_title(forest, roots, (tags == _TAGS["h1"]) & (in_clutter == 0), chars)
+    # On a page that names its clutter but not its content, what has no name is likely content.
+    page_names = 2 * with_ancestors(forest, in_clutter)[roots] + has_content[roots]
     features = [
         tags,
         zone,
@@ -159,5 +181,10 @@ def _features(
         (zone * 4 + near_core[parents]) * 8 + linked,
         is_text * 64 + tags[parents],
         np.log2((cues & -cues) * 2 + 1).astype(np.int64) * 2 + wraps,
+        (zone * 5 + link_blocks) * 6 + n_blocks,
+        ((zone * 5 + link_blocks) * 5 + link_blocks[parents]) * 2 + above_title,
+        (((zone * 3 + side) * 2 + beside_title) * 2 + above_title) * 4 + near_core,
+        ((zone * 4 + at_edges) * 4 + at_edges[parents]) * 4 + near_core,
+        ((zone * 4 + page_names) * 5 + link_blocks) * 3 + side * beside_title,
     ]
     return np.array(features) + _VALUES_PER_FEATURE * np.arange(len(features))[:, None]

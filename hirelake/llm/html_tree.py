@@ -40,6 +40,8 @@ _UNSEEN_TAGS = frozenset(
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-comments" and "tag-social" tell what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|without|no)(?=[-_A-Z])\S+|(?<!\S)(?:tag|category)-\S+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -74,7 +76,7 @@ def parse_page(html: str) -> list[Node]:
 
 @lru_cache(maxsize=4096)
 def _cues_in(names: str) -> int:
-    return sum({_CUE_OF_WORD.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
+    return sum({_CUE_OF_WORD.get(word.lower(), 0) for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))})
 
 
 class _Open(NamedTuple):
@@ -107,7 +109,7 @@ class _TreeBuilder(HTMLParser):
             return
         cues = _UNSEEN if tag in _UNSEEN_TAGS else _LINK if tag == "a" else _cues_in(tag)
         for name, value in attrs:
-            if name in ("class", "id", "role"):
+            if name in ("class", "id", "role") and tag not in ("html", "body"):
                 cues |= _cues_in(value or "")
             elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value or ""):
                 cues |= _UNSEEN

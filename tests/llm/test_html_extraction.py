@@ -22,6 +22,8 @@ FIRST += "None fled."
 SECOND = "Farmers moved their herds to the ridge, as their grandparents had done, and waited for the weather to turn."
 MENU = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
 REMARK = "I remember the flood of my childhood very well, and it was much worse than this one, whatever they say. " * 3
+STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
+THREAD = "".join(f"<div><div>A reader, today</div><p>{REMARK[:size]}</p><a>Reply</a></div>" for size in (90, 170, 210))
 LAYOUTS = {
     "semantic": f"""<header><h1>Valley Post</h1><nav>{MENU}</nav></header><main><article><header><h1>Flood</h1></header>
         <p>{FIRST}<aside>Read also: our guide to boots.</aside><p>{SECOND}</p><form><label>Your mail</label></form>
@@ -35,7 +37,18 @@ LAYOUTS = {
     "bare": f"""<div>{MENU}</div><div><h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <div><ul><li><a>Older floods</a><li><a>Other weather</a></ul></div><div>Copyright the Valley Post</div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>Flood</h1><p>{FIRST}<p>{SECOND}<tr><td>Copyright the Valley Post</table>",
-    "article alone": f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>",
+    "article alone": STORY,
+    "topics as classes": f"""<header><p><a>Valley</a></p><nav>{MENU}</nav></header>
+        <main><article class="post tag-social category-ads">{STORY}</article><div id=comments>{THREAD}</div></main>""",
+    "outweighed by comments": f"""<nav>{MENU}</nav><article class="post has-comments">{STORY}</article>
+        <section class=comments>{THREAD * 5}</section>""",
+    "second-level title": f"""<div class=header><h1>Valley Post</h1></div><div class="wrap with-sidebar">
+        <div class=post>{STORY.replace("h1", "h2")}</div><div class=sidebar>About us and more.</div></div>""",
+    "unmarked comments": f"<main><article>{STORY}</article><section><h3>3 thoughts</h3>{THREAD}</section></main>",
+    "teasers": f"""<nav>{MENU}</nav><main><article>{STORY}</article>
+        <div>{f"<article><h3><a>Other story</a></h3><p>{REMARK[:80]}</p></article>" * 3}</div></main>""",
+    "scattered": f"""<nav>{MENU}</nav><div><h1>Flood</h1></div><div><p>{FIRST}</p></div>
+        <div class=ad>Buy boots now.</div><div><p>{SECOND}</p></div><footer>All rights reserved.</footer>""",
 }
 
 
