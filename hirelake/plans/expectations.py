@@ -18,6 +18,7 @@ from hirelake.plans.dimensions import CALENDAR_DAYS
 from hirelake.plans.governance import mart_volumes
 from hirelake.plans.layers import Layers
 from hirelake.plans.marts import MARTS
+from hirelake.sources.scratch import Scratch
 
 
 def _required(model: str, *columns: str) -> list[ColumnTest]:
@@ -85,6 +86,19 @@ def column_test_results(layers: Layers, tests: Sequence[ColumnTest] = (*SILVER_T
     return run_column_tests(tests, partial(relation, layers))
 
 
+def with_tested_parents(layers: Layers, scratch: Scratch) -> Layers:
+    """Layers for the SILVER_TESTS, in which the cleaned parents are written once, with just the tested columns.
+
+    Their own tests and the cleaning of the offers then share them, and Spark knows their size before it joins.
+    """
+    tested = {parent.clean_table: {parent.id} for parent in PARENTS}
+    for test in SILVER_TESTS:
+        if test.model in tested:
+            tested[test.model].add(test.column)
+    parents = {name: layers[name].select(*sorted(columns)) for name, columns in tested.items()}
+    return layers.having(**scratch.keep_all(parents))
+
+
 def release_checks(layers: Layers) -> DataFrame:
     """One row per release check with what was observed and expected, and whether the two agree."""
     tables = ("clean_students", "clean_colleges", "clean_companies", "clean_offers", "dim_college", "dim_date")

@@ -9,6 +9,7 @@ from hirelake.jobs.build import build_tables
 from hirelake.plans import checks, diagnostics, expectations
 from hirelake.plans.layers import Layers
 from hirelake.queries.workspace import KEYED_DIMENSIONS, input_layers, stored_star, warehouse_with
+from hirelake.sources.scratch import Scratch
 
 
 def dq_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def dq_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_tests_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each declared test of the staging and cleaned relations."""
-    return expectations.column_test_results(input_layers(spark, data_dir), expectations.SILVER_TESTS)
+    layers = expectations.with_tested_parents(input_layers(spark, data_dir), Scratch(spark))
+    return expectations.column_test_results(layers, expectations.SILVER_TESTS)
 
 
 def schema_tests_gold(spark: SparkSession, data_dir: str) -> DataFrame:

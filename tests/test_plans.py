@@ -10,6 +10,7 @@ from hirelake.operators.joins import lookup
 from hirelake.plans import dashboard, governance
 from hirelake.plans.catalog import relation
 from hirelake.plans.layers import Layers
+from hirelake.queries import quality
 from hirelake.session import expect_hot_keys
 from hirelake.streaming import batches
 from tests.support import assert_same_rows, options, physical_plan, records, tuples, warehouse_over, written_plans
@@ -77,6 +78,12 @@ def test_each_history_is_derived_once_for_the_lookups_by_day(layers, name):
     assert sorted(versioned) == ["company_id", "student_id"]
 
 
+def test_the_silver_tests_read_a_raw_parent_once_to_stage_it_and_once_to_clean_it(spark, data_dir):
+    with written_plans() as plans:
+        plans.append(physical_plan(quality.schema_tests_silver(spark, data_dir)))
+    assert [len(re.findall(rf"Location: .*raw_{name}", "".join(plans))) for name in ("students", "companies")] == [2, 2]
+
+
 def test_the_newest_rows_meet_the_stored_ones_without_another_shuffle(layers):
     compared = with_previous(layers["clean_students"], layers["raw_students"], ["student_id"], ["load_ts"])
     assert physical_plan(compared).count("Exchange") == 2
