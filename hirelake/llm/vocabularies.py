@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Sequence
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN_ID = np.dtype("<u4")
 
-# About 100 MB in each Python worker.
-_REMEMBERED_WORDS = 600_000
+# In each Python worker; enough for over a million words.
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 500
 _SPACING_PROBE = " It's  1 2\t(of\r\nthe)\n\nNew York ,\x0b́e\x0c's . . "
 
@@ -43,7 +43,7 @@ class IdEncoder:
         self._tokenizer.no_padding()
         word_by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
         self._ignores_spacing = not self._ids(" \n ") and self._ids(_SPACING_PROBE) == word_by_word
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as consecutive values of type TOKEN_ID."""
@@ -51,25 +51,32 @@ class IdEncoder:
             return [np.array(self._ids(text), TOKEN_ID).tobytes() for text in texts]
         lists = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        known = list(map(self._remembered.get, distinct))
-        for places in batched([place for place, ids in enumerate(known) if ids is None], _WORDS_PER_CALL):
-            new = [distinct[place] for place in places]
-            encoded = self._encode_words(new)
-            self._remembered.update(islice(zip(new, encoded), _REMEMBERED_WORDS - len(self._remembered)))
-            for place, ids in zip(places, encoded):
-                known[place] = ids
-        per_word = pa.array(known, pa.binary()).take(words.indices)
+        per_word = self._look_up(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, per_word), b"").to_pylist()
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. Those not remembered are encoded, and kept if there is room."""
+        places = pc.index_in(self._words, distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(unknown)
+        new_ids = [self._encode_words(some) for some in batched(new_words.to_pylist(), _WORDS_PER_CALL)]
+        found = pa.concat_arrays([self._word_ids.filter(places.is_valid()), *new_ids])
+        words, word_ids = [self._words, new_words], [self._word_ids, *new_ids]
+        if sum(part.nbytes for part in words + word_ids) <= _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays(words), pa.concat_arrays(word_ids)
+        return found.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
+        """Encode the words as one text, and give each the tokens that end in it."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in words]) - 1
+        counts = np.searchsorted([end for _, end in encoding.offsets], word_ends, side="right")
+        bounds, ids = (np.r_[0, counts] * TOKEN_ID.itemsize).astype(np.int32), np.array(encoding.ids, TOKEN_ID)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
 
 
 class SpanEncoder:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hirelake.llm import queries
+from hirelake.llm import queries, vocabularies
 from hirelake.llm.packing import balance, fill_windows, pack_documents, pieces_of
 from hirelake.llm.vocabularies import TOKEN_ID, IdEncoder, vocabulary_path
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
@@ -48,6 +48,15 @@ def test_remembering_words_gives_the_ids_of_the_whole_text(encoder_and_tokenizer
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_full_memory_of_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(vocabularies, "_REMEMBERED_BYTES", 200)
+    path = vocabulary_path(queries.PACKING_VOCABULARY)
+    encoder, tokenizer = IdEncoder(path), Tokenizer.from_file(path)
+    for text in ODD_TEXTS[1:] * 2:
+        [ids] = encoder.encode([text])
+        assert np.frombuffer(ids, TOKEN_ID).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n_windows", [1, 2, 3, 7, 50])
 def test_differencing_equals_merging_whole_tuples(n_windows):
     sizes = random.Random(n_windows).sample(range(1, 10**9), 40)
