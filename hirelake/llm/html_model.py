@@ -145,6 +145,8 @@ def _features(
 
     # A wrapper around the title and most of the text may well be called "has-sidebar".
     wraps = (has_title & (page_share > 0.5)) | with_ancestors(forest, tags == _TAGS["main"]) | (tags == _TAGS["body"])
+    # Some site builders put the whole page, with its menu, into one form.
+    wraps |= (tags == _TAGS["form"]) & (page_share > 0.5) & with_ancestors(forest, cues & CUES["menu"] > 0)
     in_clutter = _with_descendants(forest, (cues & _CLUTTER > 0) & (wraps == 0))
     in_header = _with_descendants(forest, (cues & CUES["header"] > 0) & (wraps == 0))
     is_content = (cues & CUES["content"] > 0) & (in_clutter | in_header == 0)

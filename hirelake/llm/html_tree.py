@@ -29,12 +29,14 @@ CUE_WORDS = {
 }
 CUES = {name: 1 << place for place, name in enumerate(CUE_WORDS)}
 
-_LINK, _UNSEEN = 1 << len(CUES), 2 << len(CUES)
+# Within an opaque element, such as a button or a template, no text is seen and no tag opens or ends a block.
+_LINK, _UNSEEN, _OPAQUE = (bit << len(CUES) for bit in (1, 2, 4))
 _CUE_OF_WORD = {word: CUES[name] for name, words in CUE_WORDS.items() for word in words}
 _BLOCKS = frozenset(BLOCK_TAGS)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+_OPAQUE_TAGS = frozenset(
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea
+    title video""".split()
 )
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -107,13 +109,17 @@ class _TreeBuilder(HTMLParser):
             elif tag == "br":
                 self.handle_data(" ")
             return
-        cues = _UNSEEN if tag in _UNSEEN_TAGS else _LINK if tag == "a" else _cues_in(tag)
+        cues = _UNSEEN | _OPAQUE if tag in _OPAQUE_TAGS else _cues_in(tag)
+        if tag == "a":
+            self._end_link()
+            names = {name for name, _ in attrs}
+            cues = _LINK if "href" in names or names.isdisjoint(("name", "id")) else 0
         for name, value in attrs:
             if name in ("class", "id", "role") and tag not in ("html", "body"):
                 cues |= _cues_in(value or "")
             elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value or ""):
                 cues |= _UNSEEN
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and not self._open[-1].cues & _OPAQUE:
             self._open_block(tag, cues)
         else:
             _, block, inherited = self._open[-1]
@@ -121,10 +127,13 @@ class _TreeBuilder(HTMLParser):
             self._open_inlines[tag, block] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        is_inline = self._open_inlines[tag, self._open[-1].block]
+        if tag in _BLOCKS and not is_inline:
             self.end_text_block()
-        if self._open_blocks[tag] or self._open_inlines[tag, self._open[-1].block]:
+        if is_inline or self._open_blocks[tag]:
             self._close(tag)
+        elif tag == "a":
+            self._end_link()
 
     def handle_data(self, data: str) -> None:
         if not (cues := self._open[-1].cues) & _UNSEEN:
@@ -151,11 +160,18 @@ class _TreeBuilder(HTMLParser):
         self._open_blocks[tag] += 1
         self.nodes.append(Node(parent, self.nodes[parent].depth + 1, tag, (inherited | cues) & (_LINK - 1)))
 
+    def _end_link(self) -> None:
+        """A link also ends at the next link or within a block that it holds. Those blocks stay open."""
+        place = -1
+        while (element := self._open[place]).cues & _LINK:
+            self._open[place] = element._replace(cues=element.cues & ~_LINK)
+            place -= 1
+
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this tag, and all that were opened within it."""
         while True:
-            closed, block, _ = self._open.pop()
-            if closed in _BLOCKS:
+            closed, block, cues = self._open.pop()
+            if closed in _BLOCKS and not cues & _OPAQUE:
                 self._open_blocks[closed] -= 1
             else:
                 self._open_inlines[closed, block] -= 1

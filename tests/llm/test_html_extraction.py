@@ -24,6 +24,7 @@ MENU = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us<
 REMARK = "I remember the flood of my childhood very well, and it was much worse than this one, whatever they say. " * 3
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
 THREAD = "".join(f"<div><div>A reader, today</div><p>{REMARK[:size]}</p><a>Reply</a></div>" for size in (90, 170, 210))
+MARKUP = '<p> </p> <li> <tr> <td> <a> </a> <div </div> > < <![ <!-- &# <svg/> </br> " <button> </button> </li>'.split()
 LAYOUTS = {
     "semantic": f"""<header><h1>Valley Post</h1><nav>{MENU}</nav></header><main><article><header><h1>Flood</h1></header>
         <p>{FIRST}<aside>Read also: our guide to boots.</aside><p>{SECOND}</p><form><label>Your mail</label></form>
@@ -49,6 +50,9 @@ LAYOUTS = {
         <div>{f"<article><h3><a>Other story</a></h3><p>{REMARK[:80]}</p></article>" * 3}</div></main>""",
     "scattered": f"""<nav>{MENU}</nav><div><h1>Flood</h1></div><div><p>{FIRST}</p></div>
         <div class=ad>Buy boots now.</div><div><p>{SECOND}</p></div><footer>All rights reserved.</footer>""",
+    "all in one form": f"""<form><div class=menu>{MENU}</div><div class=post>{STORY.replace("h1", "h2")}</div>
+        <div class=footer>All rights reserved.</div></form>""",
+    "left open": f"<a name=top><noscript><p>Turn on scripts.</noscript><nav>{MENU}</nav><article>{STORY}</article>",
 }
 
 
@@ -96,13 +100,29 @@ def test_text_blocks_are_decoded_and_unseen_text_is_left_out():
     assert parse_page(f"a&#{'9' * 5000};b")[-1].text == "a\ufffdb"
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<video><p>Not supported.</video><p>one", [("one", 0)]),
+        ("<p>one <button><div>Share</div></button> two</p>", [("one two", 0)]),
+        ("<ul><li>one <template><li>row</li></template> two<li>three</ul>", [("one two", 0), ("three", 0)]),
+        ("<section>one<button><p>Share</section>two", [("one", 0), ("two", 0)]),
+        ("<a href=/><p>Home</a></p><p>one", [("Home", 1), ("one", 0)]),
+        ("<a href=/>Home<p><a href=/>ab</a>cd<p>one", [("Home", 1), ("abcd", 0.5), ("one", 0)]),
+        ("<h1><a id=top>Title</a></h1><a id=next href=/>Next</a>", [("Title", 0), ("Next", 1)]),
+    ],
+)
+def test_controls_and_links_neither_split_nor_swallow_the_text_around_them(page, blocks):
+    assert [(node.text, node.link_share) for node in parse_page(page) if node.text] == blocks
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<script>"])
 def test_markup_that_never_ends_is_dropped(opening):
     assert [node.text for node in parse_page("1 < 2 &amp" + opening * 100_000) if node.text] == ["1 < 2 &"]
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from('<p> </p> <li> <tr> <td> <a> </a> <div </div> > < <![ <!-- &# <svg/> </br> "'.split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_a_tree(parts):
     nodes = parse_page("".join(parts))
     for place, node in enumerate(nodes[1:], 1):
