@@ -13,20 +13,24 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from hirelake.llm.tasks import map_batches, utf8, values_of, with_results
+from hirelake.llm.words import rolling_hashes
 from hirelake.operators.joins import lookup
 from hirelake.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 MIN_SHARE = 5e-6
-MAX_MODEL_CELLS = 50_000_000
+# A cell is one feature in one language, and takes at most 16 bytes of the broadcast.
+MAX_MODEL_CELLS = 12_500_000
 
 # The kinds of feature, in the order in which they are tried: whole words, then n-grams by their length.
 _WORD = 0
@@ -37,19 +41,19 @@ _COUNTING_BYTES = 8 << 20
 _LETTER = regex.compile(r"\p{L}")
 
 
-class Level(NamedTuple):
-    """The known features of one kind, and by how much their log frequency in each language exceeds an unseen one's."""
+class Profile(NamedTuple):
+    """The numbers of the features that a language knows, and by how much each log frequency exceeds an unseen one's."""
 
-    size: int
-    features: pa.Array
+    features: np.ndarray
     gains: np.ndarray
 
 
 class LanguageModel(NamedTuple):
-    """The languages, those with the most training words first, and the levels in the order of backing off."""
+    """The languages, those with the most training words first, their profiles, and a 64-bit hash of every feature."""
 
     languages: list[str]
-    levels: list[Level]
+    profiles: list[Profile]
+    features: pd.Index = pd.Index([], np.uint64)
 
 
 def fit_language_model(
@@ -63,8 +67,8 @@ def fit_language_model(
     """Count the words and n-grams of all rows with a non-null label. Rows without words teach nothing.
 
     A language keeps the features that make up at least `min_share` of their kind, so at most 1 / `min_share` of each,
-    whatever the size of the corpus; rarer words are scored by their n-grams. A model whose features times languages
-    exceed `max_cells` is refused, since it is broadcast.
+    whatever the size of the corpus; rarer words are scored by their n-grams. A model whose languages together keep
+    more than `max_cells` features is refused, since it is broadcast.
     """
     examples = labelled.where(F.isnotnull(label)).select(F.col(label).cast("string"), utf8(text))
     counts = "lang string, size int, feature string, count long"
@@ -76,12 +80,11 @@ def fit_language_model(
     gain = F.log(share / (min_share * _UNSEEN_DISCOUNT))
     frequent = scratch.keep(shares.select("lang", "size", "feature", gain.alias("gain")))
 
+    if (cells := frequent.count()) > max_cells:
+        raise ValueError(f"the model would take {cells} cells; raise min_share or max_cells")
     spoken = totals.where(F.col("size") == _WORD)
-    if (cells := frequent.count() * spoken.count()) > max_cells:
-        raise ValueError(f"the model could take {cells} cells; raise min_share or max_cells")
     languages = [row.lang for row in sorted(spoken.collect(), key=lambda row: (-row.total, row.lang))]
-    table = frequent.toArrow()
-    return LanguageModel(languages, [_level(table, size, languages) for size in _BACKOFF])
+    return _model_of(frequent.toArrow(), languages)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -124,7 +127,8 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         langs = batch["lang"].dictionary_encode()
         for size in _BACKOFF[1:]:
-            grams, owners = _features(batch["feature"], size)
+            codes, starts, owners = _grams(batch["feature"], size)
+            grams = _as_values(sliding_window_view(codes, size)[starts])
             seen = pa.table({"lang": langs.indices.take(owners), "gram": grams, "n": batch["count"].take(owners)})
             sums = seen.group_by(["lang", "gram"], use_threads=False).aggregate([("n", "sum")])
             spelled = [gram.decode("utf-32-le") for gram in sums["gram"].to_pylist()]
@@ -132,45 +136,59 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield names, np.full(len(spelled), size), spelled, sums["n_sum"].to_numpy()
 
 
-def _level(table: pa.Table, size: int, languages: list[str]) -> Level:
-    entries = table.filter(pc.equal(table["size"], size))
-    features = entries["feature"].combine_chunks().dictionary_encode()
-    gains = np.zeros((len(languages), len(features.dictionary)), np.float32)
-    spoken = pc.index_in(entries["lang"], pa.array(languages, pa.string()))
-    gains[spoken.to_numpy(), features.indices.to_numpy()] = entries["gain"].to_numpy()
-    if size == _WORD:
-        return Level(size, features.dictionary, gains)
-    return Level(size, _as_grams(_code_points("".join(features.dictionary.to_pylist())).reshape(-1, size)), gains)
+def _model_of(cells: pa.Table, languages: list[str]) -> LanguageModel:
+    """Index the cells (lang, size, feature, gain). Only those that exist are stored, so languages add up in size."""
+    sizes, hashes = cells["size"].to_numpy(), np.zeros(len(cells), np.uint64)
+    for size in _BACKOFF:
+        features = cells["feature"].filter(sizes == size)
+        hashes[sizes == size] = (
+            _word_hashes(features) if size == _WORD else rolling_hashes(_joined_code_points(features), size)[::size]
+        )
+    numbers, distinct = pd.factorize(hashes)
+    spoken = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
+    per_language = np.split(np.argsort(spoken), np.cumsum(np.bincount(spoken, minlength=len(languages))))[:-1]
+    numbers, gains = numbers.astype(np.int32), cells["gain"].to_numpy().astype(np.float32)
+    return LanguageModel(languages, [Profile(numbers[own], gains[own]) for own in per_language], pd.Index(distinct))
 
 
 def _predict(model: LanguageModel, encoded: Sequence[bytes]) -> Iterator[tuple[str, float]]:
     texts = [text.decode(errors="replace") for text in encoded]
-    words, owners = _words(texts)
-    words = words.dictionary_encode()
-    scores, _ = _means(_word_gains(model, words.dictionary), words.indices.to_numpy(), owners, len(texts))
-    for text, score in zip(texts, scores.T):
+    for text, score in zip(texts, _scores(model, texts).T):
         if not model.languages or not _LETTER.search(text):
             yield UNDETERMINED, 0.0
         else:
             yield model.languages[score.argmax()], 1 / np.exp(score - score.max()).sum() if score.any() else 0.0
 
 
-def _word_gains(model: LanguageModel, words: pa.Array) -> np.ndarray:
-    """A matrix of languages by words, each word scored at the first level that knows anything of it."""
-    gains, unscored = np.zeros((len(model.languages), len(words))), np.arange(len(words))
-    for level in model.levels:
-        features, owners = _features(words.take(unscored), level.size)
-        found = pc.index_in(features, level.features).fill_null(-1).to_numpy()
-        gains[:, unscored], known = _means(level.gains, found[found >= 0], owners[found >= 0], len(unscored))
-        unscored = unscored[known == 0]
-    return gains
-
-
-def _means(values: np.ndarray, columns: np.ndarray, owners: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each owner the mean of its `columns` of the values, or zeros, and how many columns it has."""
-    counts = np.bincount(owners, minlength=n_owners)
-    sums = np.array([np.bincount(owners, row[columns], n_owners) for row in values]).reshape(len(values), n_owners)
-    return sums / np.maximum(counts, 1), counts
+def _scores(model: LanguageModel, texts: Sequence[str]) -> np.ndarray:
+    """A matrix of languages by texts. Languages take turns, so there is never one of languages by words."""
+    words, text_of_word = _words(texts)
+    words = words.dictionary_encode()
+    spellings, n_distinct = words.indices.to_numpy(), len(words.dictionary)
+    features, word_of_feature = _known_features(model, words.dictionary)
+    n_features = np.bincount(word_of_feature, minlength=n_distinct).clip(min=1)
+    sums, gains = np.zeros((len(model.languages), len(texts))), np.zeros(len(model.features), np.float32)
+    for place, profile in enumerate(model.profiles):
+        gains[profile.features] = profile.gains
+        word_gains = np.bincount(word_of_feature, gains[features], n_distinct) / n_features
+        sums[place] = np.bincount(text_of_word, word_gains[spellings], len(texts))
+        gains[profile.features] = 0
+    return sums / np.bincount(text_of_word, minlength=len(texts)).clip(min=1)
+
+
+def _known_features(model: LanguageModel, words: pa.Array) -> np.ndarray:
+    """A row of feature numbers and one of their words: for each word those of the first kind that has any known."""
+    unscored, known = np.arange(len(words)), []
+    for size in _BACKOFF:
+        if size == _WORD:
+            hashes, owners = _word_hashes(words), unscored
+        else:
+            codes, starts, owners = _grams(words.take(unscored), size)
+            hashes = rolling_hashes(codes, size)[starts]
+        found = model.features.get_indexer(hashes)
+        known.append([found[found >= 0], unscored[owners[found >= 0]]])
+        unscored = np.delete(unscored, owners[found >= 0])
+    return np.concatenate(known, axis=1)
 
 
 def _words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
@@ -181,23 +199,27 @@ def _words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten().filter(is_word), pc.list_parent_indices(lists).filter(is_word).to_numpy()
 
 
-def _features(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The words' features of one kind, and the number of the word that each is in. A space marks a word's ends."""
-    if size == _WORD:
-        return words, np.arange(len(words))
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
+def _grams(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' code points in a row, where each n-gram starts there, and its word. A space marks a word's ends."""
     padded = pc.binary_join_element_wise(" ", words, " ", "") if size > 1 else words
-    lengths = pc.utf8_length(padded).to_numpy()
-    owners = np.repeat(np.arange(len(words) + 1), [*lengths.tolist(), size])
+    owners = np.repeat(np.arange(len(words) + 1), np.append(pc.utf8_length(padded).to_numpy(), size))
     starts = np.flatnonzero(owners[:-size] == owners[size - 1 : -1])
-    codes = _code_points("".join(padded.to_pylist()) + " " * size)
-    return _as_grams(sliding_window_view(codes, size)[starts]), owners[starts]
+    return np.pad(_joined_code_points(padded), (0, size)), starts, owners[starts]
 
 
-def _as_grams(codes: np.ndarray) -> pa.Array:
-    """Each row of a matrix of code points as one value that Arrow can count and look up."""
+def _as_values(codes: np.ndarray) -> pa.Array:
+    """Each row of a matrix of code points as one value that Arrow can count."""
     return pa.Array.from_buffers(pa.binary(4 * codes.shape[1]), len(codes), [None, pa.py_buffer(codes.tobytes())])
 
 
+def _joined_code_points(texts: pa.Array) -> np.ndarray:
+    return _code_points("".join(texts.to_numpy(zero_copy_only=False)))
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 

@@ -1,11 +1,16 @@
 """Languages are told by known words first, and by ever shorter n-grams of the others."""
 
+import math
+import random
+import string
 import zlib
+from collections import Counter
+from statistics import mean
 
 import pytest
 
 from hirelake.llm import queries
-from hirelake.llm.language import LanguageModel, fit_language_model, identify_language, keep_identified
+from hirelake.llm.language import MIN_SHARE, LanguageModel, fit_language_model, identify_language, keep_identified
 from hirelake.sources.scratch import Scratch
 from tests.llm.samples import documents, with_clashing_columns
 from tests.support import frame, tuples
@@ -40,6 +45,38 @@ def test_words_come_first_and_n_grams_shorten_until_one_is_known(spark, model):
     assert dict(tuples(found.where("score > 0.5").select("text", "lang_pred"))) == expected
 
 
+def test_scores_equal_those_of_a_plain_loop(spark, model):
+    def features(word, size):
+        padded = f" {word} " if size > 1 else word
+        return [padded[at : at + size] for at in range(len(padded) - size + 1)] if size else [word]
+
+    def log_frequency(word, lang):
+        for size in (0, 4, 3, 2, 1):
+            counts = {name: Counter() for name in model.languages}
+            for name, text in TRAINING[:2]:
+                counts[name].update(feature for seen in text.split() for feature in features(seen, size))
+            if known := [feature for feature in features(word, size) if feature in counts["aa"] + counts["bb"]]:
+                shares = (counts[lang][feature] / counts[lang].total() for feature in known)
+                return mean(math.log(share or MIN_SHARE / 10) for share in shares)
+        return 0
+
+    texts = ["kalox zuzu", "kalox kalo q", "alok uzu qxq ß", "kalozuzu", "xz", "ßü kalokalo kalokalo zuzu"]
+    for _, text, lang, score in identify_language(documents(spark, texts), model).collect():
+        odds = {name: math.exp(mean(log_frequency(word, name) for word in text.split())) for name in model.languages}
+        assert (lang, score) == (max(odds, key=odds.get), pytest.approx(odds[lang] / sum(odds.values()), abs=1e-5))
+
+
+def test_the_model_grows_only_in_step_with_the_number_of_languages(spark, scratch):
+    # Each of the 200 languages is 400 random words.
+    chance = random.Random(0)
+    words = [["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(400)] for _ in range(200)]
+    schema = "lang int, text string"
+    wide = fit_language_model(frame(spark, schema, list(enumerate(map(" ".join, words)))), scratch)
+    assert wide.features.nbytes + sum(part.nbytes for profile in wide.profiles for part in profile) < 20e6
+    unseen = [(lang, " ".join(f"{word}s" for word in own[:8])) for lang, own in enumerate(words)]
+    assert identify_language(frame(spark, schema, unseen), wide).where("lang = lang_pred").count() == 200
+
+
 def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     docs = with_clashing_columns(documents(spark, [None, "", "4 + 4", "́", "東京", "zuzu", "zuzu"], keys=[None] * 7))
     found = identify_language(docs, model).where("score = 0")
