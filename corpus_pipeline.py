@@ -44,9 +44,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and bring n_chars up to date."""
-    redacted = redact_secrets(docs, bootstrap_secret_model(docs, Scratch(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a placeholder. Only the documents that this changes get a new n_chars."""
+    length = "n_chars" if "n_chars" in docs.columns else None
+    return redact_secrets(docs, bootstrap_secret_model(docs, Scratch(spark)), length=length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

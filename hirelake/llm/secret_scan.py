@@ -83,22 +83,32 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> Dat
 
 
 def redact_secrets(
-    docs: DataFrame, model: SecretModel, text: str = "text", placeholder: str = PLACEHOLDER
+    docs: DataFrame, model: SecretModel, text: str = "text", placeholder: str = PLACEHOLDER, length: str | None = None
 ) -> DataFrame:
-    """Replace each run of overlapping findings by the placeholder. Other texts, null too, stay as they are."""
-
-    def redact(texts: list[bytes], missing: list[bool]) -> Iterator[tuple[str | None]]:
-        for content, is_null, findings in zip(texts, missing, _findings(model, texts)):
-            original, parts, done = content.decode(errors="replace"), [], 0
-            for _, start, end, _ in findings:
-                if start >= done:
-                    parts += [original[done:start], placeholder]
-                done = max(done, end)
-            yield (None if is_null else "".join([*parts, original[done:]]),)
-
-    rows = docs.select(utf8(text).alias("content"), F.isnull(text).alias("missing"), F.struct("*").alias("row"))
-    redacted = with_results(rows, "redacted string", redact, F.col("content"), F.col("missing"))
-    return redacted.select(F.col("row").withField(text, F.col("redacted")).alias("row")).select("row.*")
+    """Replace each run of overlapping findings by the placeholder, and put the new length in the column `length`.
+
+    Rows without a finding stay exactly as they are, also if their text is null or isn't valid UTF-8.
+    """
+
+    def redact(texts: list[bytes]) -> Iterator[tuple[str | None]]:
+        for content, findings in zip(texts, _findings(model, texts)):
+            yield (_replace(content.decode(errors="replace"), findings, placeholder) if findings else None,)
+
+    rows = docs.select(utf8(text).alias("content"), F.struct("*").alias("row"))
+    changed = F.col("row").withField(text, F.col("redacted"))
+    if length:
+        changed = changed.withField(length, F.length("redacted").cast(docs.schema[length].dataType))
+    redacted = with_results(rows, "redacted string", redact, F.col("content"))
+    return redacted.select(F.inline(F.array(F.when(F.isnotnull("redacted"), changed).otherwise(F.col("row")))))
+
+
+def _replace(text: str, findings: Sequence[tuple], placeholder: str) -> str:
+    parts, done = [], 0
+    for _, start, end, _ in findings:
+        if start >= done:
+            parts += [text[done:start], placeholder]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
 def _findings(model: SecretModel, texts: Sequence[bytes]) -> Iterator[list[tuple]]:

@@ -77,6 +77,14 @@ def test_redaction_merges_overlaps_and_changes_nothing_else(spark, model):
     assert tuples(redacted.select("text")) == list(zip([None, "", "", "plain", "🙂 token=[SECRET] and [SECRET]!"]))
 
 
+def test_rows_without_a_secret_keep_their_bytes_and_their_stated_length(spark, model):
+    rows = [(b"caf\xe9", 99), (None, 7), (b"plain", None), (b"token=made-up-123", 99)]
+    docs = frame(spark, "text binary, size int", rows).selectExpr("string(text) AS text", "size")
+    redacted = redact_secrets(docs, model, length="size")
+    assert redacted.dtypes == docs.dtypes
+    assert set(tuples(redacted.selectExpr("binary(text)", "size"))) == {*rows[:3], (b"token=[SECRET]", 14)}
+
+
 def test_too_few_secrets_to_prove_the_recall_are_refused(spark, scratch):
     rows = [(None, f"{UNRULED}{place}", None, True) for place in range(30)]
     findings = frame(spark, FINDINGS, [*rows, ("", "", "", None)])
