@@ -12,14 +12,18 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.tasks import utf8, with_results
 from hirelake.llm.training import bounded_sample, sigmoid
 from hirelake.llm.words import Words, byte_classes, rolling_hashes
+from hirelake.sources.scratch import Scratch
 
 MAX_EXAMPLES = 10_000
+# Non-zero features in all examples together, of 8 bytes each.
+MAX_FEATURES = 20_000_000
 
 _HASH_BITS = 20
 _NEW, _DOUBLED, _IN_COPIED_RUN, _RECURRING = range(4)
@@ -50,9 +54,12 @@ def fit_quality_classifier(
     label: str = "quality",
     max_examples: int = MAX_EXAMPLES,
     settings: Ftrl = Ftrl(),
+    max_features: int = MAX_FEATURES,
 ) -> np.ndarray:
     """The weights learned from the texts of at most `max_examples` labels, which are chosen by a hash of their key.
 
+    Texts are learned whole, so where they are long the sample ends sooner: before it exceeds `max_features`.
+
     Labels other than 0 and 1, and null keys, are ignored. A repeated key counts once, with its lowest label and its
     least text. Without any example all weights are zero, and every score is 0.5.
     """
@@ -62,7 +69,7 @@ def fit_quality_classifier(
     texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text")).join(chosen, "key")
     texts = texts.groupBy(F.xxhash64("key").alias("order"), "label").agg(F.min("text").alias("text"))
     vectors = with_results(texts, "slots array<int>, values array<float>", _vectors, F.col("text"))
-    table = vectors.drop("text").toArrow()
+    table = _first_vectors(vectors.drop("text"), max_features)
     examples = [
         (table["slots"][row].values.to_numpy(), table["values"][row].values.to_numpy(), table["label"][row].as_py())
         for row in np.argsort(table["order"].to_numpy()).tolist()
@@ -109,6 +116,15 @@ def follow_the_regularised_leader(
     return leader(pulls, roots).astype(np.float32)
 
 
+def _first_vectors(vectors: DataFrame, max_features: int) -> pa.Table:
+    """The first of a bounded number of vectors by their `order` that have at most `max_features` slots in all."""
+    with Scratch(vectors.sparkSession) as scratch:
+        stored = scratch.keep(vectors.withColumn("size", F.size("slots")))
+        orders, sizes = (column.to_numpy() for column in stored.select("order", "size").toArrow().sort_by("order"))
+        beyond = orders[np.cumsum(sizes) > max_features]
+        return (stored.where(F.col("order") < int(beyond[0])) if beyond.size else stored).toArrow()
+
+
 def _features(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, slot, value) of the non-zero features, by text. A value is the root of the slot's share of the n-grams."""
     words, cells = Words(texts, _WORD_CLASSES), []

@@ -1,5 +1,7 @@
 """The classifier is accurate on held-out documents, and learns from nothing else than its examples."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -41,6 +43,16 @@ def test_word_order_is_learned_and_unusable_labels_are_ignored(spark):
     assert tuples(score_quality(docs, unlearned).select("score").distinct()) == [(0.5,)]
 
 
+def test_long_texts_end_the_sample_sooner_whatever_the_partitioning(spark):
+    # Each text has about 400 features of its own, so five of them fit.
+    docs = documents(spark, [" ".join(f"t{topic}w{place}" for place in range(200)) for topic in range(30)])
+    labels = frame(spark, "doc_id long, quality int", [(key, key % 2) for key in range(30)])
+    fit = partial(fit_quality_classifier, labels=labels, settings=Ftrl(l1=0), max_features=2100)
+    weights = fit(docs)
+    assert 1900 < np.count_nonzero(weights) <= 2100
+    assert np.array_equal(weights, fit(docs.repartition(5)))
+
+
 def test_repetition_is_recognised_in_words_that_were_never_seen(spark):
     def fluent_stuttered_and_copied(topic):
         words = [f"t{topic}w{place}" for place in range(60)]
