@@ -21,6 +21,7 @@ COMMANDS = {
     "archive": queries.archived_pages,
     "quality": queries.quality_scores,
     "pack": queries.packed_pieces,
+    "sequences": queries.training_sequences,
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.components import roots_of
-from hirelake.llm.tasks import map_batches, utf8, values_of
+from hirelake.llm.tasks import map_batches, utf8, values_of, with_results
 from hirelake.llm.vocabularies import TOKEN_ID, IdEncoder
 
 CAPACITY = 2048
@@ -98,6 +98,26 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
 
 
+def with_model_inputs(sequences: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
+    """Add to packed sequences the arrays that a trainer reads: `input_ids`, `segment_ids` and `position_ids`.
+
+    A sequence is padded to `capacity` unless its length is a power of two. Segments number its pieces from 1, so that
+    attention can stay within each, and positions start at 0 in every piece. Padding has segment 0 and position 0.
+    """
+
+    def unpack(contents: list[bytes], piece_lengths: list[list[int]]) -> Iterator[tuple[np.ndarray, ...]]:
+        for content, lengths in zip(contents, piece_lengths):
+            used = sum(lengths)
+            ids, segments, positions = np.zeros((3, used if used.bit_count() == 1 else capacity), np.int32)
+            ids[:used], ids[used:] = np.frombuffer(content, TOKEN_ID), pad_id
+            segments[:used] = np.repeat(np.arange(len(lengths)) + 1, lengths)
+            positions[:used] = np.arange(used) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            yield ids, segments, positions
+
+    schema = "input_ids array<int>, segment_ids array<int>, position_ids array<int>"
+    return with_results(sequences, schema, unpack, F.col("token_ids"), F.col("pieces.length"))
+
+
 def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     """Deal items of at most `capacity` into windows of near-equal load, none of which exceeds it.
 

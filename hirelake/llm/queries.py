@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.decontamination import benchmark_overlap
 from hirelake.llm.html_extraction import bootstrap_page_model, extract_main_text
 from hirelake.llm.language import fit_language_model, identify_language
-from hirelake.llm.packing import pack_documents, pieces_of
+from hirelake.llm.packing import pack_documents, pieces_of, with_model_inputs
 from hirelake.llm.quality_classifier import fit_quality_classifier, score_quality
 from hirelake.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, with_quality_signals
 from hirelake.llm.secret_rules import RULES
@@ -30,6 +30,7 @@ from hirelake.sources.scratch import Scratch
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+PADDING = 0
 MIN_QUALITY_SCORE = 0.3
 
 
@@ -145,8 +146,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per packed sequence its padded ids with their segments and positions, and the pieces that it consists of."""
+    return with_model_inputs(_packed(read_table(spark, data_dir, "documents")), PADDING).drop("token_ids")
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents packed with the production vocabulary, as one row per piece with its `token_ids`."""
-    pieces = pieces_of(pack_documents(docs, IdEncoder(vocabulary_path(PACKING_VOCABULARY)), END_OF_DOCUMENT))
+    pieces = pieces_of(_packed(docs))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    return pack_documents(docs, IdEncoder(vocabulary_path(PACKING_VOCABULARY)), END_OF_DOCUMENT)

@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hirelake.llm import queries, vocabularies
-from hirelake.llm.packing import balance, fill_windows, pack_documents, pieces_of
+from hirelake.llm.packing import balance, fill_windows, pack_documents, pieces_of, with_model_inputs
 from hirelake.llm.vocabularies import TOKEN_ID, IdEncoder, vocabulary_path
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import physical_plan, tuples
+from tests.support import frame, physical_plan, tuples
 
 
 @pytest.fixture(scope="module", params=[queries.PACKING_VOCABULARY, "byte_bpe_50k.json"])
@@ -40,6 +40,30 @@ def test_every_id_of_a_corpus_lies_in_one_piece_of_a_nearly_full_sequence(spark,
     assert "Exchange" not in physical_plan(packed)
 
 
+def test_model_inputs_mark_each_piece_and_pad_all_but_powers_of_two(spark):
+    lengths = [[3, 2], [1, 3], [8], [1]]
+    rows = [(np.arange(sum(own), dtype=TOKEN_ID).tobytes(), list(zip(own))) for own in lengths]
+    sequences = frame(spark, "token_ids binary, pieces array<struct<length long>>", rows)
+    assert tuples(with_model_inputs(sequences, pad_id=9, capacity=8).drop("token_ids", "pieces")) == [
+        ([0], [1], [0]),
+        ([0, 1, 2, 3], [1, 2, 2, 2], [0, 0, 1, 2]),
+        ([0, 1, 2, 3, 4, 5, 6, 7], [1] * 8, [0, 1, 2, 3, 4, 5, 6, 7]),
+        ([0, 1, 2, 3, 4, 9, 9, 9], [1, 1, 1, 2, 2, 0, 0, 0], [0, 1, 2, 0, 1, 0, 0, 0]),
+    ]
+
+
+def test_the_segments_of_training_sequences_give_back_every_document(spark, corpus, corpus_dir):
+    pieces, found = [], {doc["doc_id"]: [] for doc in corpus["documents"]}
+    for row in queries.training_sequences(spark, corpus_dir).collect():
+        ids, segments = np.array([row.input_ids, row.segment_ids])
+        pieces += [(piece.doc_id, piece.start, ids[segments == number]) for number, piece in enumerate(row.pieces, 1)]
+    for key, _, ids in sorted(pieces):
+        found[key] += ids.tolist()
+    tokenizer = Tokenizer.from_file(vocabulary_path(queries.PACKING_VOCABULARY))
+    for doc in corpus["documents"]:
+        assert found[doc["doc_id"]] == [*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 1]
+
+
 @settings(database=None, deadline=None, max_examples=60)
 @given(st.lists(st.text(st.sampled_from(" \n\t\x1c\xa0aAsΣİ'.1é́東🙂") | st.characters(codec="utf-8")), min_size=1))
 def test_remembering_words_gives_the_ids_of_the_whole_text(encoder_and_tokenizer, texts):

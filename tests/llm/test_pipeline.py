@@ -22,6 +22,7 @@ QUERIES = (
     queries.archived_pages,
     queries.quality_scores,
     queries.packed_pieces,
+    queries.training_sequences,
 )
 
 
