@@ -14,7 +14,7 @@ BLOCK_TAGS = tuple(
     footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split()
 )
-# Words in an element's tag, class, id or role that hint at what it is for.
+# Words in an element's tag, class, id, role or label that hint at what it is for.
 CUE_WORDS = {
     "content": "article main content post entry story prose".split(),
     "menu": "nav navigation navbar menu breadcrumb breadcrumbs pagination pager toolbar".split(),
@@ -22,7 +22,7 @@ CUE_WORDS = {
     "footer": "footer foot contentinfo copyright colophon legal".split(),
     "sidebar": "aside sidebar side widget complementary rail".split(),
     "notice": "dialog notice cookie cookies consent gdpr alert popup modal banner disclaimer".split(),
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion".split(),
+    "advert": "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo promotion".split(),
     "form": "form newsletter subscribe signup login search".split(),
     "comments": "comments comment replies reply respond responses discussion".split(),
     "links": "related share sharing social recommended popular trending tags".split(),
@@ -30,9 +30,11 @@ CUE_WORDS = {
 CUES = {name: 1 << place for place, name in enumerate(CUE_WORDS)}
 
 # Within an opaque element, such as a button or a template, no text is seen and no tag opens or ends a block.
-_LINK, _UNSEEN, _OPAQUE = (bit << len(CUES) for bit in (1, 2, 4))
+# Within code, a class such as "comment" only colours the syntax.
+_LINK, _UNSEEN, _OPAQUE, _CODE = (bit << len(CUES) for bit in (1, 2, 4, 8))
 _CUE_OF_WORD = {word: CUES[name] for name, words in CUE_WORDS.items() for word in words}
 _BLOCKS = frozenset(BLOCK_TAGS)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _OPAQUE_TAGS = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea
@@ -81,6 +83,13 @@ def _cues_in(names: str) -> int:
     return sum({_CUE_OF_WORD.get(word.lower(), 0) for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))})
 
 
+def _names_a_purpose(tag: str, attribute: str, value: str) -> bool:
+    """A label or a heading's id of more than two words spells out a title, which can hold any word."""
+    if attribute == "aria-label" or attribute == "id" and tag in _HEADINGS:
+        return len(_NAME_WORD.findall(value)) <= 2
+    return attribute in ("class", "id", "role")
+
+
 class _Open(NamedTuple):
     """An open element, the block that it is or lies in, and the cues that it gives to text directly inside it."""
 
@@ -114,9 +123,12 @@ class _TreeBuilder(HTMLParser):
             self._end_link()
             names = {name for name, _ in attrs}
             cues = _LINK if "href" in names or names.isdisjoint(("name", "id")) else 0
+        elif tag in ("pre", "code"):
+            cues = _CODE
+        takes_cues = tag not in ("html", "body") and not self._open[-1].cues & _CODE
         for name, value in attrs:
-            if name in ("class", "id", "role") and tag not in ("html", "body"):
-                cues |= _cues_in(value or "")
+            if takes_cues and value and _names_a_purpose(tag, name, value):
+                cues |= _cues_in(value)
             elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value or ""):
                 cues |= _UNSEEN
         if tag in _BLOCKS and not self._open[-1].cues & _OPAQUE:
@@ -156,7 +168,7 @@ class _TreeBuilder(HTMLParser):
         while (current := self.nodes[self._open[-1].block].tag) == "p" or current in _CLOSES.get(tag, ()):
             self._close(current)
         _, parent, inherited = self._open[-1]
-        self._open.append(_Open(tag, len(self.nodes), (inherited | cues) & (_LINK | _UNSEEN)))
+        self._open.append(_Open(tag, len(self.nodes), (inherited | cues) & (_LINK | _UNSEEN | _CODE)))
         self._open_blocks[tag] += 1
         self.nodes.append(Node(parent, self.nodes[parent].depth + 1, tag, (inherited | cues) & (_LINK - 1)))
 

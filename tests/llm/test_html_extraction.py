@@ -52,6 +52,8 @@ LAYOUTS = {
         <div class=ad>Buy boots now.</div><div><p>{SECOND}</p></div><footer>All rights reserved.</footer>""",
     "all in one form": f"""<form><div class=menu>{MENU}</div><div class=post>{STORY.replace("h1", "h2")}</div>
         <div class=footer>All rights reserved.</div></form>""",
+    "misleading names": f"""<article><h1 id=search-and-rescue>Flood</h1><p>{FIRST}</p>
+        <div aria-label=Advertisement>Buy boots now.</div><pre><span class=comment>{SECOND}</span></pre></article>""",
     "left open": f"<a name=top><noscript><p>Turn on scripts.</noscript><nav>{MENU}</nav><article>{STORY}</article>",
 }
 
