@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import string
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +25,30 @@ FINDINGS = "before string, value string, after string, is_secret boolean"
 _HARMLESS = re.compile(r"[\d+/._-]+|(?:[/._-]*+(?:[A-Z]?[a-z]{2,}+\d{0,4}+|\d{1,4}+)(?=[A-Z/._-]|$))++")
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
-# Common credential formats: prefixes, the alphabet of the random part, and its least and greatest length.
+# Common credential formats: prefixes, in which # is a number, the alphabet of the rest, and its range of lengths.
 _FORMATS = (
     (("ghp_", "gho_", "glpat-", "npm_", "hf_", "sk-", "sk_live_", "pypi-"), _ALPHANUMERIC, 20, 48),
     (("AIza", "xoxb-", "SG.", "eyJ", "ya29."), _ALPHANUMERIC + "_-", 30, 90),
+    (("xoxb-#-#-", "xoxp-#-#-", "#-"), _ALPHANUMERIC, 24, 40),
     (("AKIA", "ASIA"), string.ascii_uppercase + string.digits, 16, 16),
+    (("",), string.ascii_uppercase + "234567", 26, 52),
+    (("", "key-"), string.ascii_lowercase + string.digits, 24, 48),
     (("",), _ALPHANUMERIC + "+/", 20, 64),
     (("",), _ALPHANUMERIC, 16, 44),
     (("",), string.digits + "abcdef", 24, 64),
+    (("",), string.digits + "ABCDEF", 24, 64),
 )
 _ANYWHERE = (" {} ", " {}. ", "\n{}\n", " {}, ", " ({}) ", ' "{}" ', ": {}\n", "={}\n", " {}!! ", " | {} | ", " {}### ")
-_NEAR_SECRETS = (" Bearer {}\n", " key: {} ", "_KEY={}\n", ' token = "{}" ', ' "auth": "{}", ', "://me:{}@", " pwd={};")
+_ANYWHERE += (" = '{}'\n    ", '("{}", ', "',\n    '{}',\n    '", " `{}` ")
+# Where one of these announces a password, a short random string is a secret too.
+_NEAR_PASSWORDS = ("://me:{}@", "://app:{}@", " pwd={};", " --password {} ", " password is {} ")
+_NEAR_SECRETS = (" Bearer {}\n", " key: {} ", "_KEY={}\n", ' token = "{}" ', ' "auth": "{}", ', *_NEAR_PASSWORDS)
 _NEAR_OTHERS = (" version {} ", " see {} ", " id: {} ", ' name = "{}" ', " https:{} ", " {}@", "@{} ", " {}(", " #{} ")
+_NEAR_OTHERS += ("\n\nclass {}:\n    ", ":\n        return {}(", "\n    {} = ", " & {})\n    ", "[{}]", " import {}\n")
+# Syllables are built of these, so that made-up words have the letter clusters of real ones.
+_ONSETS = "b bl br c ch cl cr d f fr g gr h j k l m n p pl pr qu r s scr sh sp st str t th tr v w wr x y z".split()
+_VOWELS = "a a e e e i i o o u y ai ea ee io oo ou ua".split()
+_CODAS = "b c ck ct d f ff g ght l ll lt m mb mp n nd ng nt p pt r rd rr s ss st t th w x".split()
 
 
 def findings_in_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -50,23 +62,34 @@ def findings_in_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_results(docs, f"findings array<struct<{FINDINGS}>>", label, utf8(text)).select(F.inline("findings"))
 
 
-def generated_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
+def generated_findings(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
     """FINDINGS of which half are random strings in the shape of credentials and half are harmless look-alikes."""
     random = Random(seed)
     return declared(spark, [_generate(random, is_secret=place % 2 == 0) for place in range(count)], FINDINGS)
 
 
 def _generate(random: Random, is_secret: bool) -> tuple[str, str, str, bool]:
-    if is_secret:
-        prefixes, alphabet, least, most = random.choice(_FORMATS)
-        value = random.choice(prefixes) + _draw(random, alphabet, least, most)
+    if not is_secret:
+        value, settings = random.choice([_look_alike, _identifier])(random), _ANYWHERE + _NEAR_OTHERS
+    elif random.random() < 0.08:
+        value, settings = _draw(random, _ALPHANUMERIC, 10, 16), _NEAR_PASSWORDS
     else:
-        value = _look_alike(random)
-    opening, closing = random.choice(_ANYWHERE + (_NEAR_SECRETS if is_secret else _NEAR_OTHERS)).split("{}")
-    before, after = " ".join(_words(random, 6)) + opening, closing + " ".join(_words(random, 6))
+        prefixes, alphabet, least, most = random.choice(_FORMATS)
+        prefix = re.sub("#", lambda _: _draw(random, string.digits, 9, 13), random.choice(prefixes))
+        value, settings = prefix + _draw(random, alphabet, least, most), _ANYWHERE + _NEAR_SECRETS
+    opening, closing = random.choice(settings).split("{}")
+    before, after = _surroundings(random) + opening, closing + _surroundings(random)
     return *in_context(before + value + after, len(before), len(before + value)), is_secret
 
 
+def _surroundings(random: Random) -> str:
+    """A little prose or a little source code, either of which can lie around a secret or anything else."""
+    if random.random() < 0.6:
+        return " ".join(_words(random, 6))
+    signs = (", ", " = ", "(", ")\n", ":\n        ", "\n    ", "', '", " # ")
+    return "".join(random.choice(signs) + _identifier(random) for _ in range(2))
+
+
 def _look_alike(random: Random) -> str:
     words, number = [*_words(random, 4), _draw(random, string.ascii_lowercase, 3, 3)], random.randrange(3000)
     return random.choice(
@@ -75,21 +98,39 @@ def _look_alike(random: Random) -> str:
             random.choice(".-/").join(_draw(random, string.digits, 1, 4) for _ in range(random.randint(3, 5))),
             f"{number:04}-{random.randint(1, 12):02}-{random.randint(1, 28):02}T{random.randrange(24):02}",
             str(uuid.UUID(int=random.getrandbits(128), version=4)),
-            random.choice(["get", "is", "Mc", ""]) + "".join(map(str.capitalize, words)),
             f"{random.choice('._-').join(words)}{random.choice(['', '.', '_', '-'])}{number}",
-            f"{'_'.join(words).upper()}_{number}",
             f"{words[0]}{number % 100}.{'.'.join(words)}",
             f"//{'.'.join(words[:2])}/{number}/{'/'.join(words)}",
             f"{words[0]}-{number % 20}.{number % 7}.{number % 13}-rc{number % 3}",
+            "0x" + _draw(random, random.choice(["0123456789abcdef", "0123456789ABCDEF", "007fff", "008FFF"]), 6, 10),
+            f"{random.random() * 10.0 ** (number % 60 - 30):.{number % 14 + 3}e}",
         ]
     )
 
 
-def _words(random: Random, most: int) -> Iterable[str]:
+def _identifier(random: Random) -> str:
+    """A name as in source code, perhaps qualified, of words, abbreviations and small numbers."""
+
+    def part() -> str:
+        word = _word(random, 2).capitalize() if random.random() < 0.8 else _draw(random, string.ascii_uppercase, 1, 4)
+        return word + (_draw(random, string.digits, 1, 3) if random.random() < 0.12 else "")
+
+    def name() -> str:
+        first, *rest = parts = [part() for _ in range(random.choice([1, 2, 2, 2, 3, 3, 4]))]
+        snake = "_".join(parts)
+        return random.choice(["".join(parts), "".join([first.lower(), *rest]), snake.upper(), snake.lower()])
+
+    return ".".join(name() for _ in range(random.choice([1, 1, 1, 2, 3])))
+
+
+def _words(random: Random, most: int) -> list[str]:
     """Up to `most` pronounceable words."""
-    for _ in range(random.randint(0, most)):
-        syllables = range(random.randint(1, 4))
-        yield "".join(_draw(random, "bcdfghklmnnprrssttvw", 0, 2) + random.choice("aeeiou") for _ in syllables)
+    return [_word(random, 3) for _ in range(random.randint(0, most))]
+
+
+def _word(random: Random, most_syllables: int) -> str:
+    sounds = [(_ONSETS, 0.85), (_VOWELS, 1), (_CODAS, 0.5)] * random.randint(1, most_syllables)
+    return "".join(random.choice(choices) for choices, chance in sounds if random.random() < chance)
 
 
 def _draw(random: Random, alphabet: str, least: int, most: int) -> str:

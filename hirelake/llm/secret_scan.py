@@ -18,7 +18,7 @@ from hirelake.llm.training import Weights, allowed_failures, bounded_sample, fol
 from hirelake.operators.combine import union_all
 from hirelake.sources.scratch import Scratch
 
-MAX_EXAMPLES = 3000
+MAX_EXAMPLES = 8000
 MIN_RECALL = 0.98
 SIGNIFICANCE = 0.05
 LEARNED = "learned"

@@ -69,6 +69,15 @@ def test_the_network_adds_spans_and_leaves_ordinary_tokens_alone(spark, model):
     assert found[0][1][0].probability > 0.9
 
 
+def test_names_in_source_code_stay_and_a_password_in_an_address_goes(spark, model):
+    code = """class StackSummary(TypedDict):
+        mask = 0xFFFFFFFF & VERIFY_X509_PARTIAL_CHAIN
+        decoder = BufferedIncrementalDecoder(SymbolTableType.FUNCTION)
+        source = connect("postgres://reader:{}@db.example.com/shop")"""
+    redacted = redact_secrets(documents(spark, [code.format(UNRULED[:14])]), model)
+    assert redacted.first().text == code.format("[SECRET]")
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark, model):
     texts = [f"🙂 token={HEX} and {UNRULED}!", None, "", "", "plain"]
     docs = with_clashing_columns(documents(spark, texts, keys=[None] * 5))
