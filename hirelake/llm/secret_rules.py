@@ -46,19 +46,27 @@ class Candidate(NamedTuple):
     stretches: list[tuple[str, str, str]]
 
 
-def search(texts: Sequence[bytes]) -> Iterator[tuple[list[Span], list[Candidate]]]:
-    """The rule findings and the candidates of each text."""
+def search(texts: Sequence[bytes], values_only: bool = False) -> Iterator[tuple[list[Span], list[Candidate]]]:
+    """The `rule_findings` and the candidates of each text."""
     worth_it = pc.match_substring_regex(pa.array(texts, pa.binary()), _WORTH_SEARCHING).to_pylist()
     for content, needed in zip(texts, worth_it):
         text = content.decode(errors="replace") if needed else ""
-        findings = rule_findings(text)
-        yield findings, list(_candidates(text, findings))
-
-
-def rule_findings(text: str) -> list[Span]:
-    """For each rule its leftmost non-overlapping matches, less those that are too short."""
-    matches = (Span(kind, *match.span("value")) for kind, rule in RULES.items() for match in rule.finditer(text))
-    return [span for span in matches if span.end - span.start >= MIN_LENGTHS[span.kind]]
+        values = rule_findings(text, values_only=True)
+        findings = values if values_only or not values else rule_findings(text)
+        yield findings, list(_candidates(text, values))
+
+
+def rule_findings(text: str, values_only: bool = False) -> list[Span]:
+    """For each rule its leftmost non-overlapping matches, less those whose value is too short.
+
+    An assignment starts at its keyword, or with `values_only` at the assigned value.
+    """
+    return [
+        Span(kind, *match.span("value" if values_only else 0))
+        for kind, rule in RULES.items()
+        for match in rule.finditer(text)
+        if len(match["value"]) >= MIN_LENGTHS[kind]
+    ]
 
 
 def in_context(text: str, start: int, end: int) -> tuple[str, str, str]:

@@ -28,8 +28,8 @@ def model(spark):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'🙂 Api_Key" : "{HEX}"', [("assign", 14, 46), ("hex", 14, 46)]),
-        ("passwd=12345 secret=123456", [("assign", 20, 26)]),
+        (f'🙂 Api_Key" : "{HEX}"', [("assign", 2, 46), ("hex", 14, 46)]),
+        ("passwd=12345 secret=123456", [("assign", 13, 26)]),
         ("token=token: abcdefg", []),
         ("toKen=abcdefg token\t=abcdefg", []),
         (f"x{ACCESS}y {ACCESS[:-1]}", [("access", 1, 21)]),
@@ -51,6 +51,12 @@ def test_findings_of_a_corpus(spark, corpus, corpus_dir):
         assert tuple(row)[1:] == (*counts, hashlib.sha256(spelled.encode()).hexdigest(), spelled)
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    documents(spark, [f"é token = '{ACCESS}' password=short"]).write.parquet(f"{tmp_path}/documents.parquet")
+    row = queries.secret_findings(spark, str(tmp_path)).first()
+    assert row[1:5] == (1, 1, 0, hashlib.sha256(b"assign:2:31,access:11:31").hexdigest())
+
+
 def test_recall_precision_and_calibration_on_unseen_findings(spark, model):
     rows = generated_findings(spark, 2000, seed=99).collect()
     logits, labels = secret_network.logits(model.weights, [row[:3] for row in rows]), np.array([row[3] for row in rows])
