@@ -38,6 +38,17 @@ def change_hash(*columns: ColumnOrName) -> Column:
     return _md5([F.coalesce(as_text(column), empty) for column in columns])
 
 
+def key_bytes(column: ColumnOrName) -> Column:
+    """Bytes that are equal exactly where the column's texts are, to join or group by.
+
+    A shuffle can't compress the hex digits of a surrogate key, so they are decoded to half their size.
+    """
+    text = as_text(column)
+    decoded = F.unhex(text)
+    is_digest = F.lower(F.hex(decoded)) == text
+    return F.when(is_digest, F.concat(F.lit(b"d"), decoded)).otherwise(F.concat(F.lit(b"t"), text.cast("binary")))
+
+
 def date_key(day: ColumnOrName) -> Column:
     """A day as the number yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelake.entities import COLLEGES, COMPANIES, ENTITIES, OFFERS, PARENTS, STUDENTS, Entity
 from hirelake.functions.columns import any_of, moment
+from hirelake.functions.keys import key_bytes
 from hirelake.operators.joins import flag_unknown, lookup
 from hirelake.operators.point_in_time import as_of
 from hirelake.plans.cleaning import cleaned, valid_colleges, valid_companies, valid_offers, valid_students
@@ -180,12 +181,15 @@ class Layers:
         }
         by_day = () if has_fact else asked.keys() - {COLLEGES}
         versions = self._versions({parent: asked[parent].values() for parent in by_day})
+        keys = {parent: key_bytes(f"sk_{parent.name}") if has_fact else F.col(parent.id) for parent in asked}
+        lines = lines.withColumns({f"_{parent.name}": key for parent, key in keys.items()})
         for parent, wanted in asked.items():
             if parent in by_day:
                 lines = as_of(lines, versions[parent], parent.id, "offer_date", wanted)
             else:
-                key = f"sk_{parent.name}" if has_fact else parent.id
-                lines = lookup(lines, self[parent.dimension_table].selectExpr(key, *_renamed(wanted)), [key], "inner")
+                key = f"_{parent.name}"
+                dimension = self[parent.dimension_table].withColumn(key, keys[parent])
+                lines = lookup(lines, dimension.selectExpr(key, *_renamed(wanted)), [key], "inner")
         return lines.selectExpr(*columns)
 
     def dated_offers(self, *columns: str) -> DataFrame:
