@@ -36,9 +36,10 @@ def backfill_fact(warehouse: Warehouse, cutoffs: Sequence[datetime], backfill_id
     if not release.includes(job, backfill_id, len(cutoffs)):
         with Scratch(warehouse.spark) as scratch:
             catch_up = partial(warehouse.apply_once, job, backfill_id, 0, partial(_catch_up_dimensions, cutoffs[-1]))
-            clean = partial(scratch.keep, past.offer_timeline(Layers.of(release), cutoffs))
+            raw = Layers(warehouse.spark, release, scratch=scratch)
+            clean = partial(scratch.keep, past.offer_timeline(raw, cutoffs))
             _, timeline = concurrently(warehouse.spark, [catch_up, clean])
-            layers = Layers.of(warehouse.latest())
+            layers = Layers(warehouse.spark, warehouse.latest(), scratch=scratch)
             for run_no, cutoff in enumerate(cutoffs, start=1):
                 run = partial(_merge_and_log, past.seen_before(layers, timeline, cutoff), backfill_id, run_no)
                 warehouse.apply_once(job, backfill_id, run_no, run)

@@ -12,6 +12,7 @@ from hirelake.plans.dimensions import HISTORIES
 from hirelake.plans.layers import Layers
 from hirelake.session import concurrently, new_run_id
 from hirelake.sources.inputs import InputTables
+from hirelake.sources.layout import PARTITIONING
 from hirelake.sources.warehouse import Update, Warehouse
 
 CLEAN_PARENTS = tuple(parent.clean_table for parent in PARENTS)
@@ -72,5 +73,6 @@ def build_warehouse(warehouse: Warehouse, run_id: str | None = None) -> dict[str
 
 def compact_table(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table that many appends or upserts have left in small files."""
+    partition = [PARTITIONING[name].column] if name in PARTITIONING else []
     with warehouse.update() as update:
-        update.replace(name, update[name].hint("rebalance"))
+        update.replace(name, update.with_partitions(name).hint("rebalance", *partition).drop(*partition))

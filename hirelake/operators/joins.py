@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.sources.scratch import Scratch
@@ -32,6 +32,17 @@ def lookup(
     return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
 
 
+def join_in_order(rows: DataFrame, extras: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the rows the further columns of `extras`, and leave each task with one range of the `keys`.
+
+    Both sides have one row per key, and null is a value. Joining and then ordering would shuffle the rows twice.
+    """
+    both = rows.withColumn("_is_row", F.lit(True)).unionByName(extras, allowMissingColumns=True)
+    per_key = Window.partitionBy(*keys)
+    added = {name: F.max(name).over(per_key) for name in extras.columns if name not in keys}
+    return both.repartitionByRange(*keys).withColumns(added).where("_is_row").drop("_is_row")
+
+
 def with_parent(rows: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """The rows whose key is among the distinct `parent_keys`. A null key matches nothing."""
     return lookup(rows, parent_keys, parent_keys.columns, "left_semi")

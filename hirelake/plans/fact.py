@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
 from hirelake.functions.columns import any_of
-from hirelake.functions.keys import date_key, surrogate_key
+from hirelake.functions.keys import date_key, surrogate_key, version_key
 from hirelake.operators.incremental import past_high_water_marks, with_previous
-from hirelake.operators.joins import lookup
+from hirelake.operators.joins import join_in_order, lookup
 from hirelake.operators.point_in_time import as_of
 
 FACT_COLUMNS = (
@@ -30,16 +30,26 @@ HIGH_WATER_MARKS = ("updated_at", "load_ts")
 def fact_rows(
     offers: DataFrame, dim_student: DataFrame, dim_company: DataFrame, dim_college: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The fact rows of cleaned offers, followed by the offers' columns `keep`."""
-    keyed = as_of(offers, dim_student, "student_id", "offer_date", {"sk_student": "sk_student"})
-    keyed = as_of(keyed, dim_company, "company_id", "offer_date", {"sk_company": "sk_company"})
-    keyed = lookup(keyed, dim_college.select("college_id", "sk_college"), ["college_id"])
-    own_keys = {
+    """The fact rows of cleaned offers in the order of their days, followed by the offers' columns `keep`.
+
+    The offers are read twice. Only their ids and days go through the lookups, which find when each version started.
+    The surrogate keys follow from that, and are made after the last shuffle because they would double its size.
+    """
+    line = ("offer_date", *OFFERS.keys)
+    found = offers.select(*line, "student_id", "company_id", "college_id")
+    found = lookup(found, dim_college.selectExpr("college_id", "true AS has_college"), ["college_id"])
+    found = as_of(found, dim_student, "student_id", "offer_date", {"student_since": "eff_start_ts"})
+    found = as_of(found, dim_company, "company_id", "offer_date", {"company_since": "eff_start_ts"})
+    keyed = join_in_order(offers, found.drop("student_id", "company_id", "college_id"), line)
+    keys = {
         "sk_fact_placement": surrogate_key(*OFFERS.keys),
         "sk_offer_date": date_key("offer_date"),
         "sk_join_date": date_key("expected_join_date"),
+        "sk_student": version_key("student_id", "student_since"),
+        "sk_company": version_key("company_id", "company_since"),
+        "sk_college": F.when(F.col("has_college"), surrogate_key("college_id")),
     }
-    return keyed.withColumns(own_keys).selectExpr(*FACT_COLUMNS, *keep)
+    return keyed.withColumns(keys).selectExpr(*FACT_COLUMNS, *keep)
 
 
 def changed_offers(clean_offers: DataFrame, stored_fact: DataFrame | None) -> DataFrame:

@@ -148,8 +148,13 @@ class Layers:
         return offers
 
     def keyed(self, offers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Cleaned offers as fact rows that point at these layers' dimensions, followed by their columns `keep`."""
-        versions = self._versions({STUDENTS: ["sk_student"], COMPANIES: ["sk_company"]})
+        """Cleaned offers as fact rows that point at these layers' dimensions, followed by their columns `keep`.
+
+        The offers are read more than once, so they are written first unless they are the stored cleaned table.
+        """
+        is_stored = self.holds("clean_offers") and offers is self["clean_offers"]
+        versions = self._versions({STUDENTS: [], COMPANIES: []})
+        offers = offers if is_stored else self.scratch().keep(offers)
         return fact_rows(offers, versions[STUDENTS], versions[COMPANIES], self["dim_college"], keep)
 
     def _versions(self, columns: Mapping[Entity, Collection[str]]) -> dict[Entity, DataFrame]:

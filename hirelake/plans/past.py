@@ -44,4 +44,4 @@ def seen_before(layers: Layers, timeline: DataFrame, cutoff: datetime) -> Layers
         "dim_college": layers["dim_college"],
         **{name: history_before(layers[name], cutoff) for name in HISTORIES},
     }
-    return Layers(layers.spark, tables)
+    return Layers(layers.spark, tables, scratch=layers.scratch())

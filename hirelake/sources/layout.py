@@ -8,18 +8,23 @@ from hirelake.plans.dimensions import FIRST_DAY, LAST_DAY
 
 
 class Partitioning(NamedTuple):
-    """A text column that readers can filter on to skip folders, and the SQL expression that gives its value."""
+    """A text column that readers can filter on to skip folders, and the SQL expression that gives its value.
+
+    `scattered` rows are regrouped before they are written, or every task would write a file for every partition.
+    """
 
     column: str
     expression: str
+    scattered: bool = False
 
 
 # Each sets the rows that still change apart from those that rest. Offers and profiles are restated for some months
 # only, and a closed version rarely changes again. Mistyped dates share one partition instead of opening their own.
+# Fact rows come in the order of their days, and versions have just two states, so neither counts as scattered.
 _OFFER_MONTH = Partitioning(
     "offer_period", f"if(offer_date BETWEEN '{FIRST_DAY}' AND '{LAST_DAY}', left(string(offer_date), 7), 'other')"
 )
-_LOAD_MONTH = Partitioning("load_period", "left(string(load_ts), 7)")
+_LOAD_MONTH = Partitioning("load_period", "left(string(load_ts), 7)", scattered=True)
 _OPEN_VERSIONS = Partitioning("version_state", "if(valid_to IS NULL, 'open', 'closed')")
 
 PARTITIONING = {

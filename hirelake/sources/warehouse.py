@@ -177,9 +177,10 @@ class Update(Release):
         if name not in PARTITIONING:
             rows.write.parquet(folder.location)
             return Table(_ddl(rows.schema), [path])
-        column, expression = PARTITIONING[name]
+        column, expression, scattered = PARTITIONING[name]
+        labelled = rows.withColumn(column, F.expr(expression))
         # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-        grouped = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
+        grouped = labelled.hint("rebalance", column) if scattered else labelled
         grouped.write.partitionBy(column).parquet(folder.location)
         return Table(_ddl(rows.schema), [f"{path}/{partition}" for partition in folder.matches(f"{column}=*")])
 

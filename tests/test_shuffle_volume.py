@@ -83,3 +83,13 @@ def test_marts_meet_their_dimensions_by_binary_keys(spark, data_dir):
 def test_key_bytes_tell_all_texts_apart(spark):
     found = evaluate(spark, key_bytes, "string", [None, "ab" * 16, "AB" * 16, "61", "a", "0a", "", "é"])
     assert (found[0], len(found[1]), len(set(map(bytes, found[1:])))) == (None, 17, 7)
+
+
+def test_cleaned_offers_are_shuffled_once_on_their_way_into_the_stored_fact(spark, layers, warehouse, scratch):
+    cleaned = layers.having(clean_offers=scratch.keep(layers["clean_offers"]))
+    with options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with warehouse.update() as update, written_shuffles() as found:
+            files = update.replace("fact_placement", cleaned["fact_placement"]).inputFiles()
+    assert (carrying("role_title", found), carrying("sk_student", found)) == (1, 0)
+    months, tasks = len(update.tables["fact_placement"].paths), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) <= months + tasks
