@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with more rows than this is crowded. The choice affects only the speed, never the result.
+CROWDED_ROWS = 100_000
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, position: str) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in the column `position`.
@@ -33,6 +36,19 @@ def keep_newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) ->
     return top_per_key(rows, keys, _newest_first(recency), 1, "_position").drop("_position")
 
 
+def newest_per_time(rows: DataFrame, keys: Sequence[str], recency: Sequence[str], time: str) -> DataFrame:
+    """`keep_newest` per key and `time`, partitioned by key alone, so that a window over the key needs no new shuffle.
+
+    The rows of crowded keys are thinned out beforehand, so they never gather in one task. Finding those keys takes
+    a count, whose result is one hash for at least CROWDED_ROWS rows.
+    """
+    key_hash = F.xxhash64(*keys)
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS)
+    is_crowded = F.array_contains(crowded.agg(F.collect_list(key_hash)).scalar(), key_hash)
+    thinned = keep_newest(rows.where(is_crowded), [*keys, time], recency).unionByName(rows.where(~is_crowded))
+    return keep_newest(thinned.repartition(*keys), [*keys, time], recency)
+
+
 def newest_over_time(rows: DataFrame, keys: Sequence[str], recency: Sequence[str], since: str, until: str) -> DataFrame:
     """The rows that `keep_newest` chooses at some time, if each row counts only `since` the time in that column.
 

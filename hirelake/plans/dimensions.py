@@ -12,7 +12,7 @@ from hirelake.entities import COLLEGES, COMPANIES, STUDENTS, Entity
 from hirelake.functions.columns import moment
 from hirelake.functions.keys import date_key, surrogate_key
 from hirelake.operators.history import history_of, type2_dimension, without_stale
-from hirelake.operators.ranking import keep_newest
+from hirelake.operators.ranking import newest_per_time
 
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2029, 12, 31)
@@ -53,7 +53,7 @@ class VersionedDimension:
 
     def snapshots_per_load(self, valid: DataFrame) -> DataFrame:
         """The states that are new to a snapshot taken after each load of the valid rows."""
-        per_load = keep_newest(valid, [self.key, "load_ts"], self.entity.recency)
+        per_load = newest_per_time(valid, [self.key], self.entity.recency, "load_ts")
         states = per_load.selectExpr(self.key, *self.attributes, "updated_at", "load_ts AS valid_from")
         return without_stale(states, self.key, "updated_at")
 

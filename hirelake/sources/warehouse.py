@@ -28,6 +28,8 @@ logger = logging.getLogger(__name__)
 
 # Every write has a folder named like a partition, so that Spark discovers the real partitions below it.
 WRITE_ID = "write_id"
+# Much of a star is hex digits, which this codec halves and Parquet's default leaves as they are.
+COMPRESSION = "zstd"
 
 type Transform = Callable[[DataFrame], DataFrame]
 
@@ -175,13 +177,13 @@ class Update(Release):
         self._made.append(folder)
         path = folder.location.removeprefix(f"{self.root}/")
         if name not in PARTITIONING:
-            rows.write.parquet(folder.location)
+            rows.write.option("compression", COMPRESSION).parquet(folder.location)
             return Table(_ddl(rows.schema), [path])
         column, expression, scattered = PARTITIONING[name]
         labelled = rows.withColumn(column, F.expr(expression))
         # Unlike a repartition, a rebalance spreads a large partition over many tasks.
         grouped = labelled.hint("rebalance", column) if scattered else labelled
-        grouped.write.partitionBy(column).parquet(folder.location)
+        grouped.write.option("compression", COMPRESSION).partitionBy(column).parquet(folder.location)
         return Table(_ddl(rows.schema), [f"{path}/{partition}" for partition in folder.matches(f"{column}=*")])
 
 
