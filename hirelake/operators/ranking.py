@@ -55,7 +55,7 @@ def newest_over_time(rows: DataFrame, keys: Sequence[str], recency: Sequence[str
     Adds the column `until`, the time at which a newer row takes over, or null if none does. A key's window holds
     one row per distinct time, however many rows the key has.
     """
-    candidates = keep_newest(rows, [*keys, since], recency)
+    candidates = newest_per_time(rows, keys, recency, since)
     newer = Window.partitionBy(*keys).orderBy(*_newest_first(recency)).rowsBetween(Window.unboundedPreceding, -1)
     dated = candidates.withColumn(until, F.min(since).over(newer))
     return dated.where(F.isnull(until) | (F.col(since) < F.col(until)))

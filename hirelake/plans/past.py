@@ -12,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.entities import OFFERS
+from hirelake.entities import OFFERS, Entity
 from hirelake.functions.columns import first_match, moment
 from hirelake.operators.history import history_before
+from hirelake.operators.joins import lookup
 from hirelake.operators.ranking import newest_over_time
 from hirelake.plans.cleaning import TIEBREAKS, valid_offers
 from hirelake.plans.dimensions import HISTORIES
@@ -30,11 +31,30 @@ def offer_timeline(layers: Layers, cutoffs: Sequence[datetime]) -> DataFrame:
     # An offer row counts once it has been loaded and so have all its parents.
     complete_at = F.greatest("load_ts", *ARRIVALS.values())
     first_cutoff = first_match((complete_at < moment(cutoff), moment(cutoff)) for cutoff in cutoffs)
-    offers = layers.with_arrivals(valid_offers(layers["stage_offers"])).withColumn("since", first_cutoff)
+    offers = valid_offers(_with_late_arrivals(layers)).withColumn("since", first_cutoff)
     standing = newest_over_time(offers.drop(*ARRIVALS.values()), OFFERS.keys, OFFERS.recency, "since", "until")
     return standing.drop(*TIEBREAKS)
 
 
+def _with_late_arrivals(layers: Layers) -> DataFrame:
+    """The staged offers whose parents are known, with the ARRIVALS of those that came after one of their offers.
+
+    The other parents delay nothing. Leaving them out usually makes the rest few enough for Spark to broadcast.
+    """
+    offers = layers["stage_offers"]
+
+    def late_or_unknown(parent: Entity, arrival: str) -> DataFrame:
+        needed = offers.groupBy(parent.id).agg(F.min("load_ts").alias("_needed"))
+        first_loads = layers.valid(parent).groupBy(parent.id).agg(F.min("load_ts").alias(arrival))
+        return needed.join(first_loads, parent.id, "left").where(f"{arrival} IS NULL OR {arrival} > _needed")
+
+    awaited = layers.scratch().keep_all({parent: late_or_unknown(parent, name) for parent, name in ARRIVALS.items()})
+    for parent, arrival in ARRIVALS.items():
+        offers = lookup(offers.where(F.isnotnull(parent.id)), awaited[parent], [parent.id])
+        offers = offers.where(f"_needed IS NULL OR {arrival} IS NOT NULL").drop("_needed")
+    return offers
+
+
 def seen_before(layers: Layers, timeline: DataFrame, cutoff: datetime) -> Layers:
     """The inputs of the fact at one of the timeline's cutoffs. Colleges need no past, as their keys never change."""
     at = moment(cutoff)

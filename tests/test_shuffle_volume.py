@@ -11,7 +11,9 @@ from hirelake.entities import PARENTS
 from hirelake.functions.keys import key_bytes
 from hirelake.operators import ranking
 from hirelake.operators.joins import flag_unknown
+from hirelake.plans import past
 from hirelake.plans.layers import Layers
+from hirelake.queries import gold
 from hirelake.queries.workspace import stored_star
 from tests.support import evaluate, frame, options, tuples, warehouse_over
 
@@ -110,3 +112,8 @@ def test_surrogate_keys_are_stored_in_less_room_than_their_digits(spark, warehou
     with warehouse.update() as update:
         update.replace("keys", spark.range(10_000, numPartitions=1).selectExpr("md5(string(id)) AS key"))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 10_000 * 20
+
+
+def test_a_backfill_does_not_shuffle_offers_to_learn_when_their_parents_arrived(layers):
+    found = shuffles(past.offer_timeline(layers, gold.BACKFILL_CUTOFFS))
+    assert {"since" in columns for columns in found if "ctc_lpa" in columns} == {True}
