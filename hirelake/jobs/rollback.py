@@ -38,7 +38,7 @@ def withdraw_delivery(warehouse: Warehouse, batch_id: str) -> DataFrame:
             log_audit(update, union_all(concurrently(update.spark, moves)))
             for step in BUILD_STEPS:
                 step(update)
-            effects = changed_lines(before["fact_placement"], update["fact_placement"])
+            effects = changed_lines(before["fact_placement"], update["fact_placement"], update.scratch)
             update.append(WITHDRAWAL_EFFECTS, effects.withColumn("withdrawn", F.lit(batch_id)))
     after = warehouse.latest()
     publish_views(Layers.of(after), PUBLISHED["semantic"])

@@ -142,7 +142,7 @@ def star_integrity(layers: Layers) -> DataFrame:
 
 def rebuild_drift(layers: Layers) -> DataFrame:
     """The offer lines in which the stored fact differs from one built anew from the cleaned offers."""
-    return drift(layers["fact_placement"], layers.keyed(layers["clean_offers"]))
+    return drift(layers["fact_placement"], layers.scratch().keep(layers.keyed(layers["clean_offers"])))
 
 
 def miscurrent_versions(layers: Layers) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
+from hirelake.functions.bundles import bundle
 from hirelake.functions.columns import any_of
 from hirelake.functions.keys import date_key, surrogate_key, version_key
 from hirelake.operators.incremental import past_high_water_marks, with_previous
 from hirelake.operators.joins import join_in_order, lookup
 from hirelake.operators.point_in_time import as_of
+from hirelake.sources.scratch import Scratch
 
 FACT_COLUMNS = (
     "sk_fact_placement", "offer_id", "offer_line_id",
@@ -63,6 +65,7 @@ def drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
     Merging leaves untouched lines with the keys they once got ('keys'), and misses old rows that became valid
     only when their parent arrived, for a new line ('missing') or a known one ('values').
     """
+    rebuilt, merged = _unequal_lines(rebuilt, merged, Scratch(rebuilt.sparkSession))
     drifted = _differing(rebuilt, merged, "drift", absent="missing", values="values", keys="keys")
     return drifted.selectExpr(
         *OFFERS.keys,
@@ -74,14 +77,26 @@ def drift(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+def changed_lines(before: DataFrame, after: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The lines that a later fact lacks ('removed'), or holds with other values ('restated') or keys ('rekeyed')."""
+    before, after = _unequal_lines(before, after, scratch or Scratch(before.sparkSession))
     changed = _differing(before, after, "change", absent="removed", values="restated", keys="rekeyed")
     shown = ("offer_status", "ctc_lpa", "batch_id", *VERSION_KEYS)
     sides = (side for name in shown for side in (f"{name} AS old_{name}", f"other.{name} AS new_{name}"))
     return changed.selectExpr(*OFFERS.keys, "change", *sides)
 
 
+def _unequal_lines(fact: DataFrame, other: DataFrame, scratch: Scratch) -> list[DataFrame]:
+    """Both facts with just the lines that the `other` lacks or holds differently.
+
+    Most lines are equal, which a digest shows. The keys of the rest are written, so that Spark can broadcast them.
+    """
+    keys, digest = list(OFFERS.keys), F.unhex(F.md5(bundle(FACT_COLUMNS))).alias("_digest")
+    unequal = fact.select(*keys, digest).join(other.select(*keys, digest), [*keys, "_digest"], "left_anti")
+    lines = scratch.keep(unequal.select(*keys))
+    return [side.join(lines, keys, "left_semi") for side in (fact, other)]
+
+
 def _differing(fact: DataFrame, other: DataFrame, label: str, *, absent: str, values: str, keys: str) -> DataFrame:
     """The rows that aren't the same in the `other` fact, with that one's as a struct, and a `label` that says how."""
     compared = [column for column in FACT_COLUMNS if column not in ("sk_fact_placement", *OFFERS.keys)]
