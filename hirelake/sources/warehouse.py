@@ -133,11 +133,7 @@ class Update(Release):
         added = self._write(name, rows)
         source = self._read(name, added)
         unwanted = source.select(*keys) if remove is None else source.select(*keys).union(remove.select(*keys))
-
-        def matched(how: str) -> Transform:
-            return lambda stored: stored.join(unwanted, list(keys), how).select(*stored.columns)
-
-        take_out = partial(self.edit, name, matched("left_semi"), matched("left_anti"))
+        take_out = partial(self._take_out, name, unwanted)
         concurrently(self.spark, [partial(_refuse_repeats, name, source.select(*keys)), take_out])
         self._extend(name, added)
         return source
@@ -160,6 +156,22 @@ class Update(Release):
             rewritten = self._write(name, change(self._read(name, Table(table.schema, touched))))
             self.tables[name] = Table(table.schema, sorted(set(table.paths).difference(touched)) + rewritten.paths)
 
+    def _take_out(self, name: str, unwanted: DataFrame) -> None:
+        """Delete the stored rows with the `unwanted` keys.
+
+        Most keys of an upsert are new. Those that are stored are written down first, so that Spark can broadcast them
+        if they are few, and doesn't have to shuffle the rows that stay.
+        """
+        if not self.tables[name].paths:
+            return
+        keys = unwanted.columns
+        held = self.scratch.keep(self[name].select(*keys).join(unwanted, keys, "left_semi"))
+
+        def matched(how: str) -> Transform:
+            return lambda stored: stored.join(held, keys, how).select(*stored.columns)
+
+        self.edit(name, matched("left_semi"), matched("left_anti"))
+
     def _require_columns(self, name: str, rows: DataFrame) -> None:
         self.create(name, rows.schema)
         if self.tables[name].schema != _ddl(rows.schema):
