@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from hirelake.entities import COLLEGES, COMPANIES, ENTITIES, OFFER_STATUSES, OFFERS, PARENTS, STUDENTS, Entity
 from hirelake.functions.columns import any_of, stack
+from hirelake.functions.keys import key_bytes
 from hirelake.operators.combine import declared, union_all
 from hirelake.operators.history import OPEN_END
-from hirelake.operators.joins import flag_orphans
+from hirelake.operators.joins import flag_orphans, flag_unknown
 from hirelake.plans.cleaning import CGPA_RANGE
 from hirelake.plans.dimensions import VERSIONED_DIMENSIONS
 from hirelake.plans.layers import Layers
@@ -110,10 +111,11 @@ def flag_offers(raw: DataFrame, parent_ids: dict[Entity, DataFrame]) -> DataFram
 
 def broken_fact_rows(layers: Layers) -> DataFrame:
     """The fact rows with a key that is null or not in its dimension, with a flag per key."""
-    fact = layers["fact_placement"]
-    for flag, key, dimension, dimension_key in STAR_KEYS:
-        fact = flag_orphans(fact, layers[dimension].selectExpr(f"{dimension_key} AS {key}").distinct(), flag)
-    return fact.where(any_of(flag for flag, *_ in STAR_KEYS))
+    fact, scratch = layers["fact_placement"], layers.scratch()
+    fact = fact if layers.holds("fact_placement") else scratch.keep(fact)
+    keyed = fact.withColumns({f"_{key}": key_bytes(key) for _, key, _, _ in STAR_KEYS})
+    known = {flag: layers[table].select(key_bytes(own).alias(f"_{key}")) for flag, key, table, own in STAR_KEYS}
+    return flag_unknown(keyed, known, scratch).where(any_of(known)).select(*fact.columns, *known)
 
 
 def ends_open() -> Column:

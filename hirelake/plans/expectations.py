@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelake.entities import FLAG_VALUES, OFFER_STATUSES, PARENTS
 from hirelake.functions.columns import stack
+from hirelake.functions.keys import key_bytes
 from hirelake.operators.column_tests import AcceptedValues, ColumnTest, NotNull, Relationship, Unique, run_column_tests
 from hirelake.operators.combine import union_all
 from hirelake.plans.catalog import relation
@@ -107,7 +108,7 @@ def release_checks(layers: Layers) -> DataFrame:
         "open_students": layers["dim_student"].where(F.col("is_current") & ends_open()),
         "open_companies": layers["dim_company"].where(F.col("is_current") & ends_open()),
         "broken_fact_rows": broken_fact_rows(layers),
-        "fact_keys": layers["fact_placement"].select("sk_fact_placement").dropna().distinct(),
+        "fact_keys": layers["fact_placement"].select(key_bytes("sk_fact_placement").alias("key")).dropna().distinct(),
     }
     counts = (rows.selectExpr(f"'{name}' AS figure", "count(*) AS value") for name, rows in counted.items())
     volumes = mart_volumes({name: mart(layers) for name, mart in MARTS.items()})

@@ -12,7 +12,7 @@ from hirelake.entities import PARENTS
 from hirelake.functions.keys import key_bytes
 from hirelake.operators import ranking
 from hirelake.operators.joins import flag_unknown
-from hirelake.plans import fact, past
+from hirelake.plans import checks, fact, past
 from hirelake.plans.layers import Layers
 from hirelake.queries import gold
 from hirelake.queries.workspace import stored_star
@@ -139,3 +139,10 @@ def test_an_upsert_of_many_new_rows_does_not_shuffle_the_stored_ones(spark, ware
         with written_shuffles() as found:
             update.upsert("fact_placement", lines(9_990, 20_000), ["id"])
     assert (carrying("offer_date", found), warehouse.latest()["fact_placement"].count()) == (0, 20_000)
+
+
+def test_the_fact_is_not_shuffled_to_check_its_keys(spark, data_dir):
+    star = stored_star(spark, data_dir)
+    with written_shuffles() as found:
+        found += shuffles(checks.broken_fact_rows(star.having(dim_student=star["dim_student"].hint("merge"))))
+    assert carrying("role_title", found) == 0
