@@ -17,11 +17,12 @@ from hirelake.functions.columns import any_of, stack
 from hirelake.functions.keys import key_bytes
 from hirelake.operators.combine import declared, union_all
 from hirelake.operators.history import OPEN_END
-from hirelake.operators.joins import flag_orphans, flag_unknown
+from hirelake.operators.joins import flag_unknown
 from hirelake.plans.cleaning import CGPA_RANGE
 from hirelake.plans.dimensions import VERSIONED_DIMENSIONS
 from hirelake.plans.layers import Layers
 from hirelake.plans.staging import staged_value
+from hirelake.sources.scratch import Scratch
 
 
 class Check(NamedTuple):
@@ -101,12 +102,10 @@ def raw_parent_ids(layers: Layers) -> dict[Entity, DataFrame]:
     return {parent: layers[parent.raw_table].select(parent.id).distinct() for parent in PARENTS}
 
 
-def flag_offers(raw: DataFrame, parent_ids: dict[Entity, DataFrame]) -> DataFrame:
+def flag_offers(raw: DataFrame, parent_ids: dict[Entity, DataFrame], scratch: Scratch) -> DataFrame:
     """Raw offers with all of OFFER_FLAGS."""
-    flagged = flag_offer_values(raw)
-    for parent, ids in parent_ids.items():
-        flagged = flag_orphans(flagged, ids, f"orphan_{parent.name}")
-    return flagged
+    known = {f"orphan_{parent.name}": ids for parent, ids in parent_ids.items()}
+    return flag_unknown(flag_offer_values(raw), known, scratch)
 
 
 def broken_fact_rows(layers: Layers) -> DataFrame:
@@ -146,8 +145,8 @@ def violations(flagged: DataFrame, source_columns: Sequence[str]) -> DataFrame:
 def record_violations(layers: Layers) -> DataFrame:
     """The violations of the eight checks that judge single raw records, and so can name a file and a row."""
     students = violations(flag_students(layers["raw_students"]), STUDENTS.raw_schema.names)
-    offers = violations(flag_offers(layers["raw_offers"], raw_parent_ids(layers)), OFFERS.raw_schema.names)
-    return students.unionByName(offers)
+    offers = flag_offers(layers["raw_offers"], raw_parent_ids(layers), layers.scratch())
+    return students.unionByName(violations(offers, OFFERS.raw_schema.names))
 
 
 def all_violations(layers: Layers) -> DataFrame:

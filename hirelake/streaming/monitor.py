@@ -24,7 +24,7 @@ def check_offers(update: Update, raw: DataFrame) -> None:
     """Append the batch's violations to the rejects and add its counts to the scorecard."""
     with Scratch(update.spark) as scratch:
         parent_ids = MicroBatch(update, OFFERS, raw).raw_parent_ids()
-        failing = scratch.keep(flag_offers(raw, parent_ids).where(any_of(OFFER_FLAGS)))
+        failing = scratch.keep(flag_offers(raw, parent_ids, scratch).where(any_of(OFFER_FLAGS)))
         seen = raw.groupBy("batch_id").agg(F.count("*").alias("row_count"))
         failures = failing.groupBy("batch_id").agg(
             *(F.count_if(flag).alias(flag) for flag in OFFER_FLAGS), F.count("*").alias("failing_rows")
