@@ -23,6 +23,7 @@ from hirelake.plans.dimensions import VERSIONED_DIMENSIONS
 from hirelake.plans.layers import Layers
 from hirelake.plans.staging import staged_value
 from hirelake.sources.scratch import Scratch
+from hirelake.sources.warehouse import COMPRESSION
 
 
 class Check(NamedTuple):
@@ -111,7 +112,7 @@ def flag_offers(raw: DataFrame, parent_ids: dict[Entity, DataFrame], scratch: Sc
 def broken_fact_rows(layers: Layers) -> DataFrame:
     """The fact rows with a key that is null or not in its dimension, with a flag per key."""
     fact, scratch = layers["fact_placement"], layers.scratch()
-    fact = fact if layers.holds("fact_placement") else scratch.keep(fact)
+    fact = fact if layers.holds("fact_placement") else scratch.keep(fact, compression=COMPRESSION)
     keyed = fact.withColumns({f"_{key}": key_bytes(key) for _, key, _, _ in STAR_KEYS})
     known = {flag: layers[table].select(key_bytes(own).alias(f"_{key}")) for flag, key, table, own in STAR_KEYS}
     return flag_unknown(keyed, known, scratch).where(any_of(known)).select(*fact.columns, *known)

@@ -23,7 +23,7 @@ from hirelake.plans.fact import fact_rows
 from hirelake.plans.staging import stage
 from hirelake.sources.inputs import InputTables
 from hirelake.sources.scratch import Scratch
-from hirelake.sources.warehouse import Release
+from hirelake.sources.warehouse import COMPRESSION, Release
 
 DERIVATIONS: dict[str, Callable[[Layers], DataFrame]] = {
     "stage_students": lambda t: stage(STUDENTS, t["raw_students"]),
@@ -154,7 +154,7 @@ class Layers:
         """
         is_stored = self.holds("clean_offers") and offers is self["clean_offers"]
         versions = self._versions({STUDENTS: [], COMPANIES: []})
-        offers = offers if is_stored else self.scratch().keep(offers)
+        offers = offers if is_stored else self.scratch().keep(offers, compression=COMPRESSION)
         return fact_rows(offers, versions[STUDENTS], versions[COMPANIES], self["dim_college"], keep)
 
     def _versions(self, columns: Mapping[Entity, Collection[str]]) -> dict[Entity, DataFrame]:

@@ -45,10 +45,13 @@ class Scratch:
         """A location inside the folder."""
         return f"{self._folder.location}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them as a written table, which cuts their lineage."""
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute the rows once and return them as a written table, which cuts their lineage.
+
+        The `options` are those of the Parquet writer.
+        """
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_all[Name](self, frames: Mapping[Name, DataFrame]) -> dict[Name, DataFrame]:
