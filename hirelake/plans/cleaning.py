@@ -5,10 +5,13 @@ Rows are validated before the newest is chosen, so an invalid newer row leaves a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.entities import OFFER_STATUSES, Entity
+from hirelake.functions.bundles import with_texts_bundled
 from hirelake.functions.columns import all_of
 from hirelake.functions.measures import band
 from hirelake.operators.ranking import keep_newest
@@ -65,11 +68,12 @@ def valid_offers(staged: DataFrame) -> DataFrame:
     return _with_column_after(offers, "is_joined", "is_accepted", is_accepted)
 
 
-def newest(entity: Entity, valid: DataFrame) -> DataFrame:
-    """The newest of each key's valid rows, with all its lineage."""
-    return keep_newest(valid, entity.keys, entity.recency)
+def newest(entity: Entity, valid: DataFrame, whole: bool = False) -> DataFrame:
+    """The newest of each key's valid rows, with all its lineage. `whole` shuffles less if every column is used."""
+    choose = partial(keep_newest, keys=entity.keys, recency=entity.recency)
+    return with_texts_bundled(valid, (*entity.keys, *entity.recency), choose) if whole else choose(valid)
 
 
-def cleaned(entity: Entity, valid: DataFrame) -> DataFrame:
+def cleaned(entity: Entity, valid: DataFrame, whole: bool = False) -> DataFrame:
     """The entity's cleaned table."""
-    return newest(entity, valid).drop(*TIEBREAKS)
+    return newest(entity, valid, whole).drop(*TIEBREAKS)

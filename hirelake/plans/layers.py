@@ -44,7 +44,7 @@ DERIVATIONS: dict[str, Callable[[Layers], DataFrame]] = {
     "dim_company": lambda t: COMPANY_VERSIONS.dimension(t["company_history"]),
     "dim_college": lambda t: dim_college(t["clean_colleges"]),
     "dim_date": lambda t: dim_date(t.spark),
-    "fact_placement": lambda t: t.keyed(t["clean_offers"]),
+    "fact_placement": lambda t: t.keyed(t.whole("clean_offers")),
 }
 
 # What an offer can take from each dimension: the name it gets, and the dimension's own column.
@@ -110,6 +110,13 @@ class Layers:
             self._frames[name] = self._tables[name] if self.holds(name) else DERIVATIONS[name](self)
         return self._frames[name]
 
+    def whole(self, name: str) -> DataFrame:
+        """A relation for a caller that uses all its columns, for whom a cleaned table is cheaper to derive."""
+        for entity in ENTITIES:
+            if name == entity.clean_table and not self.holds(name):
+                return cleaned(entity, self.valid(entity), whole=True)
+        return self[name]
+
     def having(self, **frames: DataFrame) -> Layers:
         """These layers with the given frames standing in for the relations of their names."""
         return Layers(self.spark, ChainMap(frames, self._tables), self._outdated - frames.keys(), self._scratch)
