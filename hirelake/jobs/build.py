@@ -36,7 +36,7 @@ def rebuild(update: Update, *names: str) -> None:
     layers = Layers.of(update, outdated=names)
 
     def replace(name: str) -> None:
-        update.replace(name, layers[name])
+        update.replace(name, layers.whole(name))
 
     concurrently(update.spark, (partial(replace, name) for name in names))
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.entities import COLLEGES, COMPANIES, STUDENTS, Entity
+from hirelake.functions.bundles import with_texts_bundled
 from hirelake.functions.columns import moment
 from hirelake.functions.keys import date_key, surrogate_key
 from hirelake.operators.history import history_of, type2_dimension, without_stale
@@ -53,7 +55,8 @@ class VersionedDimension:
 
     def snapshots_per_load(self, valid: DataFrame) -> DataFrame:
         """The states that are new to a snapshot taken after each load of the valid rows."""
-        per_load = newest_per_time(valid, [self.key], self.entity.recency, "load_ts")
+        choose = partial(newest_per_time, keys=[self.key], recency=self.entity.recency, time="load_ts")
+        per_load = with_texts_bundled(valid, set(valid.columns).difference(self.tracked), choose)
         states = per_load.selectExpr(self.key, *self.attributes, "updated_at", "load_ts AS valid_from")
         return without_stale(states, self.key, "updated_at")
 

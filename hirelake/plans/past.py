@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS, Entity
+from hirelake.functions.bundles import with_texts_bundled
 from hirelake.functions.columns import first_match, moment
 from hirelake.operators.history import history_before
 from hirelake.operators.joins import lookup
@@ -32,7 +34,8 @@ def offer_timeline(layers: Layers, cutoffs: Sequence[datetime]) -> DataFrame:
     complete_at = F.greatest("load_ts", *ARRIVALS.values())
     first_cutoff = first_match((complete_at < moment(cutoff), moment(cutoff)) for cutoff in cutoffs)
     offers = valid_offers(_with_late_arrivals(layers)).withColumn("since", first_cutoff)
-    standing = newest_over_time(offers.drop(*ARRIVALS.values()), OFFERS.keys, OFFERS.recency, "since", "until")
+    choose = partial(newest_over_time, keys=OFFERS.keys, recency=OFFERS.recency, since="since", until="until")
+    standing = with_texts_bundled(offers.drop(*ARRIVALS.values()), (*OFFERS.keys, *OFFERS.recency), choose)
     return standing.drop(*TIEBREAKS)
 
 
