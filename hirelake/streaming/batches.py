@@ -79,7 +79,8 @@ class MicroBatch:
         """The batch's valid rows; offers are validated against the parents that the warehouse holds."""
         return self.layers.valid(self._entity)
 
-    def winners(self, table: str, carry: Sequence[str] = ()) -> DataFrame:
+    def winners(self, table: str, carry: Sequence[str] = (), whole: bool = False) -> DataFrame:
         """Each key's newest valid row if it beats the one in `table`, whose `carry` comes along in `previous`."""
         entity = self._entity
-        return newer_than_stored(newest(entity, self.valid), self.stored(table), entity.keys, entity.recency, carry)
+        arrived = newest(entity, self.valid, whole)
+        return newer_than_stored(arrived, self.stored(table), entity.keys, entity.recency, carry)

@@ -55,14 +55,14 @@ def company_kpis(release: Release) -> DataFrame:
 
 def upsert_newest(parent: Entity, update: Update, raw: DataFrame) -> DataFrame:
     """Let the batch's rows that are new or newer than the stored ones replace those, and return them."""
-    winners = MicroBatch(update, parent, raw).winners(live_name(parent))
+    winners = MicroBatch(update, parent, raw).winners(live_name(parent), whole=True)
     return update.upsert(live_name(parent), winners.drop("previous"), parent.keys)
 
 
 def upsert_fact(update: Update, raw: DataFrame) -> None:
     """Key the batch's offer lines that are new or newer than the stored ones, and let them replace those."""
     batch = MicroBatch(update, OFFERS, raw)
-    offers = batch.winners(LIVE_FACT).drop("previous")
+    offers = batch.winners(LIVE_FACT, whole=True).drop("previous")
     update.upsert(LIVE_FACT, batch.layers.keyed(offers, keep=TIEBREAKS), OFFERS.keys)
 
 
