@@ -15,7 +15,7 @@ from hirelake.functions.keys import key_bytes
 from hirelake.jobs.build import rebuild
 from hirelake.operators import ranking
 from hirelake.operators.joins import flag_unknown
-from hirelake.plans import checks, fact, past
+from hirelake.plans import checks, fact, governance, past
 from hirelake.plans.layers import Layers
 from hirelake.queries import gold
 from hirelake.queries.workspace import stored_star
@@ -182,3 +182,10 @@ def test_a_batch_of_offers_is_ranked_in_one_bundled_shuffle(spark, data_dir, tmp
     release = warehouse_over(spark, data_dir, tmp_path).latest()
     found = shuffles(MicroBatch(release, OFFERS, release["raw_offers"]).winners("live_fact_placement", whole=True))
     assert (carrying("_bundle", found), carrying("role_title", found)) == (1, 0)
+
+
+def test_the_marts_of_a_role_shuffle_no_surrogate_key_as_text(spark, data_dir):
+    visible = governance.as_role(stored_star(spark, data_dir), "ROLE_ANALYST")
+    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = shuffles(visible["offer_explorer"])
+    assert found and not carrying("sk_student", found) and not carrying("sk_company", found)
