@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import as_text, first_match, stack
+from hirelake.functions.keys import key_bytes
 from hirelake.operators.combine import declared, union_all
 
 
@@ -94,6 +95,7 @@ def run_column_tests(tests: Sequence[ColumnTest], relation: Callable[[str], Data
     )
     values = (
         probed.where("number IS NOT NULL")
+        .withColumn("value", key_bytes("value"))
         .groupBy("number", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("occurrences"), F.bool_or("is_parent").alias("in_parent"))
     )
