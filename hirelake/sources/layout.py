@@ -35,7 +35,8 @@ PARTITIONING = {
     "live_clean_students": _LOAD_MONTH,
     "live_clean_companies": _LOAD_MONTH,
     "live_clean_offers": _LOAD_MONTH,
-    "live_waiting_offers": _LOAD_MONTH,
+    # Waiting rows are written in load order.
+    "live_waiting_offers": _LOAD_MONTH._replace(scattered=False),
     "live_counted_offers": _LOAD_MONTH,
     "live_company_loads": _LOAD_MONTH,
     "live_dim_company": Partitioning("version_state", "if(is_current, 'open', 'closed')"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.functions.bundles import with_texts_bundled
 from hirelake.session import concurrently
 from hirelake.sources.filesystem import Folder, OwnFolder
 from hirelake.sources.layout import PARTITIONING
@@ -153,24 +154,30 @@ class Update(Release):
         if not set(touched) <= set(table.paths):
             raise ValueError(f"{name} is attached and can't be changed")
         if touched:
-            rewritten = self._write(name, change(self._read(name, Table(table.schema, touched))))
+            rewritten = self._write(name, change(self._read(name, Table(table.schema, touched))), regroup=False)
             self.tables[name] = Table(table.schema, sorted(set(table.paths).difference(touched)) + rewritten.paths)
 
     def _take_out(self, name: str, unwanted: DataFrame) -> None:
         """Delete the stored rows with the `unwanted` keys.
 
-        Most keys of an upsert are new. Those that are stored are written down first, so that Spark can broadcast them
-        if they are few, and doesn't have to shuffle the rows that stay.
+        Usually few stored rows go, or few stay. Their keys are written down first, so that Spark can broadcast them
+        and doesn't have to shuffle the stored rows.
         """
         if not self.tables[name].paths:
             return
         keys = unwanted.columns
-        held = self.scratch.keep(self[name].select(*keys).join(unwanted, keys, "left_semi"))
+        held = self[name].select(*keys)
+        going = self.scratch.keep(held.join(unwanted, keys, "left_semi"))
 
-        def matched(how: str) -> Transform:
-            return lambda stored: stored.join(held, keys, how).select(*stored.columns)
+        def matched(listed: DataFrame, how: str) -> Transform:
+            return lambda stored: stored.join(listed, [stored[key].eqNullSafe(listed[key]) for key in keys], how)
 
-        self.edit(name, matched("left_semi"), matched("left_anti"))
+        if not (count := going.count()):
+            return
+        rest = matched(going, "left_anti")
+        if 2 * count > held.count():
+            rest = matched(self.scratch.keep(rest(held)), "left_semi")
+        self.edit(name, matched(going, "left_semi"), rest)
 
     def _require_columns(self, name: str, rows: DataFrame) -> None:
         self.create(name, rows.schema)
@@ -184,7 +191,7 @@ class Update(Release):
         """A folder as releases list it. Spark spells an empty authority both as file:/ and as file:///."""
         return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self.root}/")
 
-    def _write(self, name: str, rows: DataFrame) -> Table:
+    def _write(self, name: str, rows: DataFrame, regroup: bool = True) -> Table:
         folder = OwnFolder(self.spark, f"{self.root}/{name}", f"{WRITE_ID}={self.number}")
         self._made.append(folder)
         path = folder.location.removeprefix(f"{self.root}/")
@@ -192,9 +199,10 @@ class Update(Release):
             rows.write.option("compression", COMPRESSION).parquet(folder.location)
             return Table(_ddl(rows.schema), [path])
         column, expression, scattered = PARTITIONING[name]
-        labelled = rows.withColumn(column, F.expr(expression))
-        # Unlike a repartition, a rebalance spreads a large partition over many tasks.
-        grouped = labelled.hint("rebalance", column) if scattered else labelled
+        grouped = rows.withColumn(column, F.expr(expression))
+        if scattered and regroup:
+            # Unlike a repartition, a rebalance spreads a large partition over many tasks.
+            grouped = with_texts_bundled(grouped, [column], lambda bundled: bundled.hint("rebalance", column))
         grouped.write.option("compression", COMPRESSION).partitionBy(column).parquet(folder.location)
         return Table(_ddl(rows.schema), [f"{path}/{partition}" for partition in folder.matches(f"{column}=*")])
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.entities import ENTITIES, OFFERS, PARENTS, Entity
+from hirelake.entities import ENTITIES, LOAD_ORDER, OFFERS, PARENTS, Entity
+from hirelake.functions.bundles import with_texts_bundled
 from hirelake.functions.columns import any_of
 from hirelake.operators.combine import union_all
 from hirelake.operators.incremental import newer_than_stored
-from hirelake.operators.joins import flag_orphans, with_parent
+from hirelake.operators.joins import flag_unknown, with_parent
 from hirelake.plans.cleaning import TIEBREAKS, newest, valid_offers
 from hirelake.plans.staging import stage
 from hirelake.session import concurrently
@@ -62,17 +63,19 @@ def hold_and_release(update: Update, batch: DataFrame) -> None:
             rows = update.get(live_name(entity))
             return narrowed(rows, pending.select(*entity.keys)) if few and rows is not None else rows
 
-        judged = pending
-        for parent, flag in MISSING.items():
-            judged = flag_orphans(judged, stored(parent).select(parent.id), flag)
-        judged, must_wait = scratch.keep(judged), any_of(MISSING.values())
+        known = {flag: stored(parent).select(parent.id) for parent, flag in MISSING.items()}
+        judged, must_wait = scratch.keep(flag_unknown(pending, known, scratch)), any_of(MISSING.values())
         released = judged.where(~must_wait).drop(*MISSING.values())
-        winners = newer_than_stored(newest(OFFERS, released), stored(OFFERS), OFFERS.keys, OFFERS.recency)
+        winners = newer_than_stored(newest(OFFERS, released, whole=True), stored(OFFERS), OFFERS.keys, OFFERS.recency)
+        # One shuffle both drops the copies and groups the rows as they are stored.
+        waiting = with_texts_bundled(
+            judged.where(must_wait), LOAD_ORDER, lambda rows: rows.repartitionByRange(*LOAD_ORDER).distinct()
+        )
         concurrently(
             update.spark,
             [
                 partial(update.upsert, live_name(OFFERS), winners.drop("previous"), OFFERS.keys),
-                partial(update.upsert, WAITING_OFFERS, judged.where(must_wait).distinct(), TIEBREAKS, remove=released),
+                partial(update.upsert, WAITING_OFFERS, waiting, TIEBREAKS, remove=released),
             ],
         )
 
