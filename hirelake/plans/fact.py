@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.entities import OFFERS
-from hirelake.functions.bundles import bundle
+from hirelake.functions.bundles import bundle, with_texts_bundled
 from hirelake.functions.columns import any_of
 from hirelake.functions.keys import date_key, surrogate_key, version_key
 from hirelake.operators.incremental import past_high_water_marks, with_previous
@@ -42,7 +42,8 @@ def fact_rows(
     found = lookup(found, dim_college.selectExpr("college_id", "true AS has_college"), ["college_id"])
     found = as_of(found, dim_student, "student_id", "offer_date", {"student_since": "eff_start_ts"})
     found = as_of(found, dim_company, "company_id", "offer_date", {"company_since": "eff_start_ts"})
-    keyed = join_in_order(offers, found.drop("student_id", "company_id", "college_id"), line)
+    found = found.drop("student_id", "company_id", "college_id")
+    keyed = with_texts_bundled(offers, line, lambda rows: join_in_order(rows, found, line))
     keys = {
         "sk_fact_placement": surrogate_key(*OFFERS.keys),
         "sk_offer_date": date_key("offer_date"),
