@@ -80,21 +80,22 @@ def file_completeness(layers: Layers) -> DataFrame:
 
 def duplicate_keys(layers: Layers) -> DataFrame:
     """The raw keys with several rows. Edits spread over deliveries; max_rows_in_batch above 1 is a true repeat."""
-    keys = union_all(
-        layers[entity.raw_table].selectExpr(
+
+    def repeated(entity: Entity) -> DataFrame:
+        per_batch = layers[entity.raw_table].groupBy(*entity.keys, "batch_id").count()
+        per_key = per_batch.groupBy(*entity.keys).agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("batch_count"),
+            F.max("count").alias("max_rows_in_batch"),
+        )
+        return per_key.where("row_count > 1").selectExpr(
             f"'{entity.label}' AS entity",
             f"{entity.id} AS key_value",
             "offer_line_id" if entity is OFFERS else "CAST(NULL AS bigint) AS offer_line_id",
-            "batch_id",
+            f"* EXCEPT ({', '.join(entity.keys)})",
         )
-        for entity in ENTITIES
-    )
-    key = ("entity", "key_value", "offer_line_id")
-    per_batch = keys.groupBy(*key, "batch_id").count()
-    per_key = per_batch.groupBy(*key).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("batch_count"), F.max("count").alias("max_rows_in_batch")
-    )
-    return per_key.where("row_count > 1")
+
+    return union_all(map(repeated, ENTITIES))
 
 
 def student_faults(layers: Layers) -> DataFrame:

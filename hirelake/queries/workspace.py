@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.entities import ENTITIES, Entity
 from hirelake.jobs.build import attach_raw_tables, rebuild
 from hirelake.plans.layers import Layers
-from hirelake.session import expect_hot_keys
+from hirelake.session import bound_task_sizes, expect_hot_keys
 from hirelake.sources.inputs import InputTables
 from hirelake.sources.landing import LandingZone
 from hirelake.sources.scratch import Scratch
@@ -22,12 +22,14 @@ KEYED_DIMENSIONS = ("dim_student", "dim_company", "dim_college")
 def input_layers(spark: SparkSession, data_dir: str) -> Layers:
     """The folder's tables and everything that derives from them, with nothing stored."""
     expect_hot_keys(spark)
+    bound_task_sizes(spark)
     return Layers.from_inputs(spark, data_dir)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse under spark.checkpoint.dir. It stays there, because the query's result is read from it."""
     expect_hot_keys(spark)
+    bound_task_sizes(spark)
     return Warehouse(spark, Scratch(spark).path("warehouse"))
 
 

@@ -17,8 +17,15 @@ SKEW_OPTIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
 }
+# Ids and codes take ten to thirty times more room in a sort or a hash table than in a file or a shuffle. With Spark's
+# default of 128 MB of a file or 64 MB of a shuffle, one task would need gigabytes.
+TASK_SIZE_OPTIONS = {
+    "spark.sql.files.maxPartitionBytes": "32MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
+}
 SESSION_OPTIONS = {
     **SKEW_OPTIONS,
+    **TASK_SIZE_OPTIONS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A build generates more classes than the default cache holds, and a recompiled class starts out slow again.
@@ -36,7 +43,16 @@ def create_session(master: str | None = None, options: Mapping[str, str] | None
 
 def expect_hot_keys(spark: SparkSession) -> None:
     """Give a session that was created elsewhere those of the SKEW_OPTIONS that its owner has left unset."""
-    for name, value in SKEW_OPTIONS.items():
+    _set_where_unset(spark, SKEW_OPTIONS)
+
+
+def bound_task_sizes(spark: SparkSession) -> None:
+    """Give a session that was created elsewhere those of the TASK_SIZE_OPTIONS that its owner has left unset."""
+    _set_where_unset(spark, TASK_SIZE_OPTIONS)
+
+
+def _set_where_unset(spark: SparkSession, options: Mapping[str, str]) -> None:
+    for name, value in options.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
