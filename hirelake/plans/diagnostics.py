@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.entities import ENTITIES, FLAG_VALUES, HIRING_MODES, OFFER_LEVELS, OFFER_STATUSES, OFFERS, PARENTS, Entity
+from hirelake.entities import ENTITIES, FLAG_VALUES, HIRING_MODES, OFFER_LEVELS, OFFER_STATUSES, OFFERS, Entity
 from hirelake.functions.columns import as_text, first_match, stack
 from hirelake.operators.combine import declared, union_all
 from hirelake.operators.joins import flag_orphans
@@ -13,7 +13,7 @@ from hirelake.plans import checks
 from hirelake.plans.cleaning import offer_rules
 from hirelake.plans.dimensions import VERSIONED_DIMENSIONS, VersionedDimension
 from hirelake.plans.fact import drift
-from hirelake.plans.layers import Layers
+from hirelake.plans.layers import UNKNOWN, Layers
 from hirelake.plans.staging import staged_value
 
 ACCEPTED_CODES = {
@@ -231,13 +231,10 @@ def column_profile(layers: Layers) -> DataFrame:
 def invalid_offers(layers: Layers) -> DataFrame:
     """The staged offer rows that cleaning drops, each with the first reason that applies as its `outcome`."""
     offers = layers["stage_offers"]
-    columns = offers.columns
     reasons = [(~rule.eqNullSafe(True), reason) for reason, rule in offer_rules().items()]
-    for parent in PARENTS:
-        reason = f"unknown_{parent.name}"
-        offers = flag_orphans(offers, layers.known_ids(parent), reason)
-        reasons.append((F.col(reason), reason))
-    return offers.select(*columns, first_match(reasons).alias("outcome")).where("outcome IS NOT NULL")
+    reasons += [(F.col(reason), reason) for reason in UNKNOWN.values()]
+    flagged = layers.flag_unknown_parents(offers)
+    return flagged.select(*offers.columns, first_match(reasons).alias("outcome")).where("outcome IS NOT NULL")
 
 
 def offer_outcomes(layers: Layers, invalid: DataFrame) -> DataFrame:

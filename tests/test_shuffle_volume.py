@@ -16,7 +16,7 @@ from hirelake.jobs.build import rebuild
 from hirelake.operators import ranking
 from hirelake.operators.column_tests import Unique, run_column_tests
 from hirelake.operators.joins import flag_unknown
-from hirelake.plans import checks, fact, governance, past
+from hirelake.plans import checks, diagnostics, fact, governance, past
 from hirelake.plans.layers import Layers
 from hirelake.queries import gold, quality
 from hirelake.queries.workspace import stored_star
@@ -224,3 +224,9 @@ def test_duplicate_keys_are_counted_in_bounded_tasks_by_their_own_columns(spark,
     session.conf.unset(shuffled)
     assert carrying("entity", shuffles(quality.dq_duplicate_keys(session, data_dir))) == 0
     assert (session.conf.get(scanned), session.conf.get(shuffled)) == ("1MB", "16MB")
+
+
+def test_offers_are_not_shuffled_to_be_quarantined(layers):
+    with written_shuffles() as found:
+        found += shuffles(diagnostics.invalid_offers(layers))
+    assert carrying("role_title", found) == 0
