@@ -230,3 +230,9 @@ def test_offers_are_not_shuffled_to_be_quarantined(layers):
     with written_shuffles() as found:
         found += shuffles(diagnostics.invalid_offers(layers))
     assert carrying("role_title", found) == 0
+
+
+def test_an_incremental_run_shuffles_no_surrogate_key(spark, data_dir):
+    with written_shuffles() as found:
+        found += shuffles(gold.fact_incremental_delta(spark, data_dir))
+    assert found and not any(name.startswith("sk_") for columns in found for name in columns)
