@@ -13,25 +13,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.joins import lookup
+from hirelake.sources.scratch import Scratch
 
 # A key with more versions than this is busy. The choice affects only the speed, never the result.
 FEW_VERSIONS = 16
 STRETCH_DAYS = 16
 
 
-def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Mapping[str, str]) -> DataFrame:
+def as_of(
+    rows: DataFrame, versions: DataFrame, key: str, day: str, columns: Mapping[str, str], scratch: Scratch | None = None
+) -> DataFrame:
     """Give each row the `columns` (new name to version column) of its key's version on `day`.
 
     `versions` is a type-2 dimension without gaps, with eff_start_ts, eff_end_ts and is_current. A version covers
     the days from its start up to, but not including, its end, so of several versions opened on one day only the
     last can match. Where no version covers the day, or the day is null, the current version stands in.
+
+    Given `scratch`, the versions of the busy keys are written first, so that Spark sees their size: as long as they
+    can be broadcast, the rows aren't shuffled for the second join.
     """
     spans = _day_spans(versions, key, columns)
+    stretches = _listed_by_stretch(_day_spans(versions.where("NOT is_current"), key, columns), key)
+    stretches = scratch.keep(stretches) if scratch else stretches
     in_span = F.expr(f"coalesce(`{day}` >= _from AND `{day}` < _until, false)")
     takes_day = F.when(F.col("_is_current"), ~in_span).otherwise(in_span)
     found = lookup(rows, _listed_by_key(spans, key), [key], where=takes_day)
     found = found.selectExpr("* EXCEPT (_from, _until)", f"{_stretch(f'`{day}`')} AS _stretch")
-    found = lookup(found, _listed_by_stretch(spans, key), [key, "_stretch"], where=in_span)
+    found = lookup(found, stretches, [key, "_stretch"], where=in_span)
     chosen = (f"nvl2(_closed, _closed.`{name}`, _version.`{name}`) AS `{name}`" for name in columns)
     return found.selectExpr(*rows.columns, *chosen)
 
@@ -46,8 +54,9 @@ def _day_spans(versions: DataFrame, key: str, columns: Mapping[str, str]) -> Dat
         F.struct(*(F.col(source).alias(name) for name, source in columns.items())).alias("_version"),
     )
     per_key = Window.partitionBy(key)
+    closed = F.count_if(~F.col("_is_current")).over(per_key)
     return spans.where("_is_current OR _from < _until").withColumns(
-        {"_first": F.min("_from").over(per_key), "_busy": F.count("*").over(per_key) > FEW_VERSIONS}
+        {"_first": F.min("_from").over(per_key), "_busy": closed >= FEW_VERSIONS}
     )
 
 

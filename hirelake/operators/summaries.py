@@ -20,10 +20,32 @@ def summarize(
 
     The rows are read once and reduced to a histogram, in aggregations that combine before they shuffle. What then
     meets in one task is one row per distinct amount of a group, which the amount's type bounds: a million for a
-    positive decimal(6,2), whether the group has a thousand rows or a trillion.
+    positive decimal(6,2), whether the group has a thousand rows or a trillion. Without `distinct` that histogram is
+    the one inside Spark's median, so a group's columns are shuffled once per task and not twice per amount.
     """
     sums = {"_weight": F.count(amount), "_total": total(amount), **sums}
-    histogram = _histogram(rows, by, amount, sums, distinct)
+    if distinct:
+        rows, median = _with_median(_histogram(rows, by, amount, sums, distinct), by, amount)
+        sums = {name: F.sum(name) for name in (*sums, *distinct)}
+    else:
+        median = _median(amount, F.lit(1))
+    summary = rows.groupBy(*by).agg(
+        *(aggregate.alias(name) for name, aggregate in sums.items()),
+        median.alias("median"),
+        F.min(amount).alias("least"),
+        F.max(amount).alias("greatest"),
+    )
+    return summary.withColumn("mean", ratio("_total", "_weight")).drop("_total", "_weight")
+
+
+def _median(amount: str, weight: Column) -> Column:
+    """Aggregate: the exact median of an amount with two decimals, where each row counts `weight` times."""
+    cents = (F.col(amount) * 100).cast("bigint")
+    return ratio(F.percentile(cents, 0.5, weight), F.lit(100))
+
+
+def _with_median(histogram: DataFrame, by: Sequence[str], amount: str) -> tuple[DataFrame, Column]:
+    """The histogram with what it takes to find the median of each group, and the aggregate that does."""
     if by:
         group = Window.partitionBy(*by).orderBy(amount)
         up_to_here = F.sum("_weight").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -31,17 +53,8 @@ def summarize(
         histogram = histogram.withColumn("_past_middle", up_to_here * 2 - everything)
         lower = F.min(F.when(F.col("_past_middle") >= 0, F.col(amount)))
         upper = F.min(F.when(F.col("_past_middle") > 0, F.col(amount)))
-        median = ratio(lower + upper, F.lit(2))
-    else:
-        cents = (F.col(amount) * 100).cast("bigint")
-        median = ratio(F.percentile(cents, 0.5, F.col("_weight")), F.lit(100))
-    summary = histogram.groupBy(*by).agg(
-        *(F.sum(name).alias(name) for name in (*sums, *distinct)),
-        median.alias("median"),
-        F.min(amount).alias("least"),
-        F.max(amount).alias("greatest"),
-    )
-    return summary.withColumn("mean", ratio("_total", "_weight")).drop("_total", "_weight")
+        return histogram, ratio(lower + upper, F.lit(2))
+    return histogram, _median(amount, F.col("_weight"))
 
 
 def _histogram(
@@ -49,8 +62,6 @@ def _histogram(
 ) -> DataFrame:
     """One row per group and amount, with partial `sums` and partial counts of `distinct` values."""
     aggregates = [aggregate.alias(name) for name, aggregate in sums.items()]
-    if not distinct:
-        return rows.groupBy(*by, amount).agg(*aggregates)
     each = [amount, *distinct.values()]
     values = rows.groupingSets([[*by, column] for column in each], *by, *each).agg(
         (F.grouping(amount) == 0).alias("_by_amount"), *aggregates

@@ -30,7 +30,12 @@ HIGH_WATER_MARKS = ("updated_at", "load_ts")
 
 
 def fact_rows(
-    offers: DataFrame, dim_student: DataFrame, dim_company: DataFrame, dim_college: DataFrame, keep: Sequence[str] = ()
+    offers: DataFrame,
+    dim_student: DataFrame,
+    dim_company: DataFrame,
+    dim_college: DataFrame,
+    keep: Sequence[str] = (),
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The fact rows of cleaned offers in the order of their days, followed by the offers' columns `keep`.
 
@@ -40,8 +45,8 @@ def fact_rows(
     line = ("offer_date", *OFFERS.keys)
     found = offers.select(*line, "student_id", "company_id", "college_id")
     found = lookup(found, dim_college.selectExpr("college_id", "true AS has_college"), ["college_id"])
-    found = as_of(found, dim_student, "student_id", "offer_date", {"student_since": "eff_start_ts"})
-    found = as_of(found, dim_company, "company_id", "offer_date", {"company_since": "eff_start_ts"})
+    found = as_of(found, dim_student, "student_id", "offer_date", {"student_since": "eff_start_ts"}, scratch)
+    found = as_of(found, dim_company, "company_id", "offer_date", {"company_since": "eff_start_ts"}, scratch)
     found = found.drop("student_id", "company_id", "college_id")
     keyed = with_texts_bundled(offers, line, lambda rows: join_in_order(rows, found, line))
     keys = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,30 @@ def read_as(layers: Layers, name: str, role: str) -> DataFrame:
     return rows
 
 
+class _VisibleTables(Mapping[str, DataFrame]):
+    """The raw, silver and gold tables as a role sees them. Deriving one can run jobs, so it waits until asked for."""
+
+    NAMES = (*RAW_TABLES, *PUBLISHED["silver"], *PUBLISHED["gold"])
+
+    def __init__(self, layers: Layers, role: str):
+        self._layers = layers
+        self._role = role
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(name)
+        return read_as(self._layers, name, self._role)
+
+    def __contains__(self, name: object) -> bool:
+        return name in self.NAMES
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.NAMES)
+
+    def __len__(self) -> int:
+        return len(self.NAMES)
+
+
 def as_role(layers: Layers, role: str) -> Layers:
     """The raw and published relations as the role sees them.
 
@@ -58,8 +82,7 @@ def as_role(layers: Layers, role: str) -> Layers:
     every mart that needs its hidden college or company version. The cleaned tables, dim_student and the fact are
     built from unrestricted data and carry no policy; the grants say who may read them.
     """
-    names = (*RAW_TABLES, *PUBLISHED["silver"], *PUBLISHED["gold"])
-    visible = Layers(layers.spark, {name: read_as(layers, name, role) for name in names})
+    visible = Layers(layers.spark, _VisibleTables(layers, role))
     return visible.having(offer_explorer=offer_explorer(visible))
 
 

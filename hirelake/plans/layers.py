@@ -160,15 +160,14 @@ class Layers:
         The offers are read more than once, so they are written first unless they are the stored cleaned table.
         """
         is_stored = self.holds("clean_offers") and offers is self["clean_offers"]
-        versions = self._versions({STUDENTS: [], COMPANIES: []})
-        offers = offers if is_stored else self.scratch().keep(offers, compression=COMPRESSION)
-        return fact_rows(offers, versions[STUDENTS], versions[COMPANIES], self["dim_college"], keep)
+        versions, scratch = self._versions({STUDENTS: [], COMPANIES: []}), self.scratch()
+        offers = offers if is_stored else scratch.keep(offers, compression=COMPRESSION)
+        return fact_rows(offers, versions[STUDENTS], versions[COMPANIES], self["dim_college"], keep, scratch)
 
     def _versions(self, columns: Mapping[Entity, Collection[str]]) -> dict[Entity, DataFrame]:
         """Type-2 dimensions with just what an as-of lookup of some of their `columns` needs.
 
-        The lookup reads them twice. So those that must be derived from raw rows are written first, which derives each
-        once and lets Spark see how small the versions of the busy keys are.
+        The lookup reads them twice, so those that must be derived from raw rows are written first.
         """
         versions, derived = {}, {}
         for parent, wanted in columns.items():
@@ -197,7 +196,7 @@ class Layers:
         lines = lines.withColumns({f"_{parent.name}": key for parent, key in keys.items()})
         for parent, wanted in asked.items():
             if parent in by_day:
-                lines = as_of(lines, versions[parent], parent.id, "offer_date", wanted)
+                lines = as_of(lines, versions[parent], parent.id, "offer_date", wanted, self.scratch())
             else:
                 key = f"_{parent.name}"
                 dimension = self[parent.dimension_table].withColumn(key, keys[parent])

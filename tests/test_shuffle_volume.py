@@ -3,6 +3,7 @@
 import itertools
 import re
 from contextlib import contextmanager
+from decimal import Decimal
 from unittest import mock
 
 import pytest
@@ -16,6 +17,7 @@ from hirelake.jobs.build import rebuild
 from hirelake.operators import ranking
 from hirelake.operators.column_tests import Unique, run_column_tests
 from hirelake.operators.joins import flag_unknown
+from hirelake.operators.summaries import summarize
 from hirelake.plans import checks, diagnostics, fact, governance, past
 from hirelake.plans.layers import Layers
 from hirelake.queries import gold, quality
@@ -236,3 +238,29 @@ def test_an_incremental_run_shuffles_no_surrogate_key(spark, data_dir):
     with written_shuffles() as found:
         found += shuffles(gold.fact_incremental_delta(spark, data_dir))
     assert found and not any(name.startswith("sk_") for columns in found for name in columns)
+
+
+def test_a_summary_without_distinct_counts_takes_one_shuffle_of_its_groups(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS team", "CAST(id / 100 AS decimal(6,2)) AS amount")
+    summary = summarize(rows, ["team"], "amount", {"size": F.count("*")}, {})
+    assert [carrying(column, shuffles(summary)) for column in ("team", "amount")] == [1, 0]
+    assert tuples(summary.select("team", "size", "median")) == [(0, 500, Decimal("4.99")), (1, 500, Decimal("5.00"))]
+
+
+def test_a_role_derives_no_table_that_it_does_not_read(spark, data_dir):
+    star = stored_star(spark, data_dir)
+    with written_shuffles() as found:
+        visible = governance.as_role(star, "ROLE_ANALYST")
+    assert found == []
+    assert visible["clean_offers"].count() == star["fact_placement"].count()
+
+
+def test_offers_are_not_shuffled_again_for_the_versions_of_busy_keys(spark, data_dir, scratch):
+    star = stored_star(spark, data_dir)
+    since = "TIMESTAMP_NTZ '2025-01-05 00:00:00' AS eff_start_ts"
+    others = spark.range(100_000).selectExpr("md5(string(id)) AS student_id", since, "true AS is_current")
+    students = scratch.keep(star["dim_student"].unionByName(others, allowMissingColumns=True))
+    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+        keyed = star.having(dim_student=students).keyed(star["clean_offers"])
+        assert carrying("_stretch", shuffles(keyed)) == 0
+        assert tuples(keyed) == tuples(star["fact_placement"])
