@@ -34,7 +34,8 @@ def take_snapshot(update: Update, dimension: VersionedDimension, cleaned: DataFr
 
 def merge_fact(update: Update, layers: Layers) -> DataFrame:
     """Upsert the offers that pass the stored fact's high-water marks, and return their new fact rows."""
-    offers = changed_offers(layers.whole("clean_offers"), update.get("fact_placement"))
+    stored = update.get("fact_placement")
+    offers = changed_offers(layers.since_run(stored).whole("clean_offers"), stored)
     return update.upsert("fact_placement", layers.keyed(offers), OFFERS.keys)
 
 

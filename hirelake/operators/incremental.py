@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.columns import any_of, moment
+from hirelake.sources.scratch import Scratch
 
 
 def past_high_water_marks(rows: DataFrame, stored: DataFrame | None, marks: Sequence[str]) -> DataFrame:
@@ -15,12 +17,40 @@ def past_high_water_marks(rows: DataFrame, stored: DataFrame | None, marks: Sequ
 
     A missing or empty table selects every row. The marks become constants, so they reach the scan of `rows`.
     """
-    if stored is None:
+    highest = _highest(stored, marks)
+    return rows if highest is None else rows.where(_is_past(highest))
+
+
+def contenders(
+    rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], marks: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The rows that it takes to tell which keys have a newest row that is `past_high_water_marks`, and which row.
+
+    The first of the `marks` must be the edit time, which ranks the rows of a key first and where null beats every
+    value. An edit is old unless it is later than the earliest mark. An old edit that passes no mark matters only if
+    it may beat one that does, which must be old too. The keys of those latecomers are written, so that Spark sees
+    their size: as long as they can be broadcast, the settled rows aren't shuffled.
+    """
+    highest = _highest(stored, marks)
+    if not highest:
         return rows
+    is_past, is_old = _is_past(highest), F.col(marks[0]) <= moment(min(highest.values()))
+    late = scratch.keep(rows.where(is_past & is_old).select(*keys).distinct())
+    is_settled = is_old.eqNullSafe(True) & ~is_past.eqNullSafe(True)
+    rivals = rows.where(is_settled).join(late, [rows[key].eqNullSafe(late[key]) for key in keys], "left_semi")
+    return rows.where(~is_settled).unionByName(rivals)
+
+
+def _highest(stored: DataFrame | None, marks: Sequence[str]) -> dict[str, datetime] | None:
+    """The greatest stored time of each of the `marks` that has one. None for a missing or empty table."""
+    if stored is None:
+        return None
     stored_rows, *highest = stored.agg(F.count("*"), *map(F.max, marks)).first()
-    if stored_rows == 0:
-        return rows
-    return rows.where(any_of(F.col(mark) > moment(value) for mark, value in zip(marks, highest) if value is not None))
+    return {mark: value for mark, value in zip(marks, highest) if value is not None} if stored_rows else None
+
+
+def _is_past(highest: Mapping[str, datetime]) -> Column:
+    return any_of(F.col(mark) > moment(value) for mark, value in highest.items())
 
 
 def with_previous(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -60,12 +60,16 @@ def flag_unknown(rows: DataFrame, parents: Mapping[str, DataFrame], scratch: Scr
     Only the rows' distinct keys are shuffled to meet a parent. The unknown ones are written, so that Spark sees their
     size: as long as they can be broadcast, the rows themselves stay where they are, however large the parent is.
     """
-    unknown = {
-        flag: rows.select(*known.columns).dropna().distinct().join(known, known.columns, "left_anti")
-        for flag, known in parents.items()
-    }
+    unknown = {flag: _unknown_keys(rows, known) for flag, known in parents.items()}
     for flag, keys in scratch.keep_all(unknown).items():
         (key,) = keys.columns
         rows = lookup(rows, keys.withColumn(flag, F.lit(True)), [key])
         rows = rows.withColumn(flag, F.isnotnull(flag) | F.isnull(key))
     return rows
+
+
+def _unknown_keys(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Spark may move an anti join ahead of the distinct, and then shuffle the key of every row. An outer join stays."""
+    used = rows.select(*known.columns).dropna().distinct()
+    matched = used.join(known.withColumn("_known", F.lit(True)), known.columns, "left")
+    return matched.where("_known IS NULL").drop("_known")

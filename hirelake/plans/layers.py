@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from hirelake.entities import COLLEGES, COMPANIES, ENTITIES, OFFERS, PARENTS, STUDENTS, Entity
 from hirelake.functions.columns import any_of, moment
 from hirelake.functions.keys import key_bytes
+from hirelake.operators.incremental import contenders
 from hirelake.operators.joins import flag_unknown, lookup
 from hirelake.operators.point_in_time import as_of
 from hirelake.plans.cleaning import cleaned, valid_colleges, valid_companies, valid_offers, valid_students
 from hirelake.plans.dimensions import COMPANY_VERSIONS, STUDENT_VERSIONS, dim_college, dim_date, in_calendar
-from hirelake.plans.fact import fact_rows
+from hirelake.plans.fact import HIGH_WATER_MARKS, fact_rows
 from hirelake.plans.staging import stage
 from hirelake.sources.inputs import InputTables
 from hirelake.sources.scratch import Scratch
@@ -127,6 +128,13 @@ class Layers:
         raw = {entity.raw_table: self[entity.raw_table].where(in_period) for entity in ENTITIES}
         return Layers(self.spark, raw, scratch=self._scratch)
 
+    def since_run(self, stored_fact: DataFrame | None) -> Layers:
+        """Layers with the same `changed_offers` for that fact, which don't rank the offer lines that have settled."""
+        if self.holds("clean_offers"):
+            return self
+        offers = contenders(self.valid(OFFERS), stored_fact, OFFERS.keys, HIGH_WATER_MARKS, self.scratch())
+        return self.having(valid_offers=offers)
+
     def valid(self, entity: Entity) -> DataFrame:
         """All of the entity's valid rows, not only the newest of each key."""
         return self[f"valid_{entity.folder}"]

@@ -91,9 +91,10 @@ def _after_first_run(spark: SparkSession, data_dir: str) -> Warehouse:
 def fact_incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that the second run has to merge, and whether each updates or inserts a fact row."""
     layers = Layers.of(_after_first_run(spark, data_dir).latest())
-    changed = fact.changed_offers(layers["clean_offers"], layers["fact_placement"])
+    stored = layers["fact_placement"]
+    changed = fact.changed_offers(layers.since_run(stored)["clean_offers"], stored)
     listed = changed.select(*OFFERS.keys, "offer_status", "ctc_lpa", "updated_at", "load_ts", "batch_id")
-    return with_merge_action(listed, layers["fact_placement"], OFFERS.keys)
+    return with_merge_action(listed, stored, OFFERS.keys)
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

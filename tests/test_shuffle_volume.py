@@ -3,6 +3,7 @@
 import itertools
 import re
 from contextlib import contextmanager
+from datetime import datetime
 from decimal import Decimal
 from unittest import mock
 
@@ -14,7 +15,7 @@ from hirelake.entities import OFFERS, PARENTS
 from hirelake.functions.bundles import with_texts_bundled
 from hirelake.functions.keys import key_bytes
 from hirelake.jobs.build import rebuild
-from hirelake.operators import ranking
+from hirelake.operators import incremental, ranking
 from hirelake.operators.column_tests import Unique, run_column_tests
 from hirelake.operators.joins import flag_unknown
 from hirelake.operators.summaries import summarize
@@ -23,7 +24,7 @@ from hirelake.plans.layers import Layers
 from hirelake.queries import gold, quality
 from hirelake.queries.workspace import stored_star
 from hirelake.streaming.batches import MicroBatch
-from tests.support import evaluate, frame, options, tuples, warehouse_over
+from tests.support import evaluate, frame, options, tuples, warehouse_over, written_plans
 
 
 def shuffles(rows):
@@ -264,3 +265,35 @@ def test_offers_are_not_shuffled_again_for_the_versions_of_busy_keys(spark, data
         keyed = star.having(dim_student=students).keyed(star["clean_offers"])
         assert carrying("_stretch", shuffles(keyed)) == 0
         assert tuples(keyed) == tuples(star["fact_placement"])
+
+
+def test_an_incremental_run_does_not_rank_settled_offers(spark, data_dir, layers):
+    with mock.patch("hirelake.plans.cleaning.keep_newest", wraps=ranking.keep_newest) as choose:
+        gold.fact_incremental_delta(spark, data_dir)
+    is_old = f"load_ts < TIMESTAMP_NTZ '{gold.FIRST_RUN}'"
+    (ranked,) = choose.call_args.args
+    assert 5 * ranked.where(is_old).count() < layers.valid(OFFERS).where(is_old).count()
+
+
+@pytest.mark.parametrize("highest", [[], [(2, 2)], [(4, 2)], [(1, 3)], [(None, 2)], [(2, None)], [(None, None)]])
+def test_contenders_give_the_same_changes_as_all_rows(spark, scratch, highest):
+    def times(days):
+        return tuple(day and datetime(2025, 1, day) for day in days)
+
+    marks, columns = ["edit", "load"], "edit timestamp_ntz, load timestamp_ntz"
+    states = [times(days) for days in itertools.product([None, 1, 2, 3, 4], repeat=2)]
+    pairs = [*enumerate(itertools.product(states, repeat=2)), (None, [times((2, 2)), times((1, 3))])]
+    rows = frame(spark, f"id int, {columns}", [(key, *state) for key, pair in pairs for state in pair])
+    stored = frame(spark, columns, map(times, highest))
+
+    def changes(among):
+        return tuples(incremental.past_high_water_marks(ranking.keep_newest(among, ["id"], marks), stored, marks))
+
+    assert changes(incremental.contenders(rows, stored, ["id"], marks, scratch)) == changes(rows)
+
+
+def test_keys_are_made_distinct_before_they_meet_their_parent(spark, scratch):
+    with written_plans() as plans:
+        flag_unknown(spark.range(100).selectExpr("id % 5 AS id"), {"orphan": spark.range(3)}, scratch)
+    (plan,) = plans
+    assert plan.index("Join") < plan.index("Aggregate")
